@@ -1,0 +1,96 @@
+"""An append-only folder of changes, partitioned by ranges of their key."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from playlake import files
+from playlake.functions.names import column
+from playlake.schemas import require_same_types, widen
+
+KEY_RANGE = "key_range"
+
+ROWS_PER_RANGE_SETTING = "spark.playlake.rowsPerKeyRange"
+DEFAULT_ROWS_PER_RANGE = 10_000_000
+# The first changes fill at most FIRST_RANGES ranges. Range numbers wrap around at MAX_RANGES.
+FIRST_RANGES = 1_024
+MAX_RANGES = 16_384
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """All changes of a key lie in one partition, so a result per key can be redone partition by partition.
+
+    Where the first key column is a number that grows with time, a day's changes fall into the few newest
+    ranges. The width of the ranges is chosen from the first changes and stored with the schema.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+
+    @property
+    def _rows_folder(self) -> str:
+        return f"{self.folder}/rows"
+
+    @property
+    def _layout_file(self) -> str:
+        return f"{self.folder}/layout.json"
+
+    def append(self, changes: DataFrame) -> list[int]:
+        """Add the changes and return the key ranges they fall into."""
+        width = self._update_layout(changes)
+        if width is None:
+            return []
+        key_range = F.pmod(F.call_function("div", self._position(changes), F.lit(width)), F.lit(MAX_RANGES))
+        written = Observation()
+        (
+            changes.withColumn(KEY_RANGE, key_range.cast("int"))
+            .hint("rebalance", KEY_RANGE)
+            .observe(written, F.collect_set(KEY_RANGE).alias("ranges"))
+            .write.parquet(self._rows_folder, "append", KEY_RANGE)
+        )
+        return sorted(written.get["ranges"])
+
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
+        """The changes in the given key ranges, or in all, with the column KEY_RANGE."""
+        schema = T.StructType.fromJson(files.read_json(self.spark, self._layout_file)["schema"])
+        reader = self.spark.read.schema(schema.add(KEY_RANGE, T.IntegerType()))
+        if not ranges:
+            rows = reader.parquet(self._rows_folder)
+            return rows if ranges is None else rows.where(F.lit(False))
+        # Naming the folders saves listing the others.
+        folders = [f"{self._rows_folder}/{KEY_RANGE}={number}" for number in ranges]
+        return reader.option("basePath", self._rows_folder).parquet(*folders)
+
+    def _update_layout(self, changes: DataFrame) -> int | None:
+        """Record new columns and return the width of a range, which is unknown until there are changes."""
+        layout = files.read_json(self.spark, self._layout_file) or {}
+        known = T.StructType.fromJson(layout["schema"]) if layout else T.StructType()
+        require_same_types(known, changes.schema, self.folder)
+        width = layout.get("range_width") or self._choose_width(changes)
+        updated = {"range_width": width, "schema": widen(known, changes.schema).jsonValue()}
+        if updated != layout:
+            files.make_folder(self.spark, self._rows_folder)
+            files.write_json(self.spark, self._layout_file, updated)
+        return width
+
+    def _choose_width(self, changes: DataFrame) -> int | None:
+        """Judge how densely the keys lie from their middle half, which stray values cannot distort."""
+        quartiles = F.percentile_approx(self._position(changes), [0.25, 0.75], 100)
+        rows, middle = changes.agg(F.count("*"), quartiles).first()
+        if not rows:
+            return None
+        wanted = int(self.spark.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
+        width = 2 * (middle[1] - middle[0] + 1) * max(wanted, rows // FIRST_RANGES) // rows
+        return min(max(width, 1), 2**63 - 1)
+
+    def _position(self, changes: DataFrame) -> Column:
+        """The number that ranges are cut from: the first key column if it is an integer, else a hash."""
+        first = column(self.keys[0])
+        if isinstance(changes.select(first).schema[0].dataType, T.IntegralType):
+            return F.coalesce(first.cast("long"), F.lit(0))
+        return F.xxhash64(*map(column, self.keys))
