@@ -116,6 +116,20 @@ class Timeline:
             .drop(_BEFORE, _AFTER)
         )
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's number within its key, counted from 1."""
+        result = rows.withColumn(name, F.row_number().over(self._window()).cast("long"))
+        if self.cuts is None:
+            return result
+        keys = [column(key) for key in self.keys]
+        sizes = rows.where(F.isnotnull(SLICE)).groupBy(*keys, SLICE).agg(F.count("*").alias(_BEFORE))
+        offsets = sizes.withColumn(_BEFORE, F.sum(_BEFORE).over(self._slices_passed(F.asc(SLICE))))
+        return (
+            self._attach(result, offsets, [*self.keys, SLICE])
+            .withColumn(name, F.col(name) + F.zeroifnull(_BEFORE))
+            .drop(_BEFORE)
+        )
+
     def _position(self) -> Column:
         return F.struct(*map(column, self.order))
 
@@ -123,6 +137,11 @@ class Timeline:
         groups = self.keys if self.cuts is None else [*self.keys, SLICE]
         return Window.partitionBy(*map(column, groups)).orderBy(*map(column, self.order))
 
+    def _slices_passed(self, direction: Column) -> WindowSpec:
+        """In a table with one row per slice: the key's slices that come before the present one."""
+        slices = Window.partitionBy(*map(column, self.keys)).orderBy(direction)
+        return slices.rowsBetween(Window.unboundedPreceding, -1)
+
     def _hand_over(self, rows: DataFrame, value: Column) -> DataFrame:
         """For every slice, the nearest non-null `value` before it and after it."""
         keys = [column(key) for key in self.keys]
@@ -135,13 +154,11 @@ class Timeline:
             )
         )
         slices = self.cuts.select(*keys, F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(SLICE))
-        in_order = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        in_reverse = Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
         return self._attach(slices, ends, [*self.keys, SLICE]).select(
             *keys,
             SLICE,
-            F.last(_LAST, ignorenulls=True).over(in_order).alias(_BEFORE),
-            F.last(_FIRST, ignorenulls=True).over(in_reverse).alias(_AFTER),
+            F.last(_LAST, ignorenulls=True).over(self._slices_passed(F.asc(SLICE))).alias(_BEFORE),
+            F.last(_FIRST, ignorenulls=True).over(self._slices_passed(F.desc(SLICE))).alias(_AFTER),
         )
 
     @staticmethod
