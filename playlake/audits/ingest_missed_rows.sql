@@ -4,10 +4,12 @@ WITH arrivals AS (
     UNION ALL SELECT 'dim_date', date_key, CAST(date AS TIMESTAMPTZ), load_no FROM dim_date
     UNION ALL SELECT 'dim_artist', artist_id, updated_at, load_no FROM dim_artist
     UNION ALL SELECT 'fact_stream', stream_id, stream_timestamp, load_no FROM fact_stream
+), marks AS (
+    SELECT table_name, load_no, max(max(moment)) OVER (
+        PARTITION BY table_name ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM arrivals GROUP BY table_name, load_no
 ), marked AS (
-    SELECT *, max(moment) OVER (
-        PARTITION BY table_name ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-    FROM arrivals
+    SELECT * FROM arrivals JOIN marks USING (table_name, load_no)
 ), judged AS (
     SELECT *, count(*) FILTER (moment > coalesce(mark, '-infinity')) OVER (PARTITION BY table_name, key_value) = 0 AS lost
     FROM marked

@@ -1,7 +1,7 @@
 WITH landed AS (
-    SELECT * FROM fact_stream
-    QUALIFY stream_timestamp > coalesce(
-        max(stream_timestamp) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '-infinity')
+    SELECT * FROM fact_stream arrived
+    WHERE stream_timestamp > coalesce(
+        (SELECT max(stream_timestamp) FROM fact_stream WHERE load_no < arrived.load_no), '-infinity')
 ), old_gold AS (
     SELECT stream_id, arg_max(load_no, stream_timestamp) AS old_load_no FROM landed GROUP BY stream_id
 ), plays AS (

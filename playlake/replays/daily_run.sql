@@ -1,19 +1,19 @@
 WITH bronze_fact_stream AS (
-    SELECT * FROM fact_stream
-    QUALIFY stream_timestamp > greatest(
-        max(stream_timestamp) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '1970-01-01')
+    SELECT * FROM fact_stream arrived
+    WHERE stream_timestamp > greatest(
+        (SELECT max(stream_timestamp) FROM fact_stream WHERE load_no < arrived.load_no), '1970-01-01')
 ), bronze_dim_user AS (
-    SELECT * FROM dim_user
-    QUALIFY updated_at > greatest(
-        max(updated_at) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '1970-01-01')
+    SELECT * FROM dim_user arrived
+    WHERE updated_at > greatest(
+        (SELECT max(updated_at) FROM dim_user WHERE load_no < arrived.load_no), '1970-01-01')
 ), bronze_dim_track AS (
-    SELECT * FROM dim_track
-    QUALIFY updated_at > greatest(
-        max(updated_at) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '1970-01-01')
+    SELECT * FROM dim_track arrived
+    WHERE updated_at > greatest(
+        (SELECT max(updated_at) FROM dim_track WHERE load_no < arrived.load_no), '1970-01-01')
 ), bronze_dim_date AS (
-    SELECT * FROM dim_date
-    QUALIFY date > greatest(
-        max(date) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '1970-01-01')
+    SELECT * FROM dim_date arrived
+    WHERE date > greatest(
+        (SELECT max(date) FROM dim_date WHERE load_no < arrived.load_no), '1970-01-01')
 ), plays AS (
     SELECT * FROM bronze_fact_stream
     QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY stream_timestamp DESC NULLS LAST, load_no DESC) = 1

@@ -1,6 +1,6 @@
 WITH landed AS (
-    SELECT * FROM dim_user
-    QUALIFY updated_at > coalesce(
-        max(updated_at) OVER (ORDER BY load_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), '-infinity')
+    SELECT * FROM dim_user arrived
+    WHERE updated_at > coalesce(
+        (SELECT max(updated_at) FROM dim_user WHERE load_no < arrived.load_no), '-infinity')
 )
 SELECT * FROM landed

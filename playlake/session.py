@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs work best under."""
+"""A Spark session with the settings the jobs work best under. Their results do not depend on any of them."""
 
 from collections.abc import Mapping
 
@@ -12,10 +12,23 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every streaming run clones the session. These two let the clones share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Without Hadoop's native library, each file that a checkpoint makes on a local disk starts several processes.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("playlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("playlake").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
