@@ -18,7 +18,7 @@ class Entry:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,6 +78,35 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
+    if not system.exists(location):
+        move(spark, draft.toString(), path)
+        return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+
+
+@dataclass(frozen=True)
+class JobState:
+    """A small JSON object that a job keeps between runs and must never lose.
+
+    Most file systems replace a file by deleting it first. So each value gets a new, numbered file in `folder`.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> dict:
+        """The value written last; empty before the first."""
+        number = self._last_number()
+        return read_json(self.spark, self._file(number)) if number else {}
+
+    def write(self, value: dict) -> None:
+        write_json(self.spark, self._file(self._last_number() + 1), value)
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:010}.json"
+
+    def _last_number(self) -> int:
+        entries = list_folder(self.spark, self.folder)
+        return int(entries[-1].name.removesuffix(".json")) if entries else 0

@@ -1,4 +1,4 @@
-"""Column names that come from a schema and so may hold any character."""
+"""Names and paths that come from a schema or a setting and so may hold any character."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column of this name; a dot in it is not a path into a struct."""
     return F.col(quoted(name))

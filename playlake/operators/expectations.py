@@ -42,16 +42,21 @@ class QualityReport:
         return self + QualityReport(0, later.rows_rejected, later.failures)
 
 
+def all_hold(rules: Rules) -> Column:
+    """True for a row that satisfies every rule; false or null for any other."""
+    return reduce(operator.and_, map(F.expr, rules.values()), F.lit(True))
+
+
 def expect_all_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
     """The rows of a batch or stream that satisfy every rule."""
-    return df.where(_all_hold(rules))
+    return df.where(all_hold(rules))
 
 
 def quality_measures(rules: Rules) -> list[Column]:
     """The aggregates behind a `QualityReport`, for `DataFrame.agg` or `DataFrame.observe`."""
     return [
         F.count("*").alias("rows_read"),
-        F.count_if(_not_true(_all_hold(rules))).alias("rows_rejected"),
+        F.count_if(_not_true(all_hold(rules))).alias("rows_rejected"),
         *(F.count_if(failed).alias(f"failed_{place}") for place, failed in enumerate(_failures(rules))),
     ]
 
@@ -84,10 +89,6 @@ def rule_metrics(df: DataFrame, rules: Rules, group: str) -> DataFrame:
     return totals.select(group, F.inline("rules"), "dropped")
 
 
-def _all_hold(rules: Rules) -> Column:
-    return reduce(operator.and_, map(F.expr, rules.values()), F.lit(True))
-
-
 def _failures(rules: Rules) -> list[Column]:
     return [_not_true(F.expr(condition)) for condition in rules.values()]
 

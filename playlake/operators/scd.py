@@ -43,15 +43,16 @@ def latest_values(changes: DataFrame, versioning: Versioning) -> DataFrame:
 
 def versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """One change per key and sequence value. Changes that lack either are left out."""
-    identity = [*versioning.keys, versioning.sequence]
-    for name in identity:
-        changes = changes.where(column(name).isNotNull())
-    return keep_latest(changes, identity, versioning.order)
+    return keep_latest(_placeable(changes, versioning), [*versioning.keys, versioning.sequence], versioning.order)
 
 
 def version_timeline(changes: DataFrame, versioning: Versioning) -> tuple[Timeline, DataFrame]:
     """The `versions` of the changes, ready for the window methods of the timeline that comes with them."""
+    changes = _placeable(changes, versioning)
     timeline = Timeline.fit(changes, versioning.keys, [versioning.sequence])
+    if timeline.cuts is None:
+        # No key is large even with its copies, so one shuffle can serve the deduplication and the windows.
+        changes = changes.repartition(*map(column, versioning.keys))
     return timeline, timeline.prepare(versions(changes, versioning))
 
 
@@ -61,6 +62,15 @@ def history(changes: DataFrame, versioning: Versioning, untracked: Collection[st
     By default every sequence value opens a version. Given `untracked`, a change that alters only those
     columns and the ordering ones updates the version in place: it keeps its start and takes the new values.
     """
+    rows = with_intervals(changes, versioning, untracked)
+    return rows if untracked is None else rows.where(F.isnotnull(VALID_FROM))
+
+
+def with_intervals(changes: DataFrame, versioning: Versioning, untracked: Collection[str] | None = None) -> DataFrame:
+    """The `history` and, with a null `valid_from`, the changes that were later updated in place.
+
+    A late change can split a version and bring those back, so a stored history has to keep them.
+    """
     if unknown := set(untracked or ()) - set(changes.columns):
         raise ValueError(f"untracked columns {sorted(unknown)} are not among {changes.columns}")
     sequence = versioning.sequence
@@ -84,11 +94,17 @@ def valid_at(moment: Column) -> Column:
     return (F.col(VALID_FROM) <= moment) & (is_current() | (moment < F.col(VALID_TO)))
 
 
+def _placeable(changes: DataFrame, versioning: Versioning) -> DataFrame:
+    for name in (*versioning.keys, versioning.sequence):
+        changes = changes.where(column(name).isNotNull())
+    return changes
+
+
 def _merge_equal_runs(timeline: Timeline, rows: DataFrame, sequence: str, tracked: list[str]) -> DataFrame:
-    """The last row of each run of rows with equal `tracked` values, with the start of that run."""
+    """Give the last row of each run of rows with equal `tracked` values the start of that run."""
     rows = rows.withColumn(_TRACKED, F.struct(*map(column, tracked)))
     rows = timeline.with_neighbours(rows, [sequence, _TRACKED], _PREVIOUS, _NEXT)
     opens_run = ~F.col(_TRACKED).eqNullSafe(F.col(_PREVIOUS)[_TRACKED])
     closes_run = ~F.col(_TRACKED).eqNullSafe(F.col(_NEXT)[_TRACKED])
     rows = rows.withColumn(VALID_FROM, F.when(opens_run, column(sequence)))
-    return timeline.fill_forward(rows, VALID_FROM).where(closes_run)
+    return timeline.fill_forward(rows, VALID_FROM).withColumn(VALID_FROM, F.when(closes_run, F.col(VALID_FROM)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.concurrency import run_each
+from playlake.files import JobState
 from playlake.functions.measures import duration_class
 from playlake.functions.text import hyphens_to_spaces
 from playlake.functions.time import DEFAULT_TIME_PATTERN
@@ -90,7 +91,7 @@ def bronze_reader(
     spark: SparkSession, lake: Lakehouse, name: str, declared: StructType | None = None
 ) -> EvolvingFolder:
     """The table's bronze folder, with its schema stored beside the silver table."""
-    return EvolvingFolder(spark, lake.bronze(name), f"{lake.silver(name).folder}/source_schema.json", declared)
+    return EvolvingFolder(spark, lake.bronze(name), JobState(spark, f"{lake.silver(name).folder}/schema"), declared)
 
 
 def refine_table(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playlake import files
-from playlake.functions.names import quoted
+from playlake.functions.names import quoted, sql_text
 from playlake.lakehouse import Table
 from playlake.schemas import added_fields, require_same_types, widen
 
@@ -19,18 +19,27 @@ def utc_stamp() -> str:
 def register(spark: SparkSession, table: Table, schema: StructType, location: str | None = None) -> None:
     """Make the files under `location`, by default the table's data folder, readable by the table's name.
 
-    The table is created if need be and gains the columns of `schema` that it lacks. It is external, and
-    its partition folders are an inner matter that adds no column.
+    The table is external. It is created if need be and gains the columns of `schema` that it lacks.
     """
-    location = location or table.data
     if not spark.catalog.tableExists(table.name):
-        _create(spark, table, schema, location)
+        _create(spark, table, schema, location or table.data)
         return
+    add_columns(spark, table, schema)
+    if location:
+        spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(location)}")
+
+
+def create_database(spark: SparkSession, table: Table) -> None:
+    """Create the database of a table, unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(table.database)} LOCATION {sql_text(table.parent_folder)}")
+
+
+def add_columns(spark: SparkSession, table: Table, schema: StructType) -> None:
+    """Give a table the columns of `schema` that it lacks. The others must have the types it knows."""
     known = spark.table(table.name).schema
     require_same_types(known, schema, table.name)
     if added := added_fields(known, schema):
         spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({StructType(added).toDDL()})")
-    spark.sql(f"ALTER TABLE {table.name} SET LOCATION {_text(location)}")
 
 
 def publish(df: DataFrame, table: Table) -> DataFrame:
@@ -50,32 +59,23 @@ def write_snapshot(df: DataFrame, table: Table) -> str:
     return snapshot
 
 
-def replace_partitions(df: DataFrame, table: Table, partition: str) -> None:
-    """Write the table's partitions that `df` has rows for. All other partitions stay as they are."""
-    df.write.option("partitionOverwriteMode", "dynamic").parquet(table.data, "overwrite", partition)
-
-
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """A table's files without the catalog, with every column that any of them has."""
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
 
 
 def _create(spark: SparkSession, table: Table, schema: StructType, location: str) -> None:
-    # A catalog that lives in memory forgets the table between applications; its files still know the columns.
-    written = read_path(spark, location).schema if _has_rows(spark, location, schema) else StructType()
+    # A catalog that lives in memory forgets a table between applications. Files appended earlier may have
+    # columns that `schema` lacks.
+    was_appended_to = location == table.data and _has_rows(spark, location, schema)
+    written = read_path(spark, location).schema if was_appended_to else StructType()
     require_same_types(written, schema, table.name)
     files.make_folder(spark, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(table.database)} LOCATION {_text(table.parent_folder)}")
-    spark.catalog.createTable(
-        table.name, location, "parquet", widen(written, schema), recursiveFileLookup="true"
-    )
+    create_database(spark, table)
+    spark.catalog.createTable(table.name, location, "parquet", widen(written, schema), recursiveFileLookup="true")
 
 
 def _has_rows(spark: SparkSession, location: str, schema: StructType) -> bool:
     if not files.list_folder(spark, location):
         return False
     return not spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location).isEmpty()
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

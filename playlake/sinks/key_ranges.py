@@ -1,0 +1,53 @@
+"""Partitioning by ranges of a key, so that a result per key can be redone partition by partition.
+
+Where the first key column is a number that grows with time, a day's changes fall into the few newest ranges
+and the rest of the table is neither read nor written.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from playlake.files import JobState
+from playlake.functions.names import column
+from playlake.lakehouse import Table
+
+KEY_RANGE = "key_range"
+
+ROWS_PER_RANGE_SETTING = "spark.playlake.rowsPerKeyRange"
+DEFAULT_ROWS_PER_RANGE = 10_000_000
+# The first rows fill about FIRST_RANGES ranges at most. Range numbers wrap around at MAX_RANGES.
+FIRST_RANGES = 1_024
+MAX_RANGES = 16_384
+
+
+def key_range(rows: DataFrame, keys: Sequence[str], table: Table) -> Column:
+    """The number of the table's range that each of `rows` belongs to.
+
+    The first rows that a table is given decide how wide its ranges are, and that width is stored with it.
+    """
+    state, position = JobState(rows.sparkSession, f"{table.folder}/key_ranges"), _position(rows, keys)
+    width = state.read().get("width")
+    if width is None and (width := _choose_width(rows, position)):
+        state.write({"width": width})
+    return F.pmod(F.call_function("div", position, F.lit(width or 1)), F.lit(MAX_RANGES)).cast("int")
+
+
+def _position(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The number that ranges are cut from: the first key column if it is an integer, else a hash of the key."""
+    first = column(keys[0])
+    if isinstance(rows.select(first).schema[0].dataType, T.IntegralType):
+        return F.coalesce(first.cast("long"), F.lit(0))
+    return F.xxhash64(*map(column, keys))
+
+
+def _choose_width(rows: DataFrame, position: Column) -> int | None:
+    """Judge how densely the keys lie from their middle half, which stray values cannot distort."""
+    total, middle = rows.agg(F.count("*"), F.percentile_approx(position, [0.25, 0.75], 100)).first()
+    if not total:
+        return None
+    wanted = int(rows.sparkSession.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
+    width = 2 * (middle[1] - middle[0] + 1) * max(wanted, total // FIRST_RANGES) // total
+    return min(max(width, 1), 2**63 - 1)

@@ -1,23 +1,24 @@
 """Stored type 1 and type 2 tables, kept current on plain Parquet.
 
-A merge appends the changes to the table's change log and then rewrites, from that log, the key ranges they
-touch. It never reads the files it replaces. Repeating a merge that was stopped at any point therefore
-repairs the table, and a late change can split a version that had absorbed its neighbours.
+A merge reads the key ranges that its changes fall into, resolves them together with the changes, and replaces
+them. Resolving the same changes again gives the same rows, so a merge that was stopped can simply be repeated.
 """
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.functions.names import column, quoted
 from playlake.lakehouse import Table
 from playlake.operators import scd
 from playlake.operators.dedup import keep_latest
-from playlake.operators.expectations import QualityReport, Rules, check, expect_all_or_drop
-from playlake.sinks import catalog
-from playlake.sinks.change_log import KEY_RANGE, ChangeLog
+from playlake.operators.expectations import QualityReport, Rules, all_hold, expect_all_or_drop, quality_measures
+from playlake.schemas import require_same_types
+from playlake.sinks.key_ranges import KEY_RANGE, key_range
+from playlake.sinks.partitioned_table import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,10 +26,15 @@ logger = logging.getLogger(__name__)
 HAS_KEY = "has_key"
 HAS_SEQUENCE = "has_sequence"
 
+_IS_NEW = "_merge_is_new"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with the latest row per key (type 1) or each key's history (type 2, see `scd.history`)."""
+    """A table with the latest row per key (type 1) or each key's history (type 2, see `scd.history`).
+
+    Where `versioning` cannot tell a change from the stored row, the change wins.
+    """
 
     spark: SparkSession
     table: Table
@@ -42,6 +48,13 @@ class KeyedTable:
             raise ValueError(f"scd_type must be 1 or 2, not {self.scd_type!r}")
         if self.scd_type == 1 and self.untracked is not None:
             raise ValueError("only a type 2 table has untracked columns")
+        if reserved := {HAS_KEY, HAS_SEQUENCE} & set(self.rules):
+            raise ValueError(f"the rule names {sorted(reserved)} are reserved")
+
+    @property
+    def storage(self) -> PartitionedTable:
+        shown = f"{scd.VALID_FROM} IS NOT NULL" if self.scd_type == 2 else "true"
+        return PartitionedTable(self.spark, self.table, KEY_RANGE, shown=shown)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table.name)
@@ -51,31 +64,44 @@ class KeyedTable:
         if self.scd_type == 2:
             bound = column(self.versioning.sequence)
             changes = changes.withColumns({scd.VALID_FROM: bound, scd.VALID_TO: bound})
-        catalog.register(self.spark, self.table, changes.schema)
+        self.storage.register(changes.schema)
 
     def merge(self, changes: DataFrame) -> QualityReport:
-        """Apply a batch of changes, and report those that were rejected."""
+        """Apply a batch of changes, and report those that were rejected. The batch is read more than once."""
         rules = {
             HAS_KEY: " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.versioning.keys),
             HAS_SEQUENCE: f"{quoted(self.versioning.sequence)} IS NOT NULL",
             **self.rules,
         }
-        self.register(changes)
-        report = check(changes, rules)
+        accepted = expect_all_or_drop(changes, rules)
+        range_of_row = key_range(accepted, self.versioning.keys, self.table)
+        touched = F.collect_set(F.when(all_hold(rules), range_of_row)).alias("touched")
+        measured = changes.agg(*quality_measures(rules), touched).first()
+        if measured["touched"]:
+            resolve = self._latest_values if self.scd_type == 1 else self._history
+            self.storage.replace(resolve(self.storage.read(measured["touched"]), accepted, range_of_row))
+        else:
+            self.register(changes)
+
+        report = QualityReport.from_measures(measured, rules)
         if unordered := report.failures[HAS_SEQUENCE]:
             logger.warning("%s: skipped %d rows without %s", self.table.name, unordered, self.versioning.sequence)
-        if report.rows_read > report.rows_rejected:
-            log = ChangeLog(self.spark, f"{self.table.folder}/changes", self.versioning.keys)
-            condense = scd.latest_values if self.scd_type == 1 else scd.versions
-            touched = log.append(condense(expect_all_or_drop(changes, rules), self.versioning))
-            catalog.replace_partitions(self._resolve(log.read(touched)), self.table, KEY_RANGE)
-            self.spark.catalog.refreshTable(self.table.name)
         return report
 
-    def _resolve(self, logged: DataFrame) -> DataFrame:
-        """The table's rows for whole key ranges of the log, arranged so that each task writes few files."""
-        if self.scd_type == 2:
-            return scd.history(logged, self.versioning, self.untracked).hint("rebalance", KEY_RANGE)
-        # The log has one row per key and merge, so one shuffle can both group the keys and sort the files.
+    def _latest_values(self, stored: DataFrame, changes: DataFrame, range_of_row: Column) -> DataFrame:
+        # With at most two rows per key, the stored rows need one shuffle, which also sorts them into their files.
+        rows = self._together(stored, scd.latest_values(changes, self.versioning)).withColumn(KEY_RANGE, range_of_row)
         keys = [KEY_RANGE, *self.versioning.keys]
-        return keep_latest(logged.repartitionByRange(*map(column, keys)), keys, self.versioning.order)
+        arranged = rows.repartitionByRange(*map(column, keys))
+        return keep_latest(arranged, keys, [*self.versioning.order, _IS_NEW]).drop(_IS_NEW)
+
+    def _history(self, stored: DataFrame, changes: DataFrame, range_of_row: Column) -> DataFrame:
+        versioning = replace(self.versioning, tie_break=(*self.versioning.tie_break, _IS_NEW))
+        rows = self._together(stored.drop(scd.VALID_FROM, scd.VALID_TO), changes)
+        history = scd.with_intervals(rows, versioning, self.untracked).drop(_IS_NEW)
+        return history.withColumn(KEY_RANGE, range_of_row).hint("rebalance", KEY_RANGE)
+
+    def _together(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        require_same_types(stored.schema, changes.schema, self.table.name)
+        old, new = stored.withColumn(_IS_NEW, F.lit(False)), changes.withColumn(_IS_NEW, F.lit(True))
+        return old.unionByName(new, allowMissingColumns=True)

@@ -1,0 +1,125 @@
+"""Tables that are rewritten a few partitions at a time.
+
+New rows go to a new folder, and the catalog's partitions are then pointed at it. No file is overwritten. So a
+job may read the partitions that it replaces, a running query keeps the files that it started with, and a
+write that stops halfway leaves the table as it was.
+"""
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from playlake import files
+from playlake.functions.names import quoted, sql_text
+from playlake.lakehouse import Table
+from playlake.schemas import require_same_types, widen
+from playlake.sinks import catalog
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The stored columns, and per partition the name of the write that produced its present rows."""
+
+    schema: StructType
+    writes: Mapping[int, str]
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A Parquet table `<name>_partitions`, partitioned by the integer column `partition`.
+
+    The name itself is a view for readers. It leaves out that column, the `hidden` ones, and the rows that
+    fail the SQL condition `shown`. A table must have only one writer at a time.
+    """
+
+    spark: SparkSession
+    table: Table
+    partition: str
+    hidden: Collection[str] = ()
+    shown: str = "true"
+
+    def register(self, schema: StructType) -> None:
+        """Make the table readable by name, with the stored columns and those of `schema`."""
+        before = self._layout()
+        self._switch(before, _Layout(self._widened(before, schema), before.writes))
+
+    def partitions(self) -> set[int]:
+        return set(self._layout().writes)
+
+    def read(self, partitions: Collection[int]) -> DataFrame:
+        """All that the given partitions store, without the partition column."""
+        layout = self._layout()
+        folders = [self._folder(layout, number) for number in partitions if number in layout.writes]
+        return self.spark.read.schema(layout.schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the partitions that they belong to. All others stay as they are."""
+        before, write = self._layout(), catalog.utc_stamp()
+        schema = self._widened(before, rows.schema)
+        rows.write.parquet(f"{self.table.data}/{write}", partitionBy=self.partition)
+        self._switch(before, _Layout(schema, {**before.writes, **dict.fromkeys(self._written(write), write)}))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later writes have replaced, for a retention job to expire once no query reads them."""
+        current = self._layout().writes
+        return [
+            f"{self.table.data}/{write.name}/{self.partition}={number}"
+            for write in files.list_folder(self.spark, self.table.data)
+            for number in self._written(write.name)
+            if write.name < current.get(number, "")
+        ]
+
+    @property
+    def _state(self) -> files.JobState:
+        return files.JobState(self.spark, f"{self.table.folder}/layout")
+
+    def _layout(self) -> _Layout:
+        state = self._state.read()
+        if not state:
+            return _Layout(StructType(), {})
+        return _Layout(StructType.fromJson(state["schema"]), dict(state["writes"]))
+
+    def _widened(self, layout: _Layout, schema: StructType) -> StructType:
+        require_same_types(layout.schema, schema, self.table.name)
+        return widen(layout.schema, StructType([field for field in schema if field.name != self.partition]))
+
+    def _folder(self, layout: _Layout, number: int) -> str:
+        return f"{self.table.data}/{layout.writes[number]}/{self.partition}={number}"
+
+    def _written(self, write: str) -> list[int]:
+        entries = files.list_folder(self.spark, f"{self.table.data}/{write}")
+        return [int(entry.name.removeprefix(f"{self.partition}=")) for entry in entries]
+
+    def _switch(self, before: _Layout, after: _Layout) -> None:
+        """Record the layout, then bring the catalog up to it. A catalog that lacks the table gets all of it."""
+        if after != before:
+            self._state.write({"schema": after.schema.jsonValue(), "writes": sorted(after.writes.items())})
+        stored = replace(self.table, short_name=f"{self.table.short_name}_partitions")
+        is_known = self.spark.catalog.tableExists(self.table.name)
+        if not is_known:
+            catalog.create_database(self.spark, stored)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {stored.name} ({after.schema.toDDL()}, {quoted(self.partition)} BIGINT)"
+                f" USING parquet PARTITIONED BY ({quoted(self.partition)}) LOCATION {sql_text(self.table.data)}"
+            )
+        changed = {number for number, write in after.writes.items() if write != before.writes.get(number)}
+        self._point(stored, after, changed if is_known else after.writes.keys(), changed & before.writes.keys())
+
+        columns = [name for name in after.schema.names if name not in self.hidden]
+        if not is_known or self.spark.table(self.table.name).columns != columns:
+            catalog.add_columns(self.spark, stored, after.schema)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.table.name}"
+                f" AS SELECT {', '.join(map(quoted, columns))} FROM {stored.name} WHERE {self.shown}"
+            )
+
+    def _point(self, stored: Table, layout: _Layout, wanted: Collection[int], moved: Collection[int]) -> None:
+        names = {number: f"PARTITION ({quoted(self.partition)} = {number})" for number in wanted}
+        places = {number: f"LOCATION {sql_text(self._folder(layout, number))}" for number in wanted}
+        if wanted:
+            additions = " ".join(f"{names[number]} {places[number]}" for number in wanted)
+            self.spark.sql(f"ALTER TABLE {stored.name} ADD IF NOT EXISTS {additions}")
+        for number in moved:
+            self.spark.sql(f"ALTER TABLE {stored.name} {names[number]} SET {places[number]}")

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
-from py4j.protocol import Py4JJavaError
 
 from playlake import files
 from playlake.operators.rescue import RESCUED, conform
@@ -29,7 +29,7 @@ class _Group:
 
 @dataclass(frozen=True)
 class EvolvingFolder:
-    """Streams each file under `folder` once, always in the schema stored in `schema_file`.
+    """Streams each file under `folder` once, always in the schema that `state` stores.
 
     The stored schema starts as `declared`, or as that of the first files. Columns that appear later are
     added, and are null where a file lacks them. No column is removed or retyped: values of a column whose
@@ -38,11 +38,11 @@ class EvolvingFolder:
 
     spark: SparkSession
     folder: str
-    schema_file: str
+    state: files.JobState
     declared: StructType | None = None
 
     def stored_schema(self) -> StructType | None:
-        state = files.read_json(self.spark, self.schema_file)
+        state = self.state.read()
         return StructType.fromJson(state["schema"]) if state else self.declared
 
     def drain(self, consume: Callable[[DataFrame], Result]) -> list[Result]:
@@ -51,7 +51,7 @@ class EvolvingFolder:
         A Parquet stream reads with one set of types, so if the new files disagree among themselves,
         `consume` is called once per agreeing group, oldest first. It is not called while no column is known.
         """
-        state = files.read_json(self.spark, self.schema_file) or {}
+        state = self.state.read()
         stored = StructType.fromJson(state["schema"]) if state else self.declared or StructType()
         inspected = dict(state.get("inspected", {}))
         fresh = [e for e in files.list_folder(self.spark, self.folder) if inspected.get(e.name) != e.modified_ms]
@@ -70,7 +70,7 @@ class EvolvingFolder:
             inspected |= {entry.name: entry.modified_ms for entry in group.entries}
             if group.entries or not state:
                 schemas = {"schema": stored.jsonValue(), "last_files": group.schema.jsonValue()}
-                files.write_json(self.spark, self.schema_file, {**schemas, "inspected": inspected})
+                self.state.write({**schemas, "inspected": inspected})
         return results
 
     def _stream(self, path: str, stored: StructType, found: StructType) -> DataFrame:

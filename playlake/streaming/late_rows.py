@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlake import files
 from playlake.functions.time import DEFAULT_TIME_PATTERN, event_time
 from playlake.lakehouse import Table
-from playlake.sinks import catalog
+from playlake.sinks.partitioned_table import PartitionedTable
 from playlake.streaming.runner import for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,8 @@ def capture_late_rows(
     exactly as it was the first time.
     """
     spark = stream.sparkSession
-    catalog.register(spark, table, stream.withColumn(CUTOFF, event_time(stream, time_column, time_pattern)).schema)
+    captured = PartitionedTable(spark, table, _BATCH)
+    captured.register(stream.withColumn(CUTOFF, event_time(stream, time_column, time_pattern)).schema)
 
     def cutoff_file(batch_id: int) -> str:
         return f"{table.checkpoint}/cutoffs/{batch_id}.json"
@@ -43,11 +44,10 @@ def capture_late_rows(
         late_rows, next_cutoff_ms = batch.agg(F.count_if(time <= cutoff), raised).first()
         if late_rows:
             late = batch.where(time <= cutoff).withColumns({CUTOFF: cutoff, _BATCH: F.lit(batch_id)})
-            catalog.replace_partitions(late.hint("rebalance"), table, _BATCH)
+            captured.replace(late.hint("rebalance"))
         files.write_json(spark, cutoff_file(batch_id + 1), {"epoch_ms": next_cutoff_ms})
         return late_rows
 
-    captured = sum(for_each_batch(stream, table.checkpoint, capture))
-    spark.catalog.refreshTable(table.name)
-    logger.info("%s: captured %d late rows", table.name, captured)
-    return captured
+    total = sum(for_each_batch(stream, table.checkpoint, capture))
+    logger.info("%s: captured %d late rows", table.name, total)
+    return total

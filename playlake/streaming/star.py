@@ -1,6 +1,6 @@
 """Plays joined to their listeners and tracks while all three keep arriving."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from playlake.concurrency import run_each
 from playlake.lakehouse import Table
 from playlake.operators.joins import lookup
-from playlake.sinks import catalog
-from playlake.sinks.change_log import KEY_RANGE, ChangeLog
+from playlake.sinks.key_ranges import KEY_RANGE, key_range
+from playlake.sinks.partitioned_table import PartitionedTable
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import LOAD, PLAYS, TRACKS, USERS, SourceTable
 
 _PLAY_COLUMNS = ("user_id", "track_id", "listen_duration")
 _WIDE_COLUMNS = {PLAYS: _PLAY_COLUMNS, USERS: ("user_name", "tier"), TRACKS: ("track_name",)}
+_DIMENSIONS = (USERS, TRACKS)
 _BATCH = "enriched_in_batch"
 
 
@@ -25,6 +26,7 @@ def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame,
     What is written is never revised. Copies of a row come in one delivery and so in one batch, which
     removes them without any state.
     """
+    enriched = PartitionedTable(plays.sparkSession, table, _BATCH)
 
     def enrich(batch: DataFrame) -> DataFrame:
         rows = batch.select(PLAYS.key, LOAD, *_PLAY_COLUMNS).distinct()
@@ -33,59 +35,71 @@ def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame,
         return rows.select(PLAYS.key, LOAD, *_PLAY_COLUMNS, "tier", "country", "track_name", "artist_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        catalog.replace_partitions(enrich(batch).withColumn(_BATCH, F.lit(batch_id)), table, _BATCH)
+        enriched.replace(enrich(batch).withColumn(_BATCH, F.lit(batch_id)))
 
-    for_each_batch(plays, table.checkpoint, write)
-    catalog.register(plays.sparkSession, table, enrich(plays).schema)
+    if not for_each_batch(plays, table.checkpoint, write):
+        enriched.register(enrich(plays).schema)
 
 
 def refresh_wide_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, table: Table) -> None:
     """Keep one row per play with its user's and its track's latest values, from three streams.
 
-    Each batch is added to one change log per stream. Then those key ranges of the wide table are joined
-    anew which hold a changed play or a play of a changed user or track. All three streams share one
-    checkpoint, so a batch that was stopped is repeated as a whole.
+    Each batch joins those key ranges of the wide table anew which hold a changed play or a play of a changed
+    user or track. All three streams share one checkpoint, so a batch that was stopped is repeated as a whole.
     """
     spark = plays.sparkSession
-    streams = {PLAYS: plays, USERS: users, TRACKS: tracks}
-    logs = {source: ChangeLog(spark, f"{table.folder}/{source.name}", source.keys) for source in streams}
+    wide = PartitionedTable(spark, table, KEY_RANGE, hidden=PLAYS.versioning.order)
+
+    def remember(dimension: SourceTable, changes: DataFrame) -> DataFrame:
+        """Add the changes to those of the dimension so far, and return them all."""
+        folder = f"{table.folder}/{dimension.name}"
+        dimension.latest(changes).write.parquet(folder, "append")
+        return spark.read.schema(changes.schema).parquet(folder)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        changes = {s: batch.where(F.isnotnull(s.name)).select(f"{s.name}.*") for s in streams}
-        ranges = dict(zip(logs, run_each(spark, lambda s: logs[s].append(s.latest(changes[s])), logs)))
-        others = logs[PLAYS].read().where(~F.col(KEY_RANGE).isin(ranges[PLAYS]))
-        stale = [*ranges[PLAYS], *_ranges_referring_to(others, changes, [USERS, TRACKS])]
-        wide = _widen(logs[PLAYS].read(stale), logs[USERS].read(), logs[TRACKS].read(), KEY_RANGE)
-        catalog.replace_partitions(wide.hint("rebalance", KEY_RANGE), table, KEY_RANGE)
+        changes = {source: batch.where(F.isnotnull(source.name)).select(f"{source.name}.*") for source in _WIDE_COLUMNS}
+        known = run_each(spark, lambda dimension: remember(dimension, changes[dimension]), _DIMENSIONS)
+        range_of_play = key_range(changes[PLAYS], PLAYS.keys, table)
+        stale = _ranges_of(changes[PLAYS].withColumn(KEY_RANGE, range_of_play))
+        if others := wide.partitions() - stale:
+            stale |= _ranges_referring_to(wide.read(others).withColumn(KEY_RANGE, range_of_play), changes)
+        records = wide.read(stale).unionByName(changes[PLAYS], allowMissingColumns=True)
+        wide.replace(_widen(records, *known).withColumn(KEY_RANGE, range_of_play).hint("rebalance", KEY_RANGE))
 
     tagged = (
-        stream.select(F.struct(s.key, *s.versioning.order, *_WIDE_COLUMNS[s]).alias(s.name))
-        for s, stream in streams.items()
+        stream.select(F.struct(*_carried(source)).alias(source.name))
+        for source, stream in ((PLAYS, plays), (USERS, users), (TRACKS, tracks))
     )
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    for_each_batch(combined, table.checkpoint, refresh)
-    catalog.register(spark, table, _widen(plays, users, tracks).schema)
+    if not for_each_batch(combined, table.checkpoint, refresh):
+        wide.register(_widen(plays, users, tracks).schema)
+
+
+def _carried(source: SourceTable) -> list[str]:
+    return [source.key, *source.versioning.order, *_WIDE_COLUMNS[source]]
+
+
+def _ranges_of(plays: DataFrame) -> set[int]:
+    return set(plays.agg(F.collect_set(KEY_RANGE)).first()[0])
 
 
-def _ranges_referring_to(
-    plays: DataFrame, changes: Mapping[SourceTable, DataFrame], dimensions: Sequence[SourceTable]
-) -> list[int]:
+def _ranges_referring_to(plays: DataFrame, changes: Mapping[SourceTable, DataFrame]) -> set[int]:
     """The key ranges with a play that names a changed dimension row. Only id columns are read."""
     referring = (
         plays.select(KEY_RANGE, dimension.key)
         .distinct()
-        .join(changes[dimension].select(dimension.key).distinct(), dimension.key, "left_semi")
+        .join(changes[dimension].select(dimension.key).distinct(), dimension.key)
         .select(KEY_RANGE)
-        for dimension in dimensions
+        for dimension in _DIMENSIONS
     )
-    return [row[KEY_RANGE] for row in reduce(DataFrame.union, referring).distinct().collect()]
+    return _ranges_of(reduce(DataFrame.union, referring))
 
 
-def _widen(plays: DataFrame, users: DataFrame, tracks: DataFrame, *carried: str) -> DataFrame:
-    wide = PLAYS.latest(plays)
+def _widen(plays: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
+    wide = PLAYS.latest(plays.select(*_carried(PLAYS)))
     for dimension, rows in ((USERS, users), (TRACKS, tracks)):
         found = F.lit(True).alias(f"has_{dimension.key}")
-        wide = lookup(wide, dimension.latest(rows).select(dimension.key, *_WIDE_COLUMNS[dimension], found), dimension.key)
+        current = dimension.latest(rows).select(dimension.key, *_WIDE_COLUMNS[dimension], found)
+        wide = lookup(wide, current, dimension.key)
     resolved = F.isnotnull(f"has_{USERS.key}") & F.isnotnull(f"has_{TRACKS.key}")
-    attributes = [name for names in _WIDE_COLUMNS.values() for name in names]
-    return wide.select(PLAYS.key, *attributes, resolved.alias("is_resolved"), *carried)
+    return wide.select(*_carried(PLAYS), *_WIDE_COLUMNS[USERS], *_WIDE_COLUMNS[TRACKS], resolved.alias("is_resolved"))

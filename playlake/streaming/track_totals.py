@@ -1,14 +1,14 @@
 """Running totals per track, in which a correction takes back what its play contributed before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake import files
+from playlake.files import JobState
 from playlake.functions.measures import credible_seconds
 from playlake.lakehouse import Table
 from playlake.sinks import catalog
-from playlake.sinks.change_log import ChangeLog
+from playlake.sinks.key_ranges import KEY_RANGE, key_range
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import PLAYS
 
@@ -20,30 +20,37 @@ def update_track_totals(plays: DataFrame, table: Table) -> None:
     """Bring the stored plays and listening time per track up to date with the stream's pending rows.
 
     A batch is compared with what was counted for its own plays only, and the difference is added to the
-    totals of the batch before. It depends on nothing that it writes, so repeating it counts nothing twice.
+    totals of the batch before. Recording a batch twice alters no difference, so a stopped one can be repeated.
     """
     spark = plays.sparkSession
-    counted = ChangeLog(spark, f"{table.folder}/counted", PLAYS.keys)
-    pointers = f"{table.checkpoint}/snapshots"
-
-    def snapshot_after(batch_id: int) -> str:
-        return files.read_json(spark, f"{pointers}/{batch_id}")["folder"]
+    snapshots = JobState(spark, f"{table.checkpoint}/snapshots")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        last = snapshots.read()
+        if last.get("batch_id") == batch_id:
+            return
         seconds = credible_seconds(F.col("listen_duration")).alias("seconds")
         incoming = PLAYS.latest(batch).select(PLAYS.key, *PLAYS.versioning.order, "track_id", seconds)
-        touched = counted.append(incoming.withColumn(_BATCH, F.lit(batch_id)))
-        amounts = _differences(counted.read(touched), batch_id)
-        if batch_id:
-            amounts = amounts.unionByName(spark.read.schema(_TOTALS).parquet(snapshot_after(batch_id - 1)))
-        totals = amounts.groupBy("track_id").agg(*(F.sum(n).alias(n) for n in ("plays", "listen_seconds")))
-        snapshot = catalog.write_snapshot(totals.where(F.col("plays") > 0), table)
-        files.write_json(spark, f"{pointers}/{batch_id}", {"folder": snapshot})
+        range_of_play = key_range(batch, PLAYS.keys, table)
+        counted = _record(incoming.withColumns({_BATCH: F.lit(batch_id), KEY_RANGE: range_of_play}), table)
+        amounts = _differences(counted, batch_id)
+        if last:
+            amounts = amounts.unionByName(spark.read.schema(_TOTALS).parquet(last["folder"]))
+        totals = amounts.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in ("plays", "listen_seconds")))
+        folder = catalog.write_snapshot(totals.where(F.col("plays") > 0), table)
+        snapshots.write({"batch_id": batch_id, "folder": folder})
 
     for_each_batch(plays, table.checkpoint, update)
-    finished = [int(entry.name) for entry in files.list_folder(spark, pointers)]
-    newest = snapshot_after(max(finished)) if finished else None
-    catalog.register(spark, table, StructType.fromDDL(_TOTALS), newest)
+    catalog.register(spark, table, StructType.fromDDL(_TOTALS), snapshots.read().get("folder"))
+
+
+def _record(incoming: DataFrame, table: Table) -> DataFrame:
+    """Append a batch's plays to those counted so far, and return all that lie in the same key ranges."""
+    folder, written = f"{table.folder}/counted", Observation()
+    arranged = incoming.hint("rebalance", KEY_RANGE).observe(written, F.collect_set(KEY_RANGE).alias("ranges"))
+    arranged.write.parquet(folder, "append", KEY_RANGE)
+    reader = incoming.sparkSession.read.schema(incoming.drop(KEY_RANGE).schema)
+    return reader.parquet(*(f"{folder}/{KEY_RANGE}={number}" for number in written.get["ranges"]))
 
 
 def _differences(counted: DataFrame, batch_id: int) -> DataFrame:
