@@ -1,6 +1,5 @@
 """Alerts on deliveries that do not look like a table's earlier ones."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -34,24 +33,23 @@ _SERIES = ("table_name", "check", "column_name")
 
 def load_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `judge_deliveries` report for the star tables."""
-    return judge_deliveries({table.name: table.read(spark, data_dir) for table in STAR})
+    counts = (value_counts(table.name, table.read(spark, data_dir)) for table in STAR)
+    return judge_deliveries(materialize(reduce(DataFrame.union, counts)), [table.name for table in STAR])
 
 
-def judge_deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare each delivery of each table with those before it, one row per check that has a past.
+def judge_deliveries(counts: DataFrame, table_names: list[str]) -> DataFrame:
+    """From the tables' `value_counts`, compare each delivery with those before it: a row per check with a past.
 
     `observed` and `expected` are row counts for VOLUME and shares of nulls for NULL_RATE. For VALUE_MIX they
     are the share of rows that would need another value to restore the usual mix, and what chance alone gives.
     `score` is the deviation over the largest one allowed; above 1, `is_alert` is set.
     """
-    counts = materialize(reduce(DataFrame.union, (_value_counts(name, rows) for name, rows in tables.items())))
-    verdicts = _judge_volumes(counts, list(tables)).unionByName(_judge_shares(counts), allowMissingColumns=True)
-    return verdicts.select(
-        "table_name", LOAD, "check", "column_name", "observed", "expected", "score", (F.col("score") > 1).alias("is_alert")
-    )
+    verdicts = _judge_volumes(counts, table_names).unionByName(_judge_shares(counts), allowMissingColumns=True)
+    is_alert = (F.col("score") > 1).alias("is_alert")
+    return verdicts.select("table_name", LOAD, "check", "column_name", "observed", "expected", "score", is_alert)
 
 
-def _value_counts(table_name: str, rows: DataFrame) -> DataFrame:
+def value_counts(table_name: str, rows: DataFrame) -> DataFrame:
     """In one pass, how often each check sees each value in each delivery."""
 
     def category(name: str) -> Column:

@@ -12,6 +12,7 @@ from playlake.operators.scd import is_current
 from playlake.operators.spec_join import JoinEntry, join_by_spec
 from playlake.plans.gold import FLOWS, Flow, refresh_gold
 from playlake.plans.ingest import IngestSpec, Landing, ingest_tables
+from playlake.plans.screening import screen
 from playlake.plans.silver import VERSION_RECIPES, Refinement, refine_table, refine_tables
 from playlake.sources.base import Source
 from playlake.tables import DATES, PLAYS, STAR, TRACKS, USERS
@@ -43,8 +44,12 @@ def run_daily(
     specs: Sequence[IngestSpec] = DAILY_SPECS,
     recipes: Mapping[str, Callable[[DataFrame], DataFrame]] = VERSION_RECIPES,
     flows: Sequence[Flow] = FLOWS,
+    screened: Sequence[str] = (),
 ) -> DailyReport:
-    """Move what is new through all three layers. After a stop in any of them, simply run it again."""
+    """Move what is new through all three layers. After a stop in any of them, simply run it again.
+
+    An unusual delivery to one of the `screened` silver tables stops the run before gold (see `screen`).
+    """
     landings = ingest_tables(spark, source, lake, specs)
     refinements = refine_tables(spark, lake, recipes)
     for spec in specs:
@@ -52,6 +57,7 @@ def run_daily(
         if not spark.catalog.tableExists(lake.silver(spec.table).name):
             columns = source.changed_rows(spec.schema, spec.table, spec.cdc_col, None).schema
             refine_table(spark, lake, spec.table, recipes.get(spec.table), columns)
+    screen(spark, lake, screened)
     return DailyReport(landings, refinements, refresh_gold(spark, lake, flows))
 
 

@@ -37,6 +37,10 @@ class Flow:
     def of(cls, table: SourceTable, **options) -> "Flow":
         return cls(table.name, table.name, table.versioning, **options)
 
+    def target_in(self, spark: SparkSession, lake: Lakehouse) -> KeyedTable:
+        table = lake.gold(self.target)
+        return KeyedTable(spark, table, self.versioning, self.scd_type, self.untracked, self.target_rules)
+
 
 USER_RULES = {"has_user": "user_id IS NOT NULL"}
 
@@ -50,9 +54,7 @@ FLOWS = (USER_FLOW, TRACK_FLOW, DATE_FLOW, PLAY_FLOW)
 def refresh_flow(spark: SparkSession, lake: Lakehouse, flow: Flow) -> QualityReport:
     """Stage the rows that silver gained since the last run and merge them into the target."""
     silver = spark.readStream.table(lake.silver(flow.source).name)
-    target = KeyedTable(
-        spark, lake.gold(flow.target), flow.versioning, flow.scd_type, flow.untracked, flow.target_rules
-    )
+    target = flow.target_in(spark, lake)
 
     def stage_and_merge(batch: DataFrame, _: int) -> QualityReport:
         merged = target.merge(expect_all_or_drop(batch, flow.staging_rules))

@@ -4,19 +4,28 @@ Rows that a backfill lands from far back lie behind silver's cutoff and would be
 gold through a rebuild, which writes a new generation of tables and leaves the old one to its readers.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.concurrency import run_each
 from playlake.lakehouse import Lakehouse
 from playlake.operators.scd import Versioning
-from playlake.plans.gold import Flow, refresh_flow
-from playlake.plans.silver import Recipe, bronze_reader, refine_table
+from playlake.plans.gold import FLOWS, Flow, refresh_gold
+from playlake.plans.silver import VERSION_RECIPES, Recipe, bronze_reader, refine_table
+from playlake.sinks.bronze import bronze_tables
 
 
-def rebuild(spark: SparkSession, lake: Lakehouse, generation: str, recipe: Recipe, flow: Flow) -> Lakehouse:
-    """Build the flow's silver and gold tables from all of bronze, dropping nothing as late.
+def rebuild(
+    spark: SparkSession,
+    lake: Lakehouse,
+    generation: str,
+    recipes: Mapping[str, Recipe] = VERSION_RECIPES,
+    flows: Sequence[Flow] = FLOWS,
+) -> Lakehouse:
+    """Build silver and gold from all of bronze, dropping nothing as late.
 
     Returns the lakehouse of the new generation. It shares bronze with `lake`, and the daily job can carry
     on in it. Calling this again with the same `generation` resumes a rebuild that was stopped.
@@ -24,9 +33,13 @@ def rebuild(spark: SparkSession, lake: Lakehouse, generation: str, recipe: Recip
     if generation == lake.generation:
         raise ValueError(f"generation {generation!r} is the one in use; name a new one")
     rebuilt = replace(lake, generation=generation)
-    schema = bronze_reader(spark, lake, flow.source).stored_schema()
-    refine_table(spark, rebuilt, flow.source, replace(recipe, lateness=None), schema)
-    refresh_flow(spark, rebuilt, flow)
+    patient = {name: replace(recipe, lateness=None) for name, recipe in recipes.items()}
+
+    def refine(name: str) -> None:
+        refine_table(spark, rebuilt, name, patient.get(name), bronze_reader(spark, lake, name).stored_schema())
+
+    run_each(spark, refine, bronze_tables(spark, lake))
+    refresh_gold(spark, rebuilt, flows)
     return rebuilt
 
 

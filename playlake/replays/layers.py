@@ -32,6 +32,6 @@ def backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_flow(spark, lake, PLAY_FLOW)
 
     ingest_final_state(spark, data_dir, lake, PLAYS, from_date=FULL_HISTORY)
-    rebuilt = rebuild(spark, lake, "rebuilt", recipe, PLAY_FLOW)
+    rebuilt = rebuild(spark, lake, "rebuilt", flows=[PLAY_FLOW])
     old, new = (spark.table(generation.gold(PLAYS.name).name) for generation in (lake, rebuilt))
     return compare_generations(old, new, PLAYS.versioning)

@@ -16,17 +16,22 @@ def utc_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def register(spark: SparkSession, table: Table, schema: StructType, location: str | None = None) -> None:
-    """Make the files under `location`, by default the table's data folder, readable by the table's name.
+def register(spark: SparkSession, table: Table, schema: StructType) -> None:
+    """Make the table's data folder readable by the table's name, with the columns of `schema` among its own.
 
-    The table is external. It is created if need be and gains the columns of `schema` that it lacks.
+    The table is external and only ever gains columns. They are stored beside it, for a catalog that lives in
+    memory and so forgets them. While no column is known, there is nothing to register.
     """
-    if not spark.catalog.tableExists(table.name):
-        _create(spark, table, schema, location or table.data)
-        return
-    add_columns(spark, table, schema)
-    if location:
-        spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(location)}")
+    state = files.JobState(spark, f"{table.folder}/columns")
+    known = StructType.fromJson(stored) if (stored := state.read()) else StructType()
+    require_same_types(known, schema, table.name)
+    columns = widen(known, schema)
+    if columns != known:
+        state.write(columns.jsonValue())
+    if spark.catalog.tableExists(table.name):
+        add_columns(spark, table, columns)
+    elif columns:
+        _create(spark, table, columns, table.data)
 
 
 def create_database(spark: SparkSession, table: Table) -> None:
@@ -48,10 +53,19 @@ def publish(df: DataFrame, table: Table) -> DataFrame:
     The rows go to a new folder and the name is switched afterwards, so readers never see half a table
     and a failed run leaves the previous content in place.
     """
-    register(df.sparkSession, table, df.schema, write_snapshot(df, table))
+    point_at(df.sparkSession, table, df.schema, write_snapshot(df, table))
     return df.sparkSession.table(table.name)
 
 
+def point_at(spark: SparkSession, table: Table, schema: StructType, snapshot: str) -> None:
+    """Let the table's name stand for the rows in the folder `snapshot`."""
+    if spark.catalog.tableExists(table.name):
+        add_columns(spark, table, schema)
+        spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(snapshot)}")
+    else:
+        _create(spark, table, schema, snapshot)
+
+
 def write_snapshot(df: DataFrame, table: Table) -> str:
     """Write `df` to a new folder of the table and return that folder."""
     snapshot = f"{table.folder}/snapshots/{utc_stamp()}"
@@ -65,17 +79,6 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _create(spark: SparkSession, table: Table, schema: StructType, location: str) -> None:
-    # A catalog that lives in memory forgets a table between applications. Files appended earlier may have
-    # columns that `schema` lacks.
-    was_appended_to = location == table.data and _has_rows(spark, location, schema)
-    written = read_path(spark, location).schema if was_appended_to else StructType()
-    require_same_types(written, schema, table.name)
     files.make_folder(spark, location)
     create_database(spark, table)
-    spark.catalog.createTable(table.name, location, "parquet", widen(written, schema), recursiveFileLookup="true")
-
-
-def _has_rows(spark: SparkSession, location: str, schema: StructType) -> bool:
-    if not files.list_folder(spark, location):
-        return False
-    return not spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location).isEmpty()
+    spark.catalog.createTable(table.name, location, "parquet", schema, recursiveFileLookup="true")

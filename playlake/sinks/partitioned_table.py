@@ -41,9 +41,10 @@ class PartitionedTable:
     shown: str = "true"
 
     def register(self, schema: StructType) -> None:
-        """Make the table readable by name, with the stored columns and those of `schema`."""
+        """Make the table readable by name, with the stored columns and those of `schema`, if there are any."""
         before = self._layout()
-        self._switch(before, _Layout(self._widened(before, schema), before.writes))
+        if columns := self._widened(before, schema):
+            self._switch(before, _Layout(columns, before.writes))
 
     def partitions(self) -> set[int]:
         return set(self._layout().writes)

@@ -14,13 +14,11 @@ from playlake.functions.time import DEFAULT_TIME_PATTERN, event_time
 
 DEFAULT_LATENESS = "1 hour"
 
-# For a query whose only state is this deduplication. By default Spark judges lateness by the watermark of
-# the batch before and catches up in an extra, empty batch. With these settings the cutoff is exact even
-# after a run that was stopped between the two, and the state is opened once per run instead of twice.
-DEDUP_SETTINGS = {
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# For a query with one stateful operator. By default Spark judges lateness by the watermark of the batch before
+# and catches up in an extra, empty batch. With this the cutoff is exact even if that batch never ran.
+EXACT_CUTOFF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# Deduplication emits nothing in the extra batch, so leaving it out saves opening the state a second time.
+DEDUP_SETTINGS = {**EXACT_CUTOFF, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def keep_first_arrival(

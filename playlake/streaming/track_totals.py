@@ -41,7 +41,7 @@ def update_track_totals(plays: DataFrame, table: Table) -> None:
         snapshots.write({"batch_id": batch_id, "folder": folder})
 
     for_each_batch(plays, table.checkpoint, update)
-    catalog.register(spark, table, StructType.fromDDL(_TOTALS), snapshots.read().get("folder"))
+    catalog.point_at(spark, table, StructType.fromDDL(_TOTALS), snapshots.read().get("folder", table.data))
 
 
 def _record(incoming: DataFrame, table: Table) -> DataFrame:
