@@ -58,11 +58,15 @@ def publish(df: DataFrame, table: Table) -> DataFrame:
 
 
 def point_at(spark: SparkSession, table: Table, schema: StructType, snapshot: str) -> None:
-    """Let the table's name stand for the rows in the folder `snapshot`."""
-    if spark.catalog.tableExists(table.name):
-        add_columns(spark, table, schema)
+    """Let the table's name stand for the rows in the folder `snapshot`. Its earlier files stay where they are."""
+    if not spark.catalog.tableExists(table.name):
+        _create(spark, table, schema, snapshot)
+    elif spark.catalog.getTable(table.name).tableType != "EXTERNAL":
+        raise ValueError(f"the name {table.name} is taken by a view or a managed table")
+    elif spark.table(table.name).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(snapshot)}")
     else:
+        spark.sql(f"DROP TABLE {table.name}")
         _create(spark, table, schema, snapshot)
 
 

@@ -54,8 +54,10 @@ class EvolvingFolder:
         state = self.state.read()
         stored = StructType.fromJson(state["schema"]) if state else self.declared or StructType()
         inspected = dict(state.get("inspected", {}))
-        fresh = [e for e in files.list_folder(self.spark, self.folder) if inspected.get(e.name) != e.modified_ms]
-        groups = self._agreeing_groups(sorted(fresh, key=lambda entry: entry.modified_ms))
+        entries = files.list_folder(self.spark, self.folder)
+        covered = [entry for entry in entries if inspected.get(entry.name) == entry.modified_ms]
+        fresh = [entry for entry in set(entries) - set(covered) if not self._is_being_written(entry)]
+        groups = self._agreeing_groups(sorted(fresh, key=lambda entry: (entry.modified_ms, entry.name)))
         if not groups:
             groups = [_Group([], StructType.fromJson(state["last_files"]) if state else stored)]
 
@@ -64,15 +66,19 @@ class EvolvingFolder:
             stored = widen(stored, StructType([field for field in group.schema if field.name != RESCUED]))
             if not stored.fields:
                 continue
-            # The last pass covers the whole folder: the checkpoint alone decides which files are new.
-            path = self.folder if group is groups[-1] else self._glob(group.entries)
-            results.append(consume(self._stream(path, stored, group.schema)))
+            # What lands meanwhile may have unknown columns, so the stream sees only inspected entries.
+            # Among those, its checkpoint alone decides which files are new.
+            covered += group.entries
+            results.append(consume(self._stream(self._glob(covered), stored, group.schema)))
             inspected |= {entry.name: entry.modified_ms for entry in group.entries}
             if group.entries or not state:
                 schemas = {"schema": stored.jsonValue(), "last_files": group.schema.jsonValue()}
                 self.state.write({**schemas, "inspected": inspected})
         return results
 
+    def _is_being_written(self, entry: files.Entry) -> bool:
+        return entry.is_folder and files.exists(self.spark, f"{self.folder}/{entry.name}/_temporary")
+
     def _stream(self, path: str, stored: StructType, found: StructType) -> DataFrame:
         file_types = {field.name.lower(): field.dataType for field in found}
         as_written = [StructField(f.name, file_types.get(f.name.lower(), f.dataType)) for f in stored]
