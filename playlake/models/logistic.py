@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from playlake.scratch import materialize_measured
 
 CATEGORY_SLOTS = 64
+# Examples are counted by their numbers rounded to this step, which suits numbers on a logarithmic scale.
+NUMBER_STEP = 0.1
 
 
 def fit_and_score(
@@ -23,17 +25,21 @@ def fit_and_score(
 ) -> DataFrame:
     """Learn the boolean `outcome` from `examples` and add its `probability` to `candidates`.
 
-    The `numbers` must not be null. Examples that do not show both outcomes teach nothing but their rate.
+    Examples that look alike are counted in one pass and become one weighted row, so the solver's many passes
+    do not grow with the data. The `numbers` must not be null. Examples that do not show both outcomes teach
+    nothing but their rate.
     """
+    rounded = ((F.rint(F.col(name) / NUMBER_STEP) * NUMBER_STEP).alias(name) for name in numbers)
     examples, seen = materialize_measured(
-        examples.select(F.col(outcome).cast("double").alias("label"), *numbers, *categories),
-        rows=F.count("*"),
-        positives=F.count_if(F.col("label") == 1),
+        examples.groupBy(F.col(outcome).cast("int").alias("label"), *rounded, *categories).count(),
+        rows=F.zeroifnull(F.sum("count")),
+        positives=F.zeroifnull(F.sum(F.col("label") * F.col("count"))),
     )
     if seen["positives"] in (0, seen["rows"]):
         return candidates.withColumn("probability", F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
 
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(_with_features(examples, numbers, categories))
+    regression = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
+    model = regression.fit(_with_features(examples, numbers, categories))
     # Scoring by an expression keeps it in generated code. It also avoids shipping the fitted model, which
     # holds the session and cannot be serialized once that has observed any metrics.
     terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray()) if weight)

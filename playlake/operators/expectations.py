@@ -52,6 +52,12 @@ def expect_all_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
     return df.where(all_hold(rules))
 
 
+def violations(df: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that `expect_all_or_drop` drops, with the names of their `failed_rules` joined by commas."""
+    names = (F.when(failed, name) for name, failed in zip(rules, _failures(rules)))
+    return df.where(_not_true(all_hold(rules))).withColumn("failed_rules", F.concat_ws(",", *names))
+
+
 def quality_measures(rules: Rules) -> list[Column]:
     """The aggregates behind a `QualityReport`, for `DataFrame.agg` or `DataFrame.observe`."""
     return [

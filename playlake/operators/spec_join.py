@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.copies import Counted
 from playlake.operators.joins import lookup
 
 
@@ -15,12 +16,16 @@ class JoinEntry:
 
     `cols` is a list of SQL expressions, or one text that separates them by commas. `condition` is any SQL
     condition over this entry and earlier ones; the first entry has none.
+
+    For a joined table that may hold many copies of a row, `count_by` lists all of its columns that the query
+    uses. Conditions are then tried once per distinct row instead of once per copy. The result is the same.
     """
 
     table: str
     alias: str
     cols: Sequence[str] | str = ()
     condition: str | None = None
+    count_by: Sequence[str] = ()
 
     @property
     def select_list(self) -> str:
@@ -34,9 +39,15 @@ def join_by_spec(entries: Sequence[JoinEntry], table: Callable[[str], DataFrame]
     """
     _validate(entries)
     base, *dimensions = entries
-    joined = table(base.table).alias(base.alias)
+    joined, counted = table(base.table).alias(base.alias), []
     for entry in dimensions:
-        joined = lookup(joined, table(entry.table).alias(entry.alias), F.expr(entry.condition))
+        rows = table(entry.table)
+        if entry.count_by:
+            counted.append(Counted.of(rows.select(*entry.count_by), f"_copies_{len(counted)}"))
+            rows = counted[-1].rows
+        joined = lookup(joined, rows.alias(entry.alias), F.expr(entry.condition))
+    for copies in counted:
+        joined = copies.restore(joined)
     # Spark splits the list itself, so commas inside calls and literals are safe.
     select_list = ", ".join(entry.select_list for entry in entries if entry.select_list)
     return joined.selectExpr(f"struct({select_list}) AS selected").select("selected.*")

@@ -1,7 +1,8 @@
 """Bronze: copy each source table's new rows, guided by a stored high-water mark.
 
 A row that reaches the source with a change value at or below the mark, or with none, is never copied by a
-regular run. `playlake.audits.ingestion.ingest_missed_rows` measures that, and a backfill recovers the former.
+regular run. `playlake.audits.ingestion.ingest_missed_rows` measures that. An overlap catches rows that are a
+little behind, and a backfill recovers older ones.
 """
 
 import logging
@@ -17,7 +18,7 @@ from playlake.lakehouse import Lakehouse
 from playlake.sinks.bronze import land
 from playlake.sinks.catalog import utc_stamp
 from playlake.sources.base import Source
-from playlake.sources.marks import raised_mark, read_mark, store_mark
+from playlake.sources.marks import moved_back, raised_mark, read_mark, store_mark
 from playlake.tables import STAR, SourceTable
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ class IngestSpec:
 
     A non-empty `from_date` makes the run a backfill: it takes the place of the stored mark, whether it is
     earlier or later. `initial_mark` applies only while the table has no stored mark.
+
+    With `overlap_hours`, every run starts that far below the stored mark of a time column. The rows in between
+    land again; give the table's silver recipe at least as much lateness, so that it keeps the new ones.
     """
 
     schema: str
@@ -40,11 +44,18 @@ class IngestSpec:
     cdc_col: str
     from_date: str | None = None
     initial_mark: str | None = None
+    overlap_hours: float = 0
 
     @classmethod
-    def of(cls, table: SourceTable, **options: str) -> "IngestSpec":
+    def of(cls, table: SourceTable, **options) -> "IngestSpec":
         return cls(SOURCE_SCHEMA, table.name, table.time, **options)
 
+    def start(self, mark: str | None) -> str | None:
+        """The value that a run extracts above, given the stored mark; None for everything."""
+        if self.from_date == FULL_HISTORY:
+            return None
+        return self.from_date or moved_back(mark, self.overlap_hours) or self.initial_mark
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -79,8 +90,7 @@ def ingest_table(spark: SparkSession, source: Source, lake: Lakehouse, spec: Ing
     are left for the next run. It is stored last: a stopped run may land rows twice but cannot lose any.
     """
     mark = read_mark(spark, lake.mark_file(spec.table))
-    start = None if spec.from_date == FULL_HISTORY else spec.from_date or mark or spec.initial_mark
-    extract = source.changed_rows(spec.schema, spec.table, spec.cdc_col, start)
+    extract = source.changed_rows(spec.schema, spec.table, spec.cdc_col, spec.start(mark))
     files.make_folder(spark, lake.bronze(spec.table))
     if extract.select(spec.cdc_col).isEmpty():
         return Landing(spec.table, 0, mark)

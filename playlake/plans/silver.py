@@ -17,6 +17,7 @@ from playlake.lakehouse import Lakehouse
 from playlake.operators.columns import change_case, drop_columns
 from playlake.operators.dedup import deduplicate
 from playlake.operators.rescue import RESCUED
+from playlake.session import session_with
 from playlake.sinks.bronze import bronze_tables
 from playlake.sources.evolving_folder import EvolvingFolder
 from playlake.streaming.dedup import DEDUP_SETTINGS, DEFAULT_LATENESS
@@ -30,7 +31,11 @@ _WRITTEN = "written"
 
 @dataclass(frozen=True)
 class Recipe:
-    """How one table is cleaned. Per key, a stream keeps the first arrival and a batch the latest row."""
+    """How one table is cleaned. Per key, a stream keeps the first arrival and a batch the latest row.
+
+    A stream's first run fixes its number of state stores for good, and every run writes a file for each.
+    `state_partitions` sets it for a table that is far smaller or larger than the session's shuffles assume.
+    """
 
     keys: Sequence[str]
     time: str
@@ -39,6 +44,7 @@ class Recipe:
     derive: Callable[[DataFrame], DataFrame] | None = None
     time_pattern: str = DEFAULT_TIME_PATTERN
     lateness: str | None = DEFAULT_LATENESS
+    state_partitions: int | None = None
 
     @classmethod
     def of(cls, table: SourceTable, **options) -> "Recipe":
@@ -105,13 +111,17 @@ def refine_table(
 
     `declared` fixes the first stored schema, which otherwise is that of the first files.
     """
-    table = lake.silver(name)
+    table, session = lake.silver(name), spark
+    if isinstance(recipe, Recipe) and recipe.state_partitions:
+        session = session_with(spark, {"spark.sql.shuffle.partitions": str(recipe.state_partitions)})
 
     def append(stream: DataFrame) -> list:
         refined = recipe(stream) if recipe else stream
         return append_to_table(refined.observe(_WRITTEN, F.count("*")), table, DEDUP_SETTINGS)
 
-    batches = [batch for passed in bronze_reader(spark, lake, name, declared).drain(append) for batch in passed]
+    batches = [batch for passed in bronze_reader(session, lake, name, declared).drain(append) for batch in passed]
+    if batches:
+        spark.catalog.refreshTable(table.name)
     refinement = Refinement(
         table=name,
         rows_read=sum(batch.numInputRows for batch in batches),

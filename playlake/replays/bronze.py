@@ -16,11 +16,11 @@ BACKFILL_FROM = "2025-02-10 00:00:00"
 
 
 def replay_ingestion(
-    spark: SparkSession, data_dir: str, lake: Lakehouse, tables: Sequence[SourceTable]
+    spark: SparkSession, data_dir: str, lake: Lakehouse, tables: Sequence[SourceTable], overlap_hours: float = 0
 ) -> list[tuple[int, ingest.Landing]]:
     """Ingest the tables once per delivery, and return every landing with its delivery's number."""
     archives = {table.name: table.read(spark, data_dir) for table in tables}
-    specs = [ingest.IngestSpec.of(table) for table in tables]
+    specs = [ingest.IngestSpec.of(table, overlap_hours=overlap_hours) for table in tables]
     return [
         (load_no, landing)
         for load_no in load_numbers(*archives.values())
@@ -70,6 +70,13 @@ def ingest_backfill(spark: SparkSession, data_dir: str, from_date: str = BACKFIL
     )
 
 
+def ingest_with_overlap(spark: SparkSession, data_dir: str, overlap_hours: float = 72) -> DataFrame:
+    """The distinct play records that reach bronze if every run also looks three days behind its mark."""
+    lake = Lakehouse.temporary(spark)
+    replay_ingestion(spark, data_dir, lake, [PLAYS], overlap_hours)
+    return read_bronze(spark, lake, PLAYS.name, PLAYS.read(spark, data_dir).schema).distinct()
+
+
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze tracks after a first, full extract: every row that has a change time."""
     lake = Lakehouse.temporary(spark)

@@ -11,6 +11,7 @@ from playlake.plans.ingest import FULL_HISTORY
 from playlake.plans.rebuild import compare_generations, rebuild
 from playlake.plans.silver import VERSION_RECIPES, refine_table
 from playlake.replays.bronze import ingest_final_state, replay_ingestion
+from playlake.replays.silver import sized_for
 from playlake.sources.deliveries import load_numbers, source_at
 from playlake.tables import PLAYS, STAR
 
@@ -19,8 +20,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold star after the daily job has run once per delivery."""
     lake = Lakehouse.temporary(spark)
     archives = {table.name: table.read(spark, data_dir) for table in STAR}
+    recipes = {name: sized_for(archives[name], recipe) for name, recipe in VERSION_RECIPES.items()}
     for load_no in load_numbers(*archives.values()) or [None]:
-        run_daily(spark, source_at(archives, load_no), lake)
+        run_daily(spark, source_at(archives, load_no), lake, recipes=recipes)
     return current_star(spark, lake)
 
 

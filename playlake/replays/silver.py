@@ -1,6 +1,6 @@
 """Refinement, replayed with one delivery after the other appearing in bronze."""
 
-from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,22 @@ PLAYLIST_SCHEMA = (
     "playlist_id bigint, track_id bigint, user_id bigint, slot int, added_on date, remark string,"
     " updated_at timestamp, load_no int"
 )
+ROWS_WORTH_A_STATE_STORE = 30_000
+
+
+def sized_for(archive: DataFrame, recipe: Recipe) -> Recipe:
+    """A replay knows how large its table gets, so a small one need not open the session's many state stores."""
+    most = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return replace(recipe, state_partitions=min(most, 1 + archive.count() // ROWS_WORTH_A_STATE_STORE))
 
 
 def replay_refinement(
-    spark: SparkSession,
-    data_dir: str,
-    table: SourceTable,
-    recipe: Callable[[DataFrame], DataFrame] | None,
-    declared: StructType | None = None,
+    spark: SparkSession, data_dir: str, table: SourceTable, recipe: Recipe | None, declared: StructType | None = None
 ) -> DataFrame:
     """Refine the table once per delivery and return its silver table."""
-    lake = Lakehouse.temporary(spark)
-    for _ in deliver(spark, {lake.bronze(table.name): table.read(spark, data_dir)}):
+    lake, archive = Lakehouse.temporary(spark), table.read(spark, data_dir)
+    recipe = recipe and sized_for(archive, recipe)
+    for _ in deliver(spark, {lake.bronze(table.name): archive}):
         refine_table(spark, lake, table.name, recipe, declared)
     return spark.table(lake.silver(table.name).name)
 
@@ -104,8 +108,9 @@ def silver_tables(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
     """Refine all seven tables, and count per table and delivery the rows in bronze and in silver."""
     lake = lake or Lakehouse.temporary(spark)
     archives = {table.name: table.read(spark, data_dir) for table in (*STAR, APP_SESSIONS, PLAYLISTS)}
+    recipes = {name: sized_for(archives[name], recipe) for name, recipe in RECIPES.items()}
     for _ in deliver(spark, {lake.bronze(name): archive for name, archive in archives.items()}):
-        refine_tables(spark, lake)
+        refine_tables(spark, lake, recipes)
     layers = (
         rows.select(F.lit(name).alias("table_name"), LOAD, F.lit(is_silver).alias("is_silver"))
         for name, archive in archives.items()

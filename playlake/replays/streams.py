@@ -13,7 +13,7 @@ from playlake.sources.deliveries import known_at
 from playlake.streaming.hourly import append_closed_hours
 from playlake.streaming.late_rows import capture_late_rows
 from playlake.streaming.runner import append_to_table
-from playlake.streaming.staging import stage
+from playlake.streaming.staging import quarantine, stage
 from playlake.streaming.star import append_enriched_plays, refresh_wide_plays
 from playlake.streaming.track_totals import update_track_totals
 from playlake.tables import PLAYLISTS, PLAYS, TRACKS, USERS, SourceTable
@@ -43,6 +43,11 @@ def expect_all_or_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_streams(spark, data_dir, [PLAYS], partial(stage, rules=PLAY_RULES))
 
 
+def quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play records that staging drops, each with the rules that it fails."""
+    return replay_streams(spark, data_dir, [PLAYS], partial(quarantine, rules=PLAY_RULES))
+
+
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play records that came over an hour late, each with the cutoff that it missed."""
     return replay_streams(spark, data_dir, [PLAYS], partial(capture_late_rows, time_column=PLAYS.time))

@@ -1,11 +1,11 @@
-"""A staging table that admits only rows which satisfy the quality rules."""
+"""A staging table for the rows that satisfy the quality rules, and a quarantine for the others."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 from playlake.lakehouse import Table
-from playlake.operators.expectations import QualityReport, Rules, expect_all_or_drop, quality_measures
+from playlake.operators.expectations import QualityReport, Rules, expect_all_or_drop, quality_measures, violations
 from playlake.streaming.runner import append_to_table
 
 logger = logging.getLogger(__name__)
@@ -22,3 +22,8 @@ def stage(stream: DataFrame, rules: Rules, table: Table) -> QualityReport:
             report += QualityReport.from_measures(batch.observedMetrics[_MEASURES], rules)
     logger.info("%s: %s", table.name, report)
     return report
+
+
+def quarantine(stream: DataFrame, rules: Rules, table: Table) -> None:
+    """Append the pending rows that `stage` drops, each with its reasons, so that they can be repaired."""
+    append_to_table(violations(stream, rules), table)

@@ -12,10 +12,16 @@ from playlake.operators.dedup import keep_latest
 from playlake.operators.scd import Versioning
 
 LOAD = "load_no"
+IN_CATALOG = "catalog:"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw rows of `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    """The rows of the file or folder `<data_dir>/<name>.parquet`.
+
+    A `data_dir` such as `catalog:gold` names a database instead, which lets a query run on a lakehouse layer.
+    """
+    if str(data_dir).startswith(IN_CATALOG):
+        return spark.table(f"{data_dir.removeprefix(IN_CATALOG)}.{name}")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

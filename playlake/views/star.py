@@ -33,6 +33,7 @@ LATER_CHANGES_SPEC = (
         "track",
         "track.track_name, track.updated_at AS changed_at",
         "entry.track_id = track.track_id AND track.updated_at > entry.updated_at",
+        count_by=("track_id", "track_name", "updated_at"),
     ),
 )
 

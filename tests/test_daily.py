@@ -8,6 +8,7 @@ import pytest
 
 from playlake.cli import main
 from playlake.config import read_config
+from playlake.marts.listening import daily_listening_mart
 from playlake.operators.scd import Versioning
 from playlake.plans import ingest, silver
 from playlake.plans.daily import run_daily
@@ -111,6 +112,7 @@ def test_the_example_runs_from_the_command_line_with_a_forgetful_catalog(spark,
     star = spark.table(f"{prefix}gold.named_plays")
     assert star.count() == plays.num_rows
     assert not star.dropna().isEmpty()
+    assert_rows(daily_listening_mart(spark, f"catalog:{prefix}gold").selectExpr("sum(plays)"), (plays.num_rows,))
 
 
 def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):

@@ -8,7 +8,7 @@ from playlake.operators.joins import as_of_join, lookup
 from playlake.operators.scd import Versioning
 from playlake.operators.spec_join import JoinEntry, join_by_spec
 from playlake.views import star
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def test_unmatched_facts_stay_and_repeated_dimension_keys_multiply(frame):
@@ -32,6 +32,17 @@ def test_entries_may_select_stars_and_columns_of_one_name(frame):
     assert [tuple(row) for row in joined.collect()] == [(1, 2, None)]
 
 
+def test_a_large_group_of_copies_is_joined_once_and_restored_by_many_tasks(spark, frame):
+    tables = {
+        "facts": frame("id int, k long, t int", (1, 7, 0), (2, 7, 9), (3, 8, 0), (4, None, 0)),
+        "changes": spark.range(80_502).selectExpr("if(id = 0, 8, 7) AS k", "5 AS t", "id AS unused"),
+    }
+    later = JoinEntry("changes", "c", "c.t", "f.k = c.k AND c.t > f.t", count_by=["k", "t"])
+    joined = join_by_spec([JoinEntry("facts", "f", "f.id"), later], tables.get)
+    assert_rows(joined.groupBy("id", "t").count(), (1, 5, 80_501), (2, None, 1), (3, 5, 1), (4, None, 1))
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 80_501 / 6
+
+
 @pytest.mark.parametrize(
     "entries",
     [
