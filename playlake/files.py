@@ -35,11 +35,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder inside `parent` that lasts as long as this application."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
+    system, location = _resolve(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return system.makeQualified(location).toString()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,11 @@ class Lakehouse:
     prefix: str = ""
     generation: str = ""
 
+    def __post_init__(self) -> None:
+        # Writers would resolve a relative path against the working folder, and the catalog against its warehouse.
+        if not (self.root.startswith("/") or urlsplit(self.root).scheme):
+            raise ValueError(f"the root must be an absolute path or a URL, not {self.root!r}")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse with names of its own, which lasts as long as this application."""

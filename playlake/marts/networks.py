@@ -29,7 +29,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = APP_SESSIONS.read(spark, data_dir).dropna(subset=USERS.key)
     uses = materialize(sessions.select(USERS.key, "device_id").distinct())
     owners = uses.dropna().groupBy("device_id").agg(F.min(USERS.key).alias("owner"))
-    links = lookup(uses, owners, "device_id", "inner").select(F.col(USERS.key).alias("src"), F.col("owner").alias("dst"))
+    links = lookup(uses, owners, "device_id", "inner").select(USERS.key, "owner").toDF("src", "dst")
     devices_owned = (
         uses.select(USERS.key, F.lit(0).alias("devices"))
         .union(owners.select("owner", F.lit(1)))

@@ -42,11 +42,14 @@ def skip_prediction(spark: SparkSession, data_dir: str, learn_before: str = LEAR
             TRACKS.key, F.col("duration_sec").between(1, SKIP_BELOW_SECONDS).alias("is_short")
         ),
     }
-    features = plays
+    features, past = plays, plays.where(is_example)
     for key, prior_plays in PRIOR_PLAYS.items():
-        record = plays.where(is_example).groupBy(key).agg(F.count("*").alias("plays"), F.count_if("skipped").alias("skips"))
-        features = lookup(features, record.join(attributes[key], key, "full"), key)
-        features = features.withColumn(f"{key}_odds", _past_log_odds(overall["rate"], prior_plays)).drop("plays", "skips")
+        record = past.groupBy(key).agg(F.count("*").alias("plays"), F.count_if("skipped").alias("skips"))
+        features = (
+            lookup(features, record.join(attributes[key], key, "full"), key)
+            .withColumn(f"{key}_odds", _past_log_odds(overall["rate"], prior_plays))
+            .drop("plays", "skips")
+        )
     scored = fit_and_score(
         features.where(is_example),
         features.where(~is_example),

@@ -48,12 +48,8 @@ def versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
 
 def version_timeline(changes: DataFrame, versioning: Versioning) -> tuple[Timeline, DataFrame]:
     """The `versions` of the changes, ready for the window methods of the timeline that comes with them."""
-    changes = _placeable(changes, versioning)
-    timeline = Timeline.fit(changes, versioning.keys, [versioning.sequence])
-    if timeline.cuts is None:
-        # No key is large even with its copies, so one shuffle can serve the deduplication and the windows.
-        changes = changes.repartition(*map(column, versioning.keys))
-    return timeline, timeline.prepare(versions(changes, versioning))
+    timeline, rows = _fitted_versions(changes, versioning)
+    return timeline, timeline.prepare(rows)
 
 
 def history(changes: DataFrame, versioning: Versioning, untracked: Collection[str] | None = None) -> DataFrame:
@@ -73,14 +69,19 @@ def with_intervals(changes: DataFrame, versioning: Versioning, untracked: Collec
     """
     if unknown := set(untracked or ()) - set(changes.columns):
         raise ValueError(f"untracked columns {sorted(unknown)} are not among {changes.columns}")
+    if taken := {VALID_FROM, VALID_TO} & set(changes.columns):
+        raise ValueError(f"a history adds the columns {sorted(taken)}; rename those of the changes")
     sequence = versioning.sequence
-    timeline, rows = version_timeline(changes, versioning)
     if untracked is None:
-        rows = timeline.with_neighbours(rows, [sequence], _PREVIOUS, _NEXT)
+        timeline, rows = _fitted_versions(changes, versioning)
+        # Only sequence values pass between slices, and the changes have the same ones as their versions.
+        known = timeline.place(_placeable(changes, versioning))
+        rows = timeline.with_neighbours(timeline.place(rows), [sequence], _PREVIOUS, _NEXT, known)
         rows = rows.withColumn(VALID_FROM, column(sequence))
     else:
         ignored = {*untracked, *versioning.order} - set(versioning.keys)
-        rows = _merge_equal_runs(timeline, rows, sequence, [n for n in changes.columns if n not in ignored])
+        tracked = [name for name in changes.columns if name not in ignored]
+        rows = _merge_equal_runs(*version_timeline(changes, versioning), sequence, tracked)
     return rows.select(*map(column, changes.columns), VALID_FROM, F.col(_NEXT)[sequence].alias(VALID_TO))
 
 
@@ -100,6 +101,15 @@ def _placeable(changes: DataFrame, versioning: Versioning) -> DataFrame:
     return changes
 
 
+def _fitted_versions(changes: DataFrame, versioning: Versioning) -> tuple[Timeline, DataFrame]:
+    changes = _placeable(changes, versioning)
+    timeline = Timeline.fit(changes, versioning.keys, [versioning.sequence])
+    if timeline.cuts is None:
+        # No key is large even with its copies, so one shuffle can serve the deduplication and the windows.
+        changes = changes.repartition(*map(column, versioning.keys))
+    return timeline, versions(changes, versioning)
+
+
 def _merge_equal_runs(timeline: Timeline, rows: DataFrame, sequence: str, tracked: list[str]) -> DataFrame:
     """Give the last row of each run of rows with equal `tracked` values the start of that run."""
     rows = rows.withColumn(_TRACKED, F.struct(*map(column, tracked)))

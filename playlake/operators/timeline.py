@@ -87,15 +87,23 @@ class Timeline:
         return rows if self.cuts is None else materialize(self.place(rows))
 
     def with_neighbours(
-        self, rows: DataFrame, columns: Sequence[str], previous: str = "previous", following: str = "following"
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        previous: str = "previous",
+        following: str = "following",
+        known: DataFrame | None = None,
     ) -> DataFrame:
-        """Add two structs with `columns` of the key's rows before and after; null where there is none."""
+        """Add two structs with `columns` of the key's rows before and after; null where there is none.
+
+        `known` may give a cheaper frame with the same values at the same positions, for the hand-over to read.
+        """
         value, window = F.struct(*map(column, columns)), self._window()
         result = rows.withColumns({previous: F.lag(value).over(window), following: F.lead(value).over(window)})
         if self.cuts is None:
             return result
         return (
-            self._attach(result, self._hand_over(rows, value), [*self.keys, SLICE])
+            self._attach(result, self._hand_over(rows if known is None else known, value), [*self.keys, SLICE])
             .withColumns({previous: F.coalesce(previous, _BEFORE), following: F.coalesce(following, _AFTER)})
             .drop(_BEFORE, _AFTER)
         )

@@ -19,7 +19,9 @@ from playlake.tables import ARTISTS, LOAD, PLAYLISTS, read_table
 ARTIST_RULES = {"has_name": "trim(artist_name) <> ''", "has_genre": "genre IS NOT NULL"}
 
 
-def deliver_to_silver(spark: SparkSession, data_dir: str, lake: Lakehouse, names: Sequence[str]) -> Iterator[int | None]:
+def deliver_to_silver(
+    spark: SparkSession, data_dir: str, lake: Lakehouse, names: Sequence[str]
+) -> Iterator[int | None]:
     """Let the named silver tables grow by one archived delivery at a time, yielding its number."""
     archives = {name: read_table(spark, data_dir, name) for name in names}
     for name, archive in archives.items():

@@ -4,7 +4,7 @@ Where the first key column is a number that grows with time, a day's changes fal
 and the rest of the table is neither read nor written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ DEFAULT_ROWS_PER_RANGE = 10_000_000
 # The first rows fill about FIRST_RANGES ranges at most. Range numbers wrap around at MAX_RANGES.
 FIRST_RANGES = 1_024
 MAX_RANGES = 16_384
+# A write to fewer ranges than this divides each among several tasks.
+MIN_WRITERS = 64
+_WRITER = "_key_range_writer"
 
 
 def key_range(rows: DataFrame, keys: Sequence[str], table: Table) -> Column:
@@ -35,6 +38,21 @@ def key_range(rows: DataFrame, keys: Sequence[str], table: Table) -> Column:
     return F.pmod(F.call_function("div", position, F.lit(width or 1)), F.lit(MAX_RANGES)).cast("int")
 
 
+def ranges_of(rows: DataFrame) -> set[int]:
+    """The values of the column KEY_RANGE, of which there are at most MAX_RANGES."""
+    return set(rows.agg(F.collect_set(KEY_RANGE)).first()[0])
+
+
+def arranged_for_writing(rows: DataFrame, ranges: Collection[int], identity: Sequence[str]) -> DataFrame:
+    """Gather rows by KEY_RANGE, so that a range gets a few large files and not a small one from every task.
+
+    `ranges` are those that the rows belong to, and the `identity` columns tell the rows apart.
+    """
+    writers = max(1, MIN_WRITERS // max(1, len(ranges)))
+    writer = F.pmod(F.xxhash64(*map(column, identity)), F.lit(writers))
+    return rows.withColumn(_WRITER, writer).hint("rebalance", KEY_RANGE, _WRITER).drop(_WRITER)
+
+
 def _position(rows: DataFrame, keys: Sequence[str]) -> Column:
     """The number that ranges are cut from: the first key column if it is an integer, else a hash of the key."""
     first = column(keys[0])
@@ -44,7 +62,7 @@ def _position(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _choose_width(rows: DataFrame, position: Column) -> int | None:
-    """Judge how densely the keys lie from their middle half, which stray values cannot distort."""
+    """Estimate how densely the keys lie from their middle half, which stray values cannot distort."""
     total, middle = rows.agg(F.count("*"), F.percentile_approx(position, [0.25, 0.75], 100)).first()
     if not total:
         return None

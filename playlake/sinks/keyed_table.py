@@ -17,7 +17,7 @@ from playlake.operators import scd
 from playlake.operators.dedup import keep_latest
 from playlake.operators.expectations import QualityReport, Rules, all_hold, expect_all_or_drop, quality_measures
 from playlake.schemas import require_same_types
-from playlake.sinks.key_ranges import KEY_RANGE, key_range
+from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range
 from playlake.sinks.partitioned_table import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ class KeyedTable:
         measured = changes.agg(*quality_measures(rules), touched).first()
         if measured["touched"]:
             resolve = self._latest_values if self.scd_type == 1 else self._history
-            self.storage.replace(resolve(self.storage.read(measured["touched"]), accepted, range_of_row))
+            self.storage.replace(resolve(accepted, measured["touched"], range_of_row))
         else:
             self.register(changes)
 
@@ -88,20 +88,23 @@ class KeyedTable:
             logger.warning("%s: skipped %d rows without %s", self.table.name, unordered, self.versioning.sequence)
         return report
 
-    def _latest_values(self, stored: DataFrame, changes: DataFrame, range_of_row: Column) -> DataFrame:
+    def _latest_values(self, changes: DataFrame, ranges: Collection[int], range_of_row: Column) -> DataFrame:
         # With at most two rows per key, the stored rows need one shuffle, which also sorts them into their files.
-        rows = self._together(stored, scd.latest_values(changes, self.versioning)).withColumn(KEY_RANGE, range_of_row)
+        rows = self._with_stored(scd.latest_values(changes, self.versioning), ranges)
         keys = [KEY_RANGE, *self.versioning.keys]
-        arranged = rows.repartitionByRange(*map(column, keys))
+        arranged = rows.withColumn(KEY_RANGE, range_of_row).repartitionByRange(*map(column, keys))
         return keep_latest(arranged, keys, [*self.versioning.order, _IS_NEW]).drop(_IS_NEW)
 
-    def _history(self, stored: DataFrame, changes: DataFrame, range_of_row: Column) -> DataFrame:
+    def _history(self, changes: DataFrame, ranges: Collection[int], range_of_row: Column) -> DataFrame:
         versioning = replace(self.versioning, tie_break=(*self.versioning.tie_break, _IS_NEW))
-        rows = self._together(stored.drop(scd.VALID_FROM, scd.VALID_TO), changes)
-        history = scd.with_intervals(rows, versioning, self.untracked).drop(_IS_NEW)
-        return history.withColumn(KEY_RANGE, range_of_row).hint("rebalance", KEY_RANGE)
+        history = scd.with_intervals(self._with_stored(changes, ranges), versioning, self.untracked).drop(_IS_NEW)
+        identity = [*versioning.keys, versioning.sequence]
+        return arranged_for_writing(history.withColumn(KEY_RANGE, range_of_row), ranges, identity)
 
-    def _together(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _with_stored(self, changes: DataFrame, ranges: Collection[int]) -> DataFrame:
+        stored = self.storage.read(ranges)
+        if self.scd_type == 2:
+            stored = stored.drop(scd.VALID_FROM, scd.VALID_TO)
         require_same_types(stored.schema, changes.schema, self.table.name)
         old, new = stored.withColumn(_IS_NEW, F.lit(False)), changes.withColumn(_IS_NEW, F.lit(True))
         return old.unionByName(new, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlake.concurrency import run_each
 from playlake.lakehouse import Table
 from playlake.operators.joins import lookup
-from playlake.sinks.key_ranges import KEY_RANGE, key_range
+from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range, ranges_of
 from playlake.sinks.partitioned_table import PartitionedTable
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import LOAD, PLAYS, TRACKS, USERS, SourceTable
@@ -60,11 +60,12 @@ def refresh_wide_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, ta
         changes = {source: batch.where(F.isnotnull(source.name)).select(f"{source.name}.*") for source in _WIDE_COLUMNS}
         known = run_each(spark, lambda dimension: remember(dimension, changes[dimension]), _DIMENSIONS)
         range_of_play = key_range(changes[PLAYS], PLAYS.keys, table)
-        stale = _ranges_of(changes[PLAYS].withColumn(KEY_RANGE, range_of_play))
+        stale = ranges_of(changes[PLAYS].withColumn(KEY_RANGE, range_of_play))
         if others := wide.partitions() - stale:
             stale |= _ranges_referring_to(wide.read(others).withColumn(KEY_RANGE, range_of_play), changes)
         records = wide.read(stale).unionByName(changes[PLAYS], allowMissingColumns=True)
-        wide.replace(_widen(records, *known).withColumn(KEY_RANGE, range_of_play).hint("rebalance", KEY_RANGE))
+        rows = _widen(records, *known).withColumn(KEY_RANGE, range_of_play)
+        wide.replace(arranged_for_writing(rows, stale, PLAYS.keys))
 
     tagged = (
         stream.select(F.struct(*_carried(source)).alias(source.name))
@@ -79,10 +80,6 @@ def _carried(source: SourceTable) -> list[str]:
     return [source.key, *source.versioning.order, *_WIDE_COLUMNS[source]]
 
 
-def _ranges_of(plays: DataFrame) -> set[int]:
-    return set(plays.agg(F.collect_set(KEY_RANGE)).first()[0])
-
-
 def _ranges_referring_to(plays: DataFrame, changes: Mapping[SourceTable, DataFrame]) -> set[int]:
     """The key ranges with a play that names a changed dimension row. Only id columns are read."""
     referring = (
@@ -92,7 +89,7 @@ def _ranges_referring_to(plays: DataFrame, changes: Mapping[SourceTable, DataFra
         .select(KEY_RANGE)
         for dimension in _DIMENSIONS
     )
-    return _ranges_of(reduce(DataFrame.union, referring))
+    return ranges_of(reduce(DataFrame.union, referring))
 
 
 def _widen(plays: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:

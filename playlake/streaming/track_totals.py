@@ -1,6 +1,6 @@
 """Running totals per track, in which a correction takes back what its play contributed before."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,7 +8,7 @@ from playlake.files import JobState
 from playlake.functions.measures import credible_seconds
 from playlake.lakehouse import Table
 from playlake.sinks import catalog
-from playlake.sinks.key_ranges import KEY_RANGE, key_range
+from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range, ranges_of
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import PLAYS
 
@@ -29,11 +29,7 @@ def update_track_totals(plays: DataFrame, table: Table) -> None:
         last = snapshots.read()
         if last.get("batch_id") == batch_id:
             return
-        seconds = credible_seconds(F.col("listen_duration")).alias("seconds")
-        incoming = PLAYS.latest(batch).select(PLAYS.key, *PLAYS.versioning.order, "track_id", seconds)
-        range_of_play = key_range(batch, PLAYS.keys, table)
-        counted = _record(incoming.withColumns({_BATCH: F.lit(batch_id), KEY_RANGE: range_of_play}), table)
-        amounts = _differences(counted, batch_id)
+        amounts = _differences(_record(batch, batch_id, table), batch_id)
         if last:
             amounts = amounts.unionByName(spark.read.schema(_TOTALS).parquet(last["folder"]))
         totals = amounts.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in ("plays", "listen_seconds")))
@@ -44,13 +40,21 @@ def update_track_totals(plays: DataFrame, table: Table) -> None:
     catalog.point_at(spark, table, StructType.fromDDL(_TOTALS), snapshots.read().get("folder", table.data))
 
 
-def _record(incoming: DataFrame, table: Table) -> DataFrame:
+def _record(batch: DataFrame, batch_id: int, table: Table) -> DataFrame:
     """Append a batch's plays to those counted so far, and return all that lie in the same key ranges."""
-    folder, written = f"{table.folder}/counted", Observation()
-    arranged = incoming.hint("rebalance", KEY_RANGE).observe(written, F.collect_set(KEY_RANGE).alias("ranges"))
+    folder, range_of_play = f"{table.folder}/counted", key_range(batch, PLAYS.keys, table)
+    ranges = ranges_of(batch.withColumn(KEY_RANGE, range_of_play))
+    incoming = PLAYS.latest(batch).select(
+        PLAYS.key,
+        *PLAYS.versioning.order,
+        "track_id",
+        credible_seconds(F.col("listen_duration")).alias("seconds"),
+        F.lit(batch_id).alias(_BATCH),
+    )
+    arranged = arranged_for_writing(incoming.withColumn(KEY_RANGE, range_of_play), ranges, PLAYS.keys)
     arranged.write.parquet(folder, "append", KEY_RANGE)
-    reader = incoming.sparkSession.read.schema(incoming.drop(KEY_RANGE).schema)
-    return reader.parquet(*(f"{folder}/{KEY_RANGE}={number}" for number in written.get["ranges"]))
+    reader = batch.sparkSession.read.schema(incoming.schema)
+    return reader.parquet(*(f"{folder}/{KEY_RANGE}={number}" for number in ranges))
 
 
 def _differences(counted: DataFrame, batch_id: int) -> DataFrame:

@@ -21,6 +21,12 @@ from tests.support import assert_rows, at, plan_of, rows_of, stopped_at
 SPEC = IngestSpec("dbo", "events", "changed")
 
 
+@pytest.fixture
+def url() -> str:
+    """A database that is embedded in the test's own JVM; nothing listens on a port."""
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+
+
 def holding(rows) -> FrameSource:
     return FrameSource(lambda schema, table: rows)
 
@@ -90,10 +96,8 @@ def test_the_mark_is_pushed_into_the_scan(spark, sample_dir):
     assert "GreaterThan(updated_at" in plan_of(incremental_filter(spark, sample_dir))
 
 
-@pytest.mark.parametrize("split_columns", [{}, {"events": "id"}], ids=["by time", "by key"])
-def test_a_database_filters_its_rows_and_every_value_survives(spark, frame, split_columns):
-    # The database is embedded in the test's own JVM; nothing listens on a port.
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+@pytest.mark.parametrize("split_columns", [{}, {"events": "ID"}], ids=["by time", "by key"])
+def test_a_database_filters_its_rows_and_every_value_survives(spark, frame, url, split_columns):
     columns = "id bigint, changed timestamp, name string, flag boolean, rate decimal(9,6), day date"
     passing = [
         (1, at("10:00:00.000001"), " Straße 🎧 " * 500, True, Decimal("0.000001"), date(1950, 1, 1)),
@@ -108,3 +112,10 @@ def test_a_database_filters_its_rows_and_every_value_survives(spark, frame, spli
     assert_rows(changed, *passing)
     assert "numPartitions=3" in plan_of(changed) and "*GreaterThan(changed" in plan_of(changed)
     assert source.changed_rows("dbo", "events", "changed", "2030-01-01").isEmpty()
+
+
+def test_rows_that_change_while_key_ranges_are_read_are_left_for_the_next_run(spark, frame, url):
+    frame("id int, changed int", (1, 10), (9, 20)).coalesce(1).write.jdbc(f"{url};create=true", "events")
+    changed = JdbcSource(spark, url, split_columns={"events": "id"}).changed_rows("", "events", "changed", None)
+    frame("id int, changed int", (8, 30)).write.jdbc(url, "events", "append")
+    assert_rows(changed, (1, 10), (9, 20))

@@ -107,3 +107,5 @@ def test_contradictory_declarations_are_refused(spark, frame, lake):
         Versioning("k", "seq")
     with pytest.raises(ValueError, match="absent"):
         history(frame(CHANGES), VERSIONING, ["absent"])
+    with pytest.raises(ValueError, match="valid_to"):
+        history(frame(f"{CHANGES}, valid_to int"), VERSIONING)

@@ -6,6 +6,7 @@ import pytest
 
 from playlake import files
 from playlake.functions.names import sql_text
+from playlake.lakehouse import Lakehouse
 from playlake.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -23,6 +24,11 @@ def test_any_path_can_be_written_in_sql(spark):
     assert spark.sql(f"SELECT {sql_text(path)}").first()[0] == path
 
 
+def test_a_relative_root_is_refused():
+    with pytest.raises(ValueError, match="absolute"):
+        Lakehouse("lake")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3)).inputFiles()
     assert stored and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored)
