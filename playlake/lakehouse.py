@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from playlake.functions.names import quoted
 from playlake.scratch import scratch_folder
 
 # Folders beside the bronze tables whose names end like this hold high-water marks, not rows.
@@ -22,7 +23,7 @@ class Table:
 
     @property
     def name(self) -> str:
-        return f"`{self.database}`.`{self.short_name}`"
+        return f"{quoted(self.database)}.{quoted(self.short_name)}"
 
     @property
     def folder(self) -> str:

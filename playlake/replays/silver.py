@@ -3,15 +3,17 @@
 from dataclasses import replace
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.lakehouse import Lakehouse
-from playlake.plans.silver import RECIPES, Recipe, refine_table, refine_tables
+from playlake.plans.silver import RECIPES, Recipe, bronze_reader, refine_table, refine_tables
 from playlake.replays.reports import report_frame
 from playlake.sinks.bronze import read_bronze
 from playlake.sources.deliveries import deliver
+from playlake.streaming.runner import for_each_batch
 from playlake.tables import APP_SESSIONS, ARTISTS, DATES, LOAD, PLAYLISTS, PLAYS, STAR, TRACKS, USERS, SourceTable
 
 # The playlist table as it was before the source turned `slot` and `added_on` into text.
@@ -94,6 +96,20 @@ def rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_refinement(spark, data_dir, PLAYLISTS, None, StructType.fromDDL(PLAYLIST_SCHEMA))
 
 
+def silver_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app sessions, which have no recipe, in silver: each row exactly once.
+
+    This rehearses the onboarding of a folder. One run is stopped and repeated, and a last one finds nothing.
+    """
+    lake, name = Lakehouse.temporary(spark), APP_SESSIONS.name
+    for run, _ in enumerate(deliver(spark, {lake.bronze(name): APP_SESSIONS.read(spark, data_dir)})):
+        if run == 0:
+            _stop_midway(spark, lake, name)
+        refine_table(spark, lake, name)
+    refine_table(spark, lake, name)
+    return spark.table(lake.silver(name).name)
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each restart of the app session stream reads and writes: its own delivery, no more."""
     lake, name = Lakehouse.temporary(spark), APP_SESSIONS.name
@@ -128,3 +144,17 @@ def silver_tables(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
             F.count_if("is_silver").alias("rows_written"),
         )
     )
+
+
+def _stop_midway(spark: SparkSession, lake: Lakehouse, name: str) -> None:
+    """Leave the checkpoint as a killed run does: it has claimed the pending files but committed nothing."""
+    checkpoint, reason = lake.silver(name).checkpoint, "run stopped on purpose"
+
+    def stop(batch: DataFrame, batch_id: int) -> None:
+        raise InterruptedError(reason)
+
+    try:
+        bronze_reader(spark, lake, name).drain(lambda stream: for_each_batch(stream, checkpoint, stop))
+    except StreamingQueryException as error:
+        if reason not in str(error):
+            raise

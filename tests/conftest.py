@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lakehouse import Lakehouse
 from playlake.replays.reports import report_frame
-from playlake.session import build_session
+from playlake.session import build_session, session_with
 from tests.made_up_tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -23,11 +23,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def application(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """As on a cluster, a failed task is tried again."""
     folder = tmp_path_factory.mktemp("spark")
     # The tests are many short jobs, which the JVM's quick compiler alone runs fastest.
     java = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": f"{folder}/shared",
             "spark.driver.extraJavaOptions": java,
@@ -44,8 +45,8 @@ def application(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSessi
 
 @pytest.fixture
 def spark(application: SparkSession) -> SparkSession:
-    """A session whose settings the test may change."""
-    return application.newSession()
+    """A session whose settings the test may change. Most tests have too few rows for many partitions."""
+    return session_with(application, {"spark.sql.shuffle.partitions": "2", "spark.sql.leafNodeDefaultParallelism": "2"})
 
 
 @pytest.fixture

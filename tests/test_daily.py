@@ -5,6 +5,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from playlake.cli import main
 from playlake.config import read_config
@@ -58,6 +60,26 @@ def test_stops_in_every_layer_leave_the_same_history(spark, lake, run):
     assert (idle.bronze[0].rows, idle.silver[0].rows_read, idle.gold["events"].rows_read) == (0, 0, 0)
 
 
+def test_tasks_that_die_halfway_are_repeated_without_a_trace(spark, lake):
+    @F.udf("boolean")
+    def survives(key):
+        if key % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("lost executor")
+        return True
+
+    def flaky(rows):
+        return rows.withColumn("v", F.when(survives("k"), F.col("v")))
+
+    events = spark.range(1_000).select(F.col("id").alias("k"), F.lit(at("10:00")).alias("ts"), F.lit("a").alias("v"))
+    recipes = {"events": lambda stream: flaky(RECIPES["events"](stream))}
+    spark.udf.register("survives", survives)
+    flow = replace(FLOW, target_rules={"survives": "survives(k)"})
+    report = run_daily(spark, FrameSource(lambda *_: flaky(events)), lake, [SPEC], recipes, [flow])
+
+    assert (report.bronze[0].rows, report.silver[0].rows_written, report.gold["events"].rows_read) == (1_000,) * 3
+    assert_rows(gold(spark, lake), *[("A", None)] * 1_000)
+
+
 def test_a_rebuild_recovers_an_old_backfill_and_the_daily_job_carries_on(spark, lake, run):
     rows = [(1, at("10:00"), "b")]
     run(lake, rows)

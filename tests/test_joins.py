@@ -33,6 +33,7 @@ def test_entries_may_select_stars_and_columns_of_one_name(frame):
 
 
 def test_a_large_group_of_copies_is_joined_once_and_restored_by_many_tasks(spark, frame):
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     tables = {
         "facts": frame("id int, k long, t int", (1, 7, 0), (2, 7, 9), (3, 8, 0), (4, None, 0)),
         "changes": spark.range(80_502).selectExpr("if(id = 0, 8, 7) AS k", "5 AS t", "id AS unused"),

@@ -14,6 +14,7 @@ ROWS = 6_000
 def rows(spark):
     """A third of the rows have key 0 and a third a null key. Values are so rare that many slices have none."""
     spark.conf.set(MIN_SLICE_ROWS_SETTING, "10")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     return spark.range(ROWS).selectExpr(
         "id",
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS k",
