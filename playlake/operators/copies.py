@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.names import column
 from playlake.scratch import materialize_measured
+from playlake.session import shuffle_partitions
 
 # A row with more copies than this is restored in lots, by many tasks.
 COPIES_PER_LOT = 1_000
@@ -35,6 +36,6 @@ class Counted:
             derived = (
                 derived.withColumn(step, F.explode(F.sequence(F.lit(0), copies - 1, lot)))
                 .withColumn(self.name, F.least(lot, copies - F.col(step)))
-                .repartition(int(derived.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+                .repartition(shuffle_partitions(derived.sparkSession))
             )
         return derived.withColumn(step, F.explode(F.sequence(F.lit(1), copies))).drop(self.name, step)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
 from playlake.scratch import materialize, materialize_measured
+from playlake.session import shuffle_partitions
 
 ROOTED, DANGLING, LOOP = "rooted", "dangling", "loop"
 
@@ -99,7 +100,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     )
     if not measured["nodes"]:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(nodes.sparkSession)
     shares = lookup(links, nodes.withColumnRenamed("node", "src"), "src", "inner").select(
         "src",
         F.pmod(F.xxhash64("dst"), "shards").cast("int").alias("shard"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.names import column
 from playlake.scratch import materialize
+from playlake.session import shuffle_partitions
 
 # A key with fewer rows than this is never cut.
 MIN_SLICE_ROWS_SETTING = "spark.playlake.minSliceRows"
@@ -49,7 +50,7 @@ class Timeline:
         """Choose the cuts from `rows`, which may be any cheap stand-in for the data, such as its raw form."""
         spark = rows.sparkSession
         total = rows.count()
-        slices = SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)
         least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(least, -(-total // slices))
         uncut = cls(keys, order)

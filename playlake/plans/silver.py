@@ -17,7 +17,7 @@ from playlake.lakehouse import Lakehouse
 from playlake.operators.columns import change_case, drop_columns
 from playlake.operators.dedup import deduplicate
 from playlake.operators.rescue import RESCUED
-from playlake.session import session_with
+from playlake.session import SHUFFLE_PARTITIONS
 from playlake.sinks.bronze import bronze_tables
 from playlake.sources.evolving_folder import EvolvingFolder
 from playlake.streaming.dedup import DEDUP_SETTINGS, DEFAULT_LATENESS
@@ -111,17 +111,15 @@ def refine_table(
 
     `declared` fixes the first stored schema, which otherwise is that of the first files.
     """
-    table, session = lake.silver(name), spark
+    table, settings = lake.silver(name), dict(DEDUP_SETTINGS)
     if isinstance(recipe, Recipe) and recipe.state_partitions:
-        session = session_with(spark, {"spark.sql.shuffle.partitions": str(recipe.state_partitions)})
+        settings[SHUFFLE_PARTITIONS] = str(recipe.state_partitions)
 
     def append(stream: DataFrame) -> list:
         refined = recipe(stream) if recipe else stream
-        return append_to_table(refined.observe(_WRITTEN, F.count("*")), table, DEDUP_SETTINGS)
+        return append_to_table(refined.observe(_WRITTEN, F.count("*")), table, settings)
 
-    batches = [batch for passed in bronze_reader(session, lake, name, declared).drain(append) for batch in passed]
-    if batches:
-        spark.catalog.refreshTable(table.name)
+    batches = [batch for passed in bronze_reader(spark, lake, name, declared).drain(append) for batch in passed]
     refinement = Refinement(
         table=name,
         rows_read=sum(batch.numInputRows for batch in batches),

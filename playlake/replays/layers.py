@@ -28,12 +28,13 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold plays after a full backfill and a rebuild, each marked as added, replaced or the same."""
-    lake, recipe = Lakehouse.temporary(spark), VERSION_RECIPES[PLAYS.name]
+    lake, archive = Lakehouse.temporary(spark), PLAYS.read(spark, data_dir)
+    recipe = sized_for(archive, VERSION_RECIPES[PLAYS.name])
     replay_ingestion(spark, data_dir, lake, [PLAYS])
-    refine_table(spark, lake, PLAYS.name, replace(recipe, lateness=None), PLAYS.read(spark, data_dir).schema)
+    refine_table(spark, lake, PLAYS.name, replace(recipe, lateness=None), archive.schema)
     refresh_flow(spark, lake, PLAY_FLOW)
 
     ingest_final_state(spark, data_dir, lake, PLAYS, from_date=FULL_HISTORY)
-    rebuilt = rebuild(spark, lake, "rebuilt", flows=[PLAY_FLOW])
+    rebuilt = rebuild(spark, lake, "rebuilt", {PLAYS.name: recipe}, [PLAY_FLOW])
     old, new = (spark.table(generation.gold(PLAYS.name).name) for generation in (lake, rebuilt))
     return compare_generations(old, new, PLAYS.versioning)

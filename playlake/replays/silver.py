@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from playlake.lakehouse import Lakehouse
 from playlake.plans.silver import RECIPES, Recipe, bronze_reader, refine_table, refine_tables
 from playlake.replays.reports import report_frame
+from playlake.session import shuffle_partitions
 from playlake.sinks.bronze import read_bronze
 from playlake.sources.deliveries import deliver
 from playlake.streaming.runner import for_each_batch
@@ -26,7 +27,7 @@ ROWS_WORTH_A_STATE_STORE = 30_000
 
 def sized_for(archive: DataFrame, recipe: Recipe) -> Recipe:
     """A replay knows how large its table gets, so a small one need not open the session's many state stores."""
-    most = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(archive.sparkSession)
     return replace(recipe, state_partitions=min(most, 1 + archive.count() // ROWS_WORTH_A_STATE_STORE))
 
 

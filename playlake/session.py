@@ -1,9 +1,12 @@
 """A Spark session with the settings the jobs work best under. Their results do not depend on any of them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +22,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# Without Hadoop's native library, each file that a checkpoint makes on a local disk starts several processes.
 SINGLE_MACHINE_SETTINGS = {
+    SHUFFLE_PARTITIONS: str(os.cpu_count() or 1),
+    # Without Hadoop's native library, each file that a checkpoint makes on a local disk starts several processes.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -42,3 +46,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

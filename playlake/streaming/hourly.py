@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from playlake.functions.measures import credible_seconds
 from playlake.functions.text import label_or_unknown
 from playlake.lakehouse import Table
+from playlake.session import SHUFFLE_PARTITIONS
 from playlake.streaming.dedup import DEFAULT_LATENESS, EXACT_CUTOFF
 from playlake.streaming.runner import append_to_table
 from playlake.tables import PLAYS
 
 # The hours that a run's input closes are emitted by one more batch, without input, at the end of that run.
 _SETTINGS = {**EXACT_CUTOFF, "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+# The state is one row per open hour and device, and records are added up before they reach it.
+STATE_STORES = 4
 
 
 def append_closed_hours(plays: DataFrame, table: Table, lateness: str = DEFAULT_LATENESS) -> None:
@@ -25,4 +28,4 @@ def append_closed_hours(plays: DataFrame, table: Table, lateness: str = DEFAULT_
         )
         .select(F.col("window.start").alias("hour_start"), "device_type", "records", "listen_seconds")
     )
-    append_to_table(hours, table, _SETTINGS)
+    append_to_table(hours, table, {**_SETTINGS, SHUFFLE_PARTITIONS: str(STATE_STORES)})

@@ -1,15 +1,15 @@
 """Running a stream until its pending input is done. The checkpoint lets the next run carry on from there."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playlake.lakehouse import Table
+from playlake.session import session_with
 from playlake.sinks import catalog
 
 Result = TypeVar("Result")
@@ -22,8 +22,6 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = threading.Lock()
-
 
 def append_to_table(
     stream: DataFrame, table: Table, settings: Mapping[str, str] | None = None
@@ -35,9 +33,9 @@ def append_to_table(
     """
     spark = stream.sparkSession
     catalog.register(spark, table, stream.schema)
-    writer = stream.writeStream.format("parquet").outputMode("append").option("path", table.data)
+    writer = _writer(stream, settings or {}).format("parquet").outputMode("append").option("path", table.data)
     try:
-        return _run(spark, writer, table.checkpoint, settings or {})
+        return _run(writer, table.checkpoint)
     finally:
         spark.catalog.refreshTable(table.name)
 
@@ -48,36 +46,25 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     A batch that was interrupted comes again under the same id, so `handle` must be safe to repeat.
     """
     results = []
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: results.append(handle(batch, batch_id)))
-    _run(stream.sparkSession, writer, checkpoint, {})
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: results.append(handle(batch, batch_id))), checkpoint)
     return results
 
 
-def _run(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str]
-) -> list[StreamingQueryProgress]:
-    with _query_settings(spark, settings):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _writer(stream: DataFrame, settings: Mapping[str, str]) -> DataStreamWriter:
+    """A query takes its settings from its session, so move the stream to a session of its own."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    defaults = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
+    stream.createTempView(view)
+    try:
+        return session_with(spark, {**defaults, **settings}).table(view).writeStream
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> list[StreamingQueryProgress]:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return query.recentProgress
-
-
-@contextmanager
-def _query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in {*STATE_STORE_DEFAULTS, *settings}}
-        defaults = {name: value for name, value in STATE_STORE_DEFAULTS.items() if before[name] is None}
-        try:
-            for name, value in {**defaults, **settings}.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -8,7 +8,7 @@ from playlake.sinks.key_ranges import ROWS_PER_RANGE_SETTING
 from playlake.sinks.partitioned_table import PartitionedTable
 from playlake.streaming.hourly import append_closed_hours
 from playlake.streaming.late_rows import capture_late_rows
-from playlake.streaming.runner import for_each_batch
+from playlake.streaming.runner import append_to_table, for_each_batch
 from playlake.streaming.staging import stage
 from playlake.streaming.star import append_enriched_plays, refresh_wide_plays
 from playlake.streaming.track_totals import update_track_totals
@@ -102,8 +102,15 @@ def test_a_late_dimension_row_repairs_only_the_ranges_that_refer_to_it(spark, fr
     assert len(storage.superseded_folders()) == 1 < len(storage.partitions())
 
 
-def test_batches_are_planned_adaptively_and_the_session_is_left_as_it_was(spark, plays, table):
-    before = spark.conf.getAll
+def test_batches_are_planned_adaptively(plays, table):
     (plan,) = for_each_batch(plays(play(1)), table.checkpoint, lambda batch, _: plan_of(batch.distinct()))
     assert "AdaptiveSparkPlan" in plan
+
+
+def test_a_query_has_its_own_settings_and_keeps_its_state_on_disk(spark, plays, table):
+    before = spark.conf.getAll
+    (batch,) = append_to_table(plays(play(1)).distinct(), table, {"spark.sql.shuffle.partitions": "3"})
+    (state,) = batch.stateOperators
+    assert state.numShufflePartitions == 3
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
     assert spark.conf.getAll == before
