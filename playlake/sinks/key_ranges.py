@@ -32,9 +32,12 @@ def key_range(rows: DataFrame, keys: Sequence[str], table: Table) -> Column:
     The first rows that a table is given decide how wide its ranges are, and that width is stored with it.
     """
     state, position = JobState(rows.sparkSession, f"{table.folder}/key_ranges"), _position(rows, keys)
-    width = state.read().get("width")
-    if width is None and (width := _choose_width(rows, position)):
-        state.write({"width": width})
+    stored = state.read()
+    if stored and stored["keys"] != list(keys):
+        raise ValueError(f"{table.name} is partitioned by {stored['keys']}; other keys need a rebuild")
+    width = stored.get("width") or _choose_width(rows, position)
+    if width and not stored:
+        state.write({"keys": list(keys), "width": width})
     return F.pmod(F.call_function("div", position, F.lit(width or 1)), F.lit(MAX_RANGES)).cast("int")
 
 

@@ -77,9 +77,9 @@ class KeyedTable:
         range_of_row = key_range(accepted, self.versioning.keys, self.table)
         touched = F.collect_set(F.when(all_hold(rules), range_of_row)).alias("touched")
         measured = changes.agg(*quality_measures(rules), touched).first()
-        if measured["touched"]:
+        if ranges := measured["touched"]:
             resolve = self._latest_values if self.scd_type == 1 else self._history
-            self.storage.replace(resolve(accepted, measured["touched"], range_of_row))
+            self.storage.replace(resolve(accepted, ranges, range_of_row), within=ranges)
         else:
             self.register(changes)
 

@@ -55,12 +55,19 @@ class PartitionedTable:
         folders = [self._folder(layout, number) for number in partitions if number in layout.writes]
         return self.spark.read.schema(layout.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions that they belong to. All others stay as they are."""
+    def replace(self, rows: DataFrame, within: Collection[int] | None = None) -> None:
+        """Make `rows` the content of the partitions that they belong to. All others stay as they are.
+
+        A job that has merged stored rows into `rows` names their partitions as `within`. A row for any other
+        partition would wipe out what is stored there, so it fails the write instead.
+        """
         before, write = self._layout(), catalog.utc_stamp()
         schema = self._widened(before, rows.schema)
         rows.write.parquet(f"{self.table.data}/{write}", partitionBy=self.partition)
-        self._switch(before, _Layout(schema, {**before.writes, **dict.fromkeys(self._written(write), write)}))
+        written = self._written(write)
+        if within is not None and (strays := set(written) - set(within)):
+            raise RuntimeError(f"the input of {self.table.name} changed between reads: partitions {sorted(strays)}")
+        self._switch(before, _Layout(schema, {**before.writes, **dict.fromkeys(written, write)}))
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes have replaced, for a retention job to expire once no query reads them."""

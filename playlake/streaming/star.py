@@ -65,7 +65,7 @@ def refresh_wide_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, ta
             stale |= _ranges_referring_to(wide.read(others).withColumn(KEY_RANGE, range_of_play), changes)
         records = wide.read(stale).unionByName(changes[PLAYS], allowMissingColumns=True)
         rows = _widen(records, *known).withColumn(KEY_RANGE, range_of_play)
-        wide.replace(arranged_for_writing(rows, stale, PLAYS.keys))
+        wide.replace(arranged_for_writing(rows, stale, PLAYS.keys), within=stale)
 
     tagged = (
         stream.select(F.struct(*_carried(source)).alias(source.name))

@@ -99,6 +99,16 @@ def test_a_stopped_merge_shows_nothing_and_can_be_repeated(spark, frame, lake, f
     assert_rows(target.read(), (1, 2, "new", 0), (2**30, 2, "far away", 0))
 
 
+def test_stored_rows_are_safe_from_stray_writes_and_changed_keys(spark, frame, lake):
+    target = KeyedTable(spark, lake.gold("target"), VERSIONING)
+    target.merge(frame(CHANGES, (1, 1, "old", 0)))
+    with pytest.raises(RuntimeError, match="changed between reads"):
+        target.storage.replace(frame(f"{CHANGES}, key_range int", (2, 1, "stray", 0, 0)), within=[5])
+    with pytest.raises(ValueError, match="rebuild"):
+        KeyedTable(spark, target.table, Versioning(["note"], "seq")).merge(frame(CHANGES, (2, 2, "new", 0)))
+    assert_rows(target.read(), (1, 1, "old", 0))
+
+
 def test_contradictory_declarations_are_refused(spark, frame, lake):
     for options in ({"scd_type": 3}, {"untracked": ["note"]}, {"rules": {HAS_KEY: "true"}}):
         with pytest.raises(ValueError):
