@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 
 # By default Spark skips files a week older than the newest it has seen; copied files can be that old.
 _ANY_FILE_AGE = "36500d"
+_GLOB_ESCAPES = str.maketrans({special: f"\\{special}" for special in "\\*?[]{},"})
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,9 @@ class EvolvingFolder:
         if not entries:
             return []
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        paths = [f"{self.folder}/{entry.name.translate(_GLOB_ESCAPES)}" for entry in entries]
         try:
-            return [_Group(entries, reader.parquet(self._glob(entries)).schema)]
+            return [_Group(entries, reader.parquet(*paths).schema)]
         except (PySparkException, Py4JJavaError) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return []
@@ -101,5 +103,4 @@ class EvolvingFolder:
         return self._agreeing_groups(entries[:middle]) + self._agreeing_groups(entries[middle:])
 
     def _glob(self, entries: list[files.Entry]) -> str:
-        literal = str.maketrans({special: f"\\{special}" for special in "\\*?[]{},"})
-        return f"{self.folder}/{{{','.join(entry.name.translate(literal) for entry in entries)}}}"
+        return f"{self.folder}/{{{','.join(entry.name.translate(_GLOB_ESCAPES) for entry in entries)}}}"

@@ -69,6 +69,13 @@ def test_pending_files_may_disagree_about_a_type(spark, frame, lake):
     assert bronze_reader(spark, lake, "events").stored_schema().simpleString() == "struct<n:int>"
 
 
+def test_extracts_may_have_any_name(spark, frame, lake):
+    for key, name in enumerate(["day=1", "a,b [c]"]):
+        frame("k int", (key,)).write.parquet(f"{lake.bronze('events')}/{name}")
+    refine_table(spark, lake, "events")
+    assert_rows(silver(spark, lake), (0, None), (1, None))
+
+
 def test_a_file_that_lands_during_a_run_keeps_its_new_column(spark, frame, lake):
     def land_meanwhile(stream):
         land(frame("k int, extra int", (2, 7)), lake, "events")
