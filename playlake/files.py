@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this run made under a unique name. The library removes no others.
+_own_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -33,12 +36,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder inside `parent` that lasts as long as this application."""
+def make_own_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder inside `parent`, which this run may remove again."""
     system, location = _resolve(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
     system.mkdirs(location)
+    folder = system.makeQualified(location).toString()
+    _own_folders.add(folder)
+    return folder
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder inside `parent` that lasts as long as this application."""
+    folder = make_own_folder(spark, parent, label)
+    system, location = _resolve(spark, folder)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it with `make_own_folder`, and tell whether it did."""
+    system, location = _resolve(spark, path)
+    folder = system.makeQualified(location).toString()
+    if folder not in _own_folders:
+        return False
+    system.delete(location, True)
+    _own_folders.discard(folder)
+    return True
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:

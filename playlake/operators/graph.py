@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import lookup
-from playlake.scratch import materialize, materialize_measured
+from playlake.scratch import Step, materialize, materialize_measured
 from playlake.session import shuffle_partitions
 
 ROOTED, DANGLING, LOOP = "rooted", "dangling", "loop"
@@ -53,21 +53,27 @@ def chain_ends(parents: DataFrame) -> DataFrame:
     return finished.unionByName(loops, allowMissingColumns=True)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """For undirected (src, dst) links, a (node, component) row per node that is linked to another.
 
     Randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis"): every
     node merges into the first of its neighbourhood in an order that is drawn anew for each pass. The graph
     shrinks by a constant share per pass whatever its shape, long paths included. `component` is one of the
     component's nodes.
+
+    The first `ordered_passes` use the nodes' own order, which finishes a star around its least node at once.
     """
-    links, measured = materialize_measured(_distinct_links(links, "src", "dst"), links=F.count("*"))
-    components = links.select(F.col("src").alias("node"), F.col("dst").alias("component")).limit(0)
+    left = Step(_distinct_links(links, "src", "dst"), links=F.count("*"))
+    components = links.sparkSession.createDataFrame([], left.rows.schema).toDF("node", "component").limit(0)
     merges = []
     for seed in count():
-        if not measured["links"]:
+        if not left.measured["links"]:
             break
-        ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in ("src", "dst"))
+        links = left.rows
+        ranked = (
+            F.struct(F.lit(0) if seed < ordered_passes else F.xxhash64(end, F.lit(seed)), F.col(end).alias("id"))
+            for end in ("src", "dst")
+        )
         merge = materialize(
             links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("first"))
             .groupBy("node")
@@ -76,7 +82,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(merge)
         for end in ("src", "dst"):
             links = lookup(links, merge.toDF(end, f"new_{end}"), end, "inner")
-        links, measured = materialize_measured(_distinct_links(links, "new_src", "new_dst"), links=F.count("*"))
+        contracted = Step(_distinct_links(links, "new_src", "new_dst"), links=F.count("*"))
+        left.release()
+        left = contracted
 
     for merge in reversed(merges):
         onward = lookup(merge, components.toDF("component", "final"), "component")
@@ -111,9 +119,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     try:
         # A score is what the node receives over links plus `even`, its part of all that was not passed on.
         received, even = nodes.select("node", "shards", F.lit(0.0).alias("received")), 1 / measured["nodes"]
+        previous = None
         for _ in range(iterations):
-            received, passed_on = materialize_measured(_pass_on(received, even, shares), total=F.sum("received"))
-            even = (1 - passed_on["total"]) / measured["nodes"]
+            step = Step(_pass_on(received, even, shares), total=F.sum("received"))
+            if previous:
+                previous.release()
+            previous, received, even = step, step.rows, (1 - step.measured["total"]) / measured["nodes"]
     finally:
         shares.unpersist()
     return received.select("node", (F.col("received") + even).alias("score"))

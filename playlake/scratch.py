@@ -24,19 +24,37 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"playlake-{label}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` as Parquet and read it back.
+class Step:
+    """`df` written as Parquet to a new scratch folder, and the named aggregates, evaluated during that write.
 
-    This cuts the lineage, fixes the rows for every later reader, and gives the planner their true size,
-    which it checks before it broadcasts them.
+    Reading `rows` back cuts the lineage, fixes the rows for every later reader, and gives the planner their
+    true size, which it checks before it broadcasts them.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __init__(self, df: DataFrame, **measures: Column) -> None:
+        spark, observation = df.sparkSession, Observation()
+        self._folder = scratch_folder(spark, "step")
+        if measures:
+            df = df.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        df.write.parquet(f"{self._folder}/rows")
+        self.rows = spark.read.schema(df.schema).parquet(f"{self._folder}/rows")
+        self.measured = observation.get if measures else {}
+
+    @property
+    def stored_bytes(self) -> int:
+        return files.total_bytes(self.rows.sparkSession, self._folder)
+
+    def release(self) -> None:
+        """Free the storage now rather than when the application ends. Nothing may read `rows` afterwards."""
+        files.remove_own_folder(self.rows.sparkSession, self._folder)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """The rows of `df` as a `Step` that lasts as long as this application."""
+    return Step(df).rows
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and evaluate the named aggregates during the same write."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """Like `materialize`, with the values of the named aggregates."""
+    step = Step(df, **measures)
+    return step.rows, step.measured

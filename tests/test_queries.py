@@ -31,7 +31,9 @@ def query_of(statement: Path) -> Callable:
     return query
 
 
-QUERIES = [query_of(statement) for statement in sorted(Path(playlake.__file__).parent.rglob("*.sql"))]
+# The corpus queries read other tables and are compared with their statements in their own folder.
+STATEMENTS = [path for path in sorted(Path(playlake.__file__).parent.rglob("*.sql")) if path.parent.name != "llm"]
+QUERIES = [query_of(statement) for statement in STATEMENTS]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
