@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.llm.embedding_dedup import near_duplicate_vectors
+from playlake.llm.jaccard_join import jaccard_join
 from playlake.llm.language_model import score_documents
 from playlake.llm.lines import remove_boilerplate_lines
 from playlake.llm.main_text import extract_main_text
 from playlake.llm.mixing import Source, mix_sources
+from playlake.llm.neighbours import nearest_neighbours
 from playlake.llm.packing import pack_documents
 from playlake.llm.token_matrices import write_token_matrices
 from playlake.llm.tokens import Vocabulary
+from playlake.llm.toxicity import ToxicityModel, train_toxicity_model
 from playlake.scratch import scratch_folder
 from playlake.tables import read_table
 
@@ -31,6 +35,22 @@ def with_n_chars(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model learned from the labels of four fifths of `docs`. The other fifth is left for judging it."""
+    return train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~in_fold(0, 5)))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, among all, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0)).rows
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, where a link is a similarity of 0.8 over five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents")).drop("digest")
+
+
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as rows of 2,048 token ids with segment bounds and positions, read back from their files."""
     path = f"{scratch_folder(spark, 'tokens')}/matrices"
@@ -58,6 +78,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score()
+    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model that was learned from six sevenths of them."""
     return score_documents(read_table(spark, data_dir, "documents"), in_fold(2, 7)).documents
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's component and number of links, where a link is a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
