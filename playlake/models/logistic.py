@@ -2,18 +2,15 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.scratch import materialize_measured
 
-CATEGORY_SLOTS = 64
-# Examples are counted by their numbers rounded to this step, which suits numbers on a logarithmic scale.
-NUMBER_STEP = 0.1
-
 
 def fit_and_score(
     examples: DataFrame,
@@ -22,38 +19,43 @@ def fit_and_score(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     penalty: float = 1e-3,
+    max_examples: int = 20_000_000,
 ) -> DataFrame:
     """Learn the boolean `outcome` from `examples` and add its `probability` to `candidates`.
 
-    Examples that look alike are counted in one pass and become one weighted row, so the solver's many passes
-    do not grow with the data. The `numbers` must not be null. Examples that do not show both outcomes teach
-    nothing but their rate.
+    The solver passes over its input many times, so of more than `max_examples` it gets a seeded sample of about that
+    many. Every value of a category has a weight of its own. The `numbers` must not be null. Examples that do not
+    show both outcomes teach nothing but their rate.
     """
-    rounded = ((F.rint(F.col(name) / NUMBER_STEP) * NUMBER_STEP).alias(name) for name in numbers)
     examples, seen = materialize_measured(
-        examples.groupBy(F.col(outcome).cast("int").alias("label"), *rounded, *categories).count(),
-        rows=F.zeroifnull(F.sum("count")),
-        positives=F.zeroifnull(F.sum(F.col("label") * F.col("count"))),
+        examples.select(F.col(outcome).cast("int").alias("label"), *numbers, *categories),
+        rows=F.count("*"),
+        positives=F.zeroifnull(F.sum("label")),
     )
     if seen["positives"] in (0, seen["rows"]):
         return candidates.withColumn("probability", F.lit((seen["positives"] + 1) / (seen["rows"] + 2)))
 
-    regression = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
-    model = regression.fit(_with_features(examples, numbers, categories))
+    as_text = {f"{name}_text": F.col(name).cast("string") for name in categories}
+    examples = examples.sample(min(1.0, max_examples / seen["rows"]), seed=0).withColumns(as_text)
+    encoder = _encoder(numbers, list(as_text)).fit(examples)
+    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(encoder.transform(examples))
     # Scoring by an expression keeps it in generated code. It also avoids shipping the fitted model, which
     # holds the session and cannot be serialized once that has observed any metrics.
     terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray()) if weight)
     log_odds = sum(terms, F.lit(model.intercept))
     return (
-        _with_features(candidates, numbers, categories)
+        encoder.transform(candidates.withColumns(as_text))
         .withColumn("features", vector_to_array("features"))
         .select(*candidates.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
     )
 
 
-def _with_features(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    inputs = list(numbers)
-    if categories:
-        rows = FeatureHasher(inputCols=list(categories), outputCol="slots", numFeatures=CATEGORY_SLOTS).transform(rows)
-        inputs.append("slots")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+def _encoder(numbers: Sequence[str], categories: list[str]) -> Pipeline:
+    """Null and the values that no example has share one place per category."""
+    indexes, flags = ([f"{name}_{form}" for name in categories] for form in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags, handleInvalid="keep", dropLast=False),
+    ]
+    assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="features")
+    return Pipeline(stages=[*stages, assembler] if categories else [assembler])
