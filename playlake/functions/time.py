@@ -16,6 +16,9 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 FIRST_MILLISECOND = -62_135_596_800_000
 LAST_MILLISECOND = 253_402_300_799_999
 
+# The most digits that a value of each numeric pattern letter has.
+_MOST_DIGITS = {"y": 4, "D": 3, **dict.fromkeys("MLdHhKkms", 2), **dict.fromkeys("QqF", 1)}
+
 
 def instant(text: str) -> Column:
     """The timestamp literal for a UTC time written as `yyyy-MM-dd HH:mm:ss`."""
@@ -67,6 +70,8 @@ def parse_time(text: Column, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
 
     The text is read as UTC unless the pattern has a zone of its own.
     """
+    # Even the lenient parser throws on a year that overflows, so only text of the right shape may reach it.
+    text = F.when(text.rlike(_shape_of(pattern)), text)
     has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
     if not has_zone:
         text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
@@ -74,6 +79,24 @@ def parse_time(text: Column, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
     return F.when(F.unix_millis(parsed).between(FIRST_MILLISECOND, LAST_MILLISECOND), parsed)
 
 
+def _shape_of(pattern: str) -> str:
+    """A regular expression for the texts that have the pattern's literals, and unsigned numbers of its widths."""
+
+    def shape(part: re.Match) -> str:
+        text, letter = part[0], part[1]
+        if not letter:
+            literal = re.sub("'('?)", r"\1", text[1:-1] or text) if text[0] == "'" else text
+            return {"[": "(?:", "]": ")?"}.get(text) or "".join(rf"\x{{{ord(character):x}}}" for character in literal)
+        if letter == "S":
+            return f"[0-9]{{1,{len(text)}}}"
+        if letter in _MOST_DIGITS and (len(text) < 3 or letter in "yD"):
+            padding = max(0, len(text) - _MOST_DIGITS[letter])
+            return f"0{{{padding}}}[0-9]{{{len(text) - padding},{_MOST_DIGITS[letter]}}}"
+        return ".{1,40}?"
+
+    return r"(?i)\A" + re.sub(r"([A-Za-z])\1*|'(?:[^']|'')*'|.", shape, pattern, flags=re.DOTALL) + r"\z"
+
+
 def event_time(df: DataFrame, column: str | None, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
     """The instant that a timestamp, date, text or epoch-millisecond column of `df` stands for."""
     if column is None:

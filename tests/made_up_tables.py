@@ -37,6 +37,7 @@ COUNTRIES = ["de", "DE", " fr", "Großland", ""]
 STARTS = [
     *("", "junk", "2025-02-30 10:00:00", "2025-02-01 24:00:00", "2025-2-1 10:00:00", "2025-02-01T10:00:00"),
     *("2026-02-01 10:00:00 ", "2026-02-01 10:00:00.5", "0000-01-01 00:00:00", "+12025-02-01 10:00:00"),
+    *("+999999-01-01 00:00:00", "+02025-02-01 10:00:00"),
     *(f"{time:%Y-%m-%d %H:%M:%S}" for time in TIMES[::2]),
 ]
 ENDS = [2**63 - 1, -(2**63), 1_738_000_000, *(int(time.timestamp() * 1000) for time in TIMES)]
@@ -135,6 +136,19 @@ TABLES: Mapping[str, tuple[int, Sequence[str], Mapping[str, tuple[pa.DataType, S
             "updated_at": (TIME, TIMES),
         },
     ),
+    "play_feed": (
+        150,
+        ["play_id"],
+        {
+            "play_id": (LONG, _skewed(range(60))),
+            "user_id": (LONG, USER_IDS),
+            "track_id": (LONG, TRACK_IDS),
+            "listen_duration": (INT, [-5, 0, 30]),
+            "device_type": (TEXT, DEVICES),
+            "operation": (TEXT, ["insert", "update", "delete", "delete", "DELETE"]),
+            "changed_at": (TIME, TIMES),
+        },
+    ),
 }
 
 

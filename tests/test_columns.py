@@ -90,3 +90,10 @@ def test_event_time_is_read_in_utc(spark, frame, kind, value, expected):
 def test_event_time_takes_any_pattern(frame, pattern, text):
     rows = frame("value string", (text,), (text + " and more",))
     assert_rows(rows.select(time.event_time(rows, "value", pattern)), (at("10:00"),), (None,))
+
+
+def test_signed_and_overlong_years_are_no_event_time(frame):
+    # These texts are malformed on purpose, made up for this test.
+    years = "+999999", "-999999999", "+02025", "02025", "-2025", "9" * 30, "٢٠٢٥"
+    rows = frame("value string", *((f"{year}-01-01 00:00:00",) for year in years))
+    assert_rows(rows.select(time.event_time(rows, "value")), *[(None,)] * len(years))
