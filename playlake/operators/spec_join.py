@@ -15,7 +15,8 @@ class JoinEntry:
     """One table of a query: its name, its alias, the columns it contributes and how it joins.
 
     `cols` is a list of SQL expressions, or one text that separates them by commas. `condition` is any SQL
-    condition over this entry and earlier ones; the first entry has none.
+    condition over this entry and earlier ones; the first entry has none. Without an equality between the two sides,
+    Spark must broadcast the table, whatever its size, and try every pair of rows. That takes `compare_all_pairs`.
 
     For a joined table that may hold many copies of a row, `count_by` lists all of its columns that the query
     uses. Conditions are then tried once per distinct row instead of once per copy. The result is the same.
@@ -26,6 +27,7 @@ class JoinEntry:
     cols: Sequence[str] | str = ()
     condition: str | None = None
     count_by: Sequence[str] = ()
+    compare_all_pairs: bool = False
 
     @property
     def select_list(self) -> str:
@@ -46,6 +48,8 @@ def join_by_spec(entries: Sequence[JoinEntry], table: Callable[[str], DataFrame]
             counted.append(Counted.of(rows.select(*entry.count_by), f"_copies_{len(counted)}"))
             rows = counted[-1].rows
         joined = lookup(joined, rows.alias(entry.alias), F.expr(entry.condition))
+        if not (entry.compare_all_pairs or _has_join_keys(joined)):
+            raise ValueError(f"the condition of {entry.alias!r} has no equality, so it needs compare_all_pairs")
     for copies in counted:
         joined = copies.restore(joined)
     # Spark splits the list itself, so commas inside calls and literals are safe.
@@ -53,6 +57,12 @@ def join_by_spec(entries: Sequence[JoinEntry], table: Callable[[str], DataFrame]
     return joined.selectExpr(f"struct({select_list}) AS selected").select("selected.*")
 
 
+def _has_join_keys(joined: DataFrame) -> bool:
+    """Ask the planner's own test, which sees through parentheses, functions and alternatives."""
+    planner = getattr(joined.sparkSession._jvm, "org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys")
+    return planner.unapply(joined._jdf.queryExecution().analyzed()).isDefined()
+
+
 def _validate(entries: Sequence[JoinEntry]) -> None:
     if not any(entry.select_list for entry in entries):
         raise ValueError("the entries select no column")

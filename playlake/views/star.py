@@ -1,5 +1,7 @@
 """Plays and playlist entries joined to their dimensions."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from playlake.plans.silver import RECIPES
 from playlake.tables import ARTISTS, DATES, PLAYLISTS, PLAYS, STAR, TRACKS, USERS, SourceTable, read_table
 
 STAR_SPEC = (
-    JoinEntry("refined_fact_stream", "play", "play.stream_id, play.listen_duration"),
-    JoinEntry("refined_dim_user", "account", "account.user_id, account.user_name", "play.user_id = account.user_id"),
-    JoinEntry("refined_dim_track", "track", "track.track_id, track.track_name", "play.track_id = track.track_id"),
+    JoinEntry(PLAYS.name, "play", "play.stream_id, play.listen_duration"),
+    JoinEntry(USERS.name, "account", "account.user_id, account.user_name", "play.user_id = account.user_id"),
+    JoinEntry(TRACKS.name, "track", "track.track_id, track.track_name", "play.track_id = track.track_id"),
 )
 
 SNOWFLAKE_SPEC = (
@@ -48,9 +50,14 @@ CAPTION_SPEC = (
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with its listener and its track, after the silver recipes have cleaned all three."""
-    for table in (PLAYS, USERS, TRACKS):
-        RECIPES[table.name](table.read(spark, data_dir)).createOrReplaceTempView(f"refined_{table.name}")
-    return join_by_spec(STAR_SPEC, spark.table)
+    views = {entry.table: f"refined_{entry.table}_{uuid.uuid4().hex}" for entry in STAR_SPEC}
+    try:
+        for name, view in views.items():
+            RECIPES[name](read_table(spark, data_dir, name)).createTempView(view)
+        return join_by_spec(STAR_SPEC, lambda name: spark.table(views[name]))
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def snowflake_join(spark: SparkSession, data_dir: str) -> DataFrame:

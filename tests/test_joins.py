@@ -8,6 +8,7 @@ from playlake.operators.joins import as_of_join, lookup
 from playlake.operators.scd import Versioning
 from playlake.operators.spec_join import JoinEntry, join_by_spec
 from playlake.views import star
+from playlake.views.cleaning import plays_by_key
 from tests.support import assert_rows, plan_of, rows_of
 
 
@@ -58,6 +59,21 @@ def test_incomplete_lists_are_refused(frame, entries):
         join_by_spec(entries, lambda _: frame("k int"))
 
 
+@pytest.mark.parametrize("condition", ["a.k < b.k", "a.k = b.k - 1 OR a.k > 9"])
+def test_a_condition_without_an_equality_needs_consent(frame, condition):
+    base, rows = JoinEntry("t", "a", "a.k"), frame("k int", (1,), (2,))
+    with pytest.raises(ValueError, match="equality"):
+        join_by_spec([base, JoinEntry("t", "b", "b.k AS later", condition)], lambda _: rows)
+    allowed = JoinEntry("t", "b", "b.k AS later", condition, compare_all_pairs=True)
+    assert_rows(join_by_spec([base, allowed], lambda _: rows), (1, 2), (2, None))
+
+
+def test_work_per_play_needs_no_further_shuffle(spark, awkward_dir):
+    plays = plays_by_key(spark, awkward_dir)
+    per_play = plays.groupBy("stream_id").agg(F.sum("copies"))
+    assert plan_of(per_play).count("Exchange") == plan_of(plays).count("Exchange")
+
+
 def test_an_event_gets_the_last_change_at_or_before_it(frame):
     events = frame("id int, k int, t int", (1, 1, 9), (2, 1, 10), (3, 1, 25), (4, 1, None), (5, None, 30), (6, 2, 30))
     changes = frame("k int, seq int, v int", (1, 10, 1), (1, 10, 2), (1, 20, None), (1, None, 8), (None, 0, 9))
