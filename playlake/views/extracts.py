@@ -5,18 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.plans.ingest import IngestSpec
 from playlake.sources.marks import newer_than, raised_mark
 from playlake.tables import PLAYS, STAR, USERS
 
+STORED_MARK = "2025-02-16T23:59:59.999999Z"
 
-def incremental_filter(spark: SparkSession, data_dir: str, mark: str = "2025-02-16T23:59:59.999999Z") -> DataFrame:
+
+def incremental_filter(spark: SparkSession, data_dir: str, mark: str = STORED_MARK) -> DataFrame:
     """The account changes that a run with this stored mark extracts."""
     return newer_than(USERS.read(spark, data_dir), USERS.time, mark)
 
 
-def backfill_filter(spark: SparkSession, data_dir: str, from_date: str = "2025-02-10") -> DataFrame:
-    """The play records that a backfill from this date extracts."""
-    return newer_than(PLAYS.read(spark, data_dir), PLAYS.time, from_date)
+def backfill_filter(
+    spark: SparkSession, data_dir: str, from_date: str = "2025-02-10", mark: str = STORED_MARK
+) -> DataFrame:
+    """The play records that a run extracts when this date replaces its stored mark. An empty date replaces nothing."""
+    return newer_than(PLAYS.read(spark, data_dir), PLAYS.time, IngestSpec.of(PLAYS, from_date=from_date).start(mark))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

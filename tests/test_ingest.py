@@ -16,6 +16,7 @@ from playlake.sinks.catalog import read_path
 from playlake.sources.base import FrameSource
 from playlake.sources.jdbc import JdbcSource
 from playlake.views.extracts import incremental_filter
+from playlake.views.extracts import backfill_filter
 from tests.support import assert_rows, at, plan_of, rows_of, stopped_at
 
 SPEC = IngestSpec("dbo", "events", "changed")
@@ -119,3 +120,10 @@ def test_rows_that_change_while_key_ranges_are_read_are_left_for_the_next_run(sp
     changed = JdbcSource(spark, url, split_columns={"events": "id"}).changed_rows("", "events", "changed", None)
     frame("id int, changed int", (8, 30)).write.jdbc(url, "events", "append")
     assert_rows(changed, (1, 10), (9, 20))
+
+
+def test_an_empty_backfill_date_leaves_the_mark_in_force(spark, awkward_dir):
+    def extracted(from_date: str, mark: str) -> int:
+        return backfill_filter(spark, awkward_dir, from_date, mark).count()
+
+    assert extracted("", "2025-03-01") == extracted("2025-03-01", "2025-01-01") < extracted("2025-01-01", "2025-03-01")
