@@ -4,16 +4,18 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
 from playlake.config import Config, read_config
+from playlake.lakehouse import LAKE_SETTINGS
 from playlake.operators.spec_join import join_by_spec
 from playlake.plans.attach import attach
 from playlake.plans.daily import run_daily
 from playlake.plans.gold import refresh_gold
 from playlake.plans.ingest import FULL_HISTORY, ingest_tables
+from playlake.plans.maintenance import maintain
 from playlake.plans.rebuild import rebuild
 from playlake.plans.screening import accept_deliveries, screen
 from playlake.plans.silver import refine_tables
@@ -25,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, so the process ends with an error status."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
-    if "config" in arguments:
+    if arguments.get("config"):
         arguments["config"] = read_config(arguments["config"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playlake").setLevel(logging.INFO)
@@ -35,7 +37,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(spark: SparkSession, config: Config) -> None:
     """Move what is new from the source through bronze and silver into gold."""
     source = config.open_source(spark)
-    run_daily(spark, source, config.lake, config.ingest, config.recipes, config.flows, config.screened)
+    attach(spark, config.lake)
+    run_daily(
+        spark, source, config.lake, config.ingest, config.recipes, config.flows, config.screened, config.silver_format
+    )
 
 
 def _bronze(spark: SparkSession, config: Config, table: list[str] | None, from_date: str | None) -> None:
@@ -48,12 +53,12 @@ def _bronze(spark: SparkSession, config: Config, table: list[str] | None, from_d
 
 def _silver(spark: SparkSession, config: Config) -> None:
     """Refine the new bronze files into silver."""
-    refine_tables(spark, config.lake, config.recipes)
+    refine_tables(spark, config.lake, config.recipes, config.silver_format)
 
 
 def _gold(spark: SparkSession, config: Config) -> None:
     """Apply the new silver rows to gold."""
-    attach(spark, config.lake, config.flows)
+    attach(spark, config.lake)
     screen(spark, config.lake, config.screened)
     refresh_gold(spark, config.lake, config.flows)
 
@@ -72,19 +77,23 @@ def _rebuild(spark: SparkSession, config: Config, generation: str) -> None:
 
 def _star(spark: SparkSession, config: Config, name: str) -> None:
     """Publish a configured star query as the gold table of that name."""
-    attach(spark, config.lake, config.flows)
+    attach(spark, config.lake)
     publish(join_by_spec(config.stars[name], spark.table), config.lake.gold(name)).show()
 
 
-def _superseded(spark: SparkSession, config: Config) -> None:
-    """List the gold folders that later merges have replaced."""
-    for flow in config.flows:
-        for folder in flow.target_in(spark, config.lake).storage.superseded_folders():
+def _maintain(spark: SparkSession, config: Config, table: list[str]) -> None:
+    """Compact gold tables, and list the replaced folders that are left to expire."""
+    for name in table or dict.fromkeys(flow.target for flow in config.flows):
+        for folder in maintain(spark, config.lake, name).left_to_expire:
             print(folder)
 
 
-def _query(spark: SparkSession, function: str, data_dir: str, output: str | None) -> None:
-    """Run a query over a folder of source tables."""
+def _query(spark: SparkSession, function: str, data_dir: str, output: str | None, config: Config | None) -> None:
+    """Run a query over a folder of source tables, or over a layer of the configured lake."""
+    if config:
+        for name, value in asdict(config.lake).items():
+            spark.conf.set(LAKE_SETTINGS + name, value)
+        attach(spark, config.lake)
     result = pkgutil.resolve_name(f"playlake.{function}")(spark, data_dir)
     if output:
         result.write.parquet(output)
@@ -113,9 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_accept).add_argument("table")
     add(_rebuild).add_argument("generation", help="a name for the new layers, such as v2")
     add(_star).add_argument("name")
-    add(_superseded)
+    add(_maintain).add_argument("table", nargs="*", help="by default the targets of all flows")
     query = add(_query, configured=False)
     query.add_argument("function", help="such as marts.listening.weekly_track_chart")
-    query.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    query.add_argument("data_dir", help="the folder that holds <table>.parquet, or a database as in catalog:gold")
+    query.add_argument("--config", help="a TOML file, whose lake the query may read by name and publishes to")
     query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
     return parser

@@ -34,6 +34,7 @@ class Config:
     source: Mapping[str, Any] = field(default_factory=dict, repr=False)
     ingest: Sequence[IngestSpec] = DAILY_SPECS
     recipes: Mapping[str, Recipe] = field(default_factory=lambda: VERSION_RECIPES)
+    silver_format: str | None = None
     screened: Sequence[str] = ()
     flows: Sequence[Flow] = FLOWS
     stars: Mapping[str, Sequence[JoinEntry]] = field(default_factory=dict)
@@ -56,6 +57,7 @@ def read_config(path: str) -> Config:
         "source": dict,
         "ingest": lambda entries: [IngestSpec(**entry) for entry in entries],
         "recipes": lambda sections: {table: _recipe(**section) for table, section in sections.items()},
+        "silver_format": str,
         "screened": list,
         "flows": lambda entries: [_flow(**entry) for entry in entries],
         "stars": lambda stars: {name: [JoinEntry(**entry) for entry in entries] for name, entries in stars.items()},

@@ -82,6 +82,32 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted((entry for entry in entries if entry.name[0] not in "_."), key=lambda entry: entry.name)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of `list_folder`, which for a long folder takes a fraction of its time."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(name for found in joined.split("\0") if (name := found.rpartition("/")[2]) and name[0] not in "_.")
+
+
+def finished_files(spark: SparkSession, parent: str, name: str, limit: int | None = None) -> list[Entry]:
+    """The files at or below `name`, up to `limit`, by their path from `parent`. Folders being written have none."""
+    system, location = _resolve(spark, f"{parent}/{name}")
+    found, waiting = [], [(name, system.getFileStatus(location))]
+    while waiting and len(found) != limit:
+        path, status = waiting.pop()
+        if not status.isDirectory():
+            found.append(Entry(path, False, status.getModificationTime()))
+            continue
+        inside = {child.getPath().getName(): child for child in system.listStatus(status.getPath())}
+        if "_temporary" not in inside:
+            visible = sorted((child for child in inside if child[0] not in "_."), reverse=True)
+            waiting += [(f"{path}/{child}", inside[child]) for child in visible]
+    return found
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. The target's parent must exist."""
     system, location = _resolve(spark, source)
@@ -141,5 +167,5 @@ class JobState:
         return f"{self.folder}/{number:010}.json"
 
     def _last_number(self) -> int:
-        entries = list_folder(self.spark, self.folder)
-        return int(entries[-1].name.removesuffix(".json")) if entries else 0
+        names = list_names(self.spark, self.folder)
+        return int(names[-1].removesuffix(".json")) if names else 0

@@ -1,7 +1,8 @@
 """Where the tables of each layer live, on storage and in the catalog."""
 
+import atexit
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,10 @@ from playlake.scratch import scratch_folder
 
 # Folders beside the bronze tables whose names end like this hold high-water marks, not rows.
 MARK_FOLDER_SUFFIX = "_cdc"
+# The settings that name a session's own lakehouse are this followed by root, prefix or generation.
+LAKE_SETTINGS = "spark.playlake.lake."
+
+_stand_ins: dict[str, "Lakehouse"] = {}
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,10 @@ class Table:
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
+    def companion(self, role: str) -> "Table":
+        """A table beside this one that its writer keeps for itself."""
+        return replace(self, short_name=f"{self.short_name}_{role}")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -57,7 +66,25 @@ class Lakehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse with names of its own, which lasts as long as this application."""
-        return cls(scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
+        lake = cls(scratch_folder(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
+
+        def drop_databases() -> None:
+            if spark.sparkContext._jsc:
+                for database in spark.catalog.listDatabases(f"{lake.prefix}*"):
+                    spark.sql(f"DROP DATABASE {quoted(database.name)} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_databases)
+        return lake
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Lakehouse":
+        """The lakehouse that the session's settings name. Without any, one temporary lakehouse per application."""
+        named = {part.name: spark.conf.get(LAKE_SETTINGS + part.name, "") for part in fields(cls)}
+        if named["root"]:
+            return cls(**named)
+        application = spark.sparkContext.applicationId
+        return _stand_ins.get(application) or _stand_ins.setdefault(application, cls.temporary(spark))
 
     @property
     def bronze_root(self) -> str:

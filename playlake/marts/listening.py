@@ -37,7 +37,7 @@ def daily_listening_mart(spark: SparkSession, data_dir: str, lake: Lakehouse | N
         .join(days, DATES.key, "left")
         .select(DATES.key, "device_type", "date", "is_holiday", *measures)
     )
-    return publish(summary, (lake or Lakehouse.temporary(spark)).gold("daily_listening"))
+    return publish(summary, (lake or Lakehouse.of_session(spark)).gold("daily_listening"))
 
 
 def weekly_track_chart(spark: SparkSession, data_dir: str, length: int = CHART_LENGTH) -> DataFrame:

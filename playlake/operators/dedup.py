@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.names import column, unused_name
@@ -10,14 +10,21 @@ from playlake.functions.time import DEFAULT_TIME_PATTERN
 from playlake.streaming.dedup import DEFAULT_LATENESS, keep_first_arrival
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def content_hash(df: DataFrame) -> Column:
+    """A number that depends on a row's values alone, of whatever type they are."""
+    return F.xxhash64(F.to_json(F.struct(*map(column, df.columns)), {"timeZone": "UTC"}))
+
+
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, by_content: bool = False) -> DataFrame:
     """The row with the greatest `order` values per key. Nulls sort lowest; null keys form one group.
 
+    A draw goes to any of the rows, or with `by_content` always to the same one, so that a retry cannot change it.
+
     Spark plans this as a top-1 on both sides of the shuffle. Each task sends one row per key, so a key
     with a large share of the rows is reduced where it is read and never gathers in one task.
     """
-    rank = unused_name(df, "rank")
-    newest_first = Window.partitionBy(*map(column, keys)).orderBy(*(column(name).desc() for name in order))
+    rank, ordering = unused_name(df, "rank"), [*map(column, order), *([content_hash(df)] if by_content else [])]
+    newest_first = Window.partitionBy(*map(column, keys)).orderBy(*(value.desc() for value in ordering))
     return df.withColumn(rank, F.row_number().over(newest_first)).where(F.col(rank) == 1).drop(rank)
 
 
@@ -29,17 +36,22 @@ def deduplicate(
     tie_break: Sequence[str] = (),
     time_pattern: str = DEFAULT_TIME_PATTERN,
     lateness: str | None = DEFAULT_LATENESS,
+    thin_repeats: bool = True,
 ) -> DataFrame:
     """Keep one whole row per key, of a batch or of a stream.
 
-    A batch keeps the row with the greatest `order_by`, then `tie_break`; without `order_by`, any row.
+    A batch keeps the row with the greatest `order_by`, then `tie_break` or, if there is none, `content_hash`;
+    without `order_by`, any row.
+
     A stream cannot wait for the latest row, so it keeps the first to arrive, and `order_by` is the event
-    time that `time_pattern` and `lateness` apply to (see `keep_first_arrival`).
+    time that `time_pattern` and `lateness` apply to (for them and `thin_repeats` see `keep_first_arrival`).
     """
     if not keys:
         raise ValueError("at least one key column is required")
     if df.isStreaming:
-        return keep_first_arrival(df, keys, order_by, time_pattern=time_pattern, lateness=lateness)
+        return keep_first_arrival(
+            df, keys, order_by, time_pattern=time_pattern, lateness=lateness, thin_repeats=thin_repeats
+        )
     if order_by is None:
         return df.dropDuplicates(list(keys))
-    return keep_latest(df, keys, [order_by, *tie_break])
+    return keep_latest(df, keys, [order_by, *tie_break], by_content=not tie_break)

@@ -14,20 +14,28 @@ _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert `df`, which has every column of `schema`, to that schema's types, and add `_rescued_data`.
+    """Convert `df`, which has every column and field of `schema`, to that schema's types, and add `_rescued_data`.
 
     A value that cannot be converted without loss becomes null, and `_rescued_data` keeps it as a JSON
-    object from column name to original value. Where nothing was rescued, that column is null.
+    object from column name to original value. Where nothing was rescued, that column is null. Structs are
+    converted field by field, and a field is rescued under its dotted path.
     """
-    fitted, misfits = [], {}
-    for field in schema:
-        original, found = column(field.name), df.schema[field.name].dataType
-        if found.simpleString() == field.dataType.simpleString():
-            fitted.append(original)
-            continue
-        converted = _convert(original, found, field.dataType)
-        fitted.append(converted.alias(field.name))
-        misfits[field.name] = F.when(converted.isNull(), original)
+    misfits: dict[str, Column] = {}
+
+    def fit(value: Column, found: T.DataType, wanted: T.DataType, path: str) -> Column:
+        if found.simpleString() == wanted.simpleString():
+            return value
+        if isinstance(found, T.StructType) and isinstance(wanted, T.StructType):
+            fields = (
+                fit(value[name], found[name].dataType, wanted[name].dataType, f"{path}.{name}").alias(name)
+                for name in wanted.names
+            )
+            return F.when(value.isNotNull(), F.struct(*fields))
+        converted = _convert(value, found, wanted)
+        misfits[path] = F.when(converted.isNull(), value)
+        return converted
+
+    fitted = [fit(column(f.name), df.schema[f.name].dataType, f.dataType, f.name).alias(f.name) for f in schema]
     return df.select(*fitted, _as_json(misfits).alias(RESCUED))
 
 

@@ -21,7 +21,10 @@ _TRACKED, _PREVIOUS, _NEXT = "_scd_tracked", "_scd_previous", "_scd_next"
 
 @dataclass(frozen=True)
 class Versioning:
-    """Changes belong together by `keys` and follow `sequence`. The greatest `tie_break` wins a draw."""
+    """Changes belong together by `keys` and follow `sequence`. The greatest `tie_break` wins a draw.
+
+    Without a `tie_break`, a hash of their content decides among changes, so that a retry picks the same one.
+    """
 
     keys: Sequence[str]
     sequence: str
@@ -38,12 +41,13 @@ class Versioning:
 
 def latest_values(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """Type 1: each key's last change."""
-    return keep_latest(changes, versioning.keys, versioning.order)
+    return keep_latest(changes, versioning.keys, versioning.order, by_content=not versioning.tie_break)
 
 
 def versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """One change per key and sequence value. Changes that lack either are left out."""
-    return keep_latest(_placeable(changes, versioning), [*versioning.keys, versioning.sequence], versioning.order)
+    identity = [*versioning.keys, versioning.sequence]
+    return keep_latest(_placeable(changes, versioning), identity, versioning.order, by_content=not versioning.tie_break)
 
 
 def version_timeline(changes: DataFrame, versioning: Versioning) -> tuple[Timeline, DataFrame]:

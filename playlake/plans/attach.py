@@ -1,23 +1,24 @@
 """Finding a lakehouse's tables again in a new application.
 
-Without a metastore, Spark's catalog lives in memory and starts out empty. Rows and job state are all on
+Without a metastore, Spark's catalog lives in memory and starts out empty. Rows, columns and job state are all on
 storage, so only the names have to be given back.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from playlake import files
 from playlake.lakehouse import Lakehouse
-from playlake.plans.gold import FLOWS, Flow
 from playlake.sinks import catalog
-from playlake.sinks.bronze import bronze_tables
+from playlake.sinks.batch_table import BatchTable
 
 
-def attach(spark: SparkSession, lake: Lakehouse, flows: Sequence[Flow] = FLOWS) -> None:
-    """Register the silver tables and the flows' gold tables that earlier runs have written."""
-    for table in map(lake.silver, bronze_tables(spark, lake)):
-        catalog.register(spark, table, StructType())
-    for flow in flows:
-        flow.target_in(spark, lake).storage.register(StructType())
+def attach(spark: SparkSession, lake: Lakehouse) -> None:
+    """Register every appended, merged and published table under the lake's root. No rows are read or written."""
+    for layer in (lake.silver, lake.gold):
+        for entry in files.list_folder(spark, layer("").parent_folder):
+            table = layer(entry.name)
+            catalog.register(spark, table, StructType())
+            catalog.register_published(spark, table)
+            if batches := BatchTable.stored_at(spark, table):
+                batches.register(StructType())

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.time import SECONDS_PER_HOUR
 from playlake.lakehouse import Lakehouse
 from playlake.operators.expectations import QualityReport
 from playlake.operators.scd import is_current
@@ -13,7 +14,7 @@ from playlake.operators.spec_join import JoinEntry, join_by_spec
 from playlake.plans.gold import FLOWS, Flow, refresh_gold
 from playlake.plans.ingest import IngestSpec, Landing, ingest_tables
 from playlake.plans.screening import screen
-from playlake.plans.silver import VERSION_RECIPES, Refinement, refine_table, refine_tables
+from playlake.plans.silver import VERSION_RECIPES, Recipe, Refinement, refine_table, refine_tables
 from playlake.sources.base import Source
 from playlake.tables import DATES, PLAYS, STAR, TRACKS, USERS
 
@@ -45,22 +46,33 @@ def run_daily(
     recipes: Mapping[str, Callable[[DataFrame], DataFrame]] = VERSION_RECIPES,
     flows: Sequence[Flow] = FLOWS,
     screened: Sequence[str] = (),
+    silver_format: str | None = None,
 ) -> DailyReport:
     """Move what is new through all three layers. After a stop in any of them, simply run it again.
 
     An unusual delivery to one of the `screened` silver tables stops the run before gold (see `screen`).
     """
+    for spec in specs:
+        _require_patience(spark, spec, recipes.get(spec.table))
     landings = ingest_tables(spark, source, lake, specs)
-    refinements = refine_tables(spark, lake, recipes)
+    refinements = refine_tables(spark, lake, recipes, silver_format)
     for spec in specs:
         # A table that has never landed a row starts out empty, with the columns it has in the source.
         if not spark.catalog.tableExists(lake.silver(spec.table).name):
             columns = source.changed_rows(spec.schema, spec.table, spec.cdc_col, None).schema
-            refine_table(spark, lake, spec.table, recipes.get(spec.table), columns)
+            refine_table(spark, lake, spec.table, recipes.get(spec.table), columns, silver_format)
     screen(spark, lake, screened)
     return DailyReport(landings, refinements, refresh_gold(spark, lake, flows))
 
 
+def _require_patience(spark: SparkSession, spec: IngestSpec, recipe: Callable | None) -> None:
+    """Refuse to recover late rows in bronze only for silver to drop them."""
+    if spec.overlap_hours and isinstance(recipe, Recipe) and recipe.lateness is not None:
+        lateness = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(recipe.lateness).cast("interval"))
+        if spark.range(1).select(lateness).first()[0] < spec.overlap_hours * SECONDS_PER_HOUR:
+            raise ValueError(f"the overlap of {spec.table} is longer than its lateness of {recipe.lateness}")
+
+
 def current_star(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Each gold play with its current user, track and day, and the number of versions its user has had."""
     gold = {flow.target: spark.table(lake.gold(flow.target).name) for flow in FLOWS}

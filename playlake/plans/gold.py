@@ -5,8 +5,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlake.concurrency import run_each
+from playlake.files import JobState
 from playlake.lakehouse import Lakehouse
 from playlake.operators.expectations import QualityReport, Rules, check, expect_all_or_drop
 from playlake.operators.scd import Versioning
@@ -21,8 +24,12 @@ logger = logging.getLogger(__name__)
 class Flow:
     """How the silver table `source` feeds the gold table `target`.
 
-    `staging_rules` filter what is read and `target_rules` what is written. For `scd_type` and `untracked`
-    see `KeyedTable`.
+    `staging_rules` filter what is read and `target_rules` what is written. For `scd_type`, `untracked` and
+    `deletes` see `KeyedTable`.
+
+    Several flows may feed one target if each has its own `name`, under which it keeps its progress. The name goes
+    into every row as `name_column`, if that is given. A flow that runs `once` applies what its source holds at its
+    first refresh and is finished from then on, which suits a backfill.
     """
 
     source: str
@@ -32,6 +39,10 @@ class Flow:
     untracked: Collection[str] | None = None
     staging_rules: Rules = field(default_factory=dict)
     target_rules: Rules = field(default_factory=dict)
+    deletes: str | None = None
+    name: str = ""
+    once: bool = False
+    name_column: str | None = None
 
     @classmethod
     def of(cls, table: SourceTable, **options) -> "Flow":
@@ -39,7 +50,7 @@ class Flow:
 
     def target_in(self, spark: SparkSession, lake: Lakehouse) -> KeyedTable:
         table = lake.gold(self.target)
-        return KeyedTable(spark, table, self.versioning, self.scd_type, self.untracked, self.target_rules)
+        return KeyedTable(spark, table, self.versioning, self.scd_type, self.untracked, self.target_rules, self.deletes)
 
 
 USER_RULES = {"has_user": "user_id IS NOT NULL"}
@@ -53,24 +64,42 @@ FLOWS = (USER_FLOW, TRACK_FLOW, DATE_FLOW, PLAY_FLOW)
 
 def refresh_flow(spark: SparkSession, lake: Lakehouse, flow: Flow) -> QualityReport:
     """Stage the rows that silver gained since the last run and merge them into the target."""
-    silver = spark.readStream.table(lake.silver(flow.source).name)
     target = flow.target_in(spark, lake)
+    folder = f"{target.table.folder}/flows/{flow.name}" if flow.name else target.table.folder
+    finished = JobState(spark, f"{folder}/finished")
+    if flow.once and finished.read():
+        target.storage.register(StructType())
+        return QualityReport()
+    silver = spark.readStream.table(lake.silver(flow.source).name)
+    if flow.name_column:
+        silver = silver.withColumn(flow.name_column, F.lit(flow.name))
 
     def stage_and_merge(batch: DataFrame, _: int) -> QualityReport:
         merged = target.merge(expect_all_or_drop(batch, flow.staging_rules))
         return check(batch, flow.staging_rules).then(merged) if flow.staging_rules else merged
 
-    batches = for_each_batch(silver, target.table.checkpoint, stage_and_merge)
+    batches = for_each_batch(silver, f"{folder}/checkpoint", stage_and_merge)
     if not batches:
         target.register(silver)
+    if flow.once:
+        finished.write({"finished": True})
     report = sum(batches, QualityReport())
     logger.info("%s: %s", target.table.name, report)
     return report
 
 
 def refresh_gold(spark: SparkSession, lake: Lakehouse, flows: Sequence[Flow] = FLOWS) -> dict[str, QualityReport]:
-    """Refresh the flows side by side and return their reports by target."""
-    targets = [flow.target for flow in flows]
-    if len(set(targets)) < len(targets):
-        raise ValueError(f"each target may have only one flow: {targets}")
-    return dict(zip(targets, run_each(spark, lambda flow: refresh_flow(spark, lake, flow), flows)))
+    """Refresh the targets side by side, the flows of each in turn, and return the reports by target."""
+    by_target: dict[str, list[Flow]] = {}
+    for flow in flows:
+        by_target.setdefault(flow.target, []).append(flow)
+    for target, own in by_target.items():
+        if len({flow.name for flow in own}) < len(own):
+            raise ValueError(f"{target} may have only one flow of each name")
+        if len({(*f.versioning.keys, *f.versioning.order, f.scd_type, str(f.untracked)) for f in own}) > 1:
+            raise ValueError(f"the flows of {target} must agree on keys, order, type and untracked columns")
+
+    def refresh(own: list[Flow]) -> QualityReport:
+        return sum((refresh_flow(spark, lake, flow) for flow in own), QualityReport())
+
+    return dict(zip(by_target, run_each(spark, refresh, by_target.values())))

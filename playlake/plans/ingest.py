@@ -36,7 +36,7 @@ class IngestSpec:
     earlier or later. `initial_mark` applies only while the table has no stored mark.
 
     With `overlap_hours`, every run starts that far below the stored mark of a time column. The rows in between
-    land again; give the table's silver recipe at least as much lateness, so that it keeps the new ones.
+    land again. The table's silver recipe needs at least as much lateness to keep the new ones; `run_daily` insists.
     """
 
     schema: str

@@ -8,17 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlake.audits.anomalies import judge_deliveries, value_counts
 from playlake.concurrency import run_each
 from playlake.files import JobState
 from playlake.lakehouse import Lakehouse
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.sinks.batch_table import BatchTable
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import LOAD
 
-_BATCH = "counted_in_batch"
-
 
 class UnusualDelivery(Exception):
     """`alerts` are the rows of `judge_deliveries` that nobody has accepted yet."""
@@ -38,7 +37,7 @@ def screen(spark: SparkSession, lake: Lakehouse, names: Sequence[str]) -> None:
 def accept_deliveries(spark: SparkSession, lake: Lakehouse, name: str) -> None:
     """Close the alerts on all deliveries of the table that have been screened so far."""
     counts = _counts(spark, lake, name)
-    _accepted(counts).write({"up_to": max(counts.partitions(), default=-1)})
+    _accepted(counts).write({"up_to": counts.last_batch})
 
 
 def _open_alerts(spark: SparkSession, lake: Lakehouse, name: str) -> list[Row]:
@@ -46,18 +45,19 @@ def _open_alerts(spark: SparkSession, lake: Lakehouse, name: str) -> list[Row]:
     counts = _counts(spark, lake, name)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts.replace(value_counts(name, batch.withColumn(LOAD, F.lit(batch_id))).withColumn(_BATCH, F.col(LOAD)))
+        counts.append(value_counts(name, batch.withColumn(LOAD, F.lit(batch_id))), batch_id)
 
     for_each_batch(spark.readStream.table(lake.silver(name).name), counts.table.checkpoint, count)
-    if not (deliveries := counts.partitions()):
+    if not counts.folders:
         return []
+    counts.register(StructType())
     is_open = F.col("is_alert") & (F.col(LOAD) > _accepted(counts).read().get("up_to", -1))
-    return judge_deliveries(counts.read(deliveries), [name]).where(is_open).collect()
+    return judge_deliveries(counts.rows(), [name]).where(is_open).collect()
 
 
-def _counts(spark: SparkSession, lake: Lakehouse, name: str) -> PartitionedTable:
-    return PartitionedTable(spark, lake.gold(f"{name}_delivery_counts"), _BATCH)
+def _counts(spark: SparkSession, lake: Lakehouse, name: str) -> BatchTable:
+    return BatchTable(spark, lake.gold(f"{name}_delivery_counts"))
 
 
-def _accepted(counts: PartitionedTable) -> JobState:
+def _accepted(counts: BatchTable) -> JobState:
     return JobState(counts.spark, f"{counts.table.folder}/accepted")

@@ -1,6 +1,7 @@
 """Silver: stream each bronze folder through its cleaning recipe into an append-only table."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,16 +18,16 @@ from playlake.lakehouse import Lakehouse
 from playlake.operators.columns import change_case, drop_columns
 from playlake.operators.dedup import deduplicate
 from playlake.operators.rescue import RESCUED
-from playlake.session import SHUFFLE_PARTITIONS
+from playlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from playlake.sinks.bronze import bronze_tables
 from playlake.sources.evolving_folder import EvolvingFolder
-from playlake.streaming.dedup import DEDUP_SETTINGS, DEFAULT_LATENESS
+from playlake.streaming.dedup import DEDUP_SETTINGS, DEFAULT_LATENESS, has_hot_key
 from playlake.streaming.runner import append_to_table
 from playlake.tables import ARTISTS, DATES, PLAYS, TRACKS, USERS, SourceTable
 
 logger = logging.getLogger(__name__)
 
-_WRITTEN = "written"
+_WRITTEN, _RESCUED_ROWS = "written", "rescued"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Recipe:
     """How one table is cleaned. Per key, a stream keeps the first arrival and a batch the latest row.
 
     A stream's first run fixes its number of state stores for good, and every run writes a file for each.
-    `state_partitions` sets it for a table that is far smaller or larger than the session's shuffles assume.
+    It is `state_partitions`, or else `state_share` of the session's shuffle partitions, which suit the largest table.
     """
 
     keys: Sequence[str]
@@ -45,6 +46,7 @@ class Recipe:
     time_pattern: str = DEFAULT_TIME_PATTERN
     lateness: str | None = DEFAULT_LATENESS
     state_partitions: int | None = None
+    state_share: float = 1.0
 
     @classmethod
     def of(cls, table: SourceTable, **options) -> "Recipe":
@@ -54,7 +56,10 @@ class Recipe:
         """The recipe that drops only repeats of one record, so that gold gets to see every version."""
         return replace(self, keys=(*self.keys, self.time, *self.tie_break))
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
+    def state_stores(self, spark: SparkSession) -> int:
+        return self.state_partitions or math.ceil(self.state_share * shuffle_partitions(spark))
+
+    def __call__(self, rows: DataFrame, thin_repeats: bool = True) -> DataFrame:
         kept = deduplicate(
             drop_columns(rows, [RESCUED]),
             self.keys,
@@ -62,6 +67,7 @@ class Recipe:
             tie_break=self.tie_break,
             time_pattern=self.time_pattern,
             lateness=self.lateness,
+            thin_repeats=thin_repeats,
         )
         return change_case(self.derive(kept) if self.derive else kept, self.upper_case)
 
@@ -74,10 +80,10 @@ def describe_tracks(tracks: DataFrame) -> DataFrame:
 
 
 RECIPES = {
-    USERS.name: Recipe.of(USERS, upper_case=("user_name",)),
-    DATES.name: Recipe.of(DATES, upper_case=("day",)),
-    ARTISTS.name: Recipe.of(ARTISTS, upper_case=("country",)),
-    TRACKS.name: Recipe.of(TRACKS, upper_case=("album_name",), derive=describe_tracks),
+    USERS.name: Recipe.of(USERS, upper_case=("user_name",), state_share=0.1),
+    DATES.name: Recipe.of(DATES, upper_case=("day",), state_partitions=1),
+    ARTISTS.name: Recipe.of(ARTISTS, upper_case=("country",), state_share=0.02),
+    TRACKS.name: Recipe.of(TRACKS, upper_case=("album_name",), derive=describe_tracks, state_share=0.05),
     PLAYS.name: Recipe.of(PLAYS, upper_case=("device_type",)),
 }
 VERSION_RECIPES = {name: recipe.keeping_updates() for name, recipe in RECIPES.items()}
@@ -85,12 +91,16 @@ VERSION_RECIPES = {name: recipe.keeping_updates() for name, recipe in RECIPES.it
 
 @dataclass(frozen=True)
 class Refinement:
-    """What one run did for one table. Repeats of a late key may count only once in `late_rows`."""
+    """What one run did for one table. Repeats of a late key may count only once in `late_rows`.
+
+    `rescued_rows` were read with a value that does not fit its stored type, and which a recipe therefore loses.
+    """
 
     table: str
     rows_read: int
     rows_written: int
     late_rows: int
+    rescued_rows: int
 
 
 def bronze_reader(
@@ -106,18 +116,21 @@ def refine_table(
     name: str,
     recipe: Callable[[DataFrame], DataFrame] | None = None,
     declared: StructType | None = None,
+    file_format: str | None = None,
 ) -> Refinement:
     """Append the table's new bronze files to silver. Without a recipe, rows pass through unchanged.
 
     `declared` fixes the first stored schema, which otherwise is that of the first files.
     """
-    table, settings = lake.silver(name), dict(DEDUP_SETTINGS)
-    if isinstance(recipe, Recipe) and recipe.state_partitions:
-        settings[SHUFFLE_PARTITIONS] = str(recipe.state_partitions)
 
-    def append(stream: DataFrame) -> list:
-        refined = recipe(stream) if recipe else stream
-        return append_to_table(refined.observe(_WRITTEN, F.count("*")), table, settings)
+    def append(stream: DataFrame, pending: DataFrame) -> list:
+        refined, settings = stream.observe(_RESCUED_ROWS, F.count(RESCUED)), dict(DEDUP_SETTINGS)
+        if isinstance(recipe, Recipe):
+            settings[SHUFFLE_PARTITIONS] = str(stores := recipe.state_stores(spark))
+            refined = recipe(refined, thin_repeats=stores > 1 and has_hot_key(pending, recipe.keys))
+        elif recipe:
+            refined = recipe(refined)
+        return append_to_table(refined.observe(_WRITTEN, F.count("*")), lake.silver(name), settings, file_format)
 
     batches = [batch for passed in bronze_reader(spark, lake, name, declared).drain(append) for batch in passed]
     refinement = Refinement(
@@ -125,13 +138,21 @@ def refine_table(
         rows_read=sum(batch.numInputRows for batch in batches),
         rows_written=sum(batch.observedMetrics.get(_WRITTEN, [0])[0] for batch in batches),
         late_rows=sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
+        rescued_rows=sum(batch.observedMetrics.get(_RESCUED_ROWS, [0])[0] for batch in batches),
     )
-    logger.info("%s", refinement)
+    logger.log(logging.WARNING if recipe and refinement.rescued_rows else logging.INFO, "%s", refinement)
     return refinement
 
 
 def refine_tables(
-    spark: SparkSession, lake: Lakehouse, recipes: Mapping[str, Callable[[DataFrame], DataFrame]] = RECIPES
+    spark: SparkSession,
+    lake: Lakehouse,
+    recipes: Mapping[str, Callable[[DataFrame], DataFrame]] = RECIPES,
+    file_format: str | None = None,
 ) -> list[Refinement]:
     """Refine every bronze folder, side by side. Each table has its own checkpoint and resumes by itself."""
-    return run_each(spark, lambda name: refine_table(spark, lake, name, recipes.get(name)), bronze_tables(spark, lake))
+
+    def refine(name: str) -> Refinement:
+        return refine_table(spark, lake, name, recipes.get(name), file_format=file_format)
+
+    return run_each(spark, refine, bronze_tables(spark, lake))

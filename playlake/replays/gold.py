@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 
 from playlake.concurrency import run_each
 from playlake.lakehouse import Lakehouse
-from playlake.operators.scd import is_current
+from playlake.operators.rescue import RESCUED
+from playlake.operators.scd import VALID_FROM, VALID_TO, is_current
 from playlake.plans.gold import DATE_FLOW, FLOWS, PLAY_FLOW, TRACK_FLOW, USER_FLOW, Flow, refresh_flow, refresh_gold
+from playlake.plans.ingest import IngestSpec, ingest_table
+from playlake.plans.maintenance import maintain
+from playlake.plans.silver import refine_table
 from playlake.replays.reports import report_frame
 from playlake.sinks import catalog
 from playlake.sinks.keyed_table import KeyedTable
-from playlake.sources.deliveries import deliver, load_numbers
-from playlake.tables import ARTISTS, LOAD, PLAYLISTS, read_table
+from playlake.sources.deliveries import deliver, load_numbers, source_at
+from playlake.tables import ARTISTS, LOAD, PLAY_FEED, PLAYLISTS, PLAYS, read_table
 
 ARTIST_RULES = {"has_name": "trim(artist_name) <> ''", "has_genre": "genre IS NOT NULL"}
 
+# Where both flows bring the same record, the name "regular" is the greater and wins.
+_NAMED = {"versioning": replace(PLAYS.versioning, tie_break=(LOAD, "flow_name")), "name_column": "flow_name"}
+REGULAR_FLOW = replace(PLAY_FLOW, source="ingested_plays", name="regular", **_NAMED)
+BACKFILL_FLOW = replace(PLAY_FLOW, name="backfill", once=True, **_NAMED)
+
+FEED_FLOWS = tuple(
+    Flow(PLAY_FEED.name, target, PLAY_FEED.versioning, scd_type, deletes="operation = 'delete'")
+    for target, scd_type in (("history", 2), ("latest", 1))
+)
+
 
 def deliver_to_silver(
     spark: SparkSession, data_dir: str, lake: Lakehouse, names: Sequence[str]
@@ -92,3 +106,52 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_no in load_numbers(entries):
         target.merge(entries.where(F.col(LOAD) == load_no))
     return target.read()
+
+
+def gold_backfill_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold plays, each with the flow that brought it, after a one-time backfill beside the regular flow.
+
+    The regular flow gets what ingestion finds above its mark. The backfill, which reads everything delivered, is
+    declared from the last delivery but one onwards, and so recovers what ingestion had skipped until then.
+    """
+    lake, archive = Lakehouse.temporary(spark), PLAYS.read(spark, data_dir)
+    spec, with_backfill = replace(IngestSpec.of(PLAYS), table=REGULAR_FLOW.source), load_numbers(archive)[-2:]
+    for load_no in deliver_to_silver(spark, data_dir, lake, [BACKFILL_FLOW.source]):
+        ingest_table(spark, source_at({spec.table: archive}, load_no), lake, spec)
+        refine_table(spark, lake, spec.table, lambda rows: rows.drop(RESCUED), archive.schema)
+        refresh_gold(spark, lake, [REGULAR_FLOW, BACKFILL_FLOW] if load_no in with_backfill else [REGULAR_FLOW])
+    refresh_gold(spark, lake, [REGULAR_FLOW, BACKFILL_FLOW])
+    return spark.table(lake.gold(PLAYS.name).name)
+
+
+def gold_apply_deletes(spark: SparkSession, data_dir: str, deliveries_per_run: int = 14) -> DataFrame:
+    """The history and the latest values of the plays in the change feed, whose delete markers end a play in both."""
+    lake = Lakehouse.temporary(spark)
+    for number, _ in enumerate(deliver_to_silver(spark, data_dir, lake, [PLAY_FEED.name])):
+        if number % deliveries_per_run == 0:
+            refresh_gold(spark, lake, FEED_FLOWS)
+    refresh_gold(spark, lake, FEED_FLOWS)
+    history, latest = (spark.table(lake.gold(f.target).name).withColumn("target", F.lit(f.target)) for f in FEED_FLOWS)
+    both = history.unionByName(latest.withColumn(VALID_FROM, F.col(PLAY_FEED.time)), allowMissingColumns=True)
+    values = "user_id", "track_id", "listen_duration", "device_type"
+    return both.select("target", PLAY_FEED.key, *values, LOAD, VALID_FROM, VALID_TO)
+
+
+def gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that readers see and that storage holds when plays and users are maintained after every other merge."""
+    lake = Lakehouse.temporary(spark)
+
+    def replay(flow: Flow) -> list[tuple]:
+        archive, target, runs = read_table(spark, data_dir, flow.source), flow.target_in(spark, lake), []
+        loads = load_numbers(archive)
+        for merges, load_no in enumerate(loads, 1):
+            target.merge(archive.where(F.col(LOAD) == load_no))
+            if merges % 2 == 0 or merges == len(loads):
+                done = maintain(spark, lake, flow.target)
+                visible = target.read().agg(F.count("*"), F.count_if(F.col(LOAD) == load_no)).first()
+                runs.append((flow.target, load_no, *visible, done.before.rows, done.after.rows))
+        return runs
+
+    columns = "table_name string, load_no int, gold_rows long, newest_rows long"
+    runs = [run for table_runs in run_each(spark, replay, (PLAY_FLOW, USER_FLOW)) for run in table_runs]
+    return report_frame(spark, runs, f"{columns}, stored_rows_before long, stored_rows_after long")

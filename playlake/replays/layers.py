@@ -3,33 +3,36 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.lakehouse import Lakehouse
+from playlake.operators.joins import lookup
+from playlake.plans.attach import attach
 from playlake.plans.daily import current_star, run_daily
 from playlake.plans.gold import PLAY_FLOW, refresh_flow
 from playlake.plans.ingest import FULL_HISTORY
 from playlake.plans.rebuild import compare_generations, rebuild
 from playlake.plans.silver import VERSION_RECIPES, refine_table
 from playlake.replays.bronze import ingest_final_state, replay_ingestion
-from playlake.replays.silver import sized_for
-from playlake.sources.deliveries import load_numbers, source_at
-from playlake.tables import PLAYS, STAR
+from playlake.sinks.catalog import publish
+from playlake.sinks.keyed_table import KeyedTable
+from playlake.sources.deliveries import deliver, known_at, load_numbers, source_at
+from playlake.tables import ARTISTS, LOAD, PLAYS, STAR, TRACKS
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold star after the daily job has run once per delivery."""
     lake = Lakehouse.temporary(spark)
     archives = {table.name: table.read(spark, data_dir) for table in STAR}
-    recipes = {name: sized_for(archives[name], recipe) for name, recipe in VERSION_RECIPES.items()}
     for load_no in load_numbers(*archives.values()) or [None]:
-        run_daily(spark, source_at(archives, load_no), lake, recipes=recipes)
+        run_daily(spark, source_at(archives, load_no), lake)
     return current_star(spark, lake)
 
 
 def backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold plays after a full backfill and a rebuild, each marked as added, replaced or the same."""
     lake, archive = Lakehouse.temporary(spark), PLAYS.read(spark, data_dir)
-    recipe = sized_for(archive, VERSION_RECIPES[PLAYS.name])
+    recipe = VERSION_RECIPES[PLAYS.name]
     replay_ingestion(spark, data_dir, lake, [PLAYS])
     refine_table(spark, lake, PLAYS.name, replace(recipe, lateness=None), archive.schema)
     refresh_flow(spark, lake, PLAY_FLOW)
@@ -38,3 +41,32 @@ def backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = rebuild(spark, lake, "rebuilt", {PLAYS.name: recipe}, [PLAY_FLOW])
     old, new = (spark.table(generation.gold(PLAYS.name).name) for generation in (lake, rebuilt))
     return compare_generations(old, new, PLAYS.versioning)
+
+
+def lake_reopen(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Tracks and play records per artist, asked by name in a session that knows only the lake's location.
+
+    A first session fills the lake, a new one at `root` or a temporary one: it appends plays, merges tracks and
+    publishes artists. The later session uses database names that the catalog has never had.
+    """
+    lake, unknown = Lakehouse.temporary(spark), Lakehouse.temporary(spark).prefix
+    lake = replace(lake, root=root or lake.root)
+    archives = {table: table.read(spark, data_dir) for table in (PLAYS, TRACKS, ARTISTS)}
+    for load_no in deliver(spark, {lake.bronze(table.name): archive for table, archive in archives.items()}):
+        refine_table(spark, lake, PLAYS.name)
+        tracks = archives[TRACKS].where(F.col(LOAD) == load_no)
+        KeyedTable(spark, lake.gold(TRACKS.name), TRACKS.versioning).merge(tracks)
+        artists = known_at(archives[ARTISTS], load_no).where(F.isnotnull(ARTISTS.time))
+        publish(ARTISTS.latest(artists), lake.gold(ARTISTS.name))
+
+    later, reopened = spark.newSession(), Lakehouse(lake.root, unknown)
+    attach(later, reopened)
+    records = later.table(reopened.silver(PLAYS.name).name).groupBy(TRACKS.key).count()
+    per_artist = (
+        lookup(later.table(reopened.gold(TRACKS.name).name), records, TRACKS.key)
+        .groupBy(ARTISTS.key)
+        .agg(F.count("*").alias("tracks"), F.sum("count").alias("play_records"))
+    )
+    return lookup(later.table(reopened.gold(ARTISTS.name).name), per_artist, ARTISTS.key).select(
+        ARTISTS.key, "artist_name", "genre", *(F.zeroifnull(name).alias(name) for name in ("tracks", "play_records"))
+    )

@@ -1,6 +1,5 @@
 """Refinement, replayed with one delivery after the other appearing in bronze."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
@@ -11,9 +10,9 @@ from pyspark.sql.types import StructType
 from playlake.lakehouse import Lakehouse
 from playlake.plans.silver import RECIPES, Recipe, bronze_reader, refine_table, refine_tables
 from playlake.replays.reports import report_frame
-from playlake.session import shuffle_partitions
 from playlake.sinks.bronze import read_bronze
 from playlake.sources.deliveries import deliver
+from playlake.sources.marks import raised_mark, store_mark
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import APP_SESSIONS, ARTISTS, DATES, LOAD, PLAYLISTS, PLAYS, STAR, TRACKS, USERS, SourceTable
 
@@ -22,13 +21,6 @@ PLAYLIST_SCHEMA = (
     "playlist_id bigint, track_id bigint, user_id bigint, slot int, added_on date, remark string,"
     " updated_at timestamp, load_no int"
 )
-ROWS_WORTH_A_STATE_STORE = 30_000
-
-
-def sized_for(archive: DataFrame, recipe: Recipe) -> Recipe:
-    """A replay knows how large its table gets, so a small one need not open the session's many state stores."""
-    most = shuffle_partitions(archive.sparkSession)
-    return replace(recipe, state_partitions=min(most, 1 + archive.count() // ROWS_WORTH_A_STATE_STORE))
 
 
 def replay_refinement(
@@ -36,7 +28,6 @@ def replay_refinement(
 ) -> DataFrame:
     """Refine the table once per delivery and return its silver table."""
     lake, archive = Lakehouse.temporary(spark), table.read(spark, data_dir)
-    recipe = recipe and sized_for(archive, recipe)
     for _ in deliver(spark, {lake.bronze(table.name): archive}):
         refine_table(spark, lake, table.name, recipe, declared)
     return spark.table(lake.silver(table.name).name)
@@ -122,17 +113,18 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_tables(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Refine all seven tables, and count per table and delivery the rows in bronze and in silver."""
+    """Refine whatever bronze has, and count per table found and delivery the rows in bronze and in silver."""
     lake = lake or Lakehouse.temporary(spark)
     archives = {table.name: table.read(spark, data_dir) for table in (*STAR, APP_SESSIONS, PLAYLISTS)}
-    recipes = {name: sized_for(archives[name], recipe) for name, recipe in RECIPES.items()}
-    for _ in deliver(spark, {lake.bronze(name): archive for name, archive in archives.items()}):
-        refine_tables(spark, lake, recipes)
+    users = archives[USERS.name]
+    store_mark(spark, lake.mark_file(USERS.name), users.agg(raised_mark(users, USERS.time)).first()[0])
+    deliveries = deliver(spark, {lake.bronze(name): archive for name, archive in archives.items()})
+    found = {refinement.table for _ in deliveries for refinement in refine_tables(spark, lake)}
     layers = (
         rows.select(F.lit(name).alias("table_name"), LOAD, F.lit(is_silver).alias("is_silver"))
-        for name, archive in archives.items()
+        for name in sorted(found)
         for is_silver, rows in (
-            (False, read_bronze(spark, lake, name, archive.schema)),
+            (False, read_bronze(spark, lake, name, bronze_reader(spark, lake, name).stored_schema())),
             (True, spark.table(lake.silver(name).name)),
         )
     )
@@ -155,7 +147,7 @@ def _stop_midway(spark: SparkSession, lake: Lakehouse, name: str) -> None:
         raise InterruptedError(reason)
 
     try:
-        bronze_reader(spark, lake, name).drain(lambda stream: for_each_batch(stream, checkpoint, stop))
+        bronze_reader(spark, lake, name).drain(lambda stream, _: for_each_batch(stream, checkpoint, stop))
     except StreamingQueryException as error:
         if reason not in str(error):
             raise

@@ -1,14 +1,17 @@
 """The jobs that follow the stream of plays, replayed with one run per delivery."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.audits.quality import PLAY_RULES
+from playlake.concurrency import run_each
 from playlake.lakehouse import Lakehouse
 from playlake.plans.gold import USER_RULES
 from playlake.replays.gold import deliver_to_silver
+from playlake.sinks.catalog import FORMATS
 from playlake.sources.deliveries import known_at
 from playlake.streaming.hourly import append_closed_hours
 from playlake.streaming.late_rows import capture_late_rows
@@ -33,6 +36,21 @@ def stream_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_streams(spark, data_dir, [PLAYLISTS], append_to_table)
 
 
+def sink_format_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream of tracks as it reads back from one silver table per storage format."""
+    lake = Lakehouse.temporary(spark)
+    tables = {file_format: lake.silver(f"tracks_{file_format}") for file_format in FORMATS}
+
+    def append(file_format: str) -> None:
+        append_to_table(spark.readStream.table(lake.silver(TRACKS.name).name), tables[file_format], None, file_format)
+
+    for _ in deliver_to_silver(spark, data_dir, lake, [TRACKS.name]):
+        run_each(spark, append, FORMATS)
+    run_each(spark, append, FORMATS)
+    read_back = (spark.table(tables[name].name).select(F.lit(name).alias("sink_format"), "*") for name in FORMATS)
+    return reduce(DataFrame.union, read_back)
+
+
 def table_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged users: the silver table read bit by bit, without rows that name no user."""
     return replay_streams(spark, data_dir, [USERS], partial(stage, rules=USER_RULES))

@@ -1,23 +1,30 @@
-"""Additive schema evolution. As in Spark, names match whatever their case."""
+"""Additive schema evolution, at any depth. As in Spark, names match whatever their case."""
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 
-def added_fields(known: StructType, found: StructType) -> list[StructField]:
-    """The columns of `found` that `known` lacks. They are nullable, since older rows have no value."""
-    names = {name.lower() for name in known.names}
-    return [StructField(field.name, field.dataType) for field in found if field.name.lower() not in names]
+def widen(known: DataType, found: DataType, *, retype: bool = False) -> DataType:
+    """`known` with the new fields of `found` after its own. All are nullable, since older rows have no value.
 
-
-def widen(known: StructType, found: StructType) -> StructType:
-    """`known` as it is, followed by the new columns of `found`."""
-    return StructType([*known.fields, *added_fields(known, found)])
+    Where the two disagree on a type, that of `known` holds, unless `retype` is set.
+    """
+    match known, found:
+        case StructType(), StructType():
+            others = {field.name.lower(): field for field in found}
+            kept = [(field, others.pop(field.name.lower(), field)) for field in known]
+            pairs = [*kept, *((field, field) for field in others.values())]
+            return StructType([StructField(a.name, widen(a.dataType, b.dataType, retype=retype)) for a, b in pairs])
+        case ArrayType(), ArrayType():
+            return ArrayType(widen(known.elementType, found.elementType, retype=retype))
+        case MapType(), MapType() if known.keyType == found.keyType:
+            return MapType(known.keyType, widen(known.valueType, found.valueType, retype=retype))
+        case _:
+            return found if retype else known
 
 
 def require_same_types(known: StructType, found: StructType, owner: str) -> None:
     """Refuse rows whose files could not be read together with those that `owner` already has."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in known}
-    for field in found:
-        given = field.dataType.simpleString()
-        if (stored := types.get(field.name.lower(), given)) != given:
-            raise TypeError(f"column {field.name!r} of {owner} is {stored}, but the new rows have {given}")
+    for stored, given in zip(widen(known, found), widen(known, found, retype=True)):
+        if stored != given:
+            types = stored.dataType.simpleString(), given.dataType.simpleString()
+            raise TypeError(f"column {stored.name!r} of {owner} is {types[0]}, but the new rows have {types[1]}")

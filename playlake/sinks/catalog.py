@@ -1,4 +1,4 @@
-"""Named Parquet tables."""
+"""Named external tables. What the catalog knows about one is also stored beside its rows, so it can be told again."""
 
 from datetime import datetime, timezone
 
@@ -8,7 +8,10 @@ from pyspark.sql.types import StructType
 from playlake import files
 from playlake.functions.names import quoted, sql_text
 from playlake.lakehouse import Table
-from playlake.schemas import added_fields, require_same_types, widen
+from playlake.schemas import require_same_types, widen
+
+# The file formats that keep every type and can gain columns.
+FORMATS = ("parquet", "orc")
 
 
 def utc_stamp() -> str:
@@ -16,73 +19,99 @@ def utc_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def register(spark: SparkSession, table: Table, schema: StructType) -> None:
+def register(spark: SparkSession, table: Table, schema: StructType, file_format: str | None = None) -> str:
     """Make the table's data folder readable by the table's name, with the columns of `schema` among its own.
 
-    The table is external and only ever gains columns. They are stored beside it, for a catalog that lives in
-    memory and so forgets them. While no column is known, there is nothing to register.
+    The table only ever gains columns and fields, and keeps the format that it started with, which is returned.
+    That is Parquet unless `file_format` names another. While no column is known, there is nothing to register.
     """
     state = files.JobState(spark, f"{table.folder}/columns")
-    known = StructType.fromJson(stored) if (stored := state.read()) else StructType()
+    stored = state.read()
+    in_use = stored.get("format", FORMATS[0]) if stored else file_format or FORMATS[0]
+    if in_use not in FORMATS or file_format not in (None, in_use):
+        raise ValueError(f"the format of {table.name} must be {in_use if stored else FORMATS}, not {file_format}")
+    known = StructType.fromJson(stored) if stored else StructType()
     require_same_types(known, schema, table.name)
-    columns = widen(known, schema)
-    if columns != known:
-        state.write(columns.jsonValue())
+    if (columns := widen(known, schema)) != known:
+        state.write({**columns.jsonValue(), "format": in_use})
+    if columns:
+        declare(spark, table, columns, table.data, in_use)
+    return in_use
+
+
+def declare(
+    spark: SparkSession,
+    table: Table,
+    schema: StructType,
+    location: str,
+    file_format: str = FORMATS[0],
+    partition: str = "",
+) -> None:
+    """Create an external table, or bring the catalog's entry up to a wider `schema`.
+
+    The folders of a table with a `partition` column have to be added afterwards. Any other is read at all depths.
+    """
     if spark.catalog.tableExists(table.name):
-        add_columns(spark, table, columns)
-    elif columns:
-        _create(spark, table, columns, table.data)
-
-
-def create_database(spark: SparkSession, table: Table) -> None:
-    """Create the database of a table, unless it exists."""
+        known = spark.table(table.name).drop(partition).schema
+        if known.simpleString() == schema[: len(known)].simpleString():
+            if added := schema[len(known) :]:
+                spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({added.toDDL()})")
+            return
+        # The catalog cannot add a field inside a column.
+        _forget(spark, table)
+    files.make_folder(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(table.database)} LOCATION {sql_text(table.parent_folder)}")
+    layout = f"PARTITIONED BY ({partition} BIGINT)" if partition else "OPTIONS (recursiveFileLookup 'true')"
+    spark.sql(
+        f"CREATE TABLE {table.name} ({schema.toDDL()}) USING {file_format} {layout} LOCATION {sql_text(location)}"
+    )
 
 
-def add_columns(spark: SparkSession, table: Table, schema: StructType) -> None:
-    """Give a table the columns of `schema` that it lacks. The others must have the types it knows."""
-    known = spark.table(table.name).schema
-    require_same_types(known, schema, table.name)
-    if added := added_fields(known, schema):
-        spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({StructType(added).toDDL()})")
-
-
-def publish(df: DataFrame, table: Table) -> DataFrame:
+def publish(df: DataFrame, table: Table, batch_id: int | None = None) -> DataFrame:
     """Make `df` the whole content of the table and return it as read by name.
 
     The rows go to a new folder and the name is switched afterwards, so readers never see half a table
-    and a failed run leaves the previous content in place.
+    and a failed run leaves the previous content in place. A stream may note which batch the content includes.
     """
-    point_at(df.sparkSession, table, df.schema, write_snapshot(df, table))
-    return df.sparkSession.table(table.name)
+    spark = df.sparkSession
+    snapshot = files.make_own_folder(spark, f"{table.folder}/snapshots", utc_stamp())
+    df.write.parquet(snapshot, "append")
+    schema = widen(StructType(), df.schema).jsonValue()
+    publication(spark, table).write({"snapshot": snapshot.rpartition("/")[2], "schema": schema, "batch_id": batch_id})
+    register_published(spark, table)
+    return spark.table(table.name)
 
 
-def point_at(spark: SparkSession, table: Table, schema: StructType, snapshot: str) -> None:
-    """Let the table's name stand for the rows in the folder `snapshot`. Its earlier files stay where they are."""
-    if not spark.catalog.tableExists(table.name):
-        _create(spark, table, schema, snapshot)
-    elif spark.catalog.getTable(table.name).tableType != "EXTERNAL":
-        raise ValueError(f"the name {table.name} is taken by a view or a managed table")
-    elif spark.table(table.name).schema.simpleString() == schema.simpleString():
-        spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(snapshot)}")
-    else:
-        spark.sql(f"DROP TABLE {table.name}")
-        _create(spark, table, schema, snapshot)
+def publication(spark: SparkSession, table: Table) -> files.JobState:
+    """The name of a published table's current `snapshot`, its `schema` and its `batch_id`."""
+    return files.JobState(spark, f"{table.folder}/published")
 
 
-def write_snapshot(df: DataFrame, table: Table) -> str:
-    """Write `df` to a new folder of the table and return that folder."""
-    snapshot = f"{table.folder}/snapshots/{utc_stamp()}"
-    df.write.parquet(snapshot)
-    return snapshot
+def register_published(spark: SparkSession, table: Table) -> None:
+    """Let the table's name stand for its current snapshot, if it has one."""
+    if not (current := publication(spark, table).read()):
+        return
+    schema, snapshot = StructType.fromJson(current["schema"]), f"{table.folder}/snapshots/{current['snapshot']}"
+    if spark.catalog.tableExists(table.name):
+        _require_external(spark, table)
+        if spark.table(table.name).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(snapshot)}")
+            return
+        _forget(spark, table)
+    declare(spark, table, schema, snapshot)
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """A table's files without the catalog, with every column that any of them has."""
+    """A Parquet table's files without the catalog, with every column that any of them has."""
     return spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(path)
 
 
-def _create(spark: SparkSession, table: Table, schema: StructType, location: str) -> None:
-    files.make_folder(spark, location)
-    create_database(spark, table)
-    spark.catalog.createTable(table.name, location, "parquet", schema, recursiveFileLookup="true")
+def _require_external(spark: SparkSession, table: Table) -> None:
+    if spark.catalog.getTable(table.name).tableType != "EXTERNAL":
+        raise ValueError(f"the name {table.name} is taken by a view or a managed table")
+
+
+def _forget(spark: SparkSession, table: Table) -> None:
+    """Dropping an external table leaves its files alone."""
+    _require_external(spark, table)
+    spark.sql(f"DROP TABLE {table.name}")

@@ -1,24 +1,24 @@
 """Stored type 1 and type 2 tables, kept current on plain Parquet.
 
-A merge reads the key ranges that its changes fall into, resolves them together with the changes, and replaces
-them. Resolving the same changes again gives the same rows, so a merge that was stopped can simply be repeated.
+A merge looks up the stored rows of its own keys, resolves them together with the changes, and appends the rows
+that come out new or different. Resolving the same changes again gives the same rows, so a merge that was stopped
+can simply be repeated.
 """
 
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.names import column, quoted
 from playlake.lakehouse import Table
 from playlake.operators import scd
-from playlake.operators.dedup import keep_latest
-from playlake.operators.expectations import QualityReport, Rules, all_hold, expect_all_or_drop, quality_measures
-from playlake.schemas import require_same_types
-from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.operators.dedup import content_hash
+from playlake.operators.expectations import QualityReport, Rules, check, expect_all_or_drop
+from playlake.scratch import Step
+from playlake.sinks.batch_table import PREVIOUS, BatchTable
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 HAS_KEY = "has_key"
 HAS_SEQUENCE = "has_sequence"
 
-_IS_NEW = "_merge_is_new"
+_IS_MARKER, _IS_NEW, _CONTENT = "_is_delete_marker", "_merge_is_new", "_merge_content"
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,9 @@ class KeyedTable:
     """A table with the latest row per key (type 1) or each key's history (type 2, see `scd.history`).
 
     Where `versioning` cannot tell a change from the stored row, the change wins.
+
+    A change for which the SQL condition `deletes` holds is a marker. It ends the key's row or open version and
+    is never shown. It stays stored, so that an older change which arrives later cannot bring the key back.
     """
 
     spark: SparkSession
@@ -42,6 +45,7 @@ class KeyedTable:
     scd_type: int = 1
     untracked: Collection[str] | None = None
     rules: Rules = field(default_factory=dict)
+    deletes: str | None = None
 
     def __post_init__(self) -> None:
         if self.scd_type not in (1, 2):
@@ -52,19 +56,21 @@ class KeyedTable:
             raise ValueError(f"the rule names {sorted(reserved)} are reserved")
 
     @property
-    def storage(self) -> PartitionedTable:
-        shown = f"{scd.VALID_FROM} IS NOT NULL" if self.scd_type == 2 else "true"
-        return PartitionedTable(self.spark, self.table, KEY_RANGE, shown=shown)
+    def storage(self) -> BatchTable:
+        identity, shown = list(self.versioning.keys), f"NOT {_IS_MARKER}"
+        if self.scd_type == 2:
+            identity, shown = [*identity, self.versioning.sequence], f"{shown} AND {scd.VALID_FROM} IS NOT NULL"
+        return BatchTable(self.spark, self.table, identity, [_IS_MARKER], shown)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table.name)
 
     def register(self, changes: DataFrame) -> None:
         """Create the named table for changes of this schema, or add their new columns to it."""
+        added = {_IS_MARKER: F.lit(False)}
         if self.scd_type == 2:
-            bound = column(self.versioning.sequence)
-            changes = changes.withColumns({scd.VALID_FROM: bound, scd.VALID_TO: bound})
-        self.storage.register(changes.schema)
+            added |= dict.fromkeys((scd.VALID_FROM, scd.VALID_TO), column(self.versioning.sequence))
+        self.storage.register(changes.withColumns(added).schema)
 
     def merge(self, changes: DataFrame) -> QualityReport:
         """Apply a batch of changes, and report those that were rejected. The batch is read more than once."""
@@ -73,38 +79,32 @@ class KeyedTable:
             HAS_SEQUENCE: f"{quoted(self.versioning.sequence)} IS NOT NULL",
             **self.rules,
         }
-        accepted = expect_all_or_drop(changes, rules)
-        range_of_row = key_range(accepted, self.versioning.keys, self.table)
-        touched = F.collect_set(F.when(all_hold(rules), range_of_row)).alias("touched")
-        measured = changes.agg(*quality_measures(rules), touched).first()
-        if ranges := measured["touched"]:
-            resolve = self._latest_values if self.scd_type == 1 else self._history
-            self.storage.replace(resolve(accepted, ranges, range_of_row), within=ranges)
-        else:
-            self.register(changes)
-
-        report = QualityReport.from_measures(measured, rules)
+        report = check(changes, rules)
+        self.register(changes)
+        if report.rows_read > report.rows_rejected:
+            is_marker = F.expr(self.deletes or "false").eqNullSafe(True)
+            accepted = expect_all_or_drop(changes, rules).withColumn(_IS_MARKER, is_marker)
+            if self.scd_type == 1:
+                self.storage.append(self.storage.winners(accepted, self.versioning).drop(PREVIOUS))
+            else:
+                self._extend_histories(accepted)
         if unordered := report.failures[HAS_SEQUENCE]:
             logger.warning("%s: skipped %d rows without %s", self.table.name, unordered, self.versioning.sequence)
         return report
 
-    def _latest_values(self, changes: DataFrame, ranges: Collection[int], range_of_row: Column) -> DataFrame:
-        # With at most two rows per key, the stored rows need one shuffle, which also sorts them into their files.
-        rows = self._with_stored(scd.latest_values(changes, self.versioning), ranges)
-        keys = [KEY_RANGE, *self.versioning.keys]
-        arranged = rows.withColumn(KEY_RANGE, range_of_row).repartitionByRange(*map(column, keys))
-        return keep_latest(arranged, keys, [*self.versioning.order, _IS_NEW]).drop(_IS_NEW)
-
-    def _history(self, changes: DataFrame, ranges: Collection[int], range_of_row: Column) -> DataFrame:
-        versioning = replace(self.versioning, tie_break=(*self.versioning.tie_break, _IS_NEW))
-        history = scd.with_intervals(self._with_stored(changes, ranges), versioning, self.untracked).drop(_IS_NEW)
-        identity = [*versioning.keys, versioning.sequence]
-        return arranged_for_writing(history.withColumn(KEY_RANGE, range_of_row), ranges, identity)
-
-    def _with_stored(self, changes: DataFrame, ranges: Collection[int]) -> DataFrame:
-        stored = self.storage.read(ranges)
-        if self.scd_type == 2:
-            stored = stored.drop(scd.VALID_FROM, scd.VALID_TO)
-        require_same_types(stored.schema, changes.schema, self.table.name)
-        old, new = stored.withColumn(_IS_NEW, F.lit(False)), changes.withColumn(_IS_NEW, F.lit(True))
-        return old.unionByName(new, allowMissingColumns=True)
+    def _extend_histories(self, changes: DataFrame) -> None:
+        """Append the new versions, and the stored ones whose interval they alter."""
+        interval, storage, touched = F.struct(scd.VALID_FROM, scd.VALID_TO), self.storage, None
+        content = F.lit(0) if self.versioning.tie_break else content_hash(changes)
+        rows, is_altered = changes.withColumns({_IS_NEW: F.lit(True), _CONTENT: content}), F.isnotnull(_IS_NEW)
+        if storage.folders:
+            stored = storage.rows_for(changes.select(*map(column, self.versioning.keys)))
+            touched = Step(stored.withColumn(PREVIOUS, interval).drop(scd.VALID_FROM, scd.VALID_TO))
+            rows = touched.rows.unionByName(rows, allowMissingColumns=True)
+            is_altered |= ~interval.eqNullSafe(F.col(PREVIOUS))
+        versioning = replace(self.versioning, tie_break=(*self.versioning.tie_break, _IS_NEW, _CONTENT))
+        untracked = None if self.untracked is None else {*self.untracked, *({PREVIOUS} & set(rows.columns))}
+        altered = scd.with_intervals(rows, versioning, untracked).where(is_altered)
+        storage.append(altered.drop(_IS_NEW, _CONTENT, PREVIOUS))
+        if touched:
+            touched.release()

@@ -1,13 +1,14 @@
 """A folder of Parquet files as a stream whose schema is inferred, stored and widened between runs."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from playlake import files
 from playlake.operators.rescue import RESCUED, conform
@@ -18,13 +19,25 @@ Result = TypeVar("Result")
 # By default Spark skips files a week older than the newest it has seen; copied files can be that old.
 _ANY_FILE_AGE = "36500d"
 _GLOB_ESCAPES = str.maketrans({special: f"\\{special}" for special in "\\*?[]{},"})
+# The folders that ingestion lands. Their names sort by time, and they never change once they are written.
+_EXTRACT = re.compile(r"[^/]*_\d{8}T\d{12}Z")
+
+
+@dataclass
+class _Progress:
+    """What has been read: the `extracts` up to `cursor` but for the `unfinished`, and the listed other `files`."""
+
+    cursor: str = ""
+    extracts: int = 0
+    unfinished: list[str] = field(default_factory=list)
+    files: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class _Group:
-    """Neighbouring entries of the folder whose files agree on the type of every column."""
+    """Files or extracts, relative to the folder, that agree on the type of every column."""
 
-    entries: list[files.Entry]
+    paths: Sequence[str]
     schema: StructType
 
 
@@ -32,9 +45,11 @@ class _Group:
 class EvolvingFolder:
     """Streams each file under `folder` once, always in the schema that `state` stores.
 
-    The stored schema starts as `declared`, or as that of the first files. Columns that appear later are
-    added, and are null where a file lacks them. No column is removed or retyped: values of a column whose
-    type has drifted are converted, and those that do not fit go to `_rescued_data`.
+    The stored schema starts as `declared`, or as that of the first files. Columns and nested fields that appear
+    later are added, and are null where a file lacks them. None is removed or retyped: values whose type has
+    drifted are converted, and those that do not fit go to `_rescued_data`.
+
+    A run opens only the extracts after a stored cursor. Anything else in the folder is searched at every depth.
     """
 
     spark: SparkSession
@@ -46,61 +61,76 @@ class EvolvingFolder:
         state = self.state.read()
         return StructType.fromJson(state["schema"]) if state else self.declared
 
-    def drain(self, consume: Callable[[DataFrame], Result]) -> list[Result]:
-        """Hand the stream to `consume`, which must process all pending input on its own checkpoint.
+    def drain(self, consume: Callable[[DataFrame, DataFrame], Result]) -> list[Result]:
+        """Call `consume(stream, pending)`, which must process all pending input on its own checkpoint.
 
-        A Parquet stream reads with one set of types, so if the new files disagree among themselves,
-        `consume` is called once per agreeing group, oldest first. It is not called while no column is known.
+        `pending` has the new rows as a batch, for a look ahead. A Parquet stream reads with one set of types, so if
+        the new files disagree among themselves, `consume` is called once per agreeing group, oldest first. It is
+        not called while no column is known.
         """
-        state = self.state.read()
+        state, results = self.state.read(), []
         stored = StructType.fromJson(state["schema"]) if state else self.declared or StructType()
-        inspected = dict(state.get("inspected", {}))
-        entries = files.list_folder(self.spark, self.folder)
-        covered = [entry for entry in entries if inspected.get(entry.name) == entry.modified_ms]
-        fresh = [entry for entry in set(entries) - set(covered) if not self._is_being_written(entry)]
-        groups = self._agreeing_groups(sorted(fresh, key=lambda entry: (entry.modified_ms, entry.name)))
-        if not groups:
-            groups = [_Group([], StructType.fromJson(state["last_files"]) if state else stored)]
-
-        results = []
-        for group in groups:
-            stored = widen(stored, StructType([field for field in group.schema if field.name != RESCUED]))
+        before = _Progress(**state.get("progress", {}))
+        fresh, after = self._look_for_news(before)
+        # The checkpoint of a stopped run repeats its last files, which need the types that they were inspected with.
+        stopped = [_Group(state["reading"], StructType.fromJson(state["last_files"]))] if state.get("reading") else []
+        repeated = set(state.get("reading", ()))
+        groups = stopped + self._agreeing_groups([path for path in fresh if path not in repeated])
+
+        for group in groups or [_Group([], stored)]:
+            stored = widen(stored, StructType([found for found in group.schema if found.name != RESCUED]))
             if not stored.fields:
-                continue
-            # What lands meanwhile may have unknown columns, so the stream sees only inspected entries.
-            # Among those, its checkpoint alone decides which files are new.
-            covered += group.entries
-            results.append(consume(self._stream(self._glob(covered), stored, group.schema)))
-            inspected |= {entry.name: entry.modified_ms for entry in group.entries}
-            if group.entries or not state:
-                schemas = {"schema": stored.jsonValue(), "last_files": group.schema.jsonValue()}
-                self.state.write({**schemas, "inspected": inspected})
+                return results
+            if group.paths:
+                reading = {"reading": group.paths, "last_files": group.schema.jsonValue()}
+                self.state.write({"schema": stored.jsonValue(), "progress": asdict(before), **reading})
+            results.append(consume(*self._read(group, stored)))
+        if groups or after != before or not state:
+            self.state.write({"schema": stored.jsonValue(), "progress": asdict(after)})
         return results
 
-    def _is_being_written(self, entry: files.Entry) -> bool:
-        return entry.is_folder and files.exists(self.spark, f"{self.folder}/{entry.name}/_temporary")
-
-    def _stream(self, path: str, stored: StructType, found: StructType) -> DataFrame:
-        file_types = {field.name.lower(): field.dataType for field in found}
-        as_written = [StructField(f.name, file_types.get(f.name.lower(), f.dataType)) for f in stored]
-        reader = self.spark.readStream.schema(StructType(as_written))
-        return conform(reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).parquet(path), stored)
-
-    def _agreeing_groups(self, entries: list[files.Entry]) -> list[_Group]:
-        """Usually one group, found by one job over the new footers. A type conflict halves the list."""
-        if not entries:
+    def _look_for_news(self, before: _Progress) -> tuple[list[str], _Progress]:
+        """The unread extracts and files, oldest first, and the progress once they are read."""
+        names = files.list_names(self.spark, self.folder)
+        extracts = list(filter(_EXTRACT.fullmatch, names))
+        # If an extract has turned up behind the cursor, all are offered again and the checkpoint picks the new one.
+        cursor = before.cursor if sum(name <= before.cursor for name in extracts) <= before.extracts else ""
+        due = [name for name in extracts if name > cursor or name in before.unfinished]
+        unfinished = [name for name in due if not files.finished_files(self.spark, self.folder, name, limit=1)]
+        others = (files.finished_files(self.spark, self.folder, name) for name in names if not _EXTRACT.fullmatch(name))
+        found = [entry.name for entry in sorted(sum(others, []), key=lambda entry: (entry.modified_ms, entry.name))]
+        passed = {*unfinished, *before.files}
+        fresh = [path for path in (*due, *found) if path not in passed]
+        return fresh, _Progress(max(extracts, default=""), len(extracts), unfinished, found)
+
+    def _read(self, group: _Group, stored: StructType) -> tuple[DataFrame, DataFrame]:
+        """What lands meanwhile may have unknown columns, so the stream sees only the inspected paths."""
+        as_written = widen(stored, StructType([f for f in group.schema if f.name != RESCUED]), retype=True)
+        choices = [path.translate(_GLOB_ESCAPES) for path in group.paths]
+        if any("/" in choice for choice in choices):
+            # Hadoop expands braces around a slash in a pass of its own, which uses up one level of escapes.
+            choices = [choice.translate(_GLOB_ESCAPES) for choice in choices]
+        glob = f"{self.folder}/{{{','.join(choices)}}}"
+        stream = self.spark.readStream.schema(as_written).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+        batch = self.spark.read.schema(as_written).options(recursiveFileLookup=True)
+        return conform(stream.parquet(glob), stored), conform(batch.parquet(*self._in_full(group.paths)), stored)
+
+    def _agreeing_groups(self, paths: Sequence[str]) -> list[_Group]:
+        """Usually one group, found by one job over the new footers. A type conflict halves the list, down to files."""
+        if not paths:
             return []
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        paths = [f"{self.folder}/{entry.name.translate(_GLOB_ESCAPES)}" for entry in entries]
         try:
-            return [_Group(entries, reader.parquet(*paths).schema)]
+            return [_Group(paths, reader.parquet(*self._in_full(paths)).schema)]
         except (PySparkException, Py4JJavaError) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return []
-            if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(entries) == 1:
+            if len(paths) == 1:
+                paths = [entry.name for entry in files.finished_files(self.spark, self.folder, paths[0])]
+            if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(paths) == 1:
                 raise
-        middle = len(entries) // 2
-        return self._agreeing_groups(entries[:middle]) + self._agreeing_groups(entries[middle:])
+        middle = len(paths) // 2
+        return self._agreeing_groups(paths[:middle]) + self._agreeing_groups(paths[middle:])
 
-    def _glob(self, entries: list[files.Entry]) -> str:
-        return f"{self.folder}/{{{','.join(entry.name.translate(_GLOB_ESCAPES) for entry in entries)}}}"
+    def _in_full(self, paths: Sequence[str]) -> list[str]:
+        return [f"{self.folder}/{path.translate(_GLOB_ESCAPES)}" for path in paths]

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlake.functions.names import unused_name
+from playlake.functions.names import column, unused_name
 from playlake.functions.time import DEFAULT_TIME_PATTERN, event_time
+from playlake.session import shuffle_partitions
 
 DEFAULT_LATENESS = "1 hour"
+# A key is hot if it has this many pending rows, and more than an even share of one shuffle partition.
+HOT_KEY_ROWS = 10_000
+_PROBED_SHARE = 0.01
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TEXT = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
 
 # For a query with one stateful operator. By default Spark judges lateness by the watermark of the batch before
 # and catches up in an extra, empty batch. With this the cutoff is exact even if that batch never ran.
@@ -28,6 +34,7 @@ def keep_first_arrival(
     *,
     time_pattern: str = DEFAULT_TIME_PATTERN,
     lateness: str | None = DEFAULT_LATENESS,
+    thin_repeats: bool = True,
 ) -> DataFrame:
     """Let one row per key through: one from the first batch in which the key is not late.
 
@@ -37,9 +44,14 @@ def keep_first_arrival(
 
     With `time_column` among the keys, updates pass and only replays are dropped, and the state forgets
     whatever lies behind the cutoff. Otherwise it has to remember every key for good.
+
+    `thin_repeats` keeps a hot key from gathering in one task, at the price of a pass through Python. It changes no
+    result, so a caller who has asked `has_hot_key` may switch it off.
     """
     time = unused_name(stream, "event_time")
-    timed = _combine_repeats(stream.withColumn(time, event_time(stream, time_column, time_pattern)), keys, time)
+    timed = stream.withColumn(time, event_time(stream, time_column, time_pattern))
+    if thin_repeats:
+        timed = _combine_repeats(timed, keys, time)
     if lateness is not None:
         timed = timed.withWatermark(time, lateness)
     kept = timed.dropDuplicates([*keys, time] if time_column in keys else list(keys))
@@ -47,15 +59,25 @@ def keep_first_arrival(
     return kept.observe(f"newest_kept_{uuid.uuid4().hex}", F.max(F.unix_millis(time))).drop(time)
 
 
+def has_hot_key(pending: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether one key has enough of a batch's rows to hold up a task. A sketch over a sample of the keys tells."""
+    sampled = pending.select(F.xxhash64(*map(column, keys)).alias("key")).sample(_PROBED_SHARE, seed=0)
+    total, commonest = sampled.selectExpr("count(*)", "get(approx_top_k(key, 1, 50000), 0).count").first()
+    even_share = total / max(4, shuffle_partitions(pending.sparkSession))
+    return (commonest or 0) >= max(HOT_KEY_ROWS * _PROBED_SHARE, even_share)
+
+
 def _combine_repeats(stream: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Thin out repeated keys before the shuffle, which streaming deduplication does not do by itself.
 
     Each Arrow batch keeps, per key, its newest row and one without a time. They are the rows least likely
     to be late and they carry the greatest time, so neither the surviving keys nor the cutoff change.
     """
-    if not all(isinstance(stream.select(key).schema[0].dataType, T.AtomicType) for key in keys):
-        return stream
-    names = stream.select(*keys).columns
+    # Arrow cannot group by a struct or an array, but it can by their text.
+    nested = [key for key in keys if not isinstance(stream.select(column(key)).schema[0].dataType, T.AtomicType)]
+    as_text = F.to_json(F.struct(*map(column, nested)), _EXACT_TEXT)
+    spelled = {unused_name(stream, "nested_keys"): as_text} if nested else {}
+    names = [*stream.select(*(column(key) for key in keys if key not in nested)).columns, *spelled]
 
     def newest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,4 +88,5 @@ def _combine_repeats(stream: DataFrame, keys: Sequence[str], time: str) -> DataF
             kept = newest_first.group_by(list(groups), use_threads=False).aggregate([("row", "first")])
             yield batch.take(np.sort(kept["row_first"].to_numpy()))
 
-    return stream.mapInArrow(newest_per_key, stream.schema)
+    keyed = stream.withColumns(spelled)
+    return keyed.mapInArrow(newest_per_key, keyed.schema).drop(*spelled)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from playlake import files
 from playlake.functions.time import DEFAULT_TIME_PATTERN, event_time
 from playlake.lakehouse import Table
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.sinks.batch_table import BatchTable
 from playlake.streaming.runner import for_each_batch
 
 logger = logging.getLogger(__name__)
 
 CUTOFF = "cutoff"
-_BATCH = "captured_in_batch"
 
 
 def capture_late_rows(
@@ -31,7 +30,7 @@ def capture_late_rows(
     exactly as it was the first time.
     """
     spark = stream.sparkSession
-    captured = PartitionedTable(spark, table, _BATCH)
+    captured = BatchTable(spark, table)
     captured.register(stream.withColumn(CUTOFF, event_time(stream, time_column, time_pattern)).schema)
 
     def cutoff_file(batch_id: int) -> str:
@@ -43,8 +42,7 @@ def capture_late_rows(
         raised = F.greatest(F.unix_millis(F.max(time)) - lateness // timedelta(milliseconds=1), F.lit(cutoff_ms))
         late_rows, next_cutoff_ms = batch.agg(F.count_if(time <= cutoff), raised).first()
         if late_rows:
-            late = batch.where(time <= cutoff).withColumns({CUTOFF: cutoff, _BATCH: F.lit(batch_id)})
-            captured.replace(late.hint("rebalance"))
+            captured.append(batch.where(time <= cutoff).withColumn(CUTOFF, cutoff).hint("rebalance"), batch_id)
         files.write_json(spark, cutoff_file(batch_id + 1), {"epoch_ms": next_cutoff_ms})
         return late_rows
 

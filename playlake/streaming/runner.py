@@ -21,19 +21,22 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A run reports on all its batches, not on Spark's default of the last hundred.
+_FULL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 
 def append_to_table(
-    stream: DataFrame, table: Table, settings: Mapping[str, str] | None = None
+    stream: DataFrame, table: Table, settings: Mapping[str, str] | None = None, file_format: str | None = None
 ) -> list[StreamingQueryProgress]:
     """Append the stream's pending rows to a named table, exactly once.
 
     The table is created on the first run and gains the columns that later runs bring; files already
-    written stay as they are. `settings` are Spark settings for this query alone.
+    written stay as they are. `settings` are Spark settings for this query alone. `file_format` is one of
+    `catalog.FORMATS`; a table that exists keeps its own and refuses another.
     """
     spark = stream.sparkSession
-    catalog.register(spark, table, stream.schema)
-    writer = _writer(stream, settings or {}).format("parquet").outputMode("append").option("path", table.data)
+    file_format = catalog.register(spark, table, stream.schema, file_format)
+    writer = _writer(stream, settings or {}).format(file_format).outputMode("append").option("path", table.data)
     try:
         return _run(writer, table.checkpoint)
     finally:
@@ -56,7 +59,7 @@ def _writer(stream: DataFrame, settings: Mapping[str, str]) -> DataStreamWriter:
     defaults = {name: spark.conf.get(name, value) for name, value in STATE_STORE_DEFAULTS.items()}
     stream.createTempView(view)
     try:
-        return session_with(spark, {**defaults, **settings}).table(view).writeStream
+        return session_with(spark, {**defaults, **_FULL_PROGRESS, **settings}).table(view).writeStream
     finally:
         spark.catalog.dropTempView(view)
 

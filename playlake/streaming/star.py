@@ -1,6 +1,5 @@
 """Plays joined to their listeners and tracks while all three keep arriving."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,15 +8,14 @@ from pyspark.sql import functions as F
 from playlake.concurrency import run_each
 from playlake.lakehouse import Table
 from playlake.operators.joins import lookup
-from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range, ranges_of
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.sinks.batch_table import PREVIOUS, BatchTable
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import LOAD, PLAYS, TRACKS, USERS, SourceTable
 
 _PLAY_COLUMNS = ("user_id", "track_id", "listen_duration")
 _WIDE_COLUMNS = {PLAYS: _PLAY_COLUMNS, USERS: ("user_name", "tier"), TRACKS: ("track_name",)}
 _DIMENSIONS = (USERS, TRACKS)
-_BATCH = "enriched_in_batch"
+_ALTERED = "altered_in_batch"
 
 
 def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, table: Table) -> None:
@@ -26,7 +24,7 @@ def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame,
     What is written is never revised. Copies of a row come in one delivery and so in one batch, which
     removes them without any state.
     """
-    enriched = PartitionedTable(plays.sparkSession, table, _BATCH)
+    enriched = BatchTable(plays.sparkSession, table)
 
     def enrich(batch: DataFrame) -> DataFrame:
         rows = batch.select(PLAYS.key, LOAD, *_PLAY_COLUMNS).distinct()
@@ -34,69 +32,66 @@ def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame,
         rows = lookup(rows, TRACKS.latest(tracks).select(TRACKS.key, "track_name", "artist_id"), TRACKS.key)
         return rows.select(PLAYS.key, LOAD, *_PLAY_COLUMNS, "tier", "country", "track_name", "artist_id")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        enriched.replace(enrich(batch).withColumn(_BATCH, F.lit(batch_id)))
-
-    if not for_each_batch(plays, table.checkpoint, write):
+    if not for_each_batch(plays, table.checkpoint, lambda batch, batch_id: enriched.append(enrich(batch), batch_id)):
         enriched.register(enrich(plays).schema)
 
 
 def refresh_wide_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, table: Table) -> None:
     """Keep one row per play with its user's and its track's latest values, from three streams.
 
-    Each batch joins those key ranges of the wide table anew which hold a changed play or a play of a changed
-    user or track. All three streams share one checkpoint, so a batch that was stopped is repeated as a whole.
+    The current users and tracks are stored beside the table. A batch writes its own plays, and the plays of the
+    users and tracks whose shown values it alters. All three streams share one checkpoint, and every table notes
+    the last batch that it took, so a batch that was stopped carries on where it was.
     """
     spark = plays.sparkSession
-    wide = PartitionedTable(spark, table, KEY_RANGE, hidden=PLAYS.versioning.order)
-
-    def remember(dimension: SourceTable, changes: DataFrame) -> DataFrame:
-        """Add the changes to those of the dimension so far, and return them all."""
-        folder = f"{table.folder}/{dimension.name}"
-        dimension.latest(changes).write.parquet(folder, "append")
-        return spark.read.schema(changes.schema).parquet(folder)
-
-    def refresh(batch: DataFrame, _: int) -> None:
+    wide = BatchTable(spark, table, PLAYS.keys, hidden=PLAYS.versioning.order)
+    current = {one: BatchTable(spark, table.companion(one.name), one.keys, [_ALTERED]) for one in _DIMENSIONS}
+    wide.register(_widen(plays, users, tracks).schema)
+
+    def advance(dimension: SourceTable, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store the dimension's changes, and return the ids whose shown values are new or different."""
+        stored, shown = current[dimension], _WIDE_COLUMNS[dimension]
+        stored.register(changes.withColumn(_ALTERED, F.lit(batch_id)).schema)
+        was_shown = F.when(F.isnotnull(PREVIOUS), F.struct(*(F.col(PREVIOUS)[name] for name in shown)))
+        altered = F.when(~F.struct(*shown).eqNullSafe(was_shown), batch_id)
+        winners = stored.winners(changes, dimension.versioning, remembered=shown)
+        stored.append(winners.withColumn(_ALTERED, altered).drop(PREVIOUS), batch_id)
+        return stored.newest_rows().where(F.col(_ALTERED) == batch_id).select(dimension.key)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         changes = {source: batch.where(F.isnotnull(source.name)).select(f"{source.name}.*") for source in _WIDE_COLUMNS}
-        known = run_each(spark, lambda dimension: remember(dimension, changes[dimension]), _DIMENSIONS)
-        range_of_play = key_range(changes[PLAYS], PLAYS.keys, table)
-        stale = ranges_of(changes[PLAYS].withColumn(KEY_RANGE, range_of_play))
-        if others := wide.partitions() - stale:
-            stale |= _ranges_referring_to(wide.read(others).withColumn(KEY_RANGE, range_of_play), changes)
-        records = wide.read(stale).unionByName(changes[PLAYS], allowMissingColumns=True)
-        rows = _widen(records, *known).withColumn(KEY_RANGE, range_of_play)
-        wide.replace(arranged_for_writing(rows, stale, PLAYS.keys), within=stale)
+        altered = run_each(spark, lambda dimension: advance(dimension, changes[dimension], batch_id), _DIMENSIONS)
+        records = changes[PLAYS]
+        if wide.folders:
+            standing = wide.rows().select(*_carried(PLAYS))
+            records = _naming_any(standing, [records.select(PLAYS.key).distinct(), *altered]).unionByName(records)
+        wide.append(_widen(PLAYS.latest(records), *(stored.rows() for stored in current.values())), batch_id)
 
     tagged = (
         stream.select(F.struct(*_carried(source)).alias(source.name))
         for source, stream in ((PLAYS, plays), (USERS, users), (TRACKS, tracks))
     )
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    if not for_each_batch(combined, table.checkpoint, refresh):
-        wide.register(_widen(plays, users, tracks).schema)
+    for_each_batch(combined, table.checkpoint, refresh)
 
 
 def _carried(source: SourceTable) -> list[str]:
     return [source.key, *source.versioning.order, *_WIDE_COLUMNS[source]]
 
 
-def _ranges_referring_to(plays: DataFrame, changes: Mapping[SourceTable, DataFrame]) -> set[int]:
-    """The key ranges with a play that names a changed dimension row. Only id columns are read."""
-    referring = (
-        plays.select(KEY_RANGE, dimension.key)
-        .distinct()
-        .join(changes[dimension].select(dimension.key).distinct(), dimension.key)
-        .select(KEY_RANGE)
-        for dimension in _DIMENSIONS
-    )
-    return ranges_of(reduce(DataFrame.union, referring))
+def _naming_any(plays: DataFrame, id_lists: list[DataFrame]) -> DataFrame:
+    """The plays that have a value of one of the frames, each of which is one column of distinct ids."""
+    marked, marks = plays, [f"names_{ids.columns[0]}" for ids in id_lists]
+    for ids, mark in zip(id_lists, marks):
+        marked = lookup(marked, ids.withColumn(mark, F.lit(True)), ids.columns)
+    return marked.where(F.coalesce(*marks)).select(*plays.columns)
 
 
 def _widen(plays: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
-    wide = PLAYS.latest(plays.select(*_carried(PLAYS)))
+    """Join three frames with one row per key."""
+    wide = plays.select(*_carried(PLAYS))
     for dimension, rows in ((USERS, users), (TRACKS, tracks)):
         found = F.lit(True).alias(f"has_{dimension.key}")
-        current = dimension.latest(rows).select(dimension.key, *_WIDE_COLUMNS[dimension], found)
-        wide = lookup(wide, current, dimension.key)
+        wide = lookup(wide, rows.select(dimension.key, *_WIDE_COLUMNS[dimension], found), dimension.key)
     resolved = F.isnotnull(f"has_{USERS.key}") & F.isnotnull(f"has_{TRACKS.key}")
     return wide.select(*_carried(PLAYS), *_WIDE_COLUMNS[USERS], *_WIDE_COLUMNS[TRACKS], resolved.alias("is_resolved"))

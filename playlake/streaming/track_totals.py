@@ -2,76 +2,55 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from playlake.files import JobState
 from playlake.functions.measures import credible_seconds
 from playlake.lakehouse import Table
 from playlake.sinks import catalog
-from playlake.sinks.key_ranges import KEY_RANGE, arranged_for_writing, key_range, ranges_of
+from playlake.sinks.batch_table import PREVIOUS, BatchTable
 from playlake.streaming.runner import for_each_batch
 from playlake.tables import PLAYS
 
-_TOTALS = "track_id bigint, plays bigint, listen_seconds bigint"
-_BATCH = "batch_id"
+_MEASURES = ("plays", "listen_seconds")
+_BATCH = "counted_in_batch"
 
 
 def update_track_totals(plays: DataFrame, table: Table) -> None:
     """Bring the stored plays and listening time per track up to date with the stream's pending rows.
 
-    A batch is compared with what was counted for its own plays only, and the difference is added to the
-    totals of the batch before. Recording a batch twice alters no difference, so a stopped one can be repeated.
+    The table `<name>_counted` has the one row that each play counts by. A batch looks up those of its own plays,
+    stores the rows that replace them, and adds the difference to the totals. Both steps note the batch's id, so a
+    stopped batch can be repeated.
     """
     spark = plays.sparkSession
-    snapshots = JobState(spark, f"{table.checkpoint}/snapshots")
+    counted = BatchTable(spark, table.companion("counted"), PLAYS.keys, hidden=[PREVIOUS, _BATCH])
+    if not catalog.publication(spark, table).read():
+        catalog.publish(spark.range(0).select(*(F.col("id").alias(name) for name in ("track_id", *_MEASURES))), table)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        last = snapshots.read()
-        if last.get("batch_id") == batch_id:
+        if catalog.publication(spark, table).read()["batch_id"] == batch_id:
             return
-        amounts = _differences(_record(batch, batch_id, table), batch_id)
-        if last:
-            amounts = amounts.unionByName(spark.read.schema(_TOTALS).parquet(last["folder"]))
-        totals = amounts.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in ("plays", "listen_seconds")))
-        folder = catalog.write_snapshot(totals.where(F.col("plays") > 0), table)
-        snapshots.write({"batch_id": batch_id, "folder": folder})
-
+        seconds = credible_seconds(F.col("listen_duration")).alias("seconds")
+        contributions = batch.select(PLAYS.key, *PLAYS.versioning.order, "track_id", seconds)
+        counted.register(contributions.schema)
+        winners = counted.winners(contributions, PLAYS.versioning, remembered=["track_id", "seconds"])
+        counted.append(winners.withColumn(_BATCH, F.lit(batch_id)), batch_id)
+        differences = _differences(counted.newest_rows().where(F.col(_BATCH) == batch_id))
+        amounts = spark.table(table.name).unionByName(differences)
+        totals = amounts.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+        catalog.publish(totals.where(F.col("plays") > 0), table, batch_id)
+
+    catalog.register_published(spark, table)
     for_each_batch(plays, table.checkpoint, update)
-    catalog.point_at(spark, table, StructType.fromDDL(_TOTALS), snapshots.read().get("folder", table.data))
-
 
-def _record(batch: DataFrame, batch_id: int, table: Table) -> DataFrame:
-    """Append a batch's plays to those counted so far, and return all that lie in the same key ranges."""
-    folder, range_of_play = f"{table.folder}/counted", key_range(batch, PLAYS.keys, table)
-    ranges = ranges_of(batch.withColumn(KEY_RANGE, range_of_play))
-    incoming = PLAYS.latest(batch).select(
-        PLAYS.key,
-        *PLAYS.versioning.order,
-        "track_id",
-        credible_seconds(F.col("listen_duration")).alias("seconds"),
-        F.lit(batch_id).alias(_BATCH),
-    )
-    arranged = arranged_for_writing(incoming.withColumn(KEY_RANGE, range_of_play), ranges, PLAYS.keys)
-    arranged.write.parquet(folder, "append", KEY_RANGE)
-    reader = batch.sparkSession.read.schema(incoming.schema)
-    return reader.parquet(*(f"{folder}/{KEY_RANGE}={number}" for number in ranges))
 
-
-def _differences(counted: DataFrame, batch_id: int) -> DataFrame:
-    """For each play of the batch, what it counts for now, and with a minus what it counted for before."""
-    earlier = F.col(_BATCH) < batch_id
-    contribution = F.struct(*PLAYS.versioning.order, "track_id", "seconds")
-    standing = (
-        counted.join(counted.where(~earlier), PLAYS.key, "left_semi")
-        .groupBy(PLAYS.key)
-        .agg(F.max(contribution).alias("new"), F.max(F.when(earlier, contribution)).alias("old"))
-    )
+def _differences(winners: DataFrame) -> DataFrame:
+    """For each play, what it counts for now, and with a minus what it counted for before."""
     signed = (
         F.struct(
-            F.col(f"{side}.track_id").alias("track_id"),
+            row["track_id"].alias("track_id"),
             F.lit(sign).cast("long").alias("plays"),
-            (sign * F.col(f"{side}.seconds")).alias("listen_seconds"),
+            (sign * row["seconds"]).alias("listen_seconds"),
         )
-        for side, sign in (("new", 1), ("old", -1))
+        for row, sign in ((F.struct("track_id", "seconds"), 1), (F.col(PREVIOUS), -1))
     )
-    return standing.select(F.inline(F.array(*signed))).where(F.isnotnull("track_id"))
+    return winners.select(F.inline(F.array(*signed))).where(F.isnotnull("track_id"))

@@ -63,5 +63,6 @@ ARTISTS = SourceTable("dim_artist", ("artist_id",), "updated_at")
 DATES = SourceTable("dim_date", ("date_key",), "date")
 APP_SESSIONS = SourceTable("app_sessions", ("session_id",), "started_at")
 PLAYLISTS = SourceTable("playlist_tracks", ("playlist_id", "track_id"), "updated_at")
+PLAY_FEED = SourceTable("play_feed", ("play_id",), "changed_at")
 
 STAR = (USERS, TRACKS, DATES, ARTISTS, PLAYS)

@@ -17,7 +17,7 @@ AUDITED_COLUMNS = ("user_name", "country", "tier", "last_device")
 
 def scd2_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Publish the artists' type 2 history as the gold table `dim_artist` and return it."""
-    lake = lake or Lakehouse.temporary(spark)
+    lake = lake or Lakehouse.of_session(spark)
     return publish(scd.history(ARTISTS.read(spark, data_dir), ARTISTS.versioning), lake.gold(ARTISTS.name))
 
 
@@ -40,7 +40,7 @@ def user_snapshot(
     spark: SparkSession, data_dir: str, times: Sequence[str] = SNAPSHOT_TIMES, lake: Lakehouse | None = None
 ) -> DataFrame:
     """The users as they stood at each of the UTC `times`, read from the gold table `user_history`."""
-    lake = lake or Lakehouse.temporary(spark)
+    lake = lake or Lakehouse.of_session(spark)
     attributes = [USERS.key, "user_name", "country", "tier"]
     changes = USERS.read(spark, data_dir).select(*attributes, *USERS.versioning.order)
     return (

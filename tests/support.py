@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lakehouse import Table
 from playlake.sinks import catalog
@@ -35,6 +35,13 @@ def feed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.readStream.table(table.name)
 
 
+def forget_tables(spark: SparkSession, prefix: str) -> None:
+    """Leave the catalog as a new application finds it, without the tables of a lake."""
+    for database in spark.catalog.listDatabases(f"{prefix}*"):
+        for known in spark.catalog.listTables(database.name):
+            spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {database.name}.{known.name}")
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after `df.collect()`, the one that adaptive execution arrived at."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -3,26 +3,33 @@
 import uuid
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from playlake import files
 from playlake.cli import main
 from playlake.config import read_config
+from playlake.lakehouse import LAKE_SETTINGS, Lakehouse
 from playlake.marts.listening import daily_listening_mart
 from playlake.operators.scd import Versioning
 from playlake.plans import ingest, silver
+from playlake.plans.attach import attach
 from playlake.plans.daily import run_daily
-from playlake.plans.gold import Flow, refresh_gold
+from playlake.plans.gold import FLOWS, Flow, refresh_gold
 from playlake.plans.ingest import IngestSpec
 from playlake.plans.rebuild import rebuild
 from playlake.plans.screening import UnusualDelivery, accept_deliveries
 from playlake.plans.silver import Recipe
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.sinks.batch_table import BatchTable
+from playlake.sinks.catalog import publish
 from playlake.sources.base import FrameSource
-from tests.comparison import run_sql
-from tests.support import assert_rows, at, stopped_at
+from playlake.tables import read_table
+from playlake.views.history import scd2_history
+from tests.comparison import assert_same_table, run_sql
+from tests.support import assert_rows, at, feed, forget_tables, stopped_at
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "lake.toml"
 EVENTS = "k int, ts timestamp, v string"
@@ -50,7 +57,7 @@ def test_stops_in_every_layer_leave_the_same_history(spark, lake, run):
     run(lake, [])
     assert_rows(gold(spark, lake))
     assert run(lake, first).gold["events"].failures["has_k"] == 1
-    for owner, step in ((ingest, "land"), (silver, "append_to_table"), (PartitionedTable, "replace")):
+    for owner, step in ((ingest, "land"), (silver, "append_to_table"), (BatchTable, "append")):
         with stopped_at(owner, step, finished=True):
             run(lake, second)
     run(lake, second)
@@ -110,9 +117,55 @@ def test_an_unusual_delivery_waits_before_gold_until_it_is_accepted(spark, lake,
     assert gold(spark, lake).count() == 400
 
 
-def test_a_target_may_have_only_one_flow(spark, lake):
+def test_the_flows_of_a_target_need_their_own_names_and_one_shape(spark, lake):
     with pytest.raises(ValueError, match="one flow"):
         refresh_gold(spark, lake, [FLOW, replace(FLOW, source="other")])
+    with pytest.raises(ValueError, match="agree"):
+        refresh_gold(spark, lake, [FLOW, replace(FLOW, name="other", scd_type=1)])
+
+
+def test_a_one_time_flow_completes_after_a_stop_and_then_stays_finished(spark, frame, lake):
+    flows = [FLOW, replace(FLOW, source="archive", name="backfill", once=True)]
+    feed(lake.silver("events"), frame(EVENTS, (1, at("10:00"), "b")))
+    refresh_gold(spark, lake, flows[:1])
+    feed(lake.silver("archive"), frame(EVENTS, (1, at("01:00"), "a")))
+    with stopped_at(BatchTable, "append"):
+        refresh_gold(spark, lake, flows)
+    assert refresh_gold(spark, lake, flows)["events"].rows_read == 1
+    feed(lake.silver("archive"), frame(EVENTS, (1, at("02:00"), "too late")))
+    assert refresh_gold(spark, lake, flows)["events"].rows_read == 0
+    assert_rows(gold(spark, lake), ("a", at("10:00")), ("b", None))
+
+
+def test_an_overlap_needs_as_much_lateness_and_then_reaches_gold(spark, frame, lake, run):
+    spec, rows = replace(SPEC, overlap_hours=72), [(1, at("10:00"), "b"), (1, at("01:00"), "a")]
+    with pytest.raises(ValueError, match="overlap"):
+        run(lake, rows, spec)
+    patient = {"events": replace(RECIPES["events"], lateness="3 days")}
+    for known in (rows[:1], rows):
+        run_daily(spark, FrameSource(lambda *_: frame(EVENTS, *known)), lake, [spec], patient, [FLOW])
+    assert_rows(gold(spark, lake), ("A", at("10:00")), ("B", None))
+
+
+@pytest.mark.parametrize(("query", "name"), [(scd2_history, "dim_artist"), (daily_listening_mart, "daily_listening")])
+def test_a_second_run_replaces_the_published_table(spark, lake, awkward_dir, empty_dir, query, name):
+    spark.conf.set(f"{LAKE_SETTINGS}root", lake.root)
+    spark.conf.set(f"{LAKE_SETTINGS}prefix", lake.prefix)
+    assert query(spark, awkward_dir).count() == spark.table(lake.gold(name).name).count() > 0
+    query(spark, empty_dir)
+    forget_tables(spark, lake.prefix)
+    attach(spark, lake)
+    assert spark.table(lake.gold(name).name).count() == 0
+
+
+def test_a_stopped_publication_leaves_the_previous_one_current(spark, frame, lake):
+    publish(frame("v int", (1,)), lake.gold("target"))
+    with stopped_at(files.JobState, "write"):
+        publish(frame("v int", (2,)), lake.gold("target"))
+    forget_tables(spark, lake.prefix)
+    for _ in range(2):
+        attach(spark, lake)
+        assert_rows(spark.table(lake.gold("target").name), (1,))
 
 
 def test_the_example_runs_from_the_command_line_with_a_forgetful_catalog(spark, awkward_dir, tmp_path):
@@ -124,17 +177,25 @@ def test_the_example_runs_from_the_command_line_with_a_forgetful_catalog(spark,
         .replace('"gold.', f'"{prefix}gold.')
         .replace("[source]", f'[source]\nfolder = "{awkward_dir}"')
     )
-    for command, *arguments in (["bronze"], ["silver"], ["gold"], ["star", "named_plays"]):
-        for database in spark.catalog.listDatabases(f"{prefix}*"):
-            for known in spark.catalog.listTables(database.name):
-                spark.sql(f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {database.name}.{known.name}")
+    for command, *arguments in (["bronze"], ["silver"], ["gold"], ["maintain"], ["star", "named_plays"]):
+        forget_tables(spark, prefix)
         main([command, str(config), *arguments])
 
     plays = run_sql("SELECT DISTINCT stream_id FROM fact_stream WHERE stream_timestamp > '1970-01-01'", awkward_dir)
     star = spark.table(f"{prefix}gold.named_plays")
     assert star.count() == plays.num_rows
     assert not star.dropna().isEmpty()
-    assert_rows(daily_listening_mart(spark, f"catalog:{prefix}gold").selectExpr("sum(plays)"), (plays.num_rows,))
+
+    built_in = Lakehouse.temporary(spark)
+    run_daily(spark, FrameSource(lambda _, table: read_table(spark, awkward_dir, table)), built_in)
+    for flow in FLOWS:
+        tables = f"{prefix}gold.{flow.target}", built_in.gold(flow.target).name
+        assert_same_table(*(spark.table(name).toArrow() for name in tables))
+
+    forget_tables(spark, prefix)
+    with mock.patch("playlake.cli.build_session", return_value=spark):
+        main(["query", "marts.listening.daily_listening_mart", f"catalog:{prefix}gold", "--config", str(config)])
+    assert_rows(spark.table(f"{prefix}gold.daily_listening").selectExpr("sum(plays)"), (plays.num_rows,))
 
 
 def test_a_query_runs_from_the_command_line(spark, awkward_dir, tmp_path):

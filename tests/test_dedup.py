@@ -1,6 +1,7 @@
 """One row per key, in batches and across the runs of a stream."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,9 +71,16 @@ def test_a_run_reports_its_late_rows_and_drops_none_without_a_limit(spark, frame
     assert (unlimited.rows_read, unlimited.rows_written, unlimited.late_rows) == (5, 3, 0)
 
 
-def test_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(spark, lake):
+def test_without_a_hot_key_no_row_passes_through_python(spark, lake):
+    land(spark.range(60_000).select(F.col("id").alias("k"), F.lit(at("10:00")).alias("ts")), lake, "events")
+    with mock.patch.object(type(spark.range(0)), "mapInArrow", side_effect=AssertionError):
+        assert refine_table(spark, lake, "events", Recipe(["k"], "ts")).rows_written == 60_000
+
+
+@pytest.mark.parametrize("key", ["1", "named_struct('a', array(1))"])
+def test_copies_of_a_hot_key_are_thinned_out_before_the_shuffle(spark, lake, key):
     long_ago = F.lit(at("1960-01-01")).alias("ts")
-    land(spark.range(60_000, numPartitions=2).select(F.lit(1).alias("k"), long_ago), lake, "events")
+    land(spark.range(60_000, numPartitions=2).select(F.expr(key).alias("k"), long_ago), lake, "events")
     refinement = refine_table(spark, lake, "events", Recipe(["k"], "ts"))
     # Late rows are counted where the state is, so this is how many crossed the shuffle.
     assert refinement.rows_read == 60_000

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from playlake import files
 from playlake.lakehouse import Lakehouse
 from playlake.operators.scd import Versioning, history
-from playlake.sinks.key_ranges import ROWS_PER_RANGE_SETTING
+from playlake.plans.maintenance import maintain
+from playlake.replays.gold import gold_maintenance
 from playlake.sinks.keyed_table import HAS_KEY, HAS_SEQUENCE, KeyedTable
-from tests.support import assert_rows, stopped_at
+from tests.comparison import assert_same_table, run_sql
+from tests.support import assert_rows, plan_of, rows_of, stopped_at
 
 CHANGES = "k int, seq int, tracked string, note int"
 VERSIONING = Versioning(["k"], "seq", ["note"])
@@ -37,7 +39,6 @@ def modelled(changes: list[tuple], scd_type: int, untracked: list[str] | None) -
 @pytest.mark.parametrize(("scd_type", "untracked"), [(1, None), (2, None), (2, ["note"])])
 @given(changes=drawn_changes.flatmap(st.permutations), cut=st.integers(3, 12))
 def test_any_order_split_and_replay_gives_the_same_table(spark, frame, scd_type, untracked, changes, cut):
-    spark.conf.set(ROWS_PER_RANGE_SETTING, "4")
     target = KeyedTable(spark, Lakehouse.temporary(spark).gold("target"), VERSIONING, scd_type, untracked)
     target.merge(frame(CHANGES, *changes[:cut]))
     target.merge(frame(CHANGES, *changes[cut - 3 :]))
@@ -73,18 +74,100 @@ def test_rejected_changes_are_counted_by_rule(spark, frame, lake):
     assert_rows(target.read(), (1, 1, "a", 1))
 
 
-def test_a_merge_rewrites_only_the_ranges_it_touches_and_removes_nothing(spark, frame, lake):
-    spark.conf.set(ROWS_PER_RANGE_SETTING, "25")
+@pytest.mark.parametrize(("scd_type", "written"), [(1, 10), (2, 20)])
+@pytest.mark.parametrize("key", ["id", "md5(string(id))"], ids=["numbers", "texts"])
+def test_a_merge_writes_what_its_batch_changes_and_removes_nothing(spark, lake, scd_type, written, key):
+    target = KeyedTable(spark, lake.gold("target"), Versioning(["k"], "seq"), scd_type)
+    target.merge(spark.range(1_000).selectExpr(f"{key} AS k", "1 AS seq"))
+    earlier_query = target.read().groupBy("seq").count()
+    target.merge(spark.range(0, 1_000, 100).selectExpr(f"{key} AS k", "2 AS seq"))
+
+    assert target.storage.newest_rows().count() == written
+    assert_rows(target.read().groupBy("seq").count(), (1, 990 if scd_type == 1 else 1_000), (2, 10))
+    assert_rows(earlier_query, (1, 1_000))
+
+
+def test_readers_neither_shuffle_nor_sort_the_bulk_of_a_table(spark, frame, lake):
+    target = KeyedTable(spark, lake.gold("target"), VERSIONING)
+    for sequence in (1, 2):
+        target.merge(frame(CHANGES, (1, sequence, "a", 0)))
+    assert "BroadcastHashJoin" in plan_of(target.read())
+    maintain(spark, lake, "target")
+    assert "Exchange" not in plan_of(target.read())
+
+
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_without_a_tie_break_the_same_change_wins_in_any_order(spark, frame, lake, scd_type):
+    tied, outcomes = [(1, 1, "a", note) for note in range(6)], []
+    for name, changes in (("forwards", tied), ("backwards", tied[::-1])):
+        target = KeyedTable(spark, lake.gold(name), Versioning(["k"], "seq"), scd_type)
+        target.merge(frame(CHANGES, *changes))
+        outcomes.append(rows_of(target.read()))
+    assert outcomes[0] == outcomes[1]
+
+
+@pytest.mark.parametrize(
+    ("scd_type", "deleted", "returned"),
+    [(1, [], [(1, 9, "a", 0)]), (2, [(1, 2, "a", 0, 2, 5)], [(1, 2, "a", 0, 2, 5), (1, 9, "a", 0, 9, None)])],
+)
+def test_a_marker_outlasts_maintenance_and_older_changes(spark, frame, lake, scd_type, deleted, returned):
+    target = KeyedTable(spark, lake.gold("target"), VERSIONING, scd_type, deletes="tracked = 'gone'")
+    target.merge(frame(CHANGES, (1, 5, "gone", 0)))
+    target.merge(frame(CHANGES, (1, 5, "gone", 0), (2, 1, "gone", 0)))
+    maintain(spark, lake, "target")
+    target.merge(frame(CHANGES, (1, 2, "a", 0)))
+    assert_rows(target.read(), *deleted)
+    target.merge(frame(CHANGES, (1, 9, "a", 0)))
+    assert_rows(target.read(), *returned)
+
+
+@pytest.mark.parametrize("finished", [False, True], ids=["before recording", "before the catalog knows"])
+def test_a_stopped_maintenance_leaves_the_table_whole_and_can_be_repeated(spark, frame, lake, finished):
     target = KeyedTable(spark, lake.gold("target"), VERSIONING)
-    target.merge(frame(CHANGES, *((key, 1, "old", 0) for key in range(100))))
-    earlier_query = target.storage.read(target.storage.partitions())
-    assert len(target.storage.partitions()) >= 4
+    target.merge(frame(CHANGES, (1, 1, "old", 0), (2, 1, "old", 0)))
+    target.merge(frame(CHANGES, (1, 2, "new", 0)))
+    with stopped_at(files.JobState, "write", finished):
+        maintain(spark, lake, "target")
+    assert_rows(target.read(), (1, 2, "new", 0), (2, 1, "old", 0))
+    done = maintain(spark, lake, "target")
+    assert (done.before.rows, done.after.rows, done.after.files, done.left_to_expire) == (5, 2, 1, [])
+    assert_rows(target.read(), (1, 2, "new", 0), (2, 1, "old", 0))
 
-    target.merge(frame(CHANGES, (3, 2, "new", 0)))
-    (superseded,) = target.storage.superseded_folders()
-    assert superseded.endswith("key_range=0")
-    assert_rows(target.read().groupBy("tracked").count(), ("old", 99), ("new", 1))
-    assert_rows(earlier_query.groupBy("tracked").count(), ("old", 100))
+
+def test_maintenance_only_reports_the_folders_of_other_applications(spark, frame, lake, monkeypatch):
+    target = KeyedTable(spark, lake.gold("target"), VERSIONING)
+    target.merge(frame(CHANGES, (1, 1, "old", 0)))
+    theirs = target.storage.folders
+    monkeypatch.setattr(files, "_own_folders", set())
+    target.merge(frame(CHANGES, (1, 2, "new", 0)))
+    assert maintain(spark, lake, "target").left_to_expire == theirs
+    assert files.exists(spark, theirs[0])
+
+
+def test_maintained_tables_store_exactly_what_readers_see(spark, data_dir):
+    report = gold_maintenance(spark, data_dir)
+    expected = """
+        WITH changes AS (
+            SELECT 'fact_stream' AS table_name, load_no, stream_id AS k, NULL AS version, stream_timestamp AS seq,
+                   load_no AS tie FROM fact_stream
+            UNION ALL SELECT 'dim_user', load_no, user_id, updated_at, updated_at, change_id FROM dim_user
+        ), runs AS (
+            SELECT * FROM (SELECT DISTINCT table_name, load_no FROM changes)
+            WINDOW loads AS (PARTITION BY table_name ORDER BY load_no)
+            QUALIFY row_number() OVER loads % 2 = 0 OR lead(load_no) OVER loads IS NULL
+        ), standing AS (
+            SELECT table_name, runs.load_no, changes.load_no AS brought_by
+            FROM runs JOIN changes USING (table_name)
+            WHERE changes.load_no <= runs.load_no AND k IS NOT NULL AND seq IS NOT NULL
+            QUALIFY row_number() OVER (
+                PARTITION BY table_name, runs.load_no, k, version ORDER BY seq DESC, tie DESC) = 1
+        )
+        SELECT table_name, load_no, count(*) AS gold_rows, count(*) FILTER (brought_by = load_no) AS newest_rows,
+               count(*) AS stored_rows_after
+        FROM standing GROUP BY ALL
+    """
+    assert_same_table(report.drop("stored_rows_before").toArrow(), run_sql(expected, data_dir))
+    assert report.where("stored_rows_before < gold_rows").isEmpty()
 
 
 @pytest.mark.parametrize("finished", [False, True], ids=["before recording", "before the catalog knows"])
@@ -99,11 +182,9 @@ def test_a_stopped_merge_shows_nothing_and_can_be_repeated(spark, frame, lake, f
     assert_rows(target.read(), (1, 2, "new", 0), (2**30, 2, "far away", 0))
 
 
-def test_stored_rows_are_safe_from_stray_writes_and_changed_keys(spark, frame, lake):
+def test_stored_rows_are_safe_from_changed_keys(spark, frame, lake):
     target = KeyedTable(spark, lake.gold("target"), VERSIONING)
     target.merge(frame(CHANGES, (1, 1, "old", 0)))
-    with pytest.raises(RuntimeError, match="changed between reads"):
-        target.storage.replace(frame(f"{CHANGES}, key_range int", (2, 1, "stray", 0, 0)), within=[5])
     with pytest.raises(ValueError, match="rebuild"):
         KeyedTable(spark, target.table, Versioning(["note"], "seq")).merge(frame(CHANGES, (2, 2, "new", 0)))
     assert_rows(target.read(), (1, 1, "old", 0))

@@ -11,13 +11,11 @@ import pytest
 import playlake
 from playlake.expected import expected_sql
 from playlake.operators.timeline import MIN_SLICE_ROWS_SETTING
-from playlake.sinks.key_ranges import ROWS_PER_RANGE_SETTING
 from tests.comparison import assert_same_table, run_sql
 
 # These make the awkward tables take the paths that large ones do, and expose any use of the local time zone.
 AS_IF_LARGE = {
     MIN_SLICE_ROWS_SETTING: "8",
-    ROWS_PER_RANGE_SETTING: "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/St_Johns",
 }

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,52 @@ def test_pending_files_may_disagree_about_a_type(spark, frame, lake):
     assert bronze_reader(spark, lake, "events").stored_schema().simpleString() == "struct<n:int>"
 
 
+def test_a_new_column_is_found_two_folders_deep(spark, frame, lake):
+    for rows in (frame("k int", (1,)), frame("k int, extra int", (2, 7))):
+        rows.write.parquet(f"{lake.bronze('events')}/2025/01", "append")
+        assert refine_table(spark, lake, "events").rows_read == 1
+    assert_rows(silver(spark, lake).select("k", "extra"), (1, None), (2, 7))
+
+
+@pytest.mark.parametrize("name", ["by_hand", "events_20250101T000000000000Z"])
+def test_files_of_one_folder_may_disagree_about_a_type(spark, frame, lake, name):
+    for rows in (frame("n int", (1,)), frame("n string", ("7",), ("x",))):
+        rows.coalesce(1).write.parquet(f"{lake.bronze('events')}/{name}", "append")
+    assert refine_table(spark, lake, "events", declared=StructType.fromDDL("n int")).rescued_rows == 1
+    assert refine_table(spark, lake, "events").rows_read == 0
+    assert_rows(silver(spark, lake), (1, None), (7, None), (None, '{"n":"x"}'))
+
+
+def test_structs_gain_fields_and_only_a_misfit_field_is_rescued(spark, lake):
+    for fields, listed in (("1 AS a", "1 AS a"), ("3 AS b, 2 AS a", "2 AS a"), ("'x' AS a, 4 AS b", "4 AS b")):
+        land(spark.range(1).selectExpr(f"struct({fields}) AS s", f"array(struct({listed})) AS list"), lake, "events")
+        refine_table(spark, lake, "events")
+    flat = silver(spark, lake).selectExpr("s.a", "s.b", "list[0].a", "list[0].b", RESCUED)
+    assert_rows(flat, (1, None, 1, None, None), (2, 3, 2, None, None), (None, 4, None, 4, '{"s.a":"x"}'))
+
+
+def test_a_run_opens_only_new_extracts_but_notices_one_behind_its_cursor(spark, frame, lake):
+    for key in range(3):
+        land(frame("k int", (key,)), lake, "events")
+    refine_table(spark, lake, "events")
+    newest = land(frame("k int", (3,)), lake, "events")
+    with mock.patch.object(files, "finished_files", wraps=files.finished_files) as opened:
+        assert refine_table(spark, lake, "events").rows_read == 1
+    assert [call.args[2] for call in opened.call_args_list] == [newest]
+    frame("k int", (4,)).write.parquet(f"{lake.bronze('events')}/events_19990101T000000000000Z")
+    assert refine_table(spark, lake, "events").rows_read == 1
+
+
+def test_a_table_keeps_the_format_it_started_with(spark, frame, lake):
+    for key, file_format in enumerate(["orc", None]):
+        land(frame("k int", (key,)), lake, "events")
+        refine_table(spark, lake, "events", file_format=file_format)
+    assert_rows(silver(spark, lake), (0, None), (1, None))
+    assert all(path.endswith(".orc") for path in silver(spark, lake).inputFiles())
+    with pytest.raises(ValueError, match="orc"):
+        refine_table(spark, lake, "events", file_format="parquet")
+
+
 def test_extracts_may_have_any_name(spark, frame, lake):
     for key, name in enumerate(["day=1", "a,b [c]"]):
         frame("k int", (key,)).write.parquet(f"{lake.bronze('events')}/{name}")

@@ -4,8 +4,8 @@ import pytest
 
 from playlake import files
 from playlake.operators.expectations import QualityReport
-from playlake.sinks.key_ranges import ROWS_PER_RANGE_SETTING
-from playlake.sinks.partitioned_table import PartitionedTable
+from playlake.sinks import catalog
+from playlake.sinks.batch_table import BatchTable
 from playlake.streaming.hourly import append_closed_hours
 from playlake.streaming.late_rows import capture_late_rows
 from playlake.streaming.runner import append_to_table, for_each_batch
@@ -57,20 +57,22 @@ def test_an_hour_is_appended_once_the_cutoff_has_passed_it(spark, plays, table):
 def test_late_rows_are_captured_once_even_if_their_batch_is_repeated(spark, plays, table):
     assert capture_late_rows(plays(play(1, "12:00:00.000999"), play(2, "01:00")), "stream_timestamp", table) == 0
     stream = plays(play(3, "11:00"), play(4, "11:00:00.000001"), play(5, None), play(6, "23:00"))
-    with stopped_at(PartitionedTable, "replace", finished=True):
+    with stopped_at(BatchTable, "append", finished=True):
         capture_late_rows(stream, "stream_timestamp", table)
     assert capture_late_rows(stream, "stream_timestamp", table) == 1
     assert_rows(spark.table(table.name), (*play(3, "11:00"), at("11:00")))
 
 
-@pytest.mark.parametrize("finished", [False, True], ids=["before the totals count", "after the totals count"])
-def test_corrections_move_totals_and_a_repeated_batch_counts_once(spark, plays, table, finished):
+@pytest.mark.parametrize("finished", [False, True], ids=["before", "after"])
+@pytest.mark.parametrize("step", [(files.JobState, "write"), (catalog, "publish")], ids=["plays", "totals"])
+def test_corrections_move_totals_and_a_repeated_batch_counts_once(spark, plays, table, step, finished):
     update_track_totals(plays(play(1, track=1), play(2, track=2), play(3, track=3)), table)
     stream = plays(play(1, track=2, seconds=5, load_no=2), play(2, "09:00", 1, 9, load_no=2), play(3, "11:00", 1, None))
-    with stopped_at(files.JobState, "write", finished):
+    with stopped_at(*step, finished):
         update_track_totals(stream, table)
     update_track_totals(stream, table)
     assert_rows(spark.table(table.name), (2, 2, 105))
+    assert_rows(BatchTable.stored_at(spark, table.companion("counted")).newest_rows().select("stream_id"), (1,), (3,))
 
 
 def test_enriched_plays_keep_the_dimensions_of_their_own_run(spark, frame, plays, table):
@@ -79,27 +81,29 @@ def test_enriched_plays_keep_the_dimensions_of_their_own_run(spark, frame, plays
 
     append_enriched_plays(plays(play(1), play(1)), users("free"), frame(TRACKS), table)
     stream = plays(play(2, load_no=2))
-    with stopped_at(PartitionedTable, "replace", finished=True):
+    with stopped_at(BatchTable, "append", finished=True):
         append_enriched_plays(stream, users("plus"), frame(TRACKS), table)
     append_enriched_plays(stream, users("plus"), frame(TRACKS), table)
     assert_rows(spark.table(table.name).select("stream_id", "tier"), (1, "free"), (2, "plus"))
 
 
-def test_a_late_dimension_row_repairs_only_the_ranges_that_refer_to_it(spark, frame, lake, plays, table):
-    spark.conf.set(ROWS_PER_RANGE_SETTING, "1")
+def test_a_dimension_change_rewrites_only_its_own_plays_and_an_unshown_one_none(spark, frame, lake, plays, table):
     stream = plays(*(play(number, user=number) for number in range(4)))
     users = feed(lake.silver("users"), frame(USERS, (0, "Ann", "free", "de", None, 1)))
     tracks = feed(lake.silver("tracks"), frame(TRACKS, (1, "Song", 1, at("09:00"), 1)))
     refresh_wide_plays(stream, users, tracks, table)
     feed(lake.silver("users"), frame(USERS, (3, "Bo", "plus", "de", at("09:00"), 2)))
-    with stopped_at(PartitionedTable, "replace"):
+    with stopped_at(BatchTable, "append", finished=True):
         refresh_wide_plays(stream, users, tracks, table)
     refresh_wide_plays(stream, users, tracks, table)
+    storage = BatchTable.stored_at(spark, table)
+    assert_rows(storage.newest_rows().select("stream_id"), (3,))
 
+    feed(lake.silver("users"), frame(USERS, (3, "Bo", "plus", "fr", at("09:30"), 3)))
+    refresh_wide_plays(stream, users, tracks, table)
+    assert_rows(storage.newest_rows())
     wide = spark.table(table.name).select("stream_id", "user_name", "is_resolved")
     assert_rows(wide, (0, "Ann", True), (1, None, False), (2, None, False), (3, "Bo", True))
-    storage = PartitionedTable(spark, table, "key_range")
-    assert len(storage.superseded_folders()) == 1 < len(storage.partitions())
 
 
 def test_batches_are_planned_adaptively(plays, table):
