@@ -67,6 +67,14 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def rows_to_lists(matrix: np.ndarray) -> pa.Array:
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def with_columns(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([*rows.columns, *columns.values()], [*rows.column_names, *columns])
+
+
 def from_bytes(column: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a text or binary column that holds numbers of `dtype`. Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import offsets_of, to_lists, values_of
+from playlake.llm.arrays import offsets_of, rows_to_lists, to_lists, values_of, with_columns
 from playlake.llm.classes import FOUND, Links, classify, distinct_contents
 from playlake.llm.tasks import Batches, store
 from playlake.llm.vectors import Tree, as_matrix, depth_for, fingerprint, is_usable, meet_in_cells, sample, unit
@@ -118,8 +118,8 @@ def _route(batches: Batches, subspaces: Subspaces) -> Batches:
                 homes.append(block * tree.cells + home)
                 visits.append(np.stack([point, block * tree.cells + cell])[:, cell >= home[point]])
             point, cell = np.hstack(visits)
-            rows = rows.append_column("homes", to_lists(np.column_stack(homes).ravel(), np.arange(len(rows) + 1) * len(homes)))
-            yield rows.append_column("visited", to_lists(cell[np.argsort(point)], offsets_of(np.bincount(point))))
+            visited = to_lists(cell[np.argsort(point)], offsets_of(np.bincount(point)))
+            yield with_columns(rows, homes=rows_to_lists(np.column_stack(homes)), visited=visited)
 
 
 def _cells_in_range(tree: Tree, points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import from_lists, offsets_of, owners, sums
+from playlake.llm.arrays import from_lists, offsets_of, owners, sums, with_columns
 from playlake.llm.html_blocks import ARTICLE, FURNITURE, visible_blocks
 from playlake.llm.lines import host_of
 from playlake.llm.suffix_array import repeats
@@ -39,9 +39,11 @@ def extract_main_text(
     one-off advert or a reader's comment. Therefore blocks that the markup declares as furniture go too, and where
     a page declares an article or a main part, so does all outside it. What stays is joined by blank lines.
 
-    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size, which all show its
-    template equally well. A null or empty page gives an empty text, and broken markup is read as far as it goes.
-    Pages without a host form one. Repeated rows and copies of a page keep their text. No pages give no rows.
+    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size. They all show its
+    template equally well, but a rare passage counts as repeated only in a part that has it twice.
+
+    A null or empty page gives an empty text, and broken markup is read as far as it goes. Pages without a host
+    form one. Repeated rows and copies of a page keep their text. No pages give no rows.
     """
     located = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of("url")).alias("host"), "html")
     needed = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + 64) / bytes_per_array)
@@ -59,13 +61,12 @@ def _parse(batches: Batches) -> Batches:
     for rows in portions(batches, "html"):
         sources = (html or b"" for html in rows["html"].cast(pa.binary()).to_pylist())
         pages = [visible_blocks(html.decode("utf-8-sig", "replace")) for html in sources]
-        added = {
-            "blocks": pa.array([compressor.compress("\n".join(b.text for b in page).encode()) for page in pages]),
-            "zones": pa.array([[block.zone for block in page] for page in pages], pa.list_(pa.int32())),
-            "containers": pa.array([[block.container for block in page] for page in pages], pa.list_(pa.int32())),
-        }
-        rows = rows.drop_columns("html")
-        yield pa.record_batch([*rows.columns, *added.values()], [*rows.column_names, *added])
+        yield with_columns(
+            rows.drop_columns("html"),
+            blocks=pa.array([compressor.compress("\n".join(block.text for block in page).encode()) for page in pages]),
+            zones=pa.array([[block.zone for block in page] for page in pages], pa.list_(pa.int32())),
+            containers=pa.array([[block.container for block in page] for page in pages], pa.list_(pa.int32())),
+        )
 
 
 def _clean_host(pages: pa.RecordBatch, min_run: int, template_share: float) -> Batches:

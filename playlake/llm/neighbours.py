@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import from_lists, offsets_of, opens_run, to_lists, values_of
+from playlake.llm.arrays import from_lists, offsets_of, opens_run, ranges, rows_to_lists, to_lists, values_of
 from playlake.llm.forest import ProjectionForest
 from playlake.llm.tasks import Batches, map_groups, store
 from playlake.llm.vectors import as_matrix, depth_for, fingerprint, is_usable, meet_in_cells, sample
@@ -71,9 +71,13 @@ def nearest_neighbours(
     found_after = _leaves_until_found(forest, items.rows, sample(asking, trial_queries, "vec_id"), k)
     leaves = max(trees, int(np.quantile(found_after, recall, method="higher")))
 
-    schema = "{}, cells array<long>".format
-    filed = store(items.rows.mapInArrow(partial(_file, forest=forest), schema(items.rows.schema.toDDL())))
-    routed = store(asking.rows.mapInArrow(partial(_route, forest=forest, leaves=leaves), schema(asking.rows.schema.toDDL())))
+    filed, routed = (
+        store(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cells array<long>"))
+        for rows, place in (
+            (items.rows, partial(_file, forest=forest)),
+            (asking.rows, partial(_route, forest=forest, leaves=leaves)),
+        )
+    )
     found = meet_in_cells(filed.rows, routed.rows, rows_per_task, partial(_rerank, width=width, k=k), _PARTIAL)
     return Neighbours(_ranked(found, k).drop("query"), leaves, float(np.mean(found_after <= leaves)))
 
@@ -108,7 +112,7 @@ def _leaves_until_found(forest: ProjectionForest, items: DataFrame, trial: pa.Re
 def _file(batches: Batches, forest: ProjectionForest) -> Batches:
     for rows in batches:
         leaves = forest.leaves_of(as_matrix(rows["embedding"], forest.width))
-        yield rows.append_column("cells", to_lists(leaves.ravel(), np.arange(len(rows) + 1) * len(forest.trees)))
+        yield rows.append_column("cells", rows_to_lists(leaves))
 
 
 def _route(batches: Batches, forest: ProjectionForest, leaves: int) -> Batches:
@@ -134,7 +138,8 @@ def _rerank(items: pa.RecordBatch, queries: pa.RecordBatch, width: int, k: int)
         scores = (points[query] * matrix[item]).sum(axis=1)
         order = np.lexsort((item_ids[item], -scores, query))
         counts = np.bincount(query, minlength=len(asking))
-        best, offsets = order[np.arange(len(order)) - offsets_of(counts)[query] < places], offsets_of(counts.clip(max=places))
+        best = order[ranges(0, counts) < places]
+        offsets = offsets_of(counts.clip(max=places))
         yield pa.record_batch(
             {
                 "query": asking["key"],

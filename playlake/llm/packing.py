@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import offsets_of, opens_run, values_of
+from playlake.llm.arrays import offsets_of, opens_run, values_of, with_columns
 from playlake.llm.best_fit import best_fit_decreasing
 from playlake.llm.tasks import Batches, map_groups, store
 from playlake.llm.tokens import Vocabulary, cut_pieces
@@ -62,8 +62,8 @@ def _pack_instance(pieces: pa.RecordBatch, capacity: int) -> Batches:
     bins, fixed = pack_sizes(sizes, capacity)
     order = np.argsort(bins, kind="stable")
     bins, laid = bins[order], offsets_of(sizes[order])[:-1]
-    added = {"sequence_id": first_sequence + bins, "offset": laid - laid[opens_run(bins)][bins], "fixed": bins < fixed}
-    yield pa.record_batch([*pieces.take(order).columns, *added.values()], [*pieces.column_names, *added])
+    offset = laid - laid[opens_run(bins)][bins]
+    yield with_columns(pieces.take(order), sequence_id=first_sequence + bins, offset=offset, fixed=bins < fixed)
 
 
 def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:

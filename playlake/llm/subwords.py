@@ -1,4 +1,4 @@
-"""Texts as bags of hashed character n-grams, as in Bojanowski et al., "Enriching word vectors with subword information"."""
+"""Texts as bags of hashed character n-grams (Bojanowski et al., "Enriching word vectors with subword information")."""
 
 from dataclasses import dataclass
 

@@ -108,7 +108,8 @@ def _telling_subwords(examples: DataFrame, classes: np.ndarray, limit: int) -> t
     significance = 2 * sum(F.when(o > 0, o * F.log(o / e)).otherwise(0) for o, e in zip(observed, expected))
     a, b, c, d = (count + 0.5 for count in observed)
     evidence = F.abs(F.log(a * d / (b * c))) - F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
-    rated = summed.where((significance >= MIN_SIGNIFICANCE) & (evidence > 0)).select("bucket", evidence.alias("evidence"))
+    telling = summed.where((significance >= MIN_SIGNIFICANCE) & (evidence > 0))
+    rated = telling.select("bucket", evidence.alias("evidence"))
     best = rated.orderBy(F.desc("evidence"), "bucket").limit(limit).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
