@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from playlake.llm.arrays import values_of
+from playlake.llm.arrays import values_of, with_columns
 from playlake.llm.flow import route
 from playlake.llm.selection import repeat_documents, text_digest
 from playlake.llm.tasks import Batches, map_groups, store
@@ -20,8 +20,10 @@ from playlake.llm.words import word_count
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
-# A pattern's documents are drawn in random slices of about this many, each for its share of the quotas.
-DOCUMENTS_PER_SLICE = 2_000
+# A pattern's documents are drawn in random slices, each for its share of the quotas. A slice has a number of documents
+# in this range, and within it so many that even the largest document is a small part of it.
+DOCUMENTS_PER_SLICE = 2_000, 500_000
+LARGEST_PART_OF_SLICE = 0.05
 
 _QUOTA = pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "epochs": pa.float64()})
 _PLAN = pa.schema({"pattern": pa.list_(pa.string()), "slices": pa.int64(), "quotas": pa.list_(_QUOTA)})
@@ -63,7 +65,7 @@ def mix_sources(
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = docs.select(F.col("doc_id").cast("long"), text_digest(), size.alias("size"), _pattern(docs, sources))
     sized = store(sized).rows
-    stock = sized.groupBy("pattern").agg(F.sum("size"), F.count("*")).limit(max_patterns + 1).collect()
+    stock = sized.groupBy("pattern").agg(F.sum("size"), F.count("*"), F.max("size")).limit(max_patterns + 1).collect()
     if len(stock) > max_patterns:
         raise ValueError(f"the documents have more than {max_patterns} different sets of sources")
     plan = docs.sparkSession.createDataFrame(_plan(stock, weights, total, max_epochs))
@@ -102,24 +104,26 @@ def _in_order(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _plan(stock: list[tuple[list[Source], int, int]], weights: Weights, total: int | None, max_epochs: int) -> pa.Table:
-    """From the (pattern, size, documents) in stock, how many times over each pattern serves each of its sources."""
+def _plan(stock: list[tuple], weights: Weights, total: int | None, max_epochs: int) -> pa.Table:
+    """From the (pattern, size, documents, largest) in stock, how many times over a pattern serves each source."""
     stock = sorted(stock, key=lambda entry: list(map(_in_order, entry[0])))
     source_sizes: Counter[Source] = Counter()
-    for pattern, size, _ in stock:
+    for pattern, size, *_ in stock:
         source_sizes.update(dict.fromkeys(pattern, size))
     names = sorted(source_sizes, key=_in_order)
-    number, sizes = {name: place for place, name in enumerate(names)}, [size for _, size, _ in stock]
+    number, sizes = {name: place for place, name in enumerate(names)}, [size for _, size, *_ in stock]
     targets = capped_targets(
         weights(names) if callable(weights) else [weights.get(name, 0) for name in names],
         [max_epochs * source_sizes[name] for name in names],
         sum(sizes) if total is None else total,
     )
-    patterns = [[number[name] for name in pattern] for pattern, _, _ in stock]
-    rows = []
-    for (pattern, size, documents), flow in zip(stock, route(patterns, sizes, list(map(round, targets)), max_epochs)):
+    patterns = [[number[name] for name in pattern] for pattern, *_ in stock]
+    rows, flows = [], route(patterns, sizes, list(map(round, targets)), max_epochs)
+    for (pattern, size, documents, largest), flow in zip(stock, flows):
+        most, fewest = (-(-documents // per_slice) for per_slice in DOCUMENTS_PER_SLICE)
+        slices = max(fewest, min(most, int(LARGEST_PART_OF_SLICE * size / max(largest, 1))))
         quotas = [(names[s], source_sizes[names[s]], targets[s], tokens / max(size, 1)) for s, tokens in flow.items()]
-        rows.append({"pattern": pattern, "slices": -(-documents // DOCUMENTS_PER_SLICE), "quotas": quotas})
+        rows.append({"pattern": pattern, "slices": slices, "quotas": quotas})
     return pa.Table.from_pylist(rows, _PLAN)
 
 
@@ -138,18 +142,23 @@ def _draw_slice(rows: pa.RecordBatch, max_epochs: int) -> Batches:
             wanted -= sizes[chosen].sum()
             if len(chosen) < len(pool):
                 break
-        added = {name: pa.repeat(pa.scalar(quota[name], _QUOTA[name].type), len(rows)) for name in _QUOTA.names[:3]}
-        copies = used - before
-        added |= {"copies": copies, "taken": copies * sizes, "is_first": np.full(len(rows), quota is quotas[0])}
-        yield pa.record_batch([*rows.columns, *added.values()], [*rows.column_names, *added])
+        about = {name: pa.repeat(pa.scalar(quota[name], _QUOTA[name].type), len(rows)) for name in _QUOTA.names[:3]}
+        copies, is_first = used - before, np.full(len(rows), quota is quotas[0])
+        yield with_columns(rows, **about, copies=copies, taken=copies * sizes, is_first=is_first)
 
 
-def _fill(sizes: np.ndarray, wanted: int) -> list[int]:
-    """The places of the sizes, taken in order, that fit, or that overshoot by less than leaving them out would miss."""
-    chosen, later, wanted = [], int(sizes.sum()), int(wanted)
+def _fill(sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """Which sizes to take so that they add up to about `wanted`, with a preference for the early ones.
+
+    A size is taken if it fits, or if it overshoots by less than all later ones together would miss. Smaller ones
+    then make room for it.
+    """
+    chosen, later, wanted = np.zeros(len(sizes), bool), int(sizes.sum()), int(wanted)
     for place, size in enumerate(sizes.tolist()):
         later -= size
         if size <= wanted or size - wanted < wanted - later:
-            chosen.append(place)
-            wanted -= size
+            chosen[place], wanted = True, wanted - size
+    for place in np.flatnonzero(chosen & (sizes <= -wanted))[::-1]:
+        if sizes[place] <= -wanted:
+            chosen[place], wanted = False, wanted + sizes[place]
     return chosen
