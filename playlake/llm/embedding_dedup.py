@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playlake.llm.arrays import offsets_of, rows_to_lists, to_lists, values_of, with_columns
 from playlake.llm.classes import FOUND, Links, classify, distinct_contents
 from playlake.llm.tasks import Batches, store
-from playlake.llm.vectors import Tree, as_matrix, depth_for, fingerprint, is_usable, meet_in_cells, sample, unit
+from playlake.llm.vectors import Tree, as_matrix, depth_for, fetch_sample, fingerprint, is_usable, meet_in_cells, unit
 
 # Budgets are widened by far more than rounding can take away: a little in double precision, more in single.
 _SLACK, _SINGLE_SLACK = 1e-12, 1e-5
@@ -50,7 +50,7 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), content.alias("fingerprint"), "embedding")
     distinct = distinct_contents(rows.where(F.isnotnull("fingerprint")))
     width = distinct.rows.agg(F.max(F.size("embedding"))).first()[0] or 1
-    drawn = as_matrix(sample(distinct, sample_size, "fingerprint")["embedding"], width)
+    drawn = as_matrix(fetch_sample(distinct, sample_size, "fingerprint")["embedding"], width)
     depth = depth_for(distinct.measured["rows"] / cell_size, len(drawn))
     subspaces = Subspaces.fit(unit(drawn), min_cosine, block_width, depth, seed)
 

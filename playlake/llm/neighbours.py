@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product, with a search effort that is set by measured recall."""
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from playlake.llm.arrays import from_lists, offsets_of, opens_run, ranges, rows_to_lists, to_lists, values_of
 from playlake.llm.forest import ProjectionForest
 from playlake.llm.tasks import Batches, map_groups, store
-from playlake.llm.vectors import as_matrix, depth_for, fingerprint, is_usable, meet_in_cells, sample
+from playlake.llm.vectors import as_matrix, depth_for, fetch_sample, fingerprint, is_usable, meet_in_cells
+
+logger = logging.getLogger(__name__)
 
 _PARTIAL = "query long, query_id long, vec_ids array<long>, scores array<double>"
 _RANKED = "query_id long, rank int, vec_id long, score double, query long"
@@ -43,8 +46,8 @@ def nearest_neighbours(
 ) -> Neighbours:
     """Each query's `k` nearest rows of another id: query_id, rank (from 1), vec_id, score; ties go to the smaller id.
 
-    A `ProjectionForest` is fitted on about `sample_size` vectors, and all vectors are filed in its leaves. The true
-    neighbours of about `trial_queries` queries are found by brute force, which tells how many leaves the shared
+    A `ProjectionForest` is fitted on at most `sample_size` vectors, and all vectors are filed in its leaves. The true
+    neighbours of up to `trial_queries` queries are found by brute force, which tells how many leaves the shared
     queue must give for `recall`. Every query visits that many. The vectors there are ranked by their exact inner
     product in double precision.
 
@@ -63,13 +66,15 @@ def nearest_neighbours(
         return Neighbours(embeddings.sparkSession.createDataFrame([], _RANKED).drop("query"), 0, 1.0)
 
     width = max(items.measured["width"], asking.measured["width"])
-    drawn = as_matrix(sample(items, sample_size, "vec_id")["embedding"], width)
+    drawn = as_matrix(fetch_sample(items, sample_size, "key")["embedding"], width)
     leaf_size = max(4 * math.sqrt(items.measured["rows"]), 4 * k)
     depth = depth_for(items.measured["rows"] / leaf_size, len(drawn))
     forest = ProjectionForest.fit(drawn, items.measured["scale"], trees, depth, seed)
 
-    found_after = _leaves_until_found(forest, items.rows, sample(asking, trial_queries, "vec_id"), k)
+    found_after = _leaves_until_found(forest, items.rows, fetch_sample(asking, trial_queries, "key"), k)
     leaves = max(trees, int(np.quantile(found_after, recall, method="higher")))
+    reached = float(np.mean(found_after <= leaves))
+    logger.info("%d of %d leaves per query give a recall of %.3f on the trial", leaves, trees << depth, reached)
 
     filed, routed = (
         store(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cells array<long>"))
@@ -79,7 +84,7 @@ def nearest_neighbours(
         )
     )
     found = meet_in_cells(filed.rows, routed.rows, rows_per_task, partial(_rerank, width=width, k=k), _PARTIAL)
-    return Neighbours(_ranked(found, k).drop("query"), leaves, float(np.mean(found_after <= leaves)))
+    return Neighbours(_ranked(found, k).drop("query"), leaves, reached)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -91,8 +96,14 @@ def _leaves_until_found(forest: ProjectionForest, items: DataFrame, trial: pa.Re
     """For every true neighbour of the trial queries, how many leaves the queue gives until one of them holds it."""
 
     def scan(batches: Batches) -> Batches:
+        """A task carries its best items from batch to batch, and so reports one list per query."""
+        leading, lists = [], []
         for batch in batches:
-            yield from _rerank(batch, trial, forest.width, k)
+            rivals = pa.concat_batches([*leading, batch])
+            lists = list(_rerank(rivals, trial, forest.width, k))
+            ids = np.concatenate([from_lists(found["vec_ids"])[0] for found in lists])
+            leading = [rivals.filter(np.isin(values_of(rivals["vec_id"]), ids))]
+        yield from lists
 
     # At most `k` rows per trial query.
     truth = F.broadcast(store(_ranked(items.mapInArrow(scan, _PARTIAL), k).select("query", "vec_id")).rows)

@@ -40,6 +40,13 @@ def join_side(step: Step) -> DataFrame:
     return F.broadcast(step.rows) if small else step.rows
 
 
+def sample(step: Step, size: int, *key: Column | str) -> DataFrame:
+    """Up to `size` rows of a stored step, chosen and ordered by a hash of `key`. Few more than that are sorted."""
+    draw = F.xxhash64(*key)
+    shortlist = step.rows.where(F.pmod(draw, F.lit(max(1, step.measured["rows"]))) < 2 * size + 64)
+    return shortlist.orderBy(draw).limit(size)
+
+
 def portions(batches: Batches, column: str, max_bytes: int = PORTION_BYTES) -> Batches:
     """The same rows, in batches that end with the row that takes `column` to `max_bytes`. No row is cut."""
     held, room = [], max_bytes

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import from_lists, offsets_of, owners, to_lists, values_of
 from playlake.llm.subwords import BUCKET_BITS, Bags
-from playlake.llm.tasks import Batches, join_side, portions, store
+from playlake.llm.tasks import Batches, join_side, portions, sample, store
 
 # An n-gram gets a vector only if its G statistic against the label reaches this, as about 1 in 2,000 do by chance.
 MIN_SIGNIFICANCE = 12.0
@@ -67,7 +67,7 @@ def train_toxicity_model(
     """
     known = labels.where(F.isnotnull("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = store(verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples))
+    drawn = store(sample(store(verdicts), max_examples, F.lit(seed), "doc_id"))
     texts = docs.select("doc_id", "text").join(join_side(drawn), "doc_id")
     examples = store(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic=F.count_if("toxic"))
     classes = np.array([examples.measured["rows"] - examples.measured["toxic"], examples.measured["toxic"]])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrays import from_lists
-from playlake.llm.tasks import Batches, join_side, map_groups, store
+from playlake.llm.tasks import Batches, join_side, map_groups, sample, store
 from playlake.scratch import Step
 
 # A cell is split only while the sample has this many vectors for each half.
@@ -41,11 +41,8 @@ def unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def sample(vectors: Step, size: int, *key: str) -> pa.RecordBatch:
-    """About `size` rows, and never more than twice as many, chosen and ordered by a hash of `key`."""
-    drawn = vectors.rows.withColumn("draw", F.xxhash64(*key))
-    chosen = drawn.where(F.pmod("draw", F.lit(max(1, vectors.measured["rows"]))) < size)
-    table = chosen.orderBy("draw").limit(2 * size).toArrow()
+def fetch_sample(vectors: Step, size: int, key: str) -> pa.RecordBatch:
+    table = sample(vectors, size, key).toArrow()
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
 
