@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from playlake.functions.names import column
 from playlake.functions.text import label_or_unknown
 from playlake.scratch import materialize
-from playlake.tables import ARTISTS, DATES, LOAD, PLAYS, STAR, TRACKS, USERS
+from playlake.tables import ARTISTS, DATES, LOAD, PLAY_FEED, PLAYS, STAR, TRACKS, USERS
 
 VOLUME, NULL_RATE, VALUE_MIX = "volume", "null_rate", "value_mix"
 
@@ -20,6 +20,7 @@ MIX_COLUMNS = {
     DATES.name: ("is_holiday",),
     ARTISTS.name: ("genre", "country"),
     PLAYS.name: ("device_type", "listen_duration"),
+    PLAY_FEED.name: ("device_type", "operation"),
 }
 
 # A delivery may stray by its tolerance plus this many standard deviations. Without the tolerance, a large
@@ -28,6 +29,7 @@ DEVIATIONS_ALLOWED = 4
 VOLUME_TOLERANCE_FACTOR = 1.5
 SHARE_TOLERANCE = {NULL_RATE: 0.02, VALUE_MIX: 0.05}
 
+_QUARTILE_GAP_IN_DEVIATIONS = 1.349
 _SERIES = ("table_name", "check", "column_name")
 
 
@@ -37,6 +39,12 @@ def load_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_deliveries(materialize(reduce(DataFrame.union, counts)), [table.name for table in STAR])
 
 
+def feed_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `judge_deliveries` report for the daily change feed of plays."""
+    counts = value_counts(PLAY_FEED.name, PLAY_FEED.read(spark, data_dir))
+    return judge_deliveries(materialize(counts), [PLAY_FEED.name])
+
+
 def judge_deliveries(counts: DataFrame, table_names: list[str]) -> DataFrame:
     """From the tables' `value_counts`, compare each delivery with those before it: a row per check with a past.
 
@@ -77,18 +85,23 @@ def value_counts(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def _judge_volumes(counts: DataFrame, table_names: list[str]) -> DataFrame:
-    """Volumes compare by their ratio. A table's first delivery is its whole past, and so sets no standard."""
+    """Volumes compare by their ratio. A table's first delivery is its whole past, and so sets no standard.
+
+    The standard comes from quartiles, so that one damaged delivery does not hide the next.
+    """
     delivered = counts.where(F.col("check") == VOLUME).select("table_name", LOAD, "rows")
     absent = delivered.select(F.explode(F.lit(table_names)), LOAD, F.lit(0))
     earlier = _earlier_loads("table_name")
     size = F.log1p("observed")
     regular_size = F.when(F.col("rows_before") > 0, size)
+    lower, middle, upper = (F.col("quartiles")[place] for place in range(3))
     volumes = (
         delivered.union(absent)
         .groupBy("table_name", LOAD)
         .agg(F.sum("rows").cast("double").alias("observed"))
         .withColumn("rows_before", F.sum("observed").over(earlier))
-        .withColumns({"usual": F.avg(regular_size).over(earlier), "spread": F.stddev(regular_size).over(earlier)})
+        .withColumn("quartiles", F.percentile(regular_size, [0.25, 0.5, 0.75]).over(earlier))
+        .withColumns({"usual": middle, "spread": (upper - lower) / _QUARTILE_GAP_IN_DEVIATIONS})
         .dropna(subset="usual")
     )
     by_chance = F.exp(-F.col("usual") / 2)

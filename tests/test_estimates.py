@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from playlake.audits.anomalies import judge_deliveries, load_anomaly_alerts, value_counts
+from playlake.audits.anomalies import feed_anomaly_alerts, judge_deliveries, load_anomaly_alerts, value_counts
 from playlake.audits.quality import hot_keys
 from playlake.marts import sketches
 from tests.comparison import run_sql
@@ -87,3 +87,11 @@ def test_the_sample_deliveries_are_usual_but_for_the_empty_one_of_the_calendar(s
     verdicts = load_anomaly_alerts(spark, sample_dir)
     assert verdicts.select("table_name").distinct().count() == 5
     assert_rows(verdicts.where("is_alert").select("table_name", "check", "observed"), ("dim_date", "volume", 0.0))
+
+
+def test_one_damaged_day_of_the_feed_does_not_hide_the_next(spark, tmp_path):
+    volume = "CASE id WHEN 8 THEN 30 WHEN 11 THEN 3000 ELSE 1000 END"
+    days = spark.range(1, 15).selectExpr("int(id) AS load_no", f"{volume} AS n")
+    days.selectExpr("load_no", "explode(sequence(1, n)) AS play_id").write.parquet(f"{tmp_path}/play_feed.parquet")
+    alerts = feed_anomaly_alerts(spark, str(tmp_path)).where("is_alert")
+    assert_rows(alerts.select("load_no", "check"), (8, "volume"), (11, "volume"))
