@@ -14,6 +14,7 @@ from playlake.models.recommendations import track_recommendations
 from playlake.models.segments import SHARES, listener_segments
 from playlake.models.skips import skip_prediction
 from tests.comparison import run_sql
+from tests.support import rows_of
 
 MODELS = [churn_prediction, skip_prediction, track_recommendations, listener_segments]
 CHURN_DAY, SPLIT_DAY = pd.Timestamp("2025-03-10", tz="UTC"), pd.Timestamp("2025-03-17", tz="UTC")
@@ -73,6 +74,20 @@ def test_skip_probabilities_do_not_depend_on_the_answers(spark, awkward_dir, tmp
     assert before and after == pytest.approx(before, rel=1e-4)
 
 
+@pytest.mark.parametrize(("query", "since"), [(churn_prediction, CHURN_DAY), (track_recommendations, SPLIT_DAY)])
+def test_predictions_do_not_depend_on_later_plays(spark, awkward_dir, tmp_path, query, since):
+    altered = shutil.copytree(awkward_dir, tmp_path / "altered")
+    others = f"""
+        SELECT * REPLACE (if(stream_timestamp >= '{since}', 100, user_id) AS user_id,
+                          if(stream_timestamp >= '{since}', 200, track_id) AS track_id)
+        FROM fact_stream
+    """
+    pq.write_table(run_sql(others, awkward_dir), altered / "fact_stream.parquet")
+    results = (rows_of(query(spark, str(folder)).drop("churned")) for folder in (awkward_dir, altered))
+    before, after = ({row[:-1]: row[-1] for row in rows} for rows in results)
+    assert before and after == pytest.approx(before, rel=1e-4)
+
+
 def test_recommendations_are_new_and_hit_more_often_than_the_charts(spark, data_dir):
     picks = track_recommendations(spark, data_dir).toArrow().to_pandas().sort_values(["user_id", "pick_rank"])
     plays = plays_with(data_dir, "user_id", "track_id")

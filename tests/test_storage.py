@@ -7,7 +7,7 @@ import pytest
 from playlake import files
 from playlake.functions.names import sql_text
 from playlake.lakehouse import Lakehouse
-from playlake.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from playlake.scratch import SHARED_FOLDER_SETTING, Step, materialize, shared_folder
 
 
 def test_job_state_gives_the_value_written_last(spark, tmp_path):
@@ -40,3 +40,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
+
+
+def test_a_step_frees_its_own_folder_and_no_other_is_ever_removed(spark, tmp_path):
+    step = Step(spark.range(3))
+    stored = step.rows.inputFiles()[0]
+    step.release()
+    assert not files.exists(spark, stored)
+    assert not files.remove_own_folder(spark, str(tmp_path)) and tmp_path.exists()
