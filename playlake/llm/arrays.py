@@ -93,17 +93,36 @@ def to_bytes(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What `np.unique(hashes, return_inverse=True)` gives, several times faster for well-mixed 64-bit values."""
+    # With its place in the low bits, a hash is ordered by a plain sort. Very few are out of order after that.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, low, out=order).view(np.int64)
+    ordered = hashes.take(order)
+    for high in set(ordered[1:][ordered[1:] < ordered[:-1]] & ~low):
+        run = slice(np.searchsorted(ordered, high), np.searchsorted(ordered, high | low, side="right"))
+        order[run] = order[run][np.argsort(ordered[run])]
+        ordered[run].sort()
+    opens, which = opens_run(ordered), np.empty(len(hashes), np.int32)
+    which[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return ordered.compress(opens), which
+
+
 def deflate(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Bytes of equal significance are stored together, where they resemble another."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    """Compress non-negative integers. Bytes of equal significance are stored together, where they are much alike."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
 def inflate(data: bytes) -> np.ndarray:
-    """The unsigned 64-bit integers that `deflate` compressed."""
+    """The integers that `deflate` compressed, in the narrowest unsigned type that holds them."""
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        values[:, significance] = plane
-    return values.view("<u8").reshape(-1)
+    values = planes[-1].astype(f"<u{data[0]}")
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import inflate, offsets_of, sums, values_of
+from playlake.llm.arrays import inflate, offsets_of, opens_run, sums, values_of
 from playlake.llm.ngram_counts import Totals, count_ngrams, each_block, preceding
 from playlake.llm.tasks import Batches
 
@@ -18,7 +19,10 @@ CONTEXT_CLASSES = (1, 2, 4, 16, 64, 256, 1_024, 8_192, 65_536, 1_048_576)
 
 _CLASSES = len(CONTEXT_CLASSES) + 1
 _WARM_UP_STEPS = 12
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_TOKENS_PER_STEP = 1 << 15
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ def score_documents(
     max_passes: int = 20,
     tolerance: float = 1e-3,
     block_bytes: int = 8 << 20,
+    shard_tokens: int = 2_000_000,
 ) -> Scored:
     """Learn from the documents that are not `held_out`, and score all of them.
 
@@ -50,6 +55,9 @@ def score_documents(
     The columns are doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score (the
     log10 probability under an add-one unigram model), score (that under this model) and perplexity.
 
+    `block_bytes` and `shard_tokens` (see `ngram_counts`) bound a task's memory, at some 50 bytes a token. Raise them
+    with the square root of the corpus, so that a block still has about a hundred tokens for every shard.
+
     A null or empty text is its end token alone, and a row whose `held_out` is null trains. Repeated rows each
     count and each get a score. Without training text every score is 0, and no documents give no rows.
     """
@@ -58,7 +66,7 @@ def score_documents(
     trains = ~held_out.eqNullSafe(True)
     tunes = trains & (F.pmod(F.xxhash64("doc_id"), F.lit(tuning_folds)) == 0)
     rows = docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), tunes.alias("tunes"), "text")
-    counted, totals = count_ngrams(rows, order, block_bytes)
+    counted, totals = count_ngrams(rows, order, block_bytes, shard_tokens)
     weights, fits = _learn_weights(counted.rows, totals, order, max_passes, tolerance)
     scores = counted.rows.drop("deleted").mapInArrow(partial(_score, totals=totals, weights=weights), _SCORES)
     return Scored(scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights, fits)
@@ -77,7 +85,7 @@ def _estimates(
     bucket = np.zeros(offsets[-1], np.int64)
     class_of = np.searchsorted(CONTEXT_CLASSES, 1 << np.arange(63) >> 1, side="right")
     for n in range(2, len(counts) + 1):
-        context = preceding(counts[n - 2], offsets, documents).astype(float)
+        context = preceding(counts[n - 2].astype(float), offsets, documents)
         estimates[n] = counts[n - 1] / np.maximum(context, 1)
         bucket = bucket * _CLASSES + class_of[np.frexp(context)[1]]
     return estimates, bucket
@@ -110,7 +118,8 @@ def _expect(batches: Batches, totals: Totals, weights: np.ndarray, prior: np.nda
     for block in each_block(batches):
         lengths = values_of(block["n_tokens"].values)[values_of(block["tunes"].values)]
         counts, others = list(map(inflate, block["deleted"].as_py())), totals.tokens - np.repeat(lengths, lengths)
-        estimates, bucket = _estimates(counts, offsets_of(lengths), max(totals.documents - 1, 0), others, totals.distinct)
+        documents = max(totals.documents - 1, 0)
+        estimates, bucket = _estimates(counts, offsets_of(lengths), documents, others, totals.distinct)
         current = weights
         for step in range(steps):
             shares = estimates * current.take(bucket, axis=1)
@@ -126,18 +135,20 @@ def _expect(batches: Batches, totals: Totals, weights: np.ndarray, prior: np.nda
 
 def _score(batches: Batches, totals: Totals, weights: np.ndarray) -> Batches:
     for block in each_block(batches):
-        lengths, counts = values_of(block["n_tokens"].values), list(map(inflate, block["counts"].as_py()))
-        offsets = offsets_of(lengths)
-        estimates, bucket = _estimates(counts, offsets, totals.documents, totals.tokens, totals.distinct)
-        probability = sum(estimate * weight[bucket] for estimate, weight in zip(estimates, weights))
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].values,
-                "held_out": ~values_of(block["trains"].values),
-                "n_tokens": lengths,
-                "n_known": sums(counts[0] > 0, offsets, np.int64),
-                "train_tokens": np.full(len(lengths), totals.tokens),
-                "base_score": sums(np.log10((counts[0] + 1.0) / (totals.tokens + totals.distinct + 1)), offsets),
-                "score": sums(np.log10(probability), offsets),
-            }
-        )
+        lengths, all_counts = values_of(block["n_tokens"].values), list(map(inflate, block["counts"].as_py()))
+        starts, held_out = offsets_of(lengths), ~values_of(block["trains"].values)
+        for first, last in pairwise([*np.flatnonzero(opens_run(starts[:-1] // _TOKENS_PER_STEP)), len(lengths)]):
+            counts, offsets = [c[starts[first] : starts[last]] for c in all_counts], offsets_of(lengths[first:last])
+            estimates, bucket = _estimates(counts, offsets, totals.documents, totals.tokens, totals.distinct)
+            probability = sum(estimate * weight[bucket] for estimate, weight in zip(estimates, weights))
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_id"].values[first:last],
+                    "held_out": held_out[first:last],
+                    "n_tokens": lengths[first:last],
+                    "n_known": sums(counts[0] > 0, offsets, np.int64),
+                    "train_tokens": np.full(last - first, totals.tokens),
+                    "base_score": sums(np.log10((counts[0] + 1.0) / (totals.tokens + totals.distinct + 1)), offsets),
+                    "score": sums(np.log10(probability), offsets),
+                }
+            )

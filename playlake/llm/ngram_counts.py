@@ -8,21 +8,24 @@ every block with the totals, in the order asked. However common an n-gram is, it
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import GOLDEN, deflate, inflate, mix, offsets_of, opens_run, owners, to_lists, values_of
+from playlake.llm.arrays import GOLDEN, deflate, distinct_hashes, inflate, mix, offsets_of, owners, to_lists, values_of
 from playlake.llm.tasks import Batches, portions, store
 from playlake.llm.words import Words
 from playlake.scratch import Step
 
-_START, _END = np.uint64(1), np.uint64(2)
+_START, _END = mix(np.array([1, 2], np.uint64))
 _PER_DOCUMENT = ["doc_id", "trains", "tunes", "n_tokens"]
 _DOCUMENTS = "doc_id array<long>, trains array<boolean>, tunes array<boolean>, n_tokens array<long>"
+_BLOCKS = f"{_DOCUMENTS}, words binary, tokens binary"
+_REQUESTS = "block int, shard int, first long, steps binary, low binary, own binary"
+_COUNTED = f"{_DOCUMENTS}, counts array<binary>, deleted array<binary>"
 
 
 @dataclass(frozen=True)
@@ -34,38 +37,39 @@ class Totals:
     distinct: int
 
 
-def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> tuple[Step, Totals]:
+def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: int) -> tuple[Step, Totals]:
     """Count over (doc_id, trains, tunes, text) rows, where every text ends in one end token.
 
     The result has a row per block: arrays of its documents' doc_id, trains, tunes and n_tokens, and per order up
     to `order` the `counts` of the n-gram that ends at each token. `deleted` has the same for the tokens of the
     documents that tune, less what their own document contributed.
     """
+    encoded = docs.mapInArrow(partial(_encode_blocks, block_bytes=block_bytes), _BLOCKS)
     blocks = store(
-        docs.mapInArrow(partial(_encode_blocks, block_bytes=block_bytes), f"{_DOCUMENTS}, words binary, tokens binary")
-        .withColumn("block", F.monotonically_increasing_id()),
-        all_tokens=F.zeroifnull(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b))),
+        encoded.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % (1 << 33)}),
+        turns=F.zeroifnull(F.max("turn")) + 1,
+        tokens=F.zeroifnull(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b))),
     )
-    # A shard gets about as many n-grams as a block has tokens.
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, 6 * blocks.measured["all_tokens"] // block_bytes)
+    numbered = blocks.rows.withColumn("block", (F.col("task") * blocks.measured["turns"] + F.col("turn")).cast("int"))
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, blocks.measured["tokens"] // shard_tokens)
     answers = [
         store(
-            blocks.rows.mapInArrow(partial(_ask, n=n, shards=shards), "block long, shard int, grams binary, own binary")
+            numbered.mapInArrow(partial(_ask, n=n, shards=shards), _REQUESTS)
             .repartitionById(shards, "shard")
-            .mapInArrow(_answer, "block long, shard int, totals binary, distinct long")
+            .mapInArrow(_answer, "block int, shard int, totals binary, distinct long")
             .withColumn("n", F.lit(n)),
             distinct=F.zeroifnull(F.sum("distinct")),
         )
         for n in range(1, order + 1)
     ]
     training = blocks.rows.select(F.inline(F.arrays_zip("trains", "n_tokens"))).where("trains")
-    totals = Totals(*training.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first(), answers[0].measured["distinct"])
-    answered = reduce(DataFrame.union, (step.rows for step in answers)).repartition(shards, "block").groupBy("block")
-    paired = blocks.rows.repartition(shards, "block").groupBy("block").cogroup(answered)
-    counted = store(paired.applyInArrow(_spread, f"{_DOCUMENTS}, counts array<binary>, deleted array<binary>"))
+    documents, tokens = training.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    answered = reduce(DataFrame.union, (step.rows for step in answers))
+    asking, answered = (rows.repartitionById(shards, "block").groupBy("block") for rows in (numbered, answered))
+    counted = store(asking.cogroup(answered).applyInArrow(_spread, _COUNTED))
     for step in (blocks, *answers):
         step.release()
-    return counted, totals
+    return counted, Totals(documents, tokens, answers[0].measured["distinct"])
 
 
 def each_block(batches: Batches) -> Iterator[dict[str, pa.Scalar]]:
@@ -87,36 +91,52 @@ def _encode_blocks(batches: Batches, block_bytes: int) -> Batches:
         for words in (Words(part["text"]) for part in portions(iter([rows]), "text")):
             hashes.append(np.insert(words.hashes(), words.offsets[1:], _END))
             lengths.append(np.diff(words.offsets) + 1)
-        coded = pa.array(np.concatenate(hashes)).dictionary_encode()
+        vocabulary, tokens = distinct_hashes(np.concatenate(hashes))
         rows = rows.append_column("n_tokens", pa.array(np.concatenate(lengths)))
         yield pa.record_batch(
             {name: to_lists(rows[name], [0, len(rows)]) for name in _PER_DOCUMENT}
-            | {"words": [values_of(coded.dictionary).tobytes()], "tokens": [deflate(values_of(coded.indices))]}
+            | {"words": [vocabulary.tobytes()], "tokens": [deflate(tokens)]}
         )
 
 
-def _grams(block: dict[str, pa.Scalar]) -> Iterator[np.ndarray]:
-    """The hashes of the 1-grams, 2-grams and so on that end at each token. Start tokens pad every document."""
-    offsets = offsets_of(values_of(block["n_tokens"].values))
-    grams = words = np.frombuffer(block["words"].as_py(), np.uint64)[inflate(block["tokens"].as_py()).view(np.int64)]
-    while True:
-        yield grams
-        grams = mix(preceding(grams, offsets, _START) * GOLDEN + words)
+class _Tokens:
+    """A block's tokens as places in its sorted vocabulary."""
+
+    def __init__(self, block: dict[str, pa.Scalar]) -> None:
+        self.vocabulary = np.frombuffer(block["words"].as_py(), np.uint64)
+        self.places = inflate(block["tokens"].as_py())
+        self.offsets = offsets_of(values_of(block["n_tokens"].values))
+
+    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct n-grams, and which of them ends at each token. Start tokens pad every document."""
+        if n == 1:
+            return self.vocabulary, self.places
+        hashes = words = self.vocabulary.take(self.places)
+        for _ in range(1, n):
+            hashes = preceding(hashes, self.offsets, _START)
+            hashes *= GOLDEN
+            hashes += words
+        return distinct_hashes(hashes)
 
 
 def _ask(batches: Batches, n: int, shards: int) -> Batches:
+    """Of sorted hashes, the high halves are sent as steps from one to the next, which are small numbers."""
     for block in each_block(batches):
-        grams, which = np.unique(next(islice(_grams(block), n - 1, None)), return_inverse=True)
-        trains = np.repeat(values_of(block["trains"].values), values_of(block["n_tokens"].values))
+        tokens = _Tokens(block)
+        grams, which = tokens.grams(n)
+        trains = np.repeat(values_of(block["trains"].values), np.diff(tokens.offsets))
         own = np.bincount(which[trains], minlength=len(grams))
-        shard = ((grams >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-        starts = np.flatnonzero(opens_run(shard))
-        parts = [slice(*bounds) for bounds in pairwise([*starts, len(grams)])]
+        high, low = grams >> 32, grams.astype("<u4")
+        bounds = np.searchsorted(high, (np.arange(shards + 1, dtype=np.uint64) << 32) // shards)
+        asked = np.flatnonzero(np.diff(bounds))
+        parts = [slice(bounds[shard], bounds[shard + 1]) for shard in asked]
         yield pa.record_batch(
             {
                 "block": pa.repeat(block["block"], len(parts)),
-                "shard": shard[starts],
-                "grams": [deflate(grams[part]) for part in parts],
+                "shard": asked.astype(np.int32),
+                "first": high[bounds[asked]].view(np.int64),
+                "steps": [deflate(np.diff(high[part])) for part in parts],
+                "low": [low[part].tobytes() for part in parts],
                 "own": [deflate(own[part]) for part in parts],
             }
         )
@@ -126,30 +146,33 @@ def _answer(batches: Batches) -> Batches:
     """All requests of one shard."""
     if not (batches := list(batches)):
         return
-    asked = pa.concat_batches(batches)
-    grams, own = ([inflate(part.as_py()) for part in asked[name]] for name in ("grams", "own"))
-    bounds = offsets_of(np.array(list(map(len, grams))))
-    which = np.unique(np.concatenate(grams), return_inverse=True)[1]
-    totals = np.bincount(which, np.concatenate(own)).astype(np.int64)
+    asked, grams, own = pa.concat_batches(batches), [], []
+    for request in asked.to_pylist():
+        high = request["first"] + offsets_of(inflate(request["steps"]))
+        grams.append(high << 32 | np.frombuffer(request["low"], "<u4"))
+        own.append(inflate(request["own"]))
+    _, which = distinct_hashes(np.concatenate(grams).view(np.uint64))
+    totals = np.bincount(which, np.concatenate(own))
     distinct = np.zeros(len(asked), np.int64)
     distinct[0] = np.count_nonzero(totals)
-    answers = [deflate(totals[which[start:end]]) for start, end in pairwise(bounds)]
+    totals = totals.astype(np.min_scalar_type(int(totals.max()))).take(which)
+    answers = [deflate(totals[start:end]) for start, end in pairwise(offsets_of(list(map(len, grams))))]
     yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "totals": answers, "distinct": distinct})
 
 
 def _spread(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Turn one block's answers, which follow its sorted distinct n-grams, into counts per token."""
     (block,) = each_block(blocks.to_batches())
-    document = owners(offsets_of(values_of(block["n_tokens"].values)))
-    tuning = np.flatnonzero(values_of(block["tunes"].values)[document])
-    by_order: dict[int, list[bytes]] = {}
+    tokens, by_order = _Tokens(block), {}
     for answer in answers.sort_by([("n", "ascending"), ("shard", "ascending")]).to_pylist():
-        by_order.setdefault(answer["n"], []).append(answer["totals"])
+        by_order.setdefault(answer["n"], []).append(inflate(answer["totals"]))
+    tunes, lengths = values_of(block["tunes"].values), np.diff(tokens.offsets)
+    tuning, document = np.repeat(tunes, lengths), owners(offsets_of(lengths[tunes]))
     counts, deleted = [], []
-    for totals, grams in zip(by_order.values(), _grams(block)):
-        total = np.concatenate(list(map(inflate, totals))).view(np.int64)[np.unique(grams, return_inverse=True)[1]]
-        in_document = grams[tuning] + mix(document[tuning].astype(np.uint64))
-        _, which, own = np.unique(in_document, return_inverse=True, return_counts=True)
+    for n, totals in by_order.items():
+        _, which = tokens.grams(n)
+        total = np.concatenate(totals).take(which)
+        _, in_document = distinct_hashes(mix((document << 32 | which[tuning]).view(np.uint64)))
         counts.append(deflate(total))
-        deleted.append(deflate(total[tuning] - own[which]))
+        deleted.append(deflate(total[tuning].astype(np.int64) - np.bincount(in_document)[in_document]))
     return blocks.select(_PER_DOCUMENT).append_column("counts", [[counts]]).append_column("deleted", [[deleted]])
