@@ -3,9 +3,12 @@
 Sets are embedded as rows of MinHash tokens. Every bucket samples 1/threshold columns on average, and for each of
 them its sets part by the token they have there. So two similar sets stay together in one child on average,
 whereas dissimilar ones soon separate. A bucket that is small enough is not split but compared pair by pair.
+
+Spark splits the buckets that are too large for one task, a level per shuffle. A task carries on from there.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import from_bytes, opens_run, to_lists, values_of
 from playlake.llm.classes import Forest
-from playlake.llm.shingles import MINHASHES, SKETCH_BITS, agreeing_pairs
+from playlake.llm.shingles import MINHASHES, SKETCH_BITS, Sketches
 from playlake.llm.tasks import Batches, map_groups, store
 from playlake.operators.joins import lookup
 from playlake.scratch import Step
@@ -57,41 +60,42 @@ class Search:
 
 def _agreements(chance: float) -> np.ndarray:
     """The binomial distribution of the number of agreeing columns."""
-    return np.array([math.comb(MINHASHES, k) * chance**k * (1 - chance) ** (MINHASHES - k) for k in range(MINHASHES + 1)])
+    agreeing = np.arange(MINHASHES + 1)
+    ways = np.array([math.comb(MINHASHES, columns) for columns in agreeing], float)
+    return ways * chance**agreeing * (1 - chance) ** (MINHASHES - agreeing)
 
 
 def candidate_groups(sets: DataFrame, search: Search, seed: int, sets_per_task: int) -> Step:
     """For (node, tokens, sketch) rows, sorted arrays of `members` such that every candidate pair lies within one.
 
-    A bucket that is still large at the end holds sets that are much alike. It is cut into parts of about
-    `sets_per_task`, and a task compares two parts.
+    A bucket that still has more than `sets_per_task` at the greatest depth holds sets that are much alike. It is cut
+    into parts of that size, and a task compares two parts.
     """
-    levels = _split(sets, search, seed)
-    is_leaf = F.col("size") <= search.small_bucket
-    leaves = reduce(DataFrame.union, [level.rows.where(is_leaf) for level in levels[:-1]], levels[-1].rows)
+    levels = _split(sets, search, seed, sets_per_task)
+    fits = F.col("size") <= sets_per_task
+    leaves = reduce(DataFrame.union, [level.rows.where(fits) for level in levels[:-1]], levels[-1].rows)
     parts = F.ceil(F.col("size") / sets_per_task)
     dealt = lookup(leaves, sets.select("node", "sketch"), "node", "inner").select(
         "*", F.pmod(F.xxhash64("node"), parts).alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
     )
-    dealt = dealt.select(
-        "path", "node", "sketch", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    )
-    compare = partial(_brute_force, min_agreement=search.min_agreement)
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    dealt, compare = dealt.drop("size", "other"), partial(_search_bucket, search=search)
     groups = store(map_groups(dealt, ["path", "low", "high"], compare, "members array<long>").distinct())
     for level in levels:
         level.release()
     return groups
 
 
-def _split(sets: DataFrame, search: Search, seed: int) -> list[Step]:
-    """The (path, node, size) of every bucket with two sets or more, level by level. All runs advance together."""
+def _split(sets: DataFrame, search: Search, seed: int, sets_per_task: int) -> list[Step]:
+    """The (path, node, size, depth) of the buckets with two sets or more, by level. All runs advance together."""
     roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(run)) for run in range(search.runs)))
     splitting, levels = sets.select("node", "tokens", roots.alias("paths")), []
-    is_large = F.col("size") > search.small_bucket
+    is_large = F.col("size") > sets_per_task
     while True:
         children = _children(splitting, search.branching)
         sizes = children.groupBy("path").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        levels.append(store(lookup(children, sizes, "path", "inner"), large=F.count_if(is_large)))
+        level = lookup(children, sizes, "path", "inner").withColumn("depth", F.lit(len(levels) + 1))
+        levels.append(store(level, large=F.count_if(is_large)))
         if len(levels) == search.depth or not levels[-1].measured["large"]:
             return levels
         large = levels[-1].rows.where(is_large).groupBy("node").agg(F.collect_list("path").alias("paths"))
@@ -110,16 +114,43 @@ def _children(splitting: DataFrame, branching: float) -> DataFrame:
     )
 
 
-def _brute_force(bucket: pa.RecordBatch, min_agreement: int) -> Batches:
-    nodes, forest = values_of(bucket["node"]), Forest(len(bucket))
-    left, right = forest.root.copy(), None
-    if (low := bucket["low"][0].as_py()) != bucket["high"][0].as_py():
-        is_low = values_of(bucket["part"]) == low
-        left, right = left[is_low], left[~is_low]
-    for pairs in agreeing_pairs(from_bytes(bucket["sketch"])[0], left, right, min_agreement):
-        forest.link(*pairs)
+def _search_bucket(bucket: pa.RecordBatch, search: Search) -> Batches:
+    nodes, sketched = values_of(bucket["node"]), from_bytes(bucket["sketch"], np.uint64)[0]
+    order, forest = np.argsort(nodes), Forest(len(bucket))
+    nodes, sketches, everyone = nodes[order], Sketches(sketched.reshape(len(bucket), -1)[order]), np.arange(len(bucket))
+    if bucket["low"][0] != bucket["high"][0]:
+        is_low = values_of(bucket["part"])[order] == bucket["low"][0].as_py()
+        comparisons = [(everyone[is_low], everyone[~is_low])]
+    elif len(bucket) <= search.small_bucket:
+        comparisons = [(everyone, None)]
+    else:
+        random = np.random.default_rng(bucket["path"][0].as_py() % 2**64)
+        leaves = _leaves(sketches, everyone, bucket["depth"][0].as_py(), search, random)
+        comparisons = ((members, None) for members in leaves)
+    for left, right in comparisons:
+        for pairs in sketches.agreeing_pairs(left, right, search.min_agreement):
+            forest.link(*pairs)
+            if not forest.root.any():
+                break
     linked = np.flatnonzero(np.bincount(forest.root)[forest.root] > 1)
     if len(linked):
-        linked = linked[np.lexsort((nodes[linked], forest.root[linked]))]
+        linked = linked[np.argsort(forest.root[linked], kind="stable")]
         starts = np.flatnonzero(opens_run(forest.root[linked]))
         yield pa.record_batch({"members": to_lists(nodes[linked], np.append(starts, len(linked)))})
+
+
+def _leaves(
+    sketches: Sketches, members: np.ndarray, depth: int, search: Search, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The recursion within a task, on the sketched bits of the tokens. Splitting is no use once most pairs agree."""
+    if (
+        len(members) <= search.small_bucket
+        or depth >= search.depth
+        or sketches.agreement(*random.choice(members, (2, 64))).mean() >= search.min_agreement
+    ):
+        yield members
+        return
+    for column in random.integers(MINHASHES, size=int(search.branching + random.random())):
+        tokens = sketches.tokens(members, int(column))
+        for token in np.flatnonzero(np.bincount(tokens) > 1):
+            yield from _leaves(sketches, members[tokens == token], depth + 1, search, random)

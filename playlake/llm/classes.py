@@ -65,9 +65,11 @@ def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
 
     `nodes` are the `distinct_contents`, and `found` what the comparing tasks report. Copies are linked to another.
     """
-    found = store(found).rows
-    components = connected_components(found.selectExpr("node AS src", "root AS dst"), ordered_passes=2)
-    links = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+    linked = store(found.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))).rows
+    # Only the trees that share a node with another task's tree are left to connect.
+    linked = linked.withColumn("root", F.array_min("roots"))
+    merged = connected_components(linked.selectExpr("root AS src", "explode(roots) AS dst"), ordered_passes=2)
+    links = lookup(linked.drop("roots"), merged.withColumnRenamed("node", "root"), "root")
     related = store(
         lookup(nodes, links, "node")
         .where((F.col("copies") > 1) | F.isnotnull("links"))
@@ -75,7 +77,7 @@ def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
             "fingerprint",
             "first_id",
             (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            F.coalesce("component", "node").alias("component"),
+            F.coalesce("component", "root", "node").alias("component"),
         )
     ).rows
     named = lookup(related, related.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")

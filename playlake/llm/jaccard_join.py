@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import from_bytes, to_bytes, to_lists, values_of
+from playlake.llm.arrays import from_bytes, rows_to_lists, to_bytes, values_of
 from playlake.llm.chosen_path import Search, candidate_groups
 from playlake.llm.classes import FOUND, Links, classify, distinct_contents
 from playlake.llm.selection import repeat_documents, text_digest
-from playlake.llm.shingles import MINHASHES, fingerprints, minhashes, overlaps, shingle_sets, sketches
+from playlake.llm.shingles import fingerprints, minhashes, overlaps, shingle_sets, sketch
 from playlake.llm.tasks import Batches, join_side, map_groups, portions, store
 from playlake.operators.joins import lookup
 
 _SIGNED = "id long, digest long, fingerprint binary, size long, tokens array<int>, sketch binary"
+_CONTENTS = "node long, copies long, tile long, set binary"
 # A small set counts as this many shingles, which bounds the sets in a tile and so the matrix of their overlaps.
 _LEAST_WEIGHT = 512
 
@@ -51,7 +52,7 @@ def jaccard_join(
 
     is_example = F.col("id").eqNullSafe(F.col("example.id")) & (F.col("digest") == F.col("example.digest"))
     wanted = texts.join(join_side(tiles), is_example).select("node", "copies", "tile", "text")
-    contents = wanted.mapInArrow(partial(_shingle, width=shingle_words), "node long, copies long, tile long, set binary")
+    contents = wanted.mapInArrow(partial(_shingle, width=shingle_words), _CONTENTS)
     paired = lookup(contents, _tile_pairs(groups.rows, tiles.rows), "tile", "inner").withColumns(
         {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
     )
@@ -77,8 +78,8 @@ def _sign(batches: Batches, width: int) -> Batches:
                 "digest": rows["digest"],
                 "fingerprint": to_bytes(fingerprints(hashes, offsets)),
                 "size": np.diff(offsets),
-                "tokens": to_lists(tokens.view(np.int32).ravel(), np.arange(len(rows) + 1) * MINHASHES),
-                "sketch": to_bytes(sketches(tokens)),
+                "tokens": rows_to_lists(tokens.view(np.int32)),
+                "sketch": to_bytes(sketch(tokens)),
             }
         )
 

@@ -49,24 +49,37 @@ def minhashes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def sketches(tokens: np.ndarray) -> np.ndarray:
+def sketch(tokens: np.ndarray) -> np.ndarray:
     """The low bits of each row of `minhashes`, as one plane of bits after another."""
     planes = tokens.astype(np.uint8)[:, None, :] >> np.arange(SKETCH_BITS, dtype=np.uint8)[:, None]
-    return np.packbits(planes & 1, axis=2)
-
-
-def agreeing_pairs(
-    sketched: np.ndarray, left: np.ndarray, right: np.ndarray | None, min_agreement: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of places whose `sketches` agree in enough columns: between two sides, or within `left` alone."""
-    planes = sketched.view(np.uint64).reshape(-1, SKETCH_BITS, MINHASHES // 64).transpose(1, 2, 0)
-    others = left if right is None else right
-    columns, step = np.ascontiguousarray(planes[:, :, None, others]), max(1, _PAIRS_PER_STRIP // max(1, len(others)))
-    for first in range(0, len(left), step):
-        strip, skipped = left[first : first + step], first if right is None else 0
-        differing = np.bitwise_or.reduce(planes[:, :, strip, None] ^ columns[..., skipped:])
-        row, column = np.nonzero(np.bitwise_count(differing).sum(axis=0, dtype=np.uint8) <= MINHASHES - min_agreement)
-        yield strip[row], others[skipped + column]
+    return np.packbits(planes & 1, axis=2, bitorder="little")
+
+
+class Sketches:
+    """The `sketch` of many sets, which are named by their place. Sets agree in a column if all its planes do."""
+
+    def __init__(self, sketched: np.ndarray) -> None:
+        by_set = sketched.view("<u8").reshape(len(sketched), SKETCH_BITS, -1)
+        self.planes = np.ascontiguousarray(by_set.transpose(1, 2, 0))
+
+    def tokens(self, places: np.ndarray, column: int) -> np.ndarray:
+        bits = (self.planes[:, column // 64, places] >> column % 64 & 1).astype(int)
+        return (1 << np.arange(SKETCH_BITS)) @ bits
+
+    def agreement(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """In how many columns the sets agree, for two arrays of places that broadcast together."""
+        differing = np.bitwise_or.reduce(self.planes.take(one, axis=2) ^ self.planes.take(other, axis=2))
+        return MINHASHES - np.bitwise_count(differing).sum(axis=0, dtype=np.uint8)
+
+    def agreeing_pairs(
+        self, left: np.ndarray, right: np.ndarray | None, min_agreement: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that agree in enough columns, a strip at a time: between two sides, or within `left` alone."""
+        step = max(1, _PAIRS_PER_STRIP // max(1, len(left if right is None else right)))
+        for first in range(0, len(left), step):
+            strip, others = left[first : first + step], left[first:] if right is None else right
+            row, column = np.nonzero(self.agreement(strip[:, None], others[None]) >= min_agreement)
+            yield strip[row], others[column]
 
 
 def overlaps(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
