@@ -10,7 +10,7 @@ from playlake.lakehouse import Lakehouse
 from playlake.operators.joins import lookup
 from playlake.sinks.catalog import publish
 from playlake.tables import ARTISTS, DATES, PLAYS, TRACKS, USERS
-from playlake.views.star import with_version_at_play
+from playlake.views.star import with_versions_at_play
 
 CHART_LENGTH = 10
 # The level of a rollup row, by the number of hierarchy columns that it sums over.
@@ -66,7 +66,7 @@ def artist_royalties(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull(PLAYS.time) & (F.col("listen_duration") >= SKIP_BELOW_SECONDS))
         .select(PLAYS.key, PLAYS.time, TRACKS.key)
     )
-    priced = with_version_at_play(payable, raw, TRACKS, TRACKS.read(spark, data_dir), ARTISTS.key, "royalty_rate")
+    priced = with_versions_at_play(payable, raw, data_dir, {TRACKS: [ARTISTS.key, "royalty_rate"]})
     track = F.col(TRACKS.name)
     owed = priced.groupBy(utc_month(PLAYS.time).alias("month_start"), track[ARTISTS.key].alias(ARTISTS.key)).agg(
         F.count("*").alias("payable_plays"),

@@ -4,7 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a dimension when its size allo
 both sides and splits the oversized partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,30 @@ def as_of_join(
     Events and changes are sorted into one timeline, so the work is their sum and never their product.
     `stand_in` is a cheaper frame to find the large keys in, such as the events before deduplication.
     """
-    keys, time = list(versioning.keys), order[0]
+    return as_of_joins(events, order, {into: (changes, versioning)}, stand_in)
 
-    def on_timeline(rows: DataFrame) -> DataFrame:
+
+def as_of_joins(
+    events: DataFrame,
+    order: Sequence[str],
+    histories: Mapping[str, tuple[DataFrame, Versioning]],
+    stand_in: DataFrame | None = None,
+) -> DataFrame:
+    """An `as_of_join` into each named struct. The large keys of all are found in one look at the events."""
+
+    def on_timeline(rows: DataFrame, versioning: Versioning, into: str) -> DataFrame:
         # With nulls after the time, a change sorts before the events of the same instant.
         rest = (F.lit(None).cast(events.schema[name].dataType).alias(name) for name in order[1:])
-        state = F.struct(*(name for name in changes.columns if name not in keys))
-        return rows.select(*keys, F.col(versioning.sequence).alias(time), *rest, state.alias(into))
-
-    positions = (events if stand_in is None else stand_in).select(*keys, *order)
-    timeline = Timeline.fit(positions.unionByName(on_timeline(changes).drop(into)), keys, order)
-    states = timeline.prepare(on_timeline(versions(changes, versioning)))
-    merged = timeline.place(events.withColumn(_IS_EVENT, F.lit(True))).unionByName(states, True)
-    return timeline.fill_forward(merged, into, known=states).where(_IS_EVENT).select(*events.columns, into)
+        state = F.struct(*(name for name in rows.columns if name not in versioning.keys))
+        return rows.select(*versioning.keys, F.col(versioning.sequence).alias(order[0]), *rest, state.alias(into))
+
+    key_lists = [list(versioning.keys) for _, versioning in histories.values()]
+    positions = (events if stand_in is None else stand_in).select(*dict.fromkeys(sum(key_lists, [])), *order)
+    for into, (changes, versioning) in histories.items():
+        positions = positions.unionByName(on_timeline(changes, versioning, into).drop(into), allowMissingColumns=True)
+    timelines = Timeline.fit_each(positions, key_lists, order)
+    for timeline, (into, (changes, versioning)) in zip(timelines, histories.items()):
+        states = timeline.prepare(on_timeline(versions(changes, versioning), versioning, into))
+        merged = timeline.place(events.withColumn(_IS_EVENT, F.lit(True))).unionByName(states, True)
+        events = timeline.fill_forward(merged, into, known=states).where(_IS_EVENT).select(*events.columns, into)
+    return events

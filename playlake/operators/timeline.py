@@ -10,6 +10,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,6 +27,7 @@ SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 SLICE = "_timeline_slice"
+_LIST = "_timeline_key_list"
 _CUTS = "_timeline_cuts"
 _FIRST, _LAST = "_timeline_first", "_timeline_last"
 _BEFORE, _AFTER = "_timeline_before", "_timeline_after"
@@ -48,29 +50,42 @@ class Timeline:
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Choose the cuts from `rows`, which may be any cheap stand-in for the data, such as its raw form."""
+        return cls.fit_each(rows, [keys], order)[0]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, key_lists: Sequence[Sequence[str]], order: Sequence[str]) -> list["Timeline"]:
+        """Like `fit` for each list of keys, from one count and one sample of the rows."""
         spark = rows.sparkSession
         total = rows.count()
         slices = SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)
         least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(least, -(-total // slices))
-        uncut = cls(keys, order)
+        timelines = [cls(keys, order) for keys in key_lists]
         if total <= slice_rows:
-            return uncut
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
+            return timelines
+        stride, names = min(SAMPLES_PER_SLICE, slice_rows), list(dict.fromkeys(chain(*key_lists)))
+        views = (
+            F.struct(F.lit(number).alias(_LIST), *(F.when(F.lit(n in keys), column(n)).alias(n) for n in names))
+            for number, keys in enumerate(key_lists)
+        )
+        groups = [F.col(_LIST), *map(column, names)]
         cuts = (
-            rows.select(*map(column, keys), uncut._position().alias(_CUTS))
+            rows.select(*map(column, names), timelines[0]._position().alias(_CUTS))
             .sample(stride / slice_rows, seed=0)
-            .withColumn(SLICE, F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(_CUTS)))
+            .select(F.inline(F.array(*views)), _CUTS)
+            .withColumn(SLICE, F.row_number().over(Window.partitionBy(*groups).orderBy(_CUTS)))
             .where(F.col(SLICE) % stride == 0)
-            .groupBy(*map(column, keys))
+            .groupBy(*groups)
             .agg(F.sort_array(F.collect_set(_CUTS)).alias(_CUTS))
         )
         # Fetched once, so that a task that is run again cannot see other cuts.
         fixed = cuts.toArrow()
-        if not fixed.num_rows:
-            return uncut
-        most_cuts = pc.max(pc.list_value_length(fixed[_CUTS])).as_py()
-        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+        for number, keys in enumerate(key_lists):
+            if own := fixed.filter(pc.equal(fixed[_LIST], number)).select([*keys, _CUTS]):
+                schema = cuts.select(*map(column, own.column_names)).schema
+                most_cuts = pc.max(pc.list_value_length(own[_CUTS])).as_py()
+                timelines[number] = cls(keys, order, spark.createDataFrame(own, schema), most_cuts)
+        return timelines
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the column SLICE that the window methods need. It is null for keys that are not cut."""

@@ -49,7 +49,7 @@ def lake_reopen(spark: SparkSession, data_dir: str, root: str | None = None) ->
     A first session fills the lake, a new one at `root` or a temporary one: it appends plays, merges tracks and
     publishes artists. The later session uses database names that the catalog has never had.
     """
-    lake, unknown = Lakehouse.temporary(spark), Lakehouse.temporary(spark).prefix
+    lake = Lakehouse.temporary(spark)
     lake = replace(lake, root=root or lake.root)
     archives = {table: table.read(spark, data_dir) for table in (PLAYS, TRACKS, ARTISTS)}
     for load_no in deliver(spark, {lake.bronze(table.name): archive for table, archive in archives.items()}):
@@ -59,7 +59,7 @@ def lake_reopen(spark: SparkSession, data_dir: str, root: str | None = None) ->
         artists = known_at(archives[ARTISTS], load_no).where(F.isnotnull(ARTISTS.time))
         publish(ARTISTS.latest(artists), lake.gold(ARTISTS.name))
 
-    later, reopened = spark.newSession(), Lakehouse(lake.root, unknown)
+    later, reopened = spark.newSession(), Lakehouse(lake.root, f"{lake.prefix}later_")
     attach(later, reopened)
     records = later.table(reopened.silver(PLAYS.name).name).groupBy(TRACKS.key).count()
     per_artist = (

@@ -1,11 +1,12 @@
 """Plays and playlist entries joined to their dimensions."""
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import as_of_join
+from playlake.operators.joins import as_of_joins
 from playlake.operators.spec_join import JoinEntry, join_by_spec
 from playlake.plans.silver import RECIPES
 from playlake.tables import ARTISTS, DATES, PLAYLISTS, PLAYS, STAR, TRACKS, USERS, SourceTable, read_table
@@ -76,20 +77,22 @@ def spec_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_by_spec(CAPTION_SPEC, lambda name: read_table(spark, data_dir, name))
 
 
-def with_version_at_play(
-    plays: DataFrame, raw_plays: DataFrame, dimension: SourceTable, changes: DataFrame, *columns: str
+def with_versions_at_play(
+    plays: DataFrame, raw_plays: DataFrame, data_dir: str, wanted: Mapping[SourceTable, Sequence[str]]
 ) -> DataFrame:
-    """Add a struct, named like the dimension, with `columns` of the version that held at each play."""
-    needed = changes.select(dimension.key, *dimension.versioning.order, *columns)
-    return as_of_join(plays, [PLAYS.time, PLAYS.key], needed, dimension.versioning, dimension.name, raw_plays)
+    """Add a struct per dimension, named like it, with the `wanted` columns of the version that held at each play."""
+    histories = {}
+    for dimension, columns in wanted.items():
+        changes, versioning = dimension.read(plays.sparkSession, data_dir), dimension.versioning
+        histories[dimension.name] = changes.select(dimension.key, *versioning.order, *columns), versioning
+    return as_of_joins(plays, [PLAYS.time, PLAYS.key], histories, raw_plays)
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with its user and its track as they were when it happened."""
     raw = PLAYS.read(spark, data_dir)
     plays = PLAYS.latest(raw).select(PLAYS.key, PLAYS.time, USERS.key, TRACKS.key)
-    joined = with_version_at_play(plays, raw, TRACKS, TRACKS.read(spark, data_dir), "duration_sec")
-    joined = with_version_at_play(joined, raw, USERS, USERS.read(spark, data_dir), "tier", "country")
+    joined = with_versions_at_play(plays, raw, data_dir, {TRACKS: ["duration_sec"], USERS: ["tier", "country"]})
     user, track = F.col(USERS.name), F.col(TRACKS.name)
     return joined.select(
         *plays.columns,
