@@ -2,17 +2,18 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from playlake.llm.arrays import from_bytes, offsets_of, ranges, to_bytes, values_of
+from playlake.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
 from playlake.llm.tasks import Batches, portions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -22,6 +23,11 @@ _PORTION_BYTES = 4 << 20
 _MEMO_BYTES = 24 << 20
 _WORDS_PER_CALL = 128
 _PUNCTUATION = b".,;:!?"
+# How a byte-level tokenizer splits text before it merges, and the bytes that it spells as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Merging by rank takes quadratic time in the length of a word, so it is kept to texts of this many bytes.
+_RANKED_BYTES = 4_096
 
 
 def _byte_class(members: bytes) -> np.ndarray:
@@ -30,53 +36,63 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 _IS_PUNCTUATION = _byte_class(_PUNCTUATION)
 _IS_LETTER = _byte_class(bytes(code for code in range(128) if chr(code).isalpha()))
-# Controls, the space, and the bytes with which the other white space of Unicode begins in UTF-8.
-_MAY_BE_BLANK = _byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# Controls, the space, and the bytes with which a special token and the other white space of Unicode begin.
+_MAY_BE_NO_WORD = _byte_class(bytes(range(0x21)) + b"<\xc2\xe1\xe2\xe3")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a `tokenizers` file, which travels to the executors, and the id that ends every document.
 
-    `token_bytes` tells how much text each id stands for. It is None unless words can be encoded one by one.
+    A plain byte-level tokenizer also has the bytes that each `ordinary` and each `special` id stands for.
     """
 
     definition: str
     end_id: int
     size: int
-    token_bytes: np.ndarray | None
+    ordinary: dict[bytes, int] | None
+    special: dict[bytes, int]
 
     @classmethod
     def load(cls, path: str | None = None, *, end_id: int) -> "Vocabulary":
         """Read `path`, by default `byte_bpe_50k.json` in the folder that the variable TOKENIZER_DIR names."""
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        settings, token_bytes = json.loads(definition), None
-        if _is_plain_byte_level(settings):
-            tokens, token_bytes = settings["model"]["vocab"], np.zeros(size, np.int32)
-            token_bytes[list(tokens.values())] = list(map(len, tokens))
-            for token in settings["added_tokens"]:
-                token_bytes[token["id"]] = len(token["content"].encode())
-        return cls(definition, end_id, size, token_bytes)
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether the tokens spell out every byte, and none can reach across the places where `_word_starts` cuts."""
+        tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        settings, size = json.loads(definition := tokenizer.to_str()), max(end_id, *tokenizer.get_vocab().values()) + 1
+        special = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        return cls(definition, end_id, size, _ranks(settings["model"]) if _splits_plainly(settings) else None, special)
+
+
+def _splits_plainly(settings: dict) -> bool:
+    """Whether this is byte-level BPE in which no token can reach across the places where `_word_starts` cuts."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
-        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
-        and splitter.get("use_regex", True)
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(b" \n" + _PUNCTUATION)
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or not token["content"].startswith("<")
+            or set(token["content"].encode()) & set(b" \n" + _PUNCTUATION)
             for token in settings["added_tokens"]
         )
     )
 
 
+def _ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of every single byte and every merge, provided that all bytes have one and ids rise with the merges."""
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {**{byte: byte for byte in _PRINTABLE_BYTES}, **dict(enumerate(others, 256))}
+    tokens = [*map(chr, byte_of), *map("".join, model["merges"])]
+    ids = list(map(model["vocab"].get, tokens))
+    if None in ids or (np.diff(ids[256:]) <= 0).any():
+        return None
+    return {token.translate(byte_of).encode("latin-1"): number for token, number in zip(tokens, ids)}
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Piece `i` is number `number[i]` of document `doc_id[i]`, after `start[i]` of its ids. `ids` has them in order."""
@@ -101,53 +117,59 @@ def cut_pieces(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Itera
 
 
 class _Encoder:
-    """Gives the tokenizer's ids for whole texts, but shows it each distinct word only once."""
+    """Gives the tokenizer's ids for whole texts. A plain byte-level one has to encode each distinct word only once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.vocabulary, self.tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._forget()
+        self.vocabulary, self.tokenizer = vocabulary, None
+        if vocabulary.ordinary:
+            self.ranked = tiktoken.Encoding(
+                "ordinary", pat_str=_SPLIT_PATTERN, mergeable_ranks=vocabulary.ordinary, special_tokens={}
+            )
+            # Beyond U+07FF the two libraries may follow different versions of Unicode.
+            self.unusual = re.compile(b"|".join([rb"[\xe0-\xff]", *map(re.escape, vocabulary.special)]))
+            spelled, self.token_bytes = vocabulary.ordinary | vocabulary.special, np.zeros(vocabulary.size, np.int32)
+            self.token_bytes[list(spelled.values())] = list(map(len, spelled))
+            self.words = self.ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
         data, offsets = from_bytes(_well_formed(texts))
-        if self.vocabulary.token_bytes is None:
-            ids, bounds = self._tokenize(data, offsets)
-        else:
+        if self.vocabulary.ordinary:
             is_start = _word_starts(data)
+            # White space that ends a text does not come before the next text's first word.
+            is_start[offsets[1:] - 1] = False
             is_start[offsets] = True
             starts = np.flatnonzero(is_start)
-            entries = self._look_up(to_bytes(data, starts))
-            counts = self.counts[entries]
-            ids = self.ids[ranges(offsets_of(self.counts)[entries], counts)]
-            bounds = offsets_of(counts)[np.searchsorted(starts, offsets)]
+            ids, bounds = from_bytes(self._look_up(to_bytes(data, starts)), "<u4")
+            bounds = bounds[np.searchsorted(starts, offsets)]
+        else:
+            encoded = [self._tokenize(data[start:end].tobytes()) for start, end in pairwise(offsets)]
+            ids, bounds = np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         return np.insert(ids, bounds[1:], self.vocabulary.end_id), np.diff(bounds) + 1
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The entry of each word in the memo. New words are encoded side by side where their cut is unambiguous."""
-        if self.words.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        data, offsets = from_bytes(coded.dictionary.slice(known))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from a memo. New words are encoded side by side where their cut is unambiguous."""
+        known = len(self.words) if self.words.nbytes < _MEMO_BYTES else 0
+        coded = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
+        data, offsets = from_bytes(coded.dictionary[known:])
         longer = np.flatnonzero(np.diff(offsets) > 1)
         opens_call = np.ones(len(offsets), bool)
         opens_call[longer] = ~_is_before_word(data, offsets[longer]) | (longer % _WORDS_PER_CALL == 0)
-        ids, _ = self._tokenize(data, offsets[opens_call])
-        counts = np.diff(np.searchsorted(offsets_of(self.vocabulary.token_bytes[ids]), offsets))
-        self.words, self.ids, self.counts = coded.dictionary, np.append(self.ids, ids), np.append(self.counts, counts)
-        return values_of(coded.indices)[known:]
+        texts = (data[start:end].tobytes() for start, end in pairwise(offsets[opens_call].tolist()))
+        ids = np.concatenate([np.zeros(0, "<u4"), *map(self._merge, texts)])
+        new_ids = to_bytes(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
+        self.words, self.ids = coded.dictionary, pa.concat_arrays([self.ids[:known], new_ids])
+        return self.ids.take(coded.indices[known:])
 
-    def _tokenize(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = (data[start:end].tobytes().decode() for start, end in pairwise(offsets.tolist()))
-        encoded = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of(np.fromiter(map(len, encoded), np.int64))
+    def _merge(self, text: bytes) -> np.ndarray:
+        """`tiktoken` applies the same merges three times as fast."""
+        if len(text) > _RANKED_BYTES or self.unusual.search(text):
+            return self._tokenize(text)
+        return self.ranked.encode_to_numpy(text.decode())
 
-    def _forget(self) -> None:
-        self.words, self.ids, self.counts = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+    def _tokenize(self, text: bytes) -> np.ndarray:
+        self.tokenizer = self.tokenizer or Tokenizer.from_str(self.vocabulary.definition)
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
 
 def _well_formed(texts: pa.Array) -> pa.Array:
@@ -162,12 +184,14 @@ def _well_formed(texts: pa.Array) -> pa.Array:
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """True at the white space before a word and at punctuation that follows a letter."""
     is_start = np.zeros(len(data) + 1, bool)
-    places = np.flatnonzero(data[1:-1] <= max(_PUNCTUATION)) + 1
-    is_start[places] = _is_before_word(data, places) | (_IS_PUNCTUATION[data[places]] & _IS_LETTER[data[places - 1]])
+    blanks = np.flatnonzero(data[:-1] <= ord(" "))
+    is_start[blanks] = _is_before_word(data, blanks)
+    marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] <= max(_PUNCTUATION))) + 1
+    is_start[marks] = _IS_PUNCTUATION[data[marks]] & _IS_LETTER[data[marks - 1]]
     return is_start
 
 
 def _is_before_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each place holds a space or line break that a visible character follows."""
-    here = data[places]
-    return ((here == ord(" ")) | (here == ord("\n"))) & ~_MAY_BE_BLANK[data[places + 1]]
+    here = data.take(places)
+    return ((here == ord(" ")) | (here == ord("\n"))) & ~_MAY_BE_NO_WORD.take(data[1:].take(places))
