@@ -1,7 +1,7 @@
 """A page's visible text as blocks, with what the markup declares about each."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -44,11 +44,16 @@ _HUGE_REFERENCE = re.compile(r"&#(?:0*+([0-9]{0,8}+)[0-9]*+)(?<=[0-9]{9})")
 
 
 class Block(NamedTuple):
-    """Blocks with one `container` are in the same article or, outside of any, have the same parent element."""
+    """Blocks with one `container` are in the same article or, outside of any, have the same parent element.
+
+    `shared_depth` counts the elements around both this block and the one before it, other than mere sections.
+    """
 
     text: str
     zone: int
     container: int
+    shared_depth: int
+    is_title: bool
 
 
 class _Element(NamedTuple):
@@ -78,9 +83,9 @@ def visible_blocks(html: str) -> list[Block]:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.stack, self.open_tags, self.elements = [_Element("", BODY, 0, 0)], Counter(), 0
+        self.stack, self.open_tags, self.elements = [_Element("", BODY, 0, 0)], defaultdict(int), 0
         self.texts: list[str] = []
-        self.linked = 0
+        self.linked = self.shared_depth = 0
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].is_seen:
@@ -91,8 +96,10 @@ class _Reader:
     def end_block(self) -> None:
         if self.texts and (text := " ".join("".join(self.texts).split())):
             _, zone, container, *_ = self.stack[-1]
-            is_menu = zone != ARTICLE and 3 * self.linked > 2 * len(text) and not self.open_tags["h1"]
-            self.blocks.append(Block(text, FURNITURE if is_menu else zone, container))
+            is_title = self.open_tags["h1"] > 0
+            is_menu = zone != ARTICLE and 3 * self.linked > 2 * len(text) and not is_title
+            self.blocks.append(Block(text, FURNITURE if is_menu else zone, container, self.shared_depth, is_title))
+            self.shared_depth = len(self.stack) - self.open_tags["section"]
         self.texts, self.linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -117,6 +124,7 @@ class _Reader:
             if self.texts and self.stack[-1].tag in _BLOCKS:
                 self.end_block()
             self.open_tags[self.stack.pop().tag] -= 1
+        self.shared_depth = min(self.shared_depth, len(self.stack) - self.open_tags["section"])
 
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:

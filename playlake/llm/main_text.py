@@ -1,7 +1,7 @@
 """The main text of web pages: what is left once the passages that a host repeats from page to page are removed."""
 
 from functools import partial
-from itertools import compress, pairwise
+from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from playlake.llm.words import Words
 # Text inside a declared article is taken for template only on the evidence of this many pages.
 MIN_PAGES_AGAINST_ARTICLE = 5
 
-_PARSED = "page_id long, url string, host long, blocks binary, zones array<int>, containers array<int>"
+_PARSED = "page_id long, url string, host long, blocks binary, facts array<int>"
+_FACTS = pa.list_(pa.int32())
 _EXTRACTED = "page_id long, url string, text string, n_chars long, repeated_blocks long"
 
 
@@ -37,7 +38,8 @@ def extract_main_text(
 
     So a quotation that two articles share stays. Repetition cannot expose the menu of a host with one page, a
     one-off advert or a reader's comment. Therefore blocks that the markup declares as furniture go too, and where
-    a page declares an article or a main part, so does all outside it. What stays is joined by blank lines.
+    a page declares an article or a main part, so does all outside it. So does all outside the smallest element
+    around the title and the container with the most text. What stays is joined by blank lines.
 
     A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size. They all show its
     template equally well, but a rare passage counts as repeated only in a part that has it twice.
@@ -64,8 +66,7 @@ def _parse(batches: Batches) -> Batches:
         yield with_columns(
             rows.drop_columns("html"),
             blocks=pa.array([compressor.compress("\n".join(block.text for block in page).encode()) for page in pages]),
-            zones=pa.array([[block.zone for block in page] for page in pages], pa.list_(pa.int32())),
-            containers=pa.array([[block.container for block in page] for page in pages], pa.list_(pa.int32())),
+            facts=pa.array([[int(fact) for block in page for fact in block[1:]] for page in pages], _FACTS),
         )
 
 
@@ -73,7 +74,8 @@ def _clean_host(pages: pa.RecordBatch, min_run: int, template_share: float) -> B
     decompressor = zstandard.ZstdDecompressor()
     contents = (decompressor.decompress(packed).decode() for packed in pages["blocks"].to_pylist())
     blocks = [block for content in contents if content for block in content.split("\n")]
-    (zone, offsets), (container, _) = from_lists(pages["zones"]), from_lists(pages["containers"])
+    facts, offsets = from_lists(pages["facts"])
+    (zone, container, shared_depth, is_title), offsets = facts.reshape(-1, 4).T, offsets // 4
     page = owners(offsets)
 
     def on_page(flags: np.ndarray) -> np.ndarray:
@@ -95,11 +97,14 @@ def _clean_host(pages: pa.RecordBatch, min_run: int, template_share: float) -> B
     weight = np.bincount(where, coverage.block_words * (eligible & ~template), len(place))
     heaviest = np.zeros(len(pages))
     np.maximum.at(heaviest, place >> 32, weight)
-    is_content = (np.bincount(where, unique, len(place)) > 0) | (weight == heaviest[place >> 32])
-    kept = eligible & ~template & (is_content[where] | ~original[page])
+    is_core, has_unique = weight[where] == heaviest[page], np.bincount(where, unique, len(place))[where] > 0
+    kept = eligible & ~template & (is_core | has_unique | ~original[page])
     kept |= eligible & (zone == ARTICLE) & ~on_page(kept)[page]
 
-    texts = ["\n\n".join(compress(blocks[start:end], kept[start:end])) for start, end in pairwise(offsets.tolist())]
+    texts = []
+    for own in starmap(slice, pairwise(offsets.tolist())):
+        story = _story(kept[own] & (is_title[own] > 0), kept[own] & is_core[own], shared_depth[own])
+        texts.append("\n\n".join(compress(blocks[own][story], kept[own][story])))
     yield pa.record_batch(
         {
             "page_id": pages["page_id"],
@@ -111,6 +116,16 @@ def _clean_host(pages: pa.RecordBatch, min_run: int, template_share: float) -> B
     )
 
 
+def _story(is_title: np.ndarray, is_core: np.ndarray, shared_depth: np.ndarray) -> slice:
+    """The blocks of the smallest element around a page's first title and its core; all of them without a title."""
+    if not (is_title.any() and (is_core & ~is_title).any()):
+        return slice(None)
+    anchors = [is_title.argmax(), *np.flatnonzero(is_core)[[0, -1]]]
+    first, last = min(anchors), max(anchors)
+    breaks = np.flatnonzero(shared_depth < shared_depth[first + 1 : last + 1].min())
+    return slice(breaks[breaks <= first].max(initial=0), breaks[breaks > last].min(initial=len(is_core)))
+
+
 class _Coverage:
     """The repeated runs in the concatenated token streams of a host's pages."""
 

@@ -82,6 +82,8 @@ def test_every_page_gets_its_row_and_copies_keep_their_text(cluttered):
         (None, "junk", "", ""),
         (2, "https://a.example", "<nav>only a menu</nav>", ""),
         (3, "https://a.example", f"<div>teaser</div><article><p>{long}<p>🎧</article>", f"{long}\n\n🎧"),
+        (6, "https://a.example", "<p>advert<div><h1>t</h1><div><p>a b c</div></div><p>reply", "t\n\na b c"),
+        (7, "https://a.example", "<section><h1>t</h1><p>one two</section><section><p>end", "t\n\none two\n\nend"),
         *[(4, "https://b.example", f"<article>{copied}</article>", copied)] * 7,
         *[(5, "https://c.example", f"<p>{copied}", copied)] * 7,
     ]
