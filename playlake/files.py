@@ -2,11 +2,15 @@
 
 import json
 import uuid
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_BEING_WRITTEN = "_temporary"
+
 # The folders that this run made under a unique name. The library removes no others.
 _own_folders: set[str] = set()
 
@@ -17,7 +21,6 @@ class Entry:
 
     name: str
     is_folder: bool
-    modified_ms: int
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -75,37 +78,55 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    entries = (
-        Entry(status.getPath().getName(), status.isDirectory(), status.getModificationTime())
-        for status in system.listStatus(location)
-    )
-    return sorted((entry for entry in entries if entry.name[0] not in "_."), key=lambda entry: entry.name)
+    entries = (Entry(status.getPath().getName(), status.isDirectory()) for status in system.listStatus(location))
+    return sorted((entry for entry in entries if _is_visible(entry.name)), key=lambda entry: entry.name)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names of `list_folder`, which for a long folder takes a fraction of its time."""
+    return sorted(filter(_is_visible, _list_each(spark, path, [""]))) if exists(spark, path) else []
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has content and no Spark job is still writing to it."""
+    names = _list_each(spark, folder, [""])
+    return _BEING_WRITTEN not in names and any(map(_is_visible, names))
+
+
+def finished_files(spark: SparkSession, parent: str, names: Iterable[str], known: Iterable[str] = ()) -> list[str]:
+    """The files at any depth below `names`, by their path from `parent`. Folders that are being written have none.
+
+    Paths that are `known` to be files are not looked at again.
+    """
+    found, waiting, known = set(), set(names), set(known)
+    while waiting:
+        listed = set(_list_each(spark, parent, waiting - known))
+        found |= waiting & (listed | known)
+        inside = filter(_is_visible, listed - waiting)
+        waiting = {path for path in inside if f"{dirname(path)}/{_BEING_WRITTEN}" not in listed}
+    return sorted(found)
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
-    if not system.exists(location):
+    return system.getFileStatus(location).getModificationTime()
+
+
+def _list_each(spark: SparkSession, parent: str, paths: Collection[str]) -> list[str]:
+    """The content of each folder, and each file itself. All paths cross to the JVM and back as one string."""
+    if not paths:
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(name for found in joined.split("\0") if (name := found.rpartition("/")[2]) and name[0] not in "_.")
-
-
-def finished_files(spark: SparkSession, parent: str, name: str, limit: int | None = None) -> list[Entry]:
-    """The files at or below `name`, up to `limit`, by their path from `parent`. Folders being written have none."""
-    system, location = _resolve(spark, f"{parent}/{name}")
-    found, waiting = [], [(name, system.getFileStatus(location))]
-    while waiting and len(found) != limit:
-        path, status = waiting.pop()
-        if not status.isDirectory():
-            found.append(Entry(path, False, status.getModificationTime()))
-            continue
-        inside = {child.getPath().getName(): child for child in system.listStatus(status.getPath())}
-        if "_temporary" not in inside:
-            visible = sorted((child for child in inside if child[0] not in "_."), reverse=True)
-            waiting += [(f"{path}/{child}", inside[child]) for child in visible]
-    return found
+    system, location = _resolve(spark, parent)
+    root = f"{system.makeQualified(location).toString()}/"
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    asked = strings.stringToPath(strings.split("\0".join(root + path for path in paths), "\0"))
+    listed = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(asked))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(listed).mkString("\0")
+    return [path.removeprefix(root) for path in joined.split("\0") if path]
+
+
+def _is_visible(path: str) -> bool:
+    return basename(path)[0] not in "_."
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -96,11 +96,11 @@ class EvolvingFolder:
         # If an extract has turned up behind the cursor, all are offered again and the checkpoint picks the new one.
         cursor = before.cursor if sum(name <= before.cursor for name in extracts) <= before.extracts else ""
         due = [name for name in extracts if name > cursor or name in before.unfinished]
-        unfinished = [name for name in due if not files.finished_files(self.spark, self.folder, name, limit=1)]
-        others = (files.finished_files(self.spark, self.folder, name) for name in names if not _EXTRACT.fullmatch(name))
-        found = [entry.name for entry in sorted(sum(others, []), key=lambda entry: (entry.modified_ms, entry.name))]
-        passed = {*unfinished, *before.files}
-        fresh = [path for path in (*due, *found) if path not in passed]
+        unfinished = [name for name in due if not files.is_finished(self.spark, f"{self.folder}/{name}")]
+        found = files.finished_files(self.spark, self.folder, set(names) - set(extracts), known=before.files)
+        new_files = sorted(set(found) - set(before.files))
+        new_files.sort(key=lambda path: files.modified_ms(self.spark, f"{self.folder}/{path}"))
+        fresh = [*(name for name in due if name not in unfinished), *new_files]
         return fresh, _Progress(max(extracts, default=""), len(extracts), unfinished, found)
 
     def _read(self, group: _Group, stored: StructType) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +126,7 @@ class EvolvingFolder:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return []
             if len(paths) == 1:
-                paths = [entry.name for entry in files.finished_files(self.spark, self.folder, paths[0])]
+                paths = files.finished_files(self.spark, self.folder, paths)
             if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(paths) == 1:
                 raise
         middle = len(paths) // 2

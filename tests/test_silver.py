@@ -99,9 +99,9 @@ def test_a_run_opens_only_new_extracts_but_notices_one_behind_its_cursor(spark,
         land(frame("k int", (key,)), lake, "events")
     refine_table(spark, lake, "events")
     newest = land(frame("k int", (3,)), lake, "events")
-    with mock.patch.object(files, "finished_files", wraps=files.finished_files) as opened:
+    with mock.patch.object(files, "is_finished", wraps=files.is_finished) as opened:
         assert refine_table(spark, lake, "events").rows_read == 1
-    assert [call.args[2] for call in opened.call_args_list] == [newest]
+    assert [call.args[1] for call in opened.call_args_list] == [f"{lake.bronze('events')}/{newest}"]
     frame("k int", (4,)).write.parquet(f"{lake.bronze('events')}/events_19990101T000000000000Z")
     assert refine_table(spark, lake, "events").rows_read == 1
 
