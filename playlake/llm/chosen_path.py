@@ -80,7 +80,8 @@ def candidate_groups(sets: DataFrame, search: Search, seed: int, sets_per_task:
     )
     dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     dealt, compare = dealt.drop("size", "other"), partial(_search_bucket, search=search)
-    groups = store(map_groups(dealt, ["path", "low", "high"], compare, "members array<long>").distinct())
+    found = map_groups(dealt, ["path", "low", "high"], compare, "members array<long>").distinct()
+    groups = store(found, sum(level.measured["rows"] for level in levels))
     for level in levels:
         level.release()
     return groups

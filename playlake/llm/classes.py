@@ -60,28 +60,22 @@ class Links:
         return pa.record_batch({"node": self.nodes[linked], "links": self.counts[linked], "root": roots})
 
 
-def classify(rows: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
+def classify(rows: DataFrame, nodes: Step, found: DataFrame) -> DataFrame:
     """Add to (id, fingerprint, ...) rows their `n_links` and `class_id`, the least id that links lead to.
 
     `nodes` are the `distinct_contents`, and `found` what the comparing tasks report. Copies are linked to another.
     """
-    linked = store(found.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))).rows
+    per_node = found.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    linked = store(per_node, nodes.measured["rows"]).rows.withColumn("root", F.array_min("roots"))
     # Only the trees that share a node with another task's tree are left to connect.
-    linked = linked.withColumn("root", F.array_min("roots"))
     merged = connected_components(linked.selectExpr("root AS src", "explode(roots) AS dst"), ordered_passes=2)
     links = lookup(linked.drop("roots"), merged.withColumnRenamed("node", "root"), "root")
-    related = store(
-        lookup(nodes, links, "node")
-        .where((F.col("copies") > 1) | F.isnotnull("links"))
-        .select(
-            "fingerprint",
-            "first_id",
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-            F.coalesce("component", "root", "node").alias("component"),
-        )
-    ).rows
+    related = lookup(nodes.rows, links, "node").where((F.col("copies") > 1) | F.isnotnull("links"))
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    component = F.coalesce("component", "root", "node").alias("component")
+    related = store(related.select("fingerprint", "first_id", n_links, component), nodes.measured["rows"]).rows
     named = lookup(related, related.groupBy("component").agg(F.min("first_id").alias("class_id")), "component")
-    classes = store(named.select("fingerprint", "n_links", "class_id"))
+    classes = store(named.select("fingerprint", "n_links", "class_id"), nodes.measured["rows"])
     return rows.join(join_side(classes), "fingerprint", "left").withColumns(
         {"n_links": F.zeroifnull("n_links"), "class_id": F.coalesce("class_id", "id")}
     )

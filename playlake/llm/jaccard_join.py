@@ -14,6 +14,7 @@ from playlake.llm.selection import repeat_documents, text_digest
 from playlake.llm.shingles import fingerprints, minhashes, overlaps, shingle_sets, sketch
 from playlake.llm.tasks import Batches, join_side, map_groups, portions, store
 from playlake.operators.joins import lookup
+from playlake.scratch import Step
 
 _SIGNED = "id long, digest long, fingerprint binary, size long, tokens array<int>, sketch binary"
 _CONTENTS = "node long, copies long, tile long, set binary"
@@ -48,16 +49,16 @@ def jaccard_join(
     sets = distinct_contents(signed.rows.withColumn("example", F.struct("id", "digest")).drop("digest"))
     search = Search.for_recall(recall, threshold, sets.measured["rows"], small_bucket)
     groups = candidate_groups(sets.rows, search, seed, sets_per_task)
-    tiles = store(_tiles(groups.rows, sets.rows, shingles_per_tile))
+    tiles = _tiles(groups.rows, sets, shingles_per_tile)
+    tile_pairs = store(_tile_pairs(groups.rows, tiles.rows), tiles.measured["rows"])
 
     is_example = F.col("id").eqNullSafe(F.col("example.id")) & (F.col("digest") == F.col("example.digest"))
     wanted = texts.join(join_side(tiles), is_example).select("node", "copies", "tile", "text")
     contents = wanted.mapInArrow(partial(_shingle, width=shingle_words), _CONTENTS)
-    paired = lookup(contents, _tile_pairs(groups.rows, tiles.rows), "tile", "inner").withColumns(
-        {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-    )
+    paired = contents.join(join_side(tile_pairs), "tile").withColumn("other", F.explode("others")).drop("others")
+    paired = paired.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     found = map_groups(paired, ["low", "high"], partial(_verify, threshold=threshold), FOUND)
-    classes = classify(signed.rows.select("id", "digest", "fingerprint"), sets.rows, found)
+    classes = classify(signed.rows.select("id", "digest", "fingerprint"), sets, found)
     kept = F.col("id").eqNullSafe(F.col("class_id"))
     return classes.select(F.col("id").alias("doc_id"), "class_id", "n_links", kept.alias("kept"), "digest")
 
@@ -84,26 +85,25 @@ def _sign(batches: Batches, width: int) -> Batches:
         )
 
 
-def _tiles(groups: DataFrame, sets: DataFrame, shingles_per_tile: int) -> DataFrame:
+def _tiles(groups: DataFrame, sets: Step, shingles_per_tile: int) -> Step:
     """Put every candidate set into one tile of bounded size, beside sets that it was proposed with."""
     leaders = groups.select(F.explode("members").alias("node"), F.col("members")[0].alias("leader"))
-    candidates = store(
-        sets.select("node", "copies", "example", "size").join(
-            leaders.groupBy("node").agg(F.min("leader").alias("leader")), "node"
-        )
-    ).rows
+    led = leaders.groupBy("node").agg(F.min("leader").alias("leader"))
+    described = sets.rows.select("node", "copies", "example", "size").join(led, "node")
+    candidates = store(described, sets.measured["rows"]).rows
     parts = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / shingles_per_tile)
     tile = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts"))
     sized = lookup(candidates, candidates.groupBy("leader").agg(parts.alias("parts")), "leader", "inner")
-    return sized.select("node", "copies", "example", tile.alias("tile"))
+    return store(sized.select("node", "copies", "example", tile.alias("tile")), sets.measured["rows"])
 
 
 def _tile_pairs(groups: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The (tile, other) that share a candidate group. A pair of sets lies in one of them, so it is counted once."""
+    """For each tile, the `others` that share a group with it. Two sets lie in one pair of tiles, and so count once."""
     members = groups.select(F.xxhash64("members").alias("group"), "members").withColumn("node", F.explode("members"))
     placed = lookup(members.drop("members"), tiles.select("node", "tile"), "node", "inner")
-    shared = placed.groupBy("group").agg(F.sort_array(F.collect_set("tile")).alias("tiles")).select("tiles").distinct()
-    return shared.withColumn("tile", F.explode("tiles")).select("tile", F.explode("tiles").alias("other")).distinct()
+    shared = placed.groupBy("group").agg(F.collect_set("tile").alias("tiles"))
+    pairs = shared.withColumn("tile", F.explode("tiles")).select("tile", F.explode("tiles").alias("other"))
+    return pairs.groupBy("tile").agg(F.collect_set("other").alias("others"))
 
 
 def _shingle(batches: Batches, width: int) -> Batches:

@@ -21,10 +21,16 @@ BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 16 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RESULTS_PER_BATCH = 256
+_ROWS_PER_FILE = 1_000_000
 
 
-def store(df: DataFrame, **measures: Column) -> Step:
-    """Write a step to the shared folder, count its `rows`, and free the shuffle files that led to it."""
+def store(df: DataFrame, at_most: int | None = None, **measures: Column) -> Step:
+    """Write a step to the shared folder, count its `rows`, and free the shuffle files that led to it.
+
+    Narrow rows that are known to be `at_most` so many are written to few files, however many partitions made them.
+    """
+    if at_most is not None:
+        df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, at_most // _ROWS_PER_FILE))
     settings = df.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
