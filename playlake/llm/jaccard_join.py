@@ -12,7 +12,7 @@ from playlake.llm.chosen_path import Search, candidate_groups
 from playlake.llm.classes import FOUND, Links, classify, distinct_contents
 from playlake.llm.selection import repeat_documents, text_digest
 from playlake.llm.shingles import fingerprints, minhashes, overlaps, shingle_sets, sketch
-from playlake.llm.tasks import Batches, join_side, map_groups, portions, store
+from playlake.llm.tasks import Batches, join_side, limit_arrow_batches, map_groups, portions, store
 from playlake.operators.joins import lookup
 from playlake.scratch import Step
 
@@ -44,6 +44,7 @@ def jaccard_join(
     texts form one class. Repeated rows are linked like any copies, and each gets its row. A row with a null
     `doc_id` is kept only if its class has no other id. No documents give no rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_digest(), "text")
     signed = store(texts.mapInArrow(partial(_sign, width=shingle_words), _SIGNED))
     sets = distinct_contents(signed.rows.withColumn("example", F.struct("id", "digest")).drop("digest"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import inflate, offsets_of, opens_run, sums, values_of
 from playlake.llm.ngram_counts import Totals, count_ngrams, each_block, preceding
-from playlake.llm.tasks import Batches
+from playlake.llm.tasks import Batches, limit_arrow_batches
 
 MAX_ORDER = 5
 # A context's frequency class is the number of these counts that it reaches. Class 0 is a context never seen.
@@ -63,6 +63,7 @@ def score_documents(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    limit_arrow_batches(docs.sparkSession)
     trains = ~held_out.eqNullSafe(True)
     tunes = trains & (F.pmod(F.xxhash64("doc_id"), F.lit(tuning_folds)) == 0)
     rows = docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), tunes.alias("tunes"), "text")

@@ -13,7 +13,7 @@ from playlake.llm.arrays import from_lists, offsets_of, owners, sums, with_colum
 from playlake.llm.html_blocks import ARTICLE, FURNITURE, visible_blocks
 from playlake.llm.lines import host_of
 from playlake.llm.suffix_array import repeats
-from playlake.llm.tasks import Batches, join_side, map_groups, portions, store
+from playlake.llm.tasks import Batches, join_side, limit_arrow_batches, map_groups, portions, store
 from playlake.llm.words import Words
 
 # Text inside a declared article is taken for template only on the evidence of this many pages.
@@ -47,6 +47,7 @@ def extract_main_text(
     A null or empty page gives an empty text, and broken markup is read as far as it goes. Pages without a host
     form one. Repeated rows and copies of a page keep their text. No pages give no rows.
     """
+    limit_arrow_batches(pages.sparkSession)
     located = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of("url")).alias("host"), "html")
     needed = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + 64) / bytes_per_array)
     large = store(located.groupBy("host").agg(needed.alias("parts")).where(F.col("parts") > 1))

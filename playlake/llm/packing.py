@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import offsets_of, opens_run, values_of, with_columns
 from playlake.llm.best_fit import best_fit_decreasing
-from playlake.llm.tasks import Batches, map_groups, store
+from playlake.llm.tasks import Batches, limit_arrow_batches, map_groups, store
 from playlake.llm.tokens import Vocabulary, cut_pieces
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -35,6 +35,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_arrow_batches(docs.sparkSession)
     describe = partial(_describe_pieces, vocabulary=vocabulary, capacity=capacity)
     pieces = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _PIECES))
     instances = max(1, -(-pieces.measured["rows"] // pieces_per_task))

@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm.arrays import opens_run, values_of
@@ -20,10 +20,20 @@ PORTION_BYTES = 1 << 20
 BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 16 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RESULTS_PER_BATCH = 256
 _ROWS_PER_FILE = 1_000_000
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts cross to Python a few megabytes at a time, unless the session has its own limit.
+
+    Every core buffers a batch several times over, outside the JVM's heap. The setting stays, as results are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * PORTION_BYTES))
+
+
 def store(df: DataFrame, at_most: int | None = None, **measures: Column) -> Step:
     """Write a step to the shared folder, count its `rows`, and free the shuffle files that led to it.
 

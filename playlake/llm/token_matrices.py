@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import from_bytes, offsets_of, ranges, to_bytes, to_lists
 from playlake.llm.best_fit import best_fit_decreasing
-from playlake.llm.tasks import Batches
+from playlake.llm.tasks import Batches, limit_arrow_batches
 from playlake.llm.tokens import Pieces, Vocabulary, cut_pieces
 
 _SEQUENCES = (
@@ -45,6 +45,7 @@ def write_token_matrices(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
+    limit_arrow_batches(docs.sparkSession)
     dtype = np.dtype("<u2" if max(vocabulary.size, sequence_length, pad_id + 1) <= 1 << 16 else "<u4")
     lay_out = partial(_lay_out, width=sequence_length, pad_id=pad_id)
 
