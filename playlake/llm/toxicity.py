@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.arrays import from_lists, offsets_of, owners, to_lists, values_of
 from playlake.llm.subwords import BUCKET_BITS, Bags
-from playlake.llm.tasks import Batches, join_side, portions, sample, store
+from playlake.llm.tasks import PORTION_BYTES, Batches, join_side, limit_arrow_batches, portions, sample, store
 
 # An n-gram gets a vector only if its G statistic against the label reaches this, as about 1 in 2,000 do by chance.
 MIN_SIGNIFICANCE = 12.0
@@ -65,9 +65,10 @@ def train_toxicity_model(
     toxic, and copies of a text count once. Without examples of both classes, every text gets the smoothed share
     of toxic examples, which is below one half if there are none at all.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = labels.where(F.isnotnull("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = store(sample(store(verdicts), max_examples, F.lit(seed), "doc_id"))
+    labelled = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    drawn = store(sample(store(labelled), max_examples, F.lit(seed), "doc_id"))
     texts = docs.select("doc_id", "text").join(join_side(drawn), "doc_id")
     examples = store(texts.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic=F.count_if("toxic"))
     classes = np.array([examples.measured["rows"] - examples.measured["toxic"], examples.measured["toxic"]])
@@ -117,7 +118,8 @@ def _telling_subwords(examples: DataFrame, classes: np.ndarray, limit: int) -> t
 def _count_texts(batches: Batches) -> Batches:
     """In how many of a task's clean and toxic texts each bucket occurs."""
     counts = np.zeros(2 << BUCKET_BITS, np.int32)
-    for rows in portions(batches, "text"):
+    # Listing every n-gram of every text takes about a hundred bytes per character.
+    for rows in portions(batches, "text", PORTION_BYTES // 4):
         text, bucket, _ = Bags.of(rows["text"]).counts()
         np.add.at(counts, 2 * bucket + values_of(rows["toxic"])[text], np.int32(1))
     seen = np.flatnonzero(counts.view(np.int64))
