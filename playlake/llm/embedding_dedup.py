@@ -6,6 +6,7 @@ therefore misses no pair, and it works in few dimensions, where space can be par
 first gives all blocks the same part of the variance.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -22,6 +23,7 @@ from playlake.llm.vectors import Tree, as_matrix, depth_for, fetch_sample, finge
 
 # Budgets are widened by far more than rounding can take away: a little in double precision, more in single.
 _SLACK, _SINGLE_SLACK = 1e-12, 1e-5
+_COSINE_SLACK = 1e-3
 _ROWS_PER_ROUTING = 1_024
 _PAIRS_PER_STRIP = 1 << 18
 _CANDIDATES_PER_STEP = 1 << 11
@@ -64,7 +66,7 @@ def near_duplicate_vectors(
         partial(_join_cell, subspaces=subspaces, min_cosine=min_cosine),
         FOUND,
     )
-    return classify(rows.drop("embedding"), distinct.rows, found).select(
+    return classify(rows.drop("embedding"), distinct, found).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -138,24 +140,43 @@ def _join_cell(residents: pa.RecordBatch, visitors: pa.RecordBatch, subspaces: S
     rows, cell = pa.concat_batches([residents, visitors]), residents["cell"][0].as_py()
     block, directions, links = cell // subspaces.trees[0].cells, subspaces.directions(rows), Links(rows)
     lives_here = values_of(rows["homes"].flatten()).reshape(len(rows), -1)[:, block] == cell
-
-    # One product of these gives a visitor's squared distance to a resident within the block.
-    points = subspaces.project(directions, block)
-    squares, ones = np.square(points).sum(axis=1), np.ones(len(rows))
-    as_visitor = np.column_stack([-2 * points, squares, ones]).astype(np.float32)
-    as_resident = np.column_stack([points, ones, squares])[: len(residents)].T.astype(np.float32, order="C")
-    budget, strip = np.float32(subspaces.budgets[block] + _SINGLE_SLACK), max(1, _PAIRS_PER_STRIP // len(residents))
-
-    for first in range(len(residents), len(rows), strip):
-        in_range = np.flatnonzero(as_visitor[first : first + strip] @ as_resident <= budget)
-        for start in range(0, len(in_range), _CANDIDATES_PER_STEP):
-            one, other = np.divmod(in_range[start : start + _CANDIDATES_PER_STEP], len(residents))
-            one += first
-            once = ~lives_here[one] | (links.nodes[one] < links.nodes[other])
-            one, other = one[once], other[once]
-            similar = np.einsum("ij,ij->i", directions[one], directions[other]) >= min_cosine
-            if similar.any():
-                one, other = one[similar], other[similar]
-                owned = subspaces.first_block_within_budget(directions[one] - directions[other]) == block
-                links.add(one[owned], other[owned])
+    living, visiting = np.split(subspaces.project(directions, block), [len(residents)])
+    rounded = directions.astype(np.float32)
+
+    def cosines(among: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return np.vecdot(*among.take(pairs, axis=0))
+
+    for pairs in _range_join(visiting, living, subspaces.budgets[block] + _SINGLE_SLACK):
+        pairs[0] += len(residents)
+        pairs = pairs[:, cosines(rounded, pairs) >= min_cosine - _COSINE_SLACK]
+        if pairs.size:
+            once = ~lives_here[pairs[0]] | np.less(*links.nodes[pairs])
+            one, other = pairs[:, once & (cosines(directions, pairs) >= min_cosine)]
+            owned = subspaces.first_block_within_budget(directions[one] - directions[other]) == block
+            links.add(one[owned], other[owned])
     yield links.found()
+
+
+def _range_join(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+    """The places of the pairs within a squared distance, by a sweep along the axis that the tree splits last."""
+    orders = [np.argsort(side[:, -1]) for side in (left, right)]
+    left, right, reach = left[orders[0]], right[orders[1]], np.sqrt(budget)
+    # One product of these gives the squared distances.
+    as_left = np.column_stack([-2 * left, np.vecdot(left, left), np.ones(len(left))]).astype(np.float32)
+    as_right = np.vstack([right.T, np.ones(len(right)), np.vecdot(right, right)]).astype(np.float32, order="C")
+    strip, heights = max(1, _PAIRS_PER_STRIP // len(right)), right[:, -1].copy()
+    for first in range(0, len(left), strip):
+        swept = left[first : first + strip, -1]
+        start, end = np.searchsorted(heights, [swept[0] - reach, swept[-1] + reach])
+        in_range = _rare_places(as_left[first : first + strip] @ as_right[:, start:end] <= np.float32(budget))
+        for done in range(0, len(in_range), _CANDIDATES_PER_STEP):
+            row, column = np.divmod(in_range[done : done + _CANDIDATES_PER_STEP], end - start)
+            yield np.array([orders[0][first + row], orders[1][start + column]])
+
+
+def _rare_places(flags: np.ndarray) -> np.ndarray:
+    """What `np.flatnonzero` gives, faster where nearly all flags are false."""
+    packed = np.packbits(flags)
+    octets = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[octets]).view(bool))
+    return 8 * octets[bits >> 3] + (bits & 7)

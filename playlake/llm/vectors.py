@@ -30,6 +30,8 @@ def fingerprint() -> Column:
 def as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     """The vectors in double precision. Shorter ones are continued with zeros."""
     values, offsets = from_lists(embeddings)
+    if len(values) == len(embeddings) * width:
+        return values.reshape(-1, width).astype(float)
     matrix = np.zeros((len(embeddings), width))
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
     return matrix
@@ -37,8 +39,11 @@ def as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
 
 def unit(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, without overflow."""
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    with np.errstate(over="ignore"):
+        squares = np.vecdot(matrix, matrix)
+    if not ((1e-200 < squares) & (squares < 1e200)).all():
+        return unit(matrix / np.abs(matrix).max(axis=1, keepdims=True))
+    return matrix / np.sqrt(squares)[:, None]
 
 
 def fetch_sample(vectors: Step, size: int, key: str) -> pa.RecordBatch:
