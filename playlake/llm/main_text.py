@@ -9,12 +9,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import from_lists, offsets_of, owners, sums, with_columns
+from playlake.llm.arrays import GOLDEN, from_lists, mix, offsets_of, owners, sums, values_of, with_columns
 from playlake.llm.html_blocks import ARTICLE, FURNITURE, visible_blocks
 from playlake.llm.lines import host_of
 from playlake.llm.suffix_array import repeats
-from playlake.llm.tasks import Batches, join_side, limit_arrow_batches, map_groups, portions, store
+from playlake.llm.tasks import Batches, join_side, limit_arrow_batches, portions, store
 from playlake.llm.words import Words
+from playlake.operators.joins import lookup
 
 # Text inside a declared article is taken for template only on the evidence of this many pages.
 MIN_PAGES_AGAINST_ARTICLE = 5
@@ -41,8 +42,9 @@ def extract_main_text(
     a page declares an article or a main part, so does all outside it. So does all outside the smallest element
     around the title and the container with the most text. What stays is joined by blank lines.
 
-    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size. They all show its
-    template equally well, but a rare passage counts as repeated only in a part that has it twice.
+    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size. Each shows the host's
+    template. A rare notice may be on one page per part, so the runs that stand apart are also counted over all
+    parts. Only a run that elsewhere occurs solely in pages' largest containers must share a part with one of them.
 
     A null or empty page gives an empty text, and broken markup is read as far as it goes. Pages without a host
     form one. Repeated rows and copies of a page keep their text. No pages give no rows.
@@ -51,11 +53,16 @@ def extract_main_text(
     located = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of("url")).alias("host"), "html")
     needed = F.ceil(F.sum(F.zeroifnull(F.octet_length("html")) + 64) / bytes_per_array)
     large = store(located.groupBy("host").agg(needed.alias("parts")).where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("parts", F.lit(1)))
     parsed = located.mapInArrow(_parse, _PARSED)
-    dealt = parsed.join(join_side(large), "host", "left").withColumn("part", part).drop("parts")
-    clean = partial(_clean_host, min_run=min_run, template_share=template_share)
-    return map_groups(dealt, ["host", "part"], clean, _EXTRACTED)
+    # All that follows reads this one shuffle, so the pages are parsed and moved once.
+    dealt = parsed.join(join_side(large), "host", "left").withColumn("part", part).repartition("host", "part")
+
+    def clean(own_pages: pa.Table, shared: pa.Table) -> pa.Table:
+        return _clean_host(pa.concat_batches(own_pages.to_batches()), shared["run"].to_numpy(), min_run, template_share)
+
+    shared_runs = _runs_of_several_parts(dealt, min_run).groupBy("host", "part")
+    return dealt.groupBy("host", "part").cogroup(shared_runs).applyInArrow(clean, _EXTRACTED)
 
 
 def _parse(batches: Batches) -> Batches:
@@ -71,48 +78,63 @@ def _parse(batches: Batches) -> Batches:
         )
 
 
-def _clean_host(pages: pa.RecordBatch, min_run: int, template_share: float) -> Batches:
+def _runs_of_several_parts(dealt: DataFrame, min_run: int) -> DataFrame:
+    """The (host, part, run) of runs that stand apart in more than one part. No part gets more than it reported."""
+    sightings = dealt.mapInArrow(partial(_runs_apart, min_run=min_run), "host long, part long, run long")
+    spread = sightings.groupBy("host", "run").agg((F.min("part") != F.max("part")).alias("is_shared"))
+    return lookup(sightings, spread.where("is_shared"), ["host", "run"], "left_semi")
+
+
+def _runs_apart(batches: Batches, min_run: int) -> Batches:
+    """For hosts in several parts, the hash of each run that reaches text outside its page's largest container."""
+    for pages in portions(batches, "blocks"):
+        layout = _Layout(pages)
+        containers = np.bincount(np.unique(layout.place[layout.eligible]) >> 32, minlength=len(pages))
+        pages = pages.filter(pa.array((containers > 1) & values_of(pages["parts"].is_valid())))
+        if len(pages):
+            layout = _Layout(pages)
+            stream = _Stream(_blocks_of(pages), layout.offsets, min_run)
+            is_apart = layout.eligible & ~layout.in_heaviest(stream.block_words * layout.eligible)
+            starts = stream.runs_reaching(is_apart)
+            runs = with_columns(pages.select(["host", "part"]).take(stream.page[starts]), run=stream.hashes(starts))
+            yield from pa.table(runs).group_by(runs.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _blocks_of(pages: pa.RecordBatch) -> list[str]:
     decompressor = zstandard.ZstdDecompressor()
     contents = (decompressor.decompress(packed).decode() for packed in pages["blocks"].to_pylist())
-    blocks = [block for content in contents if content for block in content.split("\n")]
-    facts, offsets = from_lists(pages["facts"])
-    (zone, container, shared_depth, is_title), offsets = facts.reshape(-1, 4).T, offsets // 4
-    page = owners(offsets)
+    return [block for content in contents if content for block in content.split("\n")]
 
-    def on_page(flags: np.ndarray) -> np.ndarray:
-        return sums(flags, offsets, np.int64) > 0
 
-    best_zone = np.zeros(len(pages), zone.dtype)
-    np.maximum.at(best_zone, page, zone)
-    eligible = (zone == best_zone[page]) & (zone != FURNITURE)
-
-    coverage = _Coverage(Words(pa.array(blocks, pa.string())), offsets, min_run)
-    repeated = coverage.blocks_on(np.ones(len(pages), bool), np.full(len(pages), 2))
+def _clean_host(pages: pa.RecordBatch, shared_runs: np.ndarray, min_run: int, template_share: float) -> pa.Table:
+    """Extract the pages of a host, or of one part of it. Other parts are known to have the `shared_runs` too."""
+    blocks, layout = _blocks_of(pages), _Layout(pages)
+    page, eligible, on_page = layout.page, layout.eligible, layout.on_page
+    stream = _Stream(blocks, layout.offsets, min_run)
+    found = _Repeats(stream)
+    on_two_pages = found.starts_on(np.ones(len(pages), bool), np.full(len(pages), 2))
+    repeated = stream.covered_blocks(np.concatenate([on_two_pages, stream.find(shared_runs)]))
     unique = eligible & ~repeated
     original = on_page(unique)
-    quorum = np.maximum(template_share * original.sum(), np.where(best_zone == ARTICLE, MIN_PAGES_AGAINST_ARTICLE, 2))
-    template = coverage.blocks_on(original, quorum)
+    fewest = np.where(layout.best_zone == ARTICLE, MIN_PAGES_AGAINST_ARTICLE, 2)
+    template = stream.covered_blocks(found.starts_on(original, np.maximum(template_share * original.sum(), fewest)))
 
     # The container with the most text counts as content even if another page has a copy of it.
-    place, where = np.unique(page << 32 | container, return_inverse=True)
-    weight = np.bincount(where, coverage.block_words * (eligible & ~template), len(place))
-    heaviest = np.zeros(len(pages))
-    np.maximum.at(heaviest, place >> 32, weight)
-    is_core, has_unique = weight[where] == heaviest[page], np.bincount(where, unique, len(place))[where] > 0
-    kept = eligible & ~template & (is_core | has_unique | ~original[page])
-    kept |= eligible & (zone == ARTICLE) & ~on_page(kept)[page]
+    is_core = layout.in_heaviest(stream.block_words * (eligible & ~template))
+    kept = eligible & ~template & (is_core | (layout.container_totals(unique) > 0) | ~original[page])
+    kept |= eligible & (layout.zone == ARTICLE) & ~on_page(kept)[page]
 
     texts = []
-    for own in starmap(slice, pairwise(offsets.tolist())):
-        story = _story(kept[own] & (is_title[own] > 0), kept[own] & is_core[own], shared_depth[own])
+    for own in starmap(slice, pairwise(layout.offsets.tolist())):
+        story = _story(kept[own] & (layout.is_title[own] > 0), kept[own] & is_core[own], layout.shared_depth[own])
         texts.append("\n\n".join(compress(blocks[own][story], kept[own][story])))
-    yield pa.record_batch(
+    return pa.table(
         {
             "page_id": pages["page_id"],
             "url": pages["url"],
             "text": pa.array(texts, pa.string()),
             "n_chars": pa.array(map(len, texts), pa.int64()),
-            "repeated_blocks": sums(repeated, offsets, np.int64),
+            "repeated_blocks": sums(repeated, layout.offsets, np.int64),
         }
     )
 
@@ -127,27 +149,84 @@ def _story(is_title: np.ndarray, is_core: np.ndarray, shared_depth: np.ndarray)
     return slice(breaks[breaks <= first].max(initial=0), breaks[breaks > last].min(initial=len(is_core)))
 
 
-class _Coverage:
-    """The repeated runs in the concatenated token streams of a host's pages."""
+class _Layout:
+    """What the markup says about the blocks of some pages. Those in their page's most likely zone are `eligible`."""
+
+    def __init__(self, pages: pa.RecordBatch) -> None:
+        facts, offsets = from_lists(pages["facts"])
+        self.zone, container, self.shared_depth, self.is_title = facts.reshape(-1, 4).T
+        self.offsets = offsets // 4
+        self.page = owners(self.offsets)
+        self.place = self.page << 32 | container
+        self.best_zone = np.zeros(len(pages), self.zone.dtype)
+        np.maximum.at(self.best_zone, self.page, self.zone)
+        self.eligible = (self.zone == self.best_zone[self.page]) & (self.zone != FURNITURE)
+
+    def on_page(self, flags: np.ndarray) -> np.ndarray:
+        return sums(flags, self.offsets, np.int64) > 0
+
+    def container_totals(self, weights: np.ndarray) -> np.ndarray:
+        """For each block, the weight of all blocks in its container."""
+        where = np.unique(self.place, return_inverse=True)[1]
+        return np.bincount(where, weights)[where]
+
+    def in_heaviest(self, weights: np.ndarray) -> np.ndarray:
+        """The blocks whose container no other on the page outweighs."""
+        totals, heaviest = self.container_totals(weights), np.zeros(len(self.best_zone))
+        np.maximum.at(heaviest, self.page, totals)
+        return totals == heaviest[self.page]
+
 
-    def __init__(self, words: Words, page_offsets: np.ndarray, min_run: int) -> None:
+class _Stream:
+    """The concatenated tokens of some pages. A run is `min_run` consecutive tokens, and is named by its start."""
+
+    def __init__(self, blocks: list[str], page_offsets: np.ndarray, min_run: int) -> None:
+        words, page = Words(pa.array(blocks, pa.string())), owners(page_offsets)
         self.block_words, self.min_run = np.diff(words.offsets), min_run
         # A boundary token follows every block. The one that ends a page is that page's own, so no run passes it.
-        page = owners(page_offsets)
         boundaries = np.where(np.diff(page, append=-1) != 0, page + 1, 0).astype(np.uint64)
-        tokens = np.insert(words.hashes(), words.offsets[1:], boundaries)
+        self.tokens = np.insert(words.hashes(), words.offsets[1:], boundaries)
         self.block_offsets = offsets_of(self.block_words + 1)
-        self.starts, self.run = repeats(tokens, min_run)
-        self.page = np.repeat(page, self.block_words + 1)[self.starts]
-        self.sightings = np.unique(self.run << 32 | self.page, return_counts=True)[0]
-
-    def blocks_on(self, counted_pages: np.ndarray, quorum: np.ndarray) -> np.ndarray:
-        """The blocks mostly covered by runs that occur on as many of `counted_pages` as their own page's `quorum`."""
-        pages_of_run = np.bincount(self.sightings >> 32, counted_pages[self.sightings & 0xFFFFFFFF])
-        starts, size = self.starts[pages_of_run[self.run] >= quorum[self.page]], self.block_offsets[-1]
-        depth = np.zeros(size + 1, np.int64)
+        self.page = np.repeat(page, self.block_words + 1)
+
+    def runs_reaching(self, blocks: np.ndarray) -> np.ndarray:
+        """The runs with a token in one of the flagged blocks."""
+        flagged_before, starts = offsets_of(np.repeat(blocks, self.block_words + 1)), self._runs()
+        return starts[flagged_before[starts + self.min_run] > flagged_before[starts]]
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(self.min_run):
+            hashes = mix(hashes + self.tokens[starts + step] + GOLDEN)
+        return hashes.view(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The runs that have one of these `hashes`."""
+        starts = self._runs() if len(hashes) else np.zeros(0, np.int64)
+        return starts[np.isin(self.hashes(starts), hashes)]
+
+    def covered_blocks(self, starts: np.ndarray) -> np.ndarray:
+        """The blocks of which these runs cover most words."""
+        depth = np.zeros(len(self.tokens) + 1, np.int64)
         depth[starts] += 1
         depth[starts + self.min_run] -= 1
-        covered = np.cumsum(depth[:size]) > 0
+        covered = np.cumsum(depth[:-1]) > 0
         covered[self.block_offsets[1:] - 1] = False
         return 2 * sums(covered, self.block_offsets, np.int64) > self.block_words
+
+    def _runs(self) -> np.ndarray:
+        return np.flatnonzero(self.page[: -self.min_run] == self.page[self.min_run :])
+
+
+class _Repeats:
+    """The runs that the suffix array of a stream shows more than once, and the pages that each is on."""
+
+    def __init__(self, stream: _Stream) -> None:
+        self.starts, self.run = repeats(stream.tokens, stream.min_run)
+        self.page = stream.page[self.starts]
+        self.sightings = np.unique(self.run << 32 | self.page, return_counts=True)[0]
+
+    def starts_on(self, counted_pages: np.ndarray, quorum: np.ndarray) -> np.ndarray:
+        """The runs that occur on as many of `counted_pages` as their own page's `quorum`."""
+        pages_of_run = np.bincount(self.sightings >> 32, counted_pages[self.sightings & 0xFFFFFFFF])
+        return self.starts[pages_of_run[self.run] >= quorum[self.page]]

@@ -75,6 +75,19 @@ def test_without_telling_markup_repetition_alone_finds_the_boilerplate(cluttered
     assert_rows(found.select("page_id", "text"), *expected, (99, notice))
 
 
+@pytest.mark.parametrize("bytes_per_array", [1 << 20, 12_000], ids=["whole host", "host in parts"])
+def test_a_notice_on_just_two_pages_goes_wherever_they_are_dealt(cluttered, bytes_per_array):
+    rows, expected = [], []
+    for number in range(120):
+        story, caption = prose(100 + number, 60), prose(500 + number, 12)
+        notice = f"{prose(1_000 + number // 2, 20)} offer{number}"
+        markup = "".join(f"<div><p>{text}</div>" for text in (story, caption, notice))
+        rows.append((number, f"https://site.example/{number}", markup))
+        expected.append((number, f"{story}\n\n{caption}"))
+    found = extract_main_text(cluttered(PAGES, rows), bytes_per_array=bytes_per_array)
+    assert_rows(found.select("page_id", "text"), *expected)
+
+
 def test_every_page_gets_its_row_and_copies_keep_their_text(cluttered):
     long, copied = prose(0, 100_000), prose(1, 50)
     pages = [
