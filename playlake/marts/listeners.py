@@ -33,10 +33,8 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = PLAYS.read(spark, data_dir)
     timeline = listening_timeline(raw)
     plays = listener_plays(raw).select(USERS.key, PLAYS.time, PLAYS.key, TRACKS.key, "listen_duration")
-    plays = timeline.with_neighbours(timeline.prepare(plays), [PLAYS.time])
-    start = F.when(continues_session(F.col("previous")[PLAYS.time]), None).otherwise(F.col(PLAYS.time))
     return (
-        timeline.fill_forward(plays.withColumn("session_start", start), "session_start")
+        timeline.with_session_start(plays, "session_start", SESSION_GAP_SECONDS)
         .groupBy(USERS.key, "session_start")
         .agg(
             F.max(PLAYS.time).alias("last_play_at"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlake.functions.names import column
+from playlake.functions.time import MICROS_PER_SECOND, micros_between
 from playlake.scratch import materialize
 from playlake.session import shuffle_partitions
 
@@ -140,6 +141,39 @@ class Timeline:
             .drop(_BEFORE, _AFTER)
         )
 
+    def with_session_start(self, rows: DataFrame, name: str, gap_seconds: int) -> DataFrame:
+        """Add when each row's session began. The first of `order` is the time; a pause of `gap_seconds` ends a session.
+
+        The rows need not be placed. Sessions are found per slice, in one sort, and only those at a slice's edge are
+        then stitched to earlier ones.
+        """
+        time, start, window = column(self.order[0]), F.col(name), self._window()
+
+        def is_close(earlier: Column, later: Column) -> Column:
+            return micros_between(earlier, later) < gap_seconds * MICROS_PER_SECOND
+
+        opening = F.when(is_close(F.lag(time).over(window), time), None).otherwise(time)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        result = self.place(rows).withColumn(name, opening).withColumn(name, F.max(start).over(so_far))
+        if self.cuts is None:
+            return result
+        result, groups = materialize(result), [*map(column, self.keys), SLICE]
+        edges = (
+            result.where(F.isnotnull(SLICE))
+            .groupBy(*groups)
+            .agg(F.min(time).alias(_FIRST), F.max(time).alias(_LAST), F.max(start).alias(name))
+        )
+        passed, is_first_session = self._slices_passed(F.asc(SLICE)), start == F.col(_FIRST)
+        edges = edges.withColumn(_BEFORE, F.max(_LAST).over(passed))
+        continues = is_close(F.col(_BEFORE), F.col(_FIRST))
+        begun_here = F.when(continues & is_first_session, None).otherwise(start)
+        stitches = edges.select(*groups, _FIRST, F.when(continues, F.max(begun_here).over(passed)).alias(_BEFORE))
+        return (
+            self._attach(result, stitches, [*self.keys, SLICE])
+            .withColumn(name, F.coalesce(F.when(is_first_session, F.col(_BEFORE)), start))
+            .drop(SLICE, _FIRST, _BEFORE)
+        )
+
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's number within its key, counted from 1."""
         result = rows.withColumn(name, F.row_number().over(self._window()).cast("long"))

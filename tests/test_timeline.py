@@ -45,3 +45,15 @@ def test_sliced_windows_equal_plain_ones(rows, kept):
     assert_rows(filled, *rows_of(rows.select("id", F.last("v", ignorenulls=True).over(in_order))))
     numbered = timeline.numbered(placed, "n").select("id", "n")
     assert_rows(numbered, *rows_of(rows.select("id", F.row_number().over(in_order))))
+
+
+@pytest.mark.parametrize("gap", [1, 2, 5], ids=["an instant each", "several slices long", "one per key"])
+def test_sessions_are_stitched_across_slices(rows, gap):
+    timed = rows.where("t IS NOT NULL").withColumn("at", F.timestamp_seconds("t"))
+    timeline, timed = Timeline.fit(timed, ["k"], ["at", "id"]), timed.where("t NOT IN (5, 7, 20, 21, 22)")
+    expected, latest = [], {}
+    for second, number, key in sorted(rows_of(timed.select("t", "id", "k"))):
+        previous, start = latest.get(key, (second, second))
+        latest[key] = second, start if second - previous < gap else second
+        expected.append((number, latest[key][1]))
+    assert_rows(timeline.with_session_start(timed, "start", gap).select("id", F.unix_seconds("start")), *expected)
