@@ -44,6 +44,7 @@ def score_documents(
     tolerance: float = 1e-3,
     block_bytes: int = 8 << 20,
     shard_tokens: int = 2_000_000,
+    max_fan_out: int = 4_096,
 ) -> Scored:
     """Learn from the documents that are not `held_out`, and score all of them.
 
@@ -55,19 +56,21 @@ def score_documents(
     The columns are doc_id, held_out, n_tokens, n_known (tokens seen in training), train_tokens, base_score (the
     log10 probability under an add-one unigram model), score (that under this model) and perplexity.
 
-    `block_bytes` and `shard_tokens` (see `ngram_counts`) bound a task's memory, at some 50 bytes a token. Raise them
-    with the square root of the corpus, so that a block still has about a hundred tokens for every shard.
+    `block_bytes` and `shard_tokens` (see `ngram_counts`) bound a task's memory, at some 50 bytes a token.
+    `max_fan_out` bounds the messages that a block is cut into. None of the three changes a count.
 
     A null or empty text is its end token alone, and a row whose `held_out` is null trains. Repeated rows each
     count and each get a score. Without training text every score is 0, and no documents give no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    if max_fan_out < 2:
+        raise ValueError("max_fan_out must be at least 2")
     limit_arrow_batches(docs.sparkSession)
     trains = ~held_out.eqNullSafe(True)
     tunes = trains & (F.pmod(F.xxhash64("doc_id"), F.lit(tuning_folds)) == 0)
     rows = docs.select(F.col("doc_id").cast("long"), trains.alias("trains"), tunes.alias("tunes"), "text")
-    counted, totals = count_ngrams(rows, order, block_bytes, shard_tokens)
+    counted, totals = count_ngrams(rows, order, block_bytes, shard_tokens, max_fan_out)
     weights, fits = _learn_weights(counted.rows, totals, order, max_passes, tolerance)
     scores = counted.rows.drop("deleted").mapInArrow(partial(_score, totals=totals, weights=weights), _SCORES)
     return Scored(scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))), weights, fits)

@@ -3,12 +3,17 @@
 Documents are gathered into blocks of bounded size. Each block sends its distinct n-grams, as sorted 64-bit hashes
 with its own training counts, to the shards that own those ranges of hashes. A shard adds them up and answers
 every block with the totals, in the order asked. However common an n-gram is, it travels once per block.
+
+Blocks and shards both grow in number with the corpus, so the messages between them would shrink to single n-grams.
+Beyond `max_fan_out` shards, a block therefore asks about wider ranges. A relay merges what a group of blocks asks
+about one range, asks about narrower ones as if it were a block, and hands the answers back. The counts are the same.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ _PER_DOCUMENT = ["doc_id", "trains", "tunes", "n_tokens"]
 _DOCUMENTS = "doc_id array<long>, trains array<boolean>, tunes array<boolean>, n_tokens array<long>"
 _BLOCKS = f"{_DOCUMENTS}, words binary, tokens binary"
 _REQUESTS = "block int, shard int, first long, steps binary, low binary, own binary"
+_ANSWERS = "block int, shard int, totals binary, distinct long"
 _COUNTED = f"{_DOCUMENTS}, counts array<binary>, deleted array<binary>"
 
 
@@ -37,7 +43,9 @@ class Totals:
     distinct: int
 
 
-def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: int) -> tuple[Step, Totals]:
+def count_ngrams(
+    docs: DataFrame, order: int, block_bytes: int, shard_tokens: int, max_fan_out: int
+) -> tuple[Step, Totals]:
     """Count over (doc_id, trains, tunes, text) rows, where every text ends in one end token.
 
     The result has a row per block: arrays of its documents' doc_id, trains, tunes and n_tokens, and per order up
@@ -52,16 +60,12 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int, shard_tokens: in
     )
     numbered = blocks.rows.withColumn("block", (F.col("task") * blocks.measured["turns"] + F.col("turn")).cast("int"))
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, blocks.measured["tokens"] // shard_tokens)
-    answers = [
-        store(
-            numbered.mapInArrow(partial(_ask, n=n, shards=shards), _REQUESTS)
-            .repartitionById(shards, "shard")
-            .mapInArrow(_answer, "block int, shard int, totals binary, distinct long")
-            .withColumn("n", F.lit(n)),
-            distinct=F.zeroifnull(F.sum("distinct")),
-        )
-        for n in range(1, order + 1)
-    ]
+    hops = next(hops for hops in count(1) if max_fan_out**hops >= shards)
+    fan_out, answers = min(max_fan_out, math.ceil(shards ** (1 / hops))), []
+    for n in range(1, order + 1):
+        requests = numbered.mapInArrow(partial(_ask, n=n, shards=fan_out), _REQUESTS)
+        answered = _exchange(requests, fan_out, fan_out, hops).withColumn("n", F.lit(n))
+        answers.append(store(answered, distinct=F.zeroifnull(F.sum("distinct"))))
     training = blocks.rows.select(F.inline(F.arrays_zip("trains", "n_tokens"))).where("trains")
     documents, tokens = training.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
     answered = reduce(DataFrame.union, (step.rows for step in answers))
@@ -119,45 +123,84 @@ class _Tokens:
         return distinct_hashes(hashes)
 
 
+def _exchange(requests: DataFrame, shards: int, fan_out: int, hops: int) -> DataFrame:
+    """The answer to every request about one of `shards` ranges, each of which is divided at every further hop."""
+    if hops == 1:
+        return requests.repartitionById(shards, "shard").mapInArrow(_answer, _ANSWERS)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        merged, first = _Merged(asked), asked["shard"][0].as_py() * fan_out
+        narrower = range(first, first + fan_out)
+        return pa.table(_requests(asked["relay"][0], merged.grams, merged.own, narrower, shards * fan_out))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = np.concatenate(list(map(inflate, answers.sort_by("narrower")["totals"].to_pylist())))
+        return _Merged(asked).answers(totals, answers["distinct"].to_numpy().sum())
+
+    relayed = requests.withColumn("relay", (F.col("block") / fan_out).cast("int"))
+    relays = relayed.repartition("relay", "shard").groupBy("relay", "shard")
+    returned = _exchange(relays.applyInArrow(pass_on, _REQUESTS), shards * fan_out, fan_out, hops - 1)
+    returned = returned.withColumnsRenamed({"block": "relay", "shard": "narrower"})
+    returned = returned.withColumn("shard", (F.col("narrower") / fan_out).cast("int"))
+    return relays.cogroup(returned.groupBy("relay", "shard")).applyInArrow(hand_back, _ANSWERS)
+
+
 def _ask(batches: Batches, n: int, shards: int) -> Batches:
-    """Of sorted hashes, the high halves are sent as steps from one to the next, which are small numbers."""
     for block in each_block(batches):
         tokens = _Tokens(block)
         grams, which = tokens.grams(n)
         trains = np.repeat(values_of(block["trains"].values), np.diff(tokens.offsets))
-        own = np.bincount(which[trains], minlength=len(grams))
-        high, low = grams >> 32, grams.astype("<u4")
-        bounds = np.searchsorted(high, (np.arange(shards + 1, dtype=np.uint64) << 32) // shards)
-        asked = np.flatnonzero(np.diff(bounds))
-        parts = [slice(bounds[shard], bounds[shard + 1]) for shard in asked]
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"], len(parts)),
-                "shard": asked.astype(np.int32),
-                "first": high[bounds[asked]].view(np.int64),
-                "steps": [deflate(np.diff(high[part])) for part in parts],
-                "low": [low[part].tobytes() for part in parts],
-                "own": [deflate(own[part]) for part in parts],
-            }
-        )
+        yield _requests(block["block"], grams, np.bincount(which[trains], minlength=len(grams)), range(shards), shards)
+
+
+def _requests(sender: pa.Scalar, grams: np.ndarray, own: np.ndarray, among: range, shards: int) -> pa.RecordBatch:
+    """One row for each of the shards `among` that owns some of the sorted `grams`.
+
+    The high halves of the hashes are sent as steps from one to the next, which are small numbers.
+    """
+    high, low = grams >> 32, grams.astype("<u4")
+    bounds = np.searchsorted(high, (np.arange(among.start, among.stop + 1, dtype=np.uint64) << 32) // shards)
+    asked = np.flatnonzero(np.diff(bounds))
+    parts = [slice(bounds[shard], bounds[shard + 1]) for shard in asked]
+    return pa.record_batch(
+        {
+            "block": pa.repeat(sender, len(parts)),
+            "shard": (among.start + asked).astype(np.int32),
+            "first": high[bounds[asked]].view(np.int64),
+            "steps": [deflate(np.diff(high[part])) for part in parts],
+            "low": [low[part].tobytes() for part in parts],
+            "own": [deflate(own[part]) for part in parts],
+        }
+    )
+
+
+class _Merged:
+    """The sorted distinct `grams` of some requests, and the sum of the senders' `own` counts of each."""
+
+    def __init__(self, asked: pa.Table) -> None:
+        self.senders, grams, own = asked.select(["block", "shard"]), [], []
+        for request in asked.to_pylist():
+            high = request["first"] + offsets_of(inflate(request["steps"]))
+            grams.append(high << 32 | np.frombuffer(request["low"], "<u4"))
+            own.append(inflate(request["own"]))
+        self.offsets = offsets_of(list(map(len, grams)))
+        self.grams, self.which = distinct_hashes(np.concatenate(grams).view(np.uint64))
+        summed = np.bincount(self.which, np.concatenate(own))
+        self.own = summed.astype(np.min_scalar_type(int(summed.max())))
+
+    def answers(self, totals: np.ndarray, distinct: int) -> pa.Table:
+        """The `totals` of `grams` as each request asked for them. The first answer carries the number `distinct`."""
+        totals, carried = totals.take(self.which), np.zeros(len(self.senders), np.int64)
+        carried[0] = distinct
+        packed = [deflate(totals[start:end]) for start, end in pairwise(self.offsets)]
+        return self.senders.append_column("totals", [packed]).append_column("distinct", [carried])
 
 
 def _answer(batches: Batches) -> Batches:
     """All requests of one shard."""
-    if not (batches := list(batches)):
-        return
-    asked, grams, own = pa.concat_batches(batches), [], []
-    for request in asked.to_pylist():
-        high = request["first"] + offsets_of(inflate(request["steps"]))
-        grams.append(high << 32 | np.frombuffer(request["low"], "<u4"))
-        own.append(inflate(request["own"]))
-    _, which = distinct_hashes(np.concatenate(grams).view(np.uint64))
-    totals = np.bincount(which, np.concatenate(own))
-    distinct = np.zeros(len(asked), np.int64)
-    distinct[0] = np.count_nonzero(totals)
-    totals = totals.astype(np.min_scalar_type(int(totals.max()))).take(which)
-    answers = [deflate(totals[start:end]) for start, end in pairwise(offsets_of(list(map(len, grams))))]
-    yield pa.record_batch({"block": asked["block"], "shard": asked["shard"], "totals": answers, "distinct": distinct})
+    if batches := list(batches):
+        merged = _Merged(pa.table(pa.concat_batches(batches)))
+        yield from merged.answers(merged.own, np.count_nonzero(merged.own)).to_batches()
 
 
 def _spread(blocks: pa.Table, answers: pa.Table) -> pa.Table:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm.language_model import CONTEXT_CLASSES, score_documents
-from tests.llm.made_up import ODD_TEXTS, words_of
+from tests.comparison import assert_same_table
+from tests.llm.made_up import ODD_TEXTS, prose, words_of
 from tests.support import assert_rows, rows_of
 
 
@@ -75,3 +76,15 @@ def test_without_training_text_every_score_is_zero(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert_rows(score_documents(documents([]), F.lit(False), 2).documents)
+
+
+@pytest.mark.parametrize("max_fan_out", [3, 5], ids=["two relays", "one relay"])
+def test_counts_that_pass_through_relays_give_the_same_scores(frame, max_fan_out):
+    texts = [*(prose(number % 70, 50) for number in range(100)), None, ""]
+    docs, held_out = frame("doc_id long, text string", *enumerate(texts)), F.col("doc_id") % 7 == 2
+    sizes = {"order": 2, "block_bytes": 3_000, "shard_tokens": 250, "max_passes": 2}
+    direct, relayed = (
+        score_documents(docs, held_out, **sizes, **limit).documents.toArrow()
+        for limit in ({}, {"max_fan_out": max_fan_out})
+    )
+    assert_same_table(relayed, direct)
