@@ -1,5 +1,7 @@
 """Running NumPy code inside Spark tasks on portions of bounded size, and storing what passes between steps."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -34,6 +36,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(4 * PORTION_BYTES))
 
 
+def return_free_memory() -> None:
+    """Give the system what the allocators keep in reserve. A Python worker outlives its task, and so would that."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def store(df: DataFrame, at_most: int | None = None, **measures: Column) -> Step:
     """Write a step to the shared folder, count its `rows`, and free the shuffle files that led to it.
 

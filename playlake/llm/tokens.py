@@ -14,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from playlake.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
-from playlake.llm.tasks import Batches, portions
+from playlake.llm.tasks import Batches, portions, return_free_memory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -106,6 +106,7 @@ class Pieces:
 
 def cut_pieces(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Iterator[Pieces]:
     """Encode (doc_id, text) rows, and cut those longer than `capacity` so that only the first piece may be short."""
+    return_free_memory()
     encoder = _Encoder(vocabulary)
     for rows in portions(batches, "text", _PORTION_BYTES):
         ids, lengths = encoder.encode(rows["text"])
@@ -114,6 +115,8 @@ def cut_pieces(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Itera
         end = lengths[document] - (counts[document] - 1 - number) * capacity
         start = np.maximum(end - capacity, 0)
         yield Pieces(rows["doc_id"].take(document), number.astype(np.int32), start, end - start, ids)
+    del encoder
+    return_free_memory()
 
 
 class _Encoder:
