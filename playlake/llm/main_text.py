@@ -1,25 +1,27 @@
 """The main text of web pages: what is left once the passages that a host repeats from page to page are removed."""
 
-from functools import partial
 from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from playlake.llm.arrays import GOLDEN, from_lists, mix, offsets_of, owners, sums, values_of, with_columns
+from playlake.llm.arrays import GOLDEN, distinct_hashes, from_lists, mix, offsets_of, owners, sums, with_columns
 from playlake.llm.html_blocks import ARTICLE, FURNITURE, visible_blocks
 from playlake.llm.lines import host_of
+from playlake.llm.run_counts import REPORTS, RunCounts, add_up, once_each, received, report
 from playlake.llm.suffix_array import repeats
 from playlake.llm.tasks import Batches, join_side, limit_arrow_batches, portions, store
 from playlake.llm.words import Words
-from playlake.operators.joins import lookup
 
 # Text inside a declared article is taken for template only on the evidence of this many pages.
 MIN_PAGES_AGAINST_ARTICLE = 5
 
+# A short hash has this many values per byte of its host's HTML, so few runs share one by chance.
+_SHORT_HASHES_PER_BYTE = 8
+
 _PARSED = "page_id long, url string, host long, blocks binary, facts array<int>"
 _FACTS = pa.list_(pa.int32())
 _EXTRACTED = "page_id long, url string, text string, n_chars long, repeated_blocks long"
@@ -42,9 +44,8 @@ def extract_main_text(
     a page declares an article or a main part, so does all outside it. So does all outside the smallest element
     around the title and the container with the most text. What stays is joined by blank lines.
 
-    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size. Each shows the host's
-    template. A rare notice may be on one page per part, so the runs that stand apart are also counted over all
-    parts. Only a run that elsewhere occurs solely in pages' largest containers must share a part with one of them.
+    A host with more than `bytes_per_array` of HTML is dealt at random into parts of that size, each with its own
+    suffix array. Runs and pages are counted over all parts, so the result is that of the host in one piece.
 
     A null or empty page gives an empty text, and broken markup is read as far as it goes. Pages without a host
     form one. Repeated rows and copies of a page keep their text. No pages give no rows.
@@ -58,11 +59,13 @@ def extract_main_text(
     # All that follows reads this one shuffle, so the pages are parsed and moved once.
     dealt = parsed.join(join_side(large), "host", "left").withColumn("part", part).repartition("host", "part")
 
-    def clean(own_pages: pa.Table, shared: pa.Table) -> pa.Table:
-        return _clean_host(pa.concat_batches(own_pages.to_batches()), shared["run"].to_numpy(), min_run, template_share)
+    def clean(own: pa.Table, answers: pa.Table) -> pa.Table:
+        read = _Part(own, min_run)
+        counted = received(answers) if own["parts"][0].is_valid else read.count_repeats(np.zeros(0, np.int64))
+        return _clean_part(read, counted, template_share)
 
-    shared_runs = _runs_of_several_parts(dealt, min_run).groupBy("host", "part")
-    return dealt.groupBy("host", "part").cogroup(shared_runs).applyInArrow(clean, _EXTRACTED)
+    host_counts = _count_over_parts(dealt, min_run, bytes_per_array)
+    return dealt.groupBy("host", "part").cogroup(host_counts).applyInArrow(clean, _EXTRACTED)
 
 
 def _parse(batches: Batches) -> Batches:
@@ -78,26 +81,36 @@ def _parse(batches: Batches) -> Batches:
         )
 
 
-def _runs_of_several_parts(dealt: DataFrame, min_run: int) -> DataFrame:
-    """The (host, part, run) of runs that stand apart in more than one part. No part gets more than it reported."""
-    sightings = dealt.mapInArrow(partial(_runs_apart, min_run=min_run), "host long, part long, run long")
-    spread = sightings.groupBy("host", "run").agg((F.min("part") != F.max("part")).alias("is_shared"))
-    return lookup(sightings, spread.where("is_shared"), ["host", "run"], "left_semi")
+def _count_over_parts(dealt: DataFrame, min_run: int, bytes_per_array: int) -> GroupedData:
+    """For each part of a large host, what `count_repeats` of the whole host would say about the part's runs.
+
+    Most runs are in one part only. Short hashes show that cheaply, and the rest are compared by their full hashes.
+    Only then is it known which pages have text of their own, and the runs are counted on those.
+    """
+
+    def shortened(own: pa.Table, hashes: np.ndarray) -> tuple[np.ndarray, int]:
+        limit = _SHORT_HASHES_PER_BYTE * bytes_per_array * own["parts"][0].as_py()
+        return hashes % limit, limit
+
+    def short_hashes(own: pa.Table) -> pa.Table:
+        short, limit = shortened(own, _Part(own, min_run).stream.hashes)
+        distinct = np.unique(short, return_counts=True)[0]
+        return report(own, once_each(np.arange(len(distinct))), distinct, limit)
+
+    def full_hashes(own: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes = _Part(own, min_run).stream.hashes
+        place = np.unique(shortened(own, hashes)[0], return_inverse=True)[1]
+        return report(own, once_each(np.flatnonzero(np.isin(place, received(answers).runs))), hashes)
 
+    def page_counts(own: pa.Table, answers: pa.Table) -> pa.Table:
+        part = _Part(own, min_run)
+        return report(own, part.count_repeats(received(answers).runs), part.stream.hashes)
 
-def _runs_apart(batches: Batches, min_run: int) -> Batches:
-    """For hosts in several parts, the hash of each run that reaches text outside its page's largest container."""
-    for pages in portions(batches, "blocks"):
-        layout = _Layout(pages)
-        containers = np.bincount(np.unique(layout.place[layout.eligible]) >> 32, minlength=len(pages))
-        pages = pages.filter(pa.array((containers > 1) & values_of(pages["parts"].is_valid())))
-        if len(pages):
-            layout = _Layout(pages)
-            stream = _Stream(_blocks_of(pages), layout.offsets, min_run)
-            is_apart = layout.eligible & ~layout.in_heaviest(stream.block_words * layout.eligible)
-            starts = stream.runs_reaching(is_apart)
-            runs = with_columns(pages.select(["host", "part"]).take(stream.page[starts]), run=stream.hashes(starts))
-            yield from pa.table(runs).group_by(runs.column_names, use_threads=False).aggregate([]).to_batches()
+    # The second term is never true. It keeps the filter above the shuffle, or the pages would be parsed twice.
+    parts = dealt.where(F.col("parts").isNotNull() | (F.spark_partition_id() < 0)).groupBy("host", "part")
+    suspected = add_up(parts.applyInArrow(short_hashes, REPORTS), at_least=2)
+    shared = add_up(parts.cogroup(suspected).applyInArrow(full_hashes, REPORTS), at_least=2)
+    return add_up(parts.cogroup(shared).applyInArrow(page_counts, REPORTS))
 
 
 def _blocks_of(pages: pa.RecordBatch) -> list[str]:
@@ -106,18 +119,17 @@ def _blocks_of(pages: pa.RecordBatch) -> list[str]:
     return [block for content in contents if content for block in content.split("\n")]
 
 
-def _clean_host(pages: pa.RecordBatch, shared_runs: np.ndarray, min_run: int, template_share: float) -> pa.Table:
-    """Extract the pages of a host, or of one part of it. Other parts are known to have the `shared_runs` too."""
-    blocks, layout = _blocks_of(pages), _Layout(pages)
+def _clean_part(part: "_Part", host: RunCounts, template_share: float) -> pa.Table:
+    """Extract the pages of a part, given the repeats of its whole `host`."""
+    pages, blocks, layout, stream = part.pages, part.blocks, part.layout, part.stream
     page, eligible, on_page = layout.page, layout.eligible, layout.on_page
-    stream = _Stream(blocks, layout.offsets, min_run)
-    found = _Repeats(stream)
-    on_two_pages = found.starts_on(np.ones(len(pages), bool), np.full(len(pages), 2))
-    repeated = stream.covered_blocks(np.concatenate([on_two_pages, stream.find(shared_runs)]))
+    starts, which = stream.find(host.runs)
+    repeated = stream.covered_blocks(starts)
     unique = eligible & ~repeated
     original = on_page(unique)
     fewest = np.where(layout.best_zone == ARTICLE, MIN_PAGES_AGAINST_ARTICLE, 2)
-    template = stream.covered_blocks(found.starts_on(original, np.maximum(template_share * original.sum(), fewest)))
+    quorum = np.maximum(template_share * host.total, fewest)
+    template = stream.covered_blocks(starts[host.counts[which] >= quorum[stream.page[starts]]])
 
     # The container with the most text counts as content even if another page has a copy of it.
     is_core = layout.in_heaviest(stream.block_words * (eligible & ~template))
@@ -178,7 +190,10 @@ class _Layout:
 
 
 class _Stream:
-    """The concatenated tokens of some pages. A run is `min_run` consecutive tokens, and is named by its start."""
+    """The concatenated tokens of some pages. A run is `min_run` consecutive tokens.
+
+    Runs are numbered by their place among the sorted `hashes`, which does not depend on the order of the pages.
+    """
 
     def __init__(self, blocks: list[str], page_offsets: np.ndarray, min_run: int) -> None:
         words, page = Words(pa.array(blocks, pa.string())), owners(page_offsets)
@@ -188,25 +203,32 @@ class _Stream:
         self.tokens = np.insert(words.hashes(), words.offsets[1:], boundaries)
         self.block_offsets = offsets_of(self.block_words + 1)
         self.page = np.repeat(page, self.block_words + 1)
-
-    def runs_reaching(self, blocks: np.ndarray) -> np.ndarray:
-        """The runs with a token in one of the flagged blocks."""
-        flagged_before, starts = offsets_of(np.repeat(blocks, self.block_words + 1)), self._runs()
-        return starts[flagged_before[starts + self.min_run] > flagged_before[starts]]
-
-    def hashes(self, starts: np.ndarray) -> np.ndarray:
-        hashes = np.zeros(len(starts), np.uint64)
-        for step in range(self.min_run):
-            hashes = mix(hashes + self.tokens[starts + step] + GOLDEN)
-        return hashes.view(np.int64)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The runs that have one of these `hashes`."""
-        starts = self._runs() if len(hashes) else np.zeros(0, np.int64)
-        return starts[np.isin(self.hashes(starts), hashes)]
+        self.starts = np.flatnonzero(self.page[:-min_run] == self.page[min_run:])
+        hashes = np.zeros(len(self.starts), np.uint64)
+        for step in range(min_run):
+            hashes = mix(hashes + self.tokens[self.starts + step] + GOLDEN)
+        self.hashes, self.run = distinct_hashes(hashes)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every start of one of these `runs`, and which of them it is."""
+        place = np.full(len(self.hashes), -1)
+        place[runs] = np.arange(len(runs))
+        which = place[self.run]
+        return self.starts[which >= 0], which[which >= 0]
+
+    def on_two_pages(self) -> np.ndarray:
+        """The runs that the suffix array shows on more than one page, as often as they occur."""
+        starts, which = repeats(self.tokens, self.min_run)
+        pages = np.bincount(self.sightings(starts, which)[0])
+        return self.run[np.searchsorted(self.starts, starts[pages[which] > 1])]
+
+    def sightings(self, starts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of `which` run is at each start, and its page."""
+        pairs = np.unique(which << 32 | self.page[starts], return_counts=True)[0]
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
     def covered_blocks(self, starts: np.ndarray) -> np.ndarray:
-        """The blocks of which these runs cover most words."""
+        """The blocks of which the runs at these starts cover most words."""
         depth = np.zeros(len(self.tokens) + 1, np.int64)
         depth[starts] += 1
         depth[starts + self.min_run] -= 1
@@ -214,19 +236,20 @@ class _Stream:
         covered[self.block_offsets[1:] - 1] = False
         return 2 * sums(covered, self.block_offsets, np.int64) > self.block_words
 
-    def _runs(self) -> np.ndarray:
-        return np.flatnonzero(self.page[: -self.min_run] == self.page[self.min_run :])
-
 
-class _Repeats:
-    """The runs that the suffix array of a stream shows more than once, and the pages that each is on."""
+class _Part:
+    """The pages of a host, or of one part of it, with their blocks, layout and tokens."""
 
-    def __init__(self, stream: _Stream) -> None:
-        self.starts, self.run = repeats(stream.tokens, stream.min_run)
-        self.page = stream.page[self.starts]
-        self.sightings = np.unique(self.run << 32 | self.page, return_counts=True)[0]
+    def __init__(self, pages: pa.Table, min_run: int) -> None:
+        self.pages = pa.concat_batches(pages.to_batches())
+        self.blocks, self.layout = _blocks_of(self.pages), _Layout(self.pages)
+        self.stream = _Stream(self.blocks, self.layout.offsets, min_run)
 
-    def starts_on(self, counted_pages: np.ndarray, quorum: np.ndarray) -> np.ndarray:
-        """The runs that occur on as many of `counted_pages` as their own page's `quorum`."""
-        pages_of_run = np.bincount(self.sightings >> 32, counted_pages[self.sightings & 0xFFFFFFFF])
-        return self.starts[pages_of_run[self.run] >= quorum[self.page]]
+    def count_repeats(self, shared_runs: np.ndarray) -> RunCounts:
+        """The runs on two pages or among the `shared_runs` of other parts, counted on pages with text of their own."""
+        layout, stream = self.layout, self.stream
+        runs = np.union1d(stream.on_two_pages(), shared_runs)
+        starts, which = stream.find(runs)
+        original = layout.on_page(layout.eligible & ~stream.covered_blocks(starts))
+        seen, page = stream.sightings(starts, which)
+        return RunCounts(runs, np.bincount(seen[original[page]], minlength=len(runs)), int(original.sum()))

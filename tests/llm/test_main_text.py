@@ -88,6 +88,54 @@ def test_a_notice_on_just_two_pages_goes_wherever_they_are_dealt(cluttered, byte
     assert_rows(found.select("page_id", "text"), *expected)
 
 
+@pytest.mark.parametrize("bytes_per_array", [2_000, 20_000], ids=["a page to a part", "four pages to a part"])
+def test_the_template_is_judged_on_all_pages_of_a_host(cluttered, bytes_per_array):
+    notice, script = prose(2_000, 20), f"<script>{'x' * 4_000}</script>"
+    # Host, element, pages, pages with the notice, and whether that makes it template.
+    sites = [
+        ("everywhere", "article", 40, 40, True),
+        ("at-the-share", "article", 20, 12, True),
+        ("below-the-share", "div", 20, 11, False),
+        ("at-the-minimum", "article", 5, 5, True),
+        ("below-the-minimum", "article", 5, 4, False),
+        ("no-article", "div", 3, 2, True),
+    ]
+    rows, expected = [], []
+    for host, tag, pages, with_notice, is_template in sites:
+        for number in range(pages):
+            url, blocks = f"https://{host}.example/{number}", [prose(number, 40), *[notice] * (number < with_notice)]
+            rows.append((number, url, f"{script}<{tag}><p>{'<p>'.join(blocks)}</{tag}>"))
+            expected.append((url, blocks[0] if is_template else "\n\n".join(blocks)))
+    found = extract_main_text(cluttered(PAGES, rows), bytes_per_array=bytes_per_array)
+    assert_rows(found.select("url", "text"), *expected)
+
+
+@pytest.mark.parametrize("bytes_per_array", [1 << 20, 200], ids=["whole host", "host in parts"])
+def test_copies_and_teasers_are_known_wherever_they_are_dealt(cluttered, bytes_per_array):
+    copied, quoted, notice = prose(1, 50), prose(2, 15), prose(3, 20)
+    first, second, third = (prose(seed, 60) for seed in (4, 5, 6))
+    # The copies are most of the host, but only the five pages with text of their own decide on its template.
+    pages = [
+        *[(f"<p>{copied}<p>{notice}", copied, 2)] * 12,
+        (f"<p>{first}<p>{quoted}<p>{notice}", f"{first}\n\n{quoted}", 2),
+        (f"<div><p>{second}<p>{notice}</div><div><p>{quoted}</div>", second, 2),
+        (f"<p>{third}<p>{notice}", third, 1),
+        (f"<p>{prose(7, 30)}", prose(7, 30), 0),
+        ("<p>short", "short", 0),
+        (None, "", 0),
+    ]
+    rows = [(number, "https://site.example", page[0]) for number, page in enumerate(pages)]
+    found = extract_main_text(cluttered(PAGES, rows), bytes_per_array=bytes_per_array)
+    expected = ((number, *page[1:]) for number, page in enumerate(pages))
+    assert_rows(found.select("page_id", "text", "repeated_blocks"), *expected)
+
+
+def test_the_size_of_the_parts_changes_nothing_on_the_sample_pages(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    whole = rows_of(extract_main_text(pages, bytes_per_array=1 << 30))
+    assert_rows(extract_main_text(pages, bytes_per_array=10_000), *whole)
+
+
 def test_every_page_gets_its_row_and_copies_keep_their_text(cluttered):
     long, copied = prose(0, 100_000), prose(1, 50)
     pages = [
