@@ -7,6 +7,7 @@ files that it started with, and a write that stops halfway leaves the table as i
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from playlake import files
 from playlake.functions.names import column, quoted, sql_text
 from playlake.lakehouse import Table
+from playlake.operators.bloom import might_match
 from playlake.operators.dedup import keep_latest
 from playlake.operators.scd import Versioning, latest_values
 from playlake.schemas import require_same_types, widen
@@ -23,6 +25,12 @@ from playlake.sinks import catalog
 PREVIOUS = "_previous"
 _PART = "_part"
 
+# Shuffling a table with fewer bytes than this costs less than the extra jobs that avoid it.
+SMALL_TABLE_BYTES_SETTING = "spark.playlake.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 8 * 2**20
+# A rewrite is due once the later folders have this share of the oldest one's rows.
+REWRITE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -84,13 +92,33 @@ class BatchTable:
             after = replace(after, folders=[*before.folders, self._write(rows)], last_batch=batch_id)
         self._switch(before, after)
 
+    def rewrite(self, rows: DataFrame, batch_id: int) -> None:
+        """Like `append`, but the rows take the place of all others, whose folders stay for running queries."""
+        after = before = self._layout()
+        if batch_id > before.last_batch:
+            after = _Layout(self._widened(before, rows.schema), [self._write(rows)], before.last + 1, batch_id)
+        self._switch(before, after)
+
+    def is_due_for_rewrite(self, added: DataFrame) -> bool:
+        """Whether so many rows would have been appended that every reader had to shuffle the table to resolve them."""
+        if self._is_small:
+            return False
+        oldest = self.all_rows().where(F.col(_PART) == self._layout().first).count()
+        return self.all_rows().count() - oldest + added.count() > REWRITE_SHARE * oldest
+
+    def all_rows(self) -> DataFrame:
+        """The rows of all folders in use, replaced ones included, each with its folder's number."""
+        return self.spark.table(self._batches.name).where(F.col(_PART) >= self._layout().first)
+
     def rows(self) -> DataFrame:
         """The rows that stand in a registered table, with the rows and columns that readers are not shown."""
         return self.spark.sql(self._standing(self._layout()))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """Those `rows` that match one of `keys`, whose columns are some of the identity. No others are resolved."""
-        stored = self.spark.table(self._batches.name).where(F.col(_PART) >= self._layout().first)
+        stored = self.all_rows()
+        if not self._is_small:
+            stored = stored.where(might_match(stored, keys))
         matching = stored.join(keys.distinct(), keys.columns, "left_semi").select(*map(column, stored.columns))
         return keep_latest(matching, self.identity, [_PART]).drop(_PART)
 
@@ -133,6 +161,12 @@ class BatchTable:
     def _batches(self) -> Table:
         return replace(self.table, short_name=f"{self.table.short_name}_batches")
 
+    @property
+    def _is_small(self) -> bool:
+        limit = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+        sizes = accumulate(files.total_bytes(self.spark, folder) for folder in self.folders)
+        return all(size < limit for size in sizes)
+
     @property
     def _state(self) -> files.JobState:
         return files.JobState(self.spark, f"{self.table.folder}/layout")
@@ -154,7 +188,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.make_own_folder(self.spark, self.table.data, catalog.utc_stamp())
-        rows.write.parquet(folder, "append")
+        rows.write.parquet(folder, "append", compression=catalog.COMPRESSION)
         return folder.rpartition("/")[2]
 
     def _standing(self, layout: _Layout) -> str:

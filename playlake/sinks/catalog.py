@@ -12,6 +12,8 @@ from playlake.schemas import require_same_types, widen
 
 # The file formats that keep every type and can gain columns.
 FORMATS = ("parquet", "orc")
+# Both formats have this codec, and it leaves smaller files than Parquet's default.
+COMPRESSION = "zstd"
 
 
 def utc_stamp() -> str:

@@ -1,5 +1,6 @@
 """Plays joined to their listeners and tracks while all three keep arriving."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.concurrency import run_each
 from playlake.lakehouse import Table
+from playlake.operators.bloom import might_match
 from playlake.operators.joins import lookup
 from playlake.sinks.batch_table import PREVIOUS, BatchTable
 from playlake.streaming.runner import for_each_batch
@@ -15,7 +17,7 @@ from playlake.tables import LOAD, PLAYS, TRACKS, USERS, SourceTable
 _PLAY_COLUMNS = ("user_id", "track_id", "listen_duration")
 _WIDE_COLUMNS = {PLAYS: _PLAY_COLUMNS, USERS: ("user_name", "tier"), TRACKS: ("track_name",)}
 _DIMENSIONS = (USERS, TRACKS)
-_ALTERED = "altered_in_batch"
+_ALTERED, _KNOWN = "altered_in_batch", "was_known"
 
 
 def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, table: Table) -> None:
@@ -39,59 +41,70 @@ def append_enriched_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame,
 def refresh_wide_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame, table: Table) -> None:
     """Keep one row per play with its user's and its track's latest values, from three streams.
 
-    The current users and tracks are stored beside the table. A batch writes its own plays, and the plays of the
-    users and tracks whose shown values it alters. All three streams share one checkpoint, and every table notes
+    The current plays, users and tracks are stored beside the table. A batch joins the plays whose shown values it
+    alters, and those of such users and tracks. All three streams share one checkpoint, and every table notes
     the last batch that it took, so a batch that was stopped carries on where it was.
     """
     spark = plays.sparkSession
-    wide = BatchTable(spark, table, PLAYS.keys, hidden=PLAYS.versioning.order)
-    current = {one: BatchTable(spark, table.companion(one.name), one.keys, [_ALTERED]) for one in _DIMENSIONS}
+    wide = BatchTable(spark, table, PLAYS.keys)
+    current = {one: BatchTable(spark, table.companion(one.name), one.keys, [_ALTERED, _KNOWN]) for one in _WIDE_COLUMNS}
     wide.register(_widen(plays, users, tracks).schema)
 
-    def advance(dimension: SourceTable, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store the dimension's changes, and return the ids whose shown values are new or different."""
-        stored, shown = current[dimension], _WIDE_COLUMNS[dimension]
-        stored.register(changes.withColumn(_ALTERED, F.lit(batch_id)).schema)
+    def advance(source: SourceTable, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store the source's changes, and return the rows whose shown values are new or different."""
+        stored, shown = current[source], _WIDE_COLUMNS[source]
+        stored.register(changes.withColumns({_ALTERED: F.lit(batch_id), _KNOWN: F.lit(False)}).schema)
         was_shown = F.when(F.isnotnull(PREVIOUS), F.struct(*(F.col(PREVIOUS)[name] for name in shown)))
-        altered = F.when(~F.struct(*shown).eqNullSafe(was_shown), batch_id)
-        winners = stored.winners(changes, dimension.versioning, remembered=shown)
-        stored.append(winners.withColumn(_ALTERED, altered).drop(PREVIOUS), batch_id)
-        return stored.newest_rows().where(F.col(_ALTERED) == batch_id).select(dimension.key)
+        marks = {_ALTERED: F.when(~F.struct(*shown).eqNullSafe(was_shown), batch_id), _KNOWN: F.isnotnull(PREVIOUS)}
+        winners = stored.winners(changes, source.versioning, remembered=shown)
+        stored.append(winners.withColumns(marks).drop(PREVIOUS), batch_id)
+        return stored.newest_rows().where(F.col(_ALTERED) == batch_id)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        changes = {source: batch.where(F.isnotnull(source.name)).select(f"{source.name}.*") for source in _WIDE_COLUMNS}
-        altered = run_each(spark, lambda dimension: advance(dimension, changes[dimension], batch_id), _DIMENSIONS)
-        records = changes[PLAYS]
-        if wide.folders:
-            standing = wide.rows().select(*_carried(PLAYS))
-            records = _naming_any(standing, [records.select(PLAYS.key).distinct(), *altered]).unionByName(records)
-        wide.append(_widen(PLAYS.latest(records), *(stored.rows() for stored in current.values())), batch_id)
+        changes = {source: batch.where(F.isnotnull(source.name)).select(f"{source.name}.*") for source in current}
+        altered = dict(zip(current, run_each(spark, lambda one: advance(one, changes[one], batch_id), current)))
+        arrived, dimensions = altered[PLAYS].select(*_shown(PLAYS)), [current[one].rows() for one in _DIMENSIONS]
+        if not wide.folders:
+            wide.append(_widen(arrived, *dimensions), batch_id)
+            return
+        untouched, outdated = _sort_out(wide.rows(), altered)
+        joined = _widen(arrived.unionByName(outdated), *dimensions)
+        if wide.is_due_for_rewrite(arrived):
+            wide.rewrite(untouched.unionByName(joined), batch_id)
+        else:
+            wide.append(joined, batch_id)
 
     tagged = (
-        stream.select(F.struct(*_carried(source)).alias(source.name))
+        stream.select(F.struct(*_shown(source), *source.versioning.order).alias(source.name))
         for source, stream in ((PLAYS, plays), (USERS, users), (TRACKS, tracks))
     )
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     for_each_batch(combined, table.checkpoint, refresh)
 
 
-def _carried(source: SourceTable) -> list[str]:
-    return [source.key, *source.versioning.order, *_WIDE_COLUMNS[source]]
+def _shown(source: SourceTable) -> list[str]:
+    return [source.key, *_WIDE_COLUMNS[source]]
 
 
-def _naming_any(plays: DataFrame, id_lists: list[DataFrame]) -> DataFrame:
-    """The plays that have a value of one of the frames, each of which is one column of distinct ids."""
-    marked, marks = plays, [f"names_{ids.columns[0]}" for ids in id_lists]
-    for ids, mark in zip(id_lists, marks):
-        marked = lookup(marked, ids.withColumn(mark, F.lit(True)), ids.columns)
-    return marked.where(F.coalesce(*marks)).select(*plays.columns)
+def _sort_out(wide: DataFrame, altered: Mapping[SourceTable, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The wide rows that stay as they are, and the plays to join again. A play that is itself altered is in neither.
+
+    Bloom filters tell them apart without a shuffle. A play that passes one by chance is joined to the same values.
+    """
+    corrected = altered[PLAYS].where(_KNOWN).select(PLAYS.key)
+    id_lists = [corrected, *(altered[dimension].select(dimension.key) for dimension in _DIMENSIONS)]
+    by_play, by_user, by_track = run_each(wide.sparkSession, lambda ids: might_match(wide, ids), id_lists)
+    plays = wide.select(*_shown(PLAYS))
+    uncorrected = plays.where(by_play).join(corrected, PLAYS.key, "left_anti")
+    outdated = plays.where(~by_play & (by_user | by_track)).unionByName(uncorrected)
+    return wide.where(~(by_play | by_user | by_track)), outdated
 
 
 def _widen(plays: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
     """Join three frames with one row per key."""
-    wide = plays.select(*_carried(PLAYS))
+    wide = plays.select(*_shown(PLAYS))
     for dimension, rows in ((USERS, users), (TRACKS, tracks)):
         found = F.lit(True).alias(f"has_{dimension.key}")
-        wide = lookup(wide, rows.select(dimension.key, *_WIDE_COLUMNS[dimension], found), dimension.key)
+        wide = lookup(wide, rows.select(*_shown(dimension), found), dimension.key)
     resolved = F.isnotnull(f"has_{USERS.key}") & F.isnotnull(f"has_{TRACKS.key}")
-    return wide.select(*_carried(PLAYS), *_WIDE_COLUMNS[USERS], *_WIDE_COLUMNS[TRACKS], resolved.alias("is_resolved"))
+    return wide.select(*_shown(PLAYS), *_WIDE_COLUMNS[USERS], *_WIDE_COLUMNS[TRACKS], resolved.alias("is_resolved"))

@@ -1,11 +1,13 @@
 """The jobs that follow the stream of plays, between their runs and after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake import files
 from playlake.operators.expectations import QualityReport
 from playlake.sinks import catalog
-from playlake.sinks.batch_table import BatchTable
+from playlake.sinks.batch_table import SMALL_TABLE_BYTES_SETTING, BatchTable
+from playlake.streaming import star
 from playlake.streaming.hourly import append_closed_hours
 from playlake.streaming.late_rows import capture_late_rows
 from playlake.streaming.runner import append_to_table, for_each_batch
@@ -106,6 +108,33 @@ def test_a_dimension_change_rewrites_only_its_own_plays_and_an_unshown_one_none(
     assert_rows(wide, (0, "Ann", True), (1, None, False), (2, None, False), (3, "Bo", True))
 
 
+@pytest.mark.parametrize("all_pass", [False, True], ids=["sharp filters", "overfull filters"])
+def test_a_large_batch_leaves_a_wide_table_that_is_read_without_a_shuffle(
+    spark, frame, lake, plays, table, monkeypatch, all_pass
+):
+    spark.conf.set(SMALL_TABLE_BYTES_SETTING, "0")
+    if all_pass:
+        monkeypatch.setattr(star, "might_match", lambda *_: F.lit(True))
+    stream = plays(*(play(number, user=number, track=number) for number in range(5)), play(5, user=None, track=None))
+    users = feed(lake.silver("users"), frame(USERS, (0, "Ann", "free", "de", None, 1)))
+    tracks = feed(lake.silver("tracks"), frame(TRACKS, (0, "Song", 1, at("09:00"), 1)))
+    refresh_wide_plays(stream, users, tracks, table)
+    earlier_query = spark.table(table.name).groupBy("is_resolved").count()
+
+    plays(play(3, user=0, track=0, load_no=2), play(4, "09:00", user=0, load_no=2), play(6, track=2, load_no=2))
+    feed(lake.silver("users"), frame(USERS, (1, "Bo", "plus", "de", at("09:00"), 2)))
+    feed(lake.silver("tracks"), frame(TRACKS, (2, "Tune", 1, at("09:00"), 2)))
+    with stopped_at(BatchTable, "rewrite", finished=all_pass):
+        refresh_wide_plays(stream, users, tracks, table)
+    refresh_wide_plays(stream, users, tracks, table)
+
+    wide = spark.table(table.name).select("stream_id", "user_name", "track_name")
+    revised = [(1, "Bo", None), (2, None, "Tune"), (3, "Ann", "Song"), (6, "Bo", "Tune")]
+    assert_rows(wide, (0, "Ann", "Song"), (4, None, None), (5, None, None), *revised)
+    assert "Exchange" not in plan_of(wide)
+    assert_rows(earlier_query, (True, 1), (False, 5))
+
+
 def test_batches_are_planned_adaptively(plays, table):
     (plan,) = for_each_batch(plays(play(1)), table.checkpoint, lambda batch, _: plan_of(batch.distinct()))
     assert "AdaptiveSparkPlan" in plan
