@@ -84,14 +84,24 @@ class KeyedTable:
         if report.rows_read > report.rows_rejected:
             is_marker = F.expr(self.deletes or "false").eqNullSafe(True)
             accepted = expect_all_or_drop(changes, rules).withColumn(_IS_MARKER, is_marker)
-            if self.scd_type == 1:
+            if self.scd_type == 2:
+                self._extend_histories(accepted)
+            elif self._may_be_stale(accepted):
                 self.storage.append(self.storage.winners(accepted, self.versioning).drop(PREVIOUS))
             else:
-                self._extend_histories(accepted)
+                self.storage.append(scd.latest_values(accepted, self.versioning))
         if unordered := report.failures[HAS_SEQUENCE]:
             logger.warning("%s: skipped %d rows without %s", self.table.name, unordered, self.versioning.sequence)
         return report
 
+    def _may_be_stale(self, changes: DataFrame) -> bool:
+        """Changes that all come after the stored rows, as those behind a high-water mark do, need no lookup."""
+        if not self.storage.folders:
+            return False
+        sequence = column(self.versioning.sequence)
+        newest, oldest = self.storage.all_rows().agg(F.max(sequence).alias("newest")), changes.agg(F.min(sequence))
+        return not newest.where(F.col("newest") >= oldest.scalar()).isEmpty()
+
     def _extend_histories(self, changes: DataFrame) -> None:
         """Append the new versions, and the stored ones whose interval they alter."""
         interval, storage, touched = F.struct(scd.VALID_FROM, scd.VALID_TO), self.storage, None

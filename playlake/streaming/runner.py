@@ -38,7 +38,7 @@ def append_to_table(
     file_format = catalog.register(spark, table, stream.schema, file_format)
     writer = _writer(stream, settings or {}).format(file_format).outputMode("append").option("path", table.data)
     try:
-        return _run(writer, table.checkpoint)
+        return _run(writer.option("compression", catalog.COMPRESSION), table.checkpoint)
     finally:
         spark.catalog.refreshTable(table.name)
 

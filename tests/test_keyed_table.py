@@ -1,6 +1,7 @@
 """Stored histories and latest values, checked against a plain Python model."""
 
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -11,6 +12,7 @@ from playlake.lakehouse import Lakehouse
 from playlake.operators.scd import Versioning, history
 from playlake.plans.maintenance import maintain
 from playlake.replays.gold import gold_maintenance
+from playlake.sinks.batch_table import BatchTable
 from playlake.sinks.keyed_table import HAS_KEY, HAS_SEQUENCE, KeyedTable
 from tests.comparison import assert_same_table, run_sql
 from tests.support import assert_rows, plan_of, rows_of, stopped_at
@@ -87,6 +89,17 @@ def test_a_merge_writes_what_its_batch_changes_and_removes_nothing(spark, lake,
     assert_rows(earlier_query, (1, 1_000))
 
 
+def test_only_changes_that_reach_back_to_the_stored_rows_are_looked_up(spark, frame, lake):
+    target = KeyedTable(spark, lake.gold("target"), VERSIONING)
+    target.merge(frame(CHANGES, (1, 1, "old", 0), (2, 2, "old", 0)))
+    with mock.patch.object(BatchTable, "rows_for", autospec=True, side_effect=BatchTable.rows_for) as looked_up:
+        target.merge(frame(CHANGES, (1, 3, "beaten", 4), (1, 3, "new", 5), (3, 3, "new", 0)))
+        assert looked_up.call_count == 0
+        target.merge(frame(CHANGES, (1, 3, "stale", 4), (2, 9, "new", 0)))
+        assert looked_up.call_count == 1
+    assert_rows(target.read(), (1, 3, "new", 5), (2, 9, "new", 0), (3, 3, "new", 0))
+
+
 def test_readers_neither_shuffle_nor_sort_the_bulk_of_a_table(spark, frame, lake):
     target = KeyedTable(spark, lake.gold("target"), VERSIONING)
     for sequence in (1, 2):
