@@ -8,6 +8,7 @@ from playlake.functions.text import label, label_or_unknown
 from playlake.functions.time import utc_month, utc_week
 from playlake.lakehouse import Lakehouse
 from playlake.operators.joins import lookup
+from playlake.session import session_sized_for
 from playlake.sinks.catalog import publish
 from playlake.tables import ARTISTS, DATES, PLAYS, TRACKS, USERS
 from playlake.views.star import with_versions_at_play
@@ -95,6 +96,7 @@ def completion_by_duration_flag(spark: SparkSession, data_dir: str) -> DataFrame
 
 def listening_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners per track, per artist, per genre and in total."""
+    spark = session_sized_for(PLAYS.read(spark, data_dir))
     hierarchy = ["genre", ARTISTS.key, TRACKS.key]
     artists = TRACKS.current(spark, data_dir).select(TRACKS.key, ARTISTS.key)
     genres = ARTISTS.current(spark, data_dir).select(ARTISTS.key, label("genre").alias("genre"))

@@ -3,10 +3,17 @@
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The rows that one task of an exact distinct count should get.
+ROWS_PER_TASK_SETTING = "spark.playlake.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+_SHUFFLED_BYTES_PER_ROW = 16
+# Beyond this many tasks, shuffle blocks get so small that spilling is cheaper. A session may still ask for more.
+_MOST_TASKS = 20_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +57,22 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def session_sized_for(rows: DataFrame) -> SparkSession:
+    """A session that gives more `rows` more tasks instead of larger ones, in scans and after shuffles.
+
+    An exact distinct count holds a hash entry or several for nearly every row of its task, many times the compressed
+    bytes by which Spark sizes tasks. A frame that one task could take keeps its own session.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    tasks = min(-(-rows.count() // per_task), _MOST_TASKS)
+    if tasks <= 1:
+        return spark
+    settings = {
+        SHUFFLE_PARTITIONS: max(tasks, shuffle_partitions(spark)),
+        "spark.sql.files.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": per_task * _SHUFFLED_BYTES_PER_ROW,
+    }
+    return session_with(spark, {name: str(value) for name, value in settings.items()})
