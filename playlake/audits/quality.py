@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField
 from playlake.functions.measures import LONGEST_PLAY_SECONDS
 from playlake.functions.names import column
 from playlake.operators.expectations import rule_metrics
+from playlake.session import session_sized_for
 from playlake.tables import LOAD, PLAYS, STAR
 
 PLAY_RULES = {
@@ -29,24 +30,34 @@ def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its nulls and exact distinct values, and for text its blanks and length."""
+    """One row per column with its nulls and exact distinct values, and for text its blanks and length.
 
-    def measures(field: StructField) -> Column:
-        value, is_text = column(field.name), isinstance(field.dataType, StringType)
-        return F.struct(
+    Each column is read and grouped by itself. Counted in one aggregation, every distinct value would take up a hash
+    entry as wide as all columns and all their measures together.
+    """
+    value = F.col("value")
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    def measured(field: StructField) -> DataFrame:
+        per_value = rows.groupBy(column(field.name).alias("value")).count()
+        is_text = isinstance(field.dataType, StringType)
+        return per_value.agg(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            (F.count_if(F.trim(value) == "") if is_text else F.lit(None)).cast("long").alias("blank_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            (rows_where(F.trim(value) == "") if is_text else F.lit(None)).cast("long").alias("blank_count"),
             (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
         )
 
-    return rows.agg(F.array(*map(measures, rows.schema)).alias("columns")).select(F.inline("columns"))
+    return reduce(DataFrame.union, map(measured, rows.schema))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `profile` of every star table."""
+    spark = session_sized_for(reduce(DataFrame.union, (table.read(spark, data_dir).select() for table in STAR)))
     profiles = (
         profile(table.read(spark, data_dir)).select(F.lit(table.name).alias("table_name"), "*") for table in STAR
     )

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from playlake.audits.quality import column_profile
 from playlake.expected import expected_sql
 from playlake.marts.listening import listening_rollup
 from playlake.session import ROWS_PER_TASK_SETTING
@@ -24,3 +25,7 @@ def run_in_small_tasks(spark, data_dir, query) -> DataFrame:
 
 def test_the_rollup_sizes_its_tasks_by_the_plays(spark, awkward_dir):
     run_in_small_tasks(spark, awkward_dir, listening_rollup)
+
+
+def test_the_profile_groups_one_column_at_a_time_in_small_tasks(spark, awkward_dir):
+    assert "Expand" not in plan_of(run_in_small_tasks(spark, awkward_dir, column_profile))
