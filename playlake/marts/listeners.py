@@ -7,6 +7,7 @@ from playlake.functions.measures import credible_seconds
 from playlake.functions.time import MICROS_PER_SECOND, micros_between, utc_date, utc_week
 from playlake.operators.joins import lookup
 from playlake.operators.timeline import Timeline
+from playlake.session import session_sized_for
 from playlake.tables import ARTISTS, PLAYS, TRACKS, USERS
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -104,13 +105,17 @@ def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current user with their activity and the artist they played most."""
+    spark = session_sized_for(PLAYS.read(spark, data_dir))
     plays = PLAYS.current(spark, data_dir).dropna(subset=USERS.key).withColumn("day", utc_date(PLAYS.time))
     # One pass gives a user's rows per track, which carry the plays, and their rows per day.
     parts = plays.groupingSets([[USERS.key, TRACKS.key], [USERS.key, "day"]], USERS.key, TRACKS.key, "day").agg(
         (F.count("*") * F.grouping("day")).alias("plays"), F.max(PLAYS.time).alias("last_play_at")
     )
+    artists = TRACKS.current(spark, data_dir).select(F.col(TRACKS.key).alias("known_track"), ARTISTS.key)
+    # The rows per day have no track and match nothing. They travel by their user, or one task would get them all.
+    same_track = (F.coalesce(TRACKS.key, USERS.key) == F.col("known_track")) & F.isnotnull(TRACKS.key)
     per_artist = (
-        lookup(parts, TRACKS.current(spark, data_dir).select(TRACKS.key, ARTISTS.key), TRACKS.key)
+        lookup(parts, artists, same_track)
         .groupBy(USERS.key, ARTISTS.key)
         .agg(
             F.sum("plays").alias("plays"),

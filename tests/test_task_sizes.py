@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from playlake.audits.quality import column_profile
 from playlake.expected import expected_sql
+from playlake.marts.listeners import user_listening_summary
 from playlake.marts.listening import listening_rollup
 from playlake.session import ROWS_PER_TASK_SETTING
 from playlake.tables import PLAYS
@@ -29,3 +30,9 @@ def test_the_rollup_sizes_its_tasks_by_the_plays(spark, awkward_dir):
 
 def test_the_profile_groups_one_column_at_a_time_in_small_tasks(spark, awkward_dir):
     assert "Expand" not in plan_of(run_in_small_tasks(spark, awkward_dir, column_profile))
+
+
+def test_the_user_summary_spreads_rows_without_a_track_over_small_tasks(spark, awkward_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(run_in_small_tasks(spark, awkward_dir, user_listening_summary))
+    assert re.search(r"Exchange hashpartitioning\(coalesce\(track_id#\w+, user_id#", plan)
